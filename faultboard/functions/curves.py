@@ -1,0 +1,56 @@
+"""Figures of a press stroke's force curve; sample i lies at a travel of i steps."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultboard.functions.numbers import array_sum, finite
+
+
+def with_curve_figures(curves: DataFrame) -> DataFrame:
+    """Add ``valid_samples``, ``peak_kn``, ``peak_mm``, ``travel_mm`` and ``work_j``.
+
+    Samples that are null, NaN or infinite are gaps: they keep their place, and no work is counted
+    across them. ``step_mm`` becomes null unless it is finite and positive, and with it all figures
+    that are distances. The same figures in steps (``peak_step``, ``last_step``, ``area``) and the
+    cleaned ``samples`` are added as well.
+    """
+    samples, step = F.col("samples"), F.col("step_mm")
+    places = F.transform(samples, lambda sample, place: F.when(sample.isNotNull(), place))
+    following = F.slice(samples, 2, F.array_size(samples))
+    area = array_sum(F.zip_with(samples, following, lambda left, right: (left + right) / 2))
+    return (
+        curves.withColumns(
+            {"samples": F.transform("force_kn", finite), "step_mm": F.when(step > 0, finite(step))}
+        )
+        .withColumns(
+            {
+                "valid_samples": F.zeroifnull(F.array_size(F.array_compact(samples))),
+                "peak_kn": F.array_max(samples),
+                "last_step": F.array_max(places),
+            }
+        )
+        .withColumns(
+            {
+                "peak_step": F.array_position(samples, F.col("peak_kn")) - 1,
+                "area": F.when(F.col("valid_samples") > 0, area),
+            }
+        )
+        .withColumns(
+            {
+                "peak_mm": F.col("peak_step") * step,
+                "travel_mm": F.col("last_step") * step,
+                "work_j": F.col("area") * step,
+            }
+        )
+    )
+
+
+def zone_means(samples: Column, last_step: Column, zones: int) -> Column:
+    """The mean force in each of ``zones`` equal parts of the travel; null where a part has none."""
+
+    def mean(zone: Column) -> Column:
+        start, end = (F.floor(edge * (last_step + 1) / zones).cast("int") for edge in (zone, zone + 1))
+        part = F.array_compact(F.slice(samples, start + 1, end - start))
+        return F.try_divide(array_sum(part), F.array_size(part))
+
+    return F.transform(F.lit(list(range(zones))), mean)
