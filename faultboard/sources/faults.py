@@ -58,14 +58,17 @@ def press_faults(files: DataFrame) -> DataFrame:
     )
 
 
-def result_faults(results: DataFrame) -> DataFrame:
-    """Failed measurements as fault events, with their ``serial_no`` and ``measured_value``."""
+def result_faults(results: DataFrame, name: Column | None = None) -> DataFrame:
+    """Failed measurements as fault events, with their ``serial_no`` and ``measured_value``.
+
+    They are reported under ``name``, by default their ``failure_name``.
+    """
     return results.where(has_failed()).select(
         F.lit("result").alias("fault_source"),
         F.col("result_id").alias("source_id"),
         "line_name",
         "station_name",
-        failure_name().alias("parameter_name"),
+        (failure_name() if name is None else name).alias("parameter_name"),
         F.col("recorded_at").alias("fault_at"),
         "ingested_at",
         F.lit(1).cast("long").alias("fail_count"),

@@ -48,7 +48,7 @@ class RejectFollowUp(StreamJob):
 
     def select(self, files: DataFrame, results: DataFrame) -> DataFrame:
         end_tests = results.where(F.col("station_name") == END_TEST)
-        events = stack(press_faults(files), result_faults(end_tests))
+        events = stack(press_faults(files), result_faults(end_tests, F.col("parameter_name")))
         return filled(events, "serial_no", "fault_at").select(*self.events.schema.names)
 
     def apply(self, batch: Batch) -> None:
