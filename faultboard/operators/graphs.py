@@ -4,15 +4,15 @@ Nodes may be of any orderable type. Loops store their state in the shared folder
 executor costs one step and plans stay short.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultboard.functions.numbers import dot
-from faultboard.operators.joins import hot_keys, salted_join
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.sinks.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 5
-
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``source`` in ``starts`` with every other ``target`` it leads to, and the fewest ``hops``.
@@ -21,11 +21,10 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     joins, and only the much smaller rest of the graph is closed by iteration. ``edges`` is read
     several times, so it should be stored and free of repeats.
     """
-    hot = hot_keys(edges, ["target"])
     steps = edges.withColumn("hops", F.lit(1))
-    first = steps.join(starts.select("source").distinct(), "source", "left_semi")
-    second = _chain(first, steps, hot)
-    further = _chain(second, shortest_paths(_below_top(_below_top(edges))), hot)
+    first = materialize(balanced_join(steps, starts.select("source"), ["source"], "left_semi"))
+    second = materialize(_chain(first, steps))
+    further = _chain(second, shortest_paths(_below_top(_below_top(edges))))
     return _fewest_hops(first.unionByName(second).unionByName(further))
 
 
@@ -45,15 +44,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 def _below_top(edges: DataFrame) -> DataFrame:
     """The edges that continue another edge."""
-    return edges.join(edges.select(F.col("target").alias("source")).distinct(), "source", "left_semi")
+    ends = edges.select(F.col("target").alias("source")).distinct()
+    return measured(balanced_join(edges, ends, ["source"], "left_semi"))
 
 
-def _chain(heads: DataFrame, tails: DataFrame, hot: list[int] | None = None) -> DataFrame:
+def _chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Every path in ``heads`` continued by every path in ``tails`` that starts at its end."""
     onward = tails.select(
         F.col("source").alias("target"), F.col("target").alias("end"), F.col("hops").alias("more")
     )
-    return salted_join(heads, onward, ["target"], hot=hot).select(
+    return balanced_join(heads, onward, ["target"]).select(
         "source", F.col("end").alias("target"), (F.col("hops") + F.col("more")).alias("hops")
     )
 
@@ -85,7 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
-    return salted_join(links, smallest, ["node"])
+    return balanced_join(links, smallest, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -115,44 +115,43 @@ def page_rank(edges: DataFrame, graph: Column, iterations: int, damping: float)
     start out equal and sum to 1, and a node without edges of its own shares with all nodes.
 
     That even share would need a total per graph in every step. But a step is linear, so the score
-    is a weighted sum of a node's ``flows``: what reaches it over exactly 0, 1, 2... edges when all
-    nodes start with 1. The flows take one shuffle a step, and the weights follow at the end.
+    is a weighted sum of a node's flows: what reaches it over exactly 0, 1, 2... edges when all
+    nodes start with 1. The flows take one join a step, and the weights follow at the end.
     """
-    routes = materialize(_routes(materialize(edges), damping))
-    hot = hot_keys(routes, ["node"])
-    state = routes.where("stays").select("node", F.array(F.lit(1.0)).alias("flows"))
-    own_flows = F.first(F.when(F.col("stays"), F.col("flows")), ignorenulls=True)
-    inflow = F.sum(F.col("share") * F.element_at("flows", -1))
-    for step in range(1, iterations + 1):
-        state = (
-            salted_join(routes, state, ["node"], hot=hot)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.array_append(own_flows, inflow).alias("flows"))
-        )
-        if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
-            state = materialize(state)
-
-    nodes = state.withColumn("graph", graph)
-    totals = F.array(*(F.sum(F.col("flows")[step]) for step in range(iterations + 1)))
-    weights = (
-        nodes.groupBy("graph")
-        .agg(totals.alias("totals"))
-        .select("graph", _even_shares(F.col("totals")).alias("weights"))
-    )
-    return salted_join(nodes, weights, ["graph"]).select(
+    edges = materialize(edges)
+    nodes = materialize(_numbered_nodes(edges))
+    routes = materialize(_routes(edges, nodes, damping))
+    flows = [nodes.select("id", F.lit(1.0).alias("flow"))]
+    for _ in range(iterations):
+        arriving = balanced_join(routes, flows[-1], ["id"]).groupBy(F.col("next_id").alias("id"))
+        flows.append(materialize(arriving.agg(F.sum(F.col("share") * F.col("flow")).alias("flow"))))
+
+    steps = range(iterations + 1)
+    all_flows = reduce(DataFrame.union, (flows[step].withColumn("step", F.lit(step)) for step in steps))
+    per_step = (F.sum(F.when(F.col("step") == step, F.col("flow"))) for step in steps)
+    histories = all_flows.groupBy("id").agg(F.array(*per_step).alias("flows"))
+    nodes = materialize(nodes.join(histories, "id").select("node", graph.alias("graph"), "flows"))
+    totals = F.array(*(F.sum(F.col("flows")[step]) for step in steps))
+    weights = nodes.groupBy("graph").agg(_even_shares(totals).alias("weights"))
+    return balanced_join(nodes, measured(weights), ["graph"]).select(
         "node", dot(F.col("flows"), F.col("weights")).alias("score")
     )
 
 
-def _routes(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's damped share of its source, and a route on which every node keeps its past."""
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    moves = salted_join(edges, outflow, ["source"]).select(
-        "source", "target", damping * F.col("weight") / F.col("outflow"), F.lit(False)
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with the total weight of its edges, and a number to stand for it in loops."""
+    ends = F.stack(F.lit(2), F.col("source"), F.col("weight"), F.col("target"), F.lit(None))
+    nodes = edges.select(ends.alias("node", "weight")).groupBy("node")
+    return nodes.agg(F.sum("weight").alias("outflow")).withColumn("id", F.monotonically_increasing_id())
+
+
+def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges from ``id`` to ``next_id``, each with its damped ``share`` of the source."""
+    leaving = balanced_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    targets = nodes.select("node", "id").toDF("target", "next_id")
+    return balanced_join(leaving, targets, ["target"], like=edges).select(
+        "id", "next_id", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    stays = nodes.select("node", "node", F.lit(0.0), F.lit(True))
-    return moves.union(stays).toDF("node", "target", "share", "stays")
 
 
 def _even_shares(totals: Column) -> Column:

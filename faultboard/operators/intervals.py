@@ -5,35 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultboard.operators.ordered import TimeBlocks, with_preceding
+from faultboard.operators.ordered import Ordered
 
 
-def sweep(
-    intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, blocks: TimeBlocks
-) -> DataFrame:
-    """One row per key and time ``at`` which an interval starts (included) or ends (excluded).
+def sweep(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """Both ends of distinct intervals in order of time, with the number of intervals in force.
 
-    ``opened`` counts the intervals that start then, ``active_before`` and ``active`` those in
-    force just before and from then on; ``previous_at`` is the time of the row before. The work is
-    the same however deeply the intervals overlap.
+    ``at`` is the time of a start (included; ``step`` is 1) or an end (excluded; ``step`` is -1),
+    and ends come first among equal times. ``active_before`` intervals were in force since
+    ``previous_at``. The work is the same however deeply the intervals overlap.
     """
-    ends = F.array(
-        F.struct(start.alias("at"), F.lit(1).alias("step")),
-        F.struct(end.alias("at"), F.lit(-1).alias("step")),
+    ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step")
+    tie_break = F.hash(*intervals.columns).alias("tie_break")
+    points = Ordered(intervals.select(*keys, tie_break, ends), keys, ["at", "step", "tie_break"])
+    scanned = points.with_preceding(
+        active_before=(F.sum, F.col("step")), previous_at=(F.max, F.col("at"))
     )
-    points = (
-        intervals.select(*keys, F.inline(ends))
-        .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
+    return scanned.fillna({"active_before": 0}).drop("tie_break")
+
+
+def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Join each key's intervals that overlap or touch into spans.
+
+    A span has ``started_at``, ``ended_at`` and the ``next_start`` of a span, null for the last.
+    """
+    # A span is known to be over when the next one starts, so every key gets a start at the end.
+    starts = (
+        intervals.withColumn("next_start", F.explode(F.array(start, F.lit(None))))
+        .groupBy(*keys, "next_start")
+        .agg(F.max(end).alias("reach"))
+    )
+    next_start = F.col("next_start")
+    order = [next_start.isNull(), next_start]
+    breaks = (
+        Ordered(starts, keys, order)
+        .with_preceding(ended_at=(F.max, F.col("reach")))
+        .where(F.coalesce(next_start > F.col("ended_at"), F.lit(True)))
+        .drop("reach")
     )
-    scanned = with_preceding(
-        blocks.label(points, "at"),
-        keys,
-        ["at"],
-        active_before=(F.sum, F.col("step")),
-        previous_at=(F.max, F.col("at")),
-    ).fillna({"active_before": 0})
-    return scanned.withColumn("active", F.col("active_before") + F.col("step")).drop("step")
+    spans = Ordered(breaks, keys, order).with_preceding(started_at=(F.max, next_start))
+    return spans.where(F.col("started_at").isNotNull())
 
 
 def consecutive_run(keys: Sequence[str], slot: str, width: Column) -> Column:

@@ -5,38 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.session import shuffle_partitions
+from faultboard.session import is_small, shuffle_partitions
+from faultboard.sinks.scratch import materialize
 
 # Bounds on the share of the rows from which a key counts as hot; the lower one is Spark's.
 MIN_HOT_SHARE = 0.0001
 MAX_HOT_SHARE = 0.05
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all keys with more rows than an average task, and perhaps of a few others.
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that a join can rely on.
 
-    It takes one pass and no shuffle of the rows, and finds at most ``1 / MIN_HOT_SHARE`` keys.
+    Spark takes an aggregate to be as large as its input. Unless that is small, storing the
+    aggregate reveals its true size before the other side of the join has been shuffled in vain.
     """
-    share = min(max(1 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE), MAX_HOT_SHARE)
-    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
+    return rows if is_small(rows) else materialize(rows)
 
 
-def salted_join(
+def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the ``rows`` of a hot key out to all tasks.
+    """An inner, left, semi or anti join in which no key of ``rows`` can overload a task.
 
-    Only the hot keys' ``lookup`` rows are replicated. Pass ``hot`` if ``hot_keys`` is cheaper on
-    another frame than on ``rows``; the result is the same for any list.
+    A ``lookup`` within the session's broadcast limit is broadcast. Otherwise the rows of hot keys
+    are dealt out to all tasks, and just those keys' ``lookup`` rows are replicated. Hot keys are
+    sought in ``like`` if given: a frame with the same skew that is cheaper to read than ``rows``.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if is_small(lookup):
+        return rows.join(lookup, list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    is_hot = F.xxhash64(*keys).isin(hot_keys(rows if like is None else like, keys))
+    own_salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), salts).cast("int")).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", own_salt)
@@ -45,13 +48,23 @@ def salted_join(
     )
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of all keys with more rows than an average task, and perhaps of a few others.
+
+    It takes one pass and no shuffle of the rows, and finds at most ``1 / MIN_HOT_SHARE`` keys.
+    """
+    share = min(max(1 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE), MAX_HOT_SHARE)
+    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
+
+
 def with_same_id(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """The ``stored`` rows whose numeric ``key`` occurs in a much smaller ``load``.
 
     Ids mostly grow with time, so the load's id range lets the scan skip most of the history.
     """
     lowest, highest = load.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest)).join(load.select(key), key, "left_semi")
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    return in_range.join(load.select(key).distinct(), key, "left_semi")
 
 
 def unseen(load: DataFrame, stored: DataFrame, key: str) -> DataFrame:

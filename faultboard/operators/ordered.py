@@ -1,90 +1,95 @@
 """Running totals and other ordered scans over groups of any size.
 
-A window ordered within a line or a station sends that whole group to one task. Here the order is
-first cut into blocks of similar size. Every block is scanned on its own, starting from one carried
-row that sums up the blocks before it.
+A window ordered within a line or a station sends that whole group to one task. Here the rows are
+first cut into blocks of similar size, at places drawn from a sample, so that neither a hot key nor
+a flood at one moment fills a block. Every block is scanned on its own. A key that spans several
+starts each of them with one carried row that sums up those before.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import EPOCH, moment, seconds
-from faultboard.operators.rows import Order
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.session import shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
-BLOCK = "_block"
 BLOCKS_PER_TASK = 4
-MAX_TIME_BLOCKS = 20_000
+MAX_LEVELS = 15
+SAMPLES_PER_BLOCK = 20
 
 # An aggregate that can be applied to its own results (sum, min, max), and what it aggregates.
 Fold = tuple[Callable[[str], Column], Column]
 
 
-class TimeBlocks:
-    """Cuts in time, placed at quantiles so that busy periods get short blocks.
+class Ordered:
+    """Rows in ascending ``order`` within each key, nulls first.
 
-    Equal times share a block; aggregate them before a scan if there can be many.
+    Rows that tie share a block and come in any order, so ties should be few. The input is computed
+    once and stored; ``rows`` reads it back.
     """
 
-    def __init__(self, events: DataFrame, time: str):
-        blocks = min(BLOCKS_PER_TASK * shuffle_partitions(events.sparkSession), MAX_TIME_BLOCKS)
-        quantiles = events.select(self._number(time).alias("time")).approxQuantile(
-            "time", [cut / blocks for cut in range(1, blocks)], relativeError=0.25 / blocks
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+        self.rows = materialize(rows)
+        self.keys = list(keys)
+        self.order = [F.col(part) if isinstance(part, str) else part for part in order]
+        self._key = F.struct(*self.keys)
+        self._place = F.struct(
+            self._key.alias("key"), *(part.alias(f"by_{n}") for n, part in enumerate(self.order))
         )
-        splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
-        self._bucketizer = Bucketizer(splits=splits, inputCol="_time", outputCol="_bucket")
 
-    def label(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add the block of ``time``, which must not be null."""
-        bucketed = self._bucketizer.transform(rows.withColumn("_time", self._number(time)))
-        return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(BLOCK))
+    def with_preceding(self, **folds: Fold) -> DataFrame:
+        """Add, under each name in ``folds``, an aggregate over all earlier rows of the same key.
 
-    @staticmethod
-    def _number(time: str) -> Column:
-        return seconds(F.col(time) - moment(EPOCH))
+        A key's first row gets nulls. ``(F.sum, x)`` gives a running total, and ``(F.max, time)``
+        the time of the row before.
+        """
 
+        def before(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
-def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Label rows with blocks for any order, by range partitioning.
-
-    The ranges come from a sample and could differ between two readings, so the result is stored.
-    """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
-
-
-def with_preceding(
-    blocks: DataFrame, keys: Sequence[str], order: Order, **folds: Fold
-) -> DataFrame:
-    """Add, under each name in ``folds``, an aggregate over all earlier rows of the same key.
-
-    ``blocks`` is labelled by ``TimeBlocks`` or ``sorted_blocks``. A key's first row gets nulls.
-    ``(F.sum, x)`` gives a running total and ``(F.max, time)`` the time of the row before.
-    """
+        rows = self._in_blocks().withColumns({name: value for name, (_, value) in folds.items()})
+        carried = (
+            rows.where("_at_cut")
+            .groupBy(*self.keys, "_block")
+            .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+            .withColumns(before(Window.partitionBy(*self.keys).orderBy("_block")))
+            .withColumn("_own", F.lit(False))
+        )
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy("_own", *self.order)
+        return (
+            rows.withColumn("_own", F.lit(True))
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumns(before(in_block))
+            .where("_own")
+            .drop("_own", "_block", "_at_cut")
+        )
 
-    def before(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
-
-    rows = blocks.withColumns({name: value for name, (_, value) in folds.items()})
-    carried = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .withColumns(before(Window.partitionBy(*keys).orderBy(BLOCK)))
-        .dropna(how="all", subset=list(folds))
-    )
-    return (
-        rows.withColumn("_own", F.lit(True))
-        .unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-        .withColumns(before(Window.partitionBy(*keys, BLOCK).orderBy("_own", *order)))
-        .where("_own")
-        .drop("_own")
-    )
+    def _in_blocks(self) -> DataFrame:
+        """Add each row's ``_block``, by binary search, and whether its key touches a cut."""
+        wanted = BLOCKS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
+        levels = min((wanted - 1).bit_length(), MAX_LEVELS)
+        cuts, block = self._cuts(2**levels), F.col("_block")
+        rows = self.rows.withColumns({"_place": self._place, "_block": F.lit(0)})
+        for step in (2**level for level in reversed(range(levels))):
+            is_later = F.col("_place") > F.get(cuts, block + (step - 1))
+            rows = rows.withColumn("_block", block + F.when(is_later, step).otherwise(0))
+        lower, upper = (F.get(cuts, index)["key"] for index in (block - 1, block))
+        at_cut = self._key.eqNullSafe(lower) | self._key.eqNullSafe(upper)
+        return rows.withColumn("_at_cut", at_cut).drop("_place")
+
+    def _cuts(self, blocks: int) -> Column:
+        """A sorted constant array of fewer than ``blocks`` places; any such array is correct."""
+        fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(self.rows.count(), 1))
+        sample = F.sort_array(F.collect_list(self._place))
+        spaced = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+        found = self.rows.sample(fraction, seed=0).agg(F.slice(spaced, 1, blocks - 1).alias("cuts"))
+        # As one JSON text, thousands of cuts reach the plan in a single call.
+        options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        (text,) = found.select(F.to_json("cuts", options)).first()
+        return F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, options))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -92,9 +97,9 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Spark's own ``median`` holds all distinct values of a key in one task's memory.
     """
-    blocks = sorted_blocks(rows.select(*keys, value), keys, [value])
-    sizes = blocks.groupBy(*keys).agg(F.count("*").alias("size"))
-    placed = with_preceding(blocks, keys, [value], smaller=(F.sum, F.lit(1)))
-    off_centre = F.abs(2 * F.zeroifnull("smaller") + 1 - F.col("size"))
-    middle = placed.join(sizes, list(keys)).where(off_centre <= 1)
+    values = Ordered(rows.groupBy(*keys, value).count(), keys, [value])
+    sizes = values.rows.groupBy(*keys).agg(F.sum("count").alias("size"))
+    placed = values.with_preceding(smaller=(F.sum, F.col("count"))).fillna({"smaller": 0})
+    is_middle = F.col("size").between(2 * F.col("smaller"), 2 * (F.col("smaller") + F.col("count")))
+    middle = balanced_join(placed, measured(sizes), keys, like=values.rows).where(is_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias(value))

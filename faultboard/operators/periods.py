@@ -15,7 +15,6 @@ from faultboard.functions.clock import (
     with_hour,
     with_slot,
 )
-from faultboard.operators.digest import sum_counts
 from faultboard.settings import GATE_HOURS, RUN_MINUTE, SHIFT_HOURS, ZONE, Report
 
 
@@ -94,19 +93,19 @@ def join_runs_between(spans: DataFrame, runs: DataFrame, start: Column, end: Col
     )
 
 
-def shift_counts(
-    events: DataFrame,
-    time: str,
-    keys: Sequence[str],
-    zone: str = ZONE,
-    gate_hours: Sequence[int] = GATE_HOURS,
+def in_shifts(
+    events: DataFrame, time: str, zone: str = ZONE, gate_hours: Sequence[int] = GATE_HOURS
 ) -> DataFrame:
-    """Sum ``fail_count`` per key and ``shift_end``; times between two shifts count nowhere.
+    """The events that fall into a shift, with its ``shift_end`` and the ``next_shift_end``.
 
-    Zone conversion is slow, so it is done for short slots instead of for events.
+    Zone conversion is slow, so it is done once per distinct clock slot and not per event.
     """
-    slots = sum_counts(with_slot(events, time, ZONE_STEP, end_included=True), *keys, "slot")
-    in_shift = slots.withColumn("shift_end", next_shift_end(F.col("slot"), zone, gate_hours)).where(
-        F.col("slot") >= F.col("shift_end") - duration(hours=SHIFT_HOURS)
+    slotted = with_slot(events, time, ZONE_STEP, end_included=True)
+    calendar = (
+        slotted.groupBy("slot")
+        .agg(next_shift_end(F.max("slot"), zone, gate_hours).alias("shift_end"))
+        .where(F.col("slot") >= F.col("shift_end") - duration(hours=SHIFT_HOURS))
+        .withColumn("next_shift_end", next_shift_end(F.col("shift_end"), zone, gate_hours))
     )
-    return sum_counts(in_shift, *keys, "shift_end")
+    # The calendar has at most 96 short rows for each day of history.
+    return slotted.join(F.broadcast(calendar), "slot").drop("slot")

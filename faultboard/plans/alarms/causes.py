@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.baskets import pair_counts
 from faultboard.operators.intervals import with_session_start
-from faultboard.operators.ordered import TimeBlocks, with_preceding
+from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.ordered import Ordered
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations, described, urgent
 from faultboard.sources.faults import stack
@@ -27,7 +28,7 @@ def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
     A cascade is three or more different faults of a line with no pause above 30 seconds.
     """
     raised = activations(read_table(spark, tables, ALARMS))
-    fault_slots = (
+    fault_slots = materialize(
         with_slot(raised, "activated_at", f"{CASCADE_GAP_SECONDS} seconds")
         .groupBy(*FAULT, "slot")
         .agg(
@@ -36,15 +37,15 @@ def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
             F.count("*").alias("activations"),
         )
     )
-    fault_slots = materialize(fault_slots)
     slots = fault_slots.groupBy("line_name", "slot").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     )
-    sessions = with_session_start(slots, ["line_name"], duration(seconds=CASCADE_GAP_SECONDS))
+    gap = duration(seconds=CASCADE_GAP_SECONDS)
+    sessions = with_session_start(slots, ["line_name"], gap).drop("started_at", "ended_at")
     size = F.sum("activations").alias("activations")
     leader = F.min(F.struct("started_at", "station_name", "parameter_name")).alias("leader")
     cascades = (
-        fault_slots.join(sessions.drop("started_at", "ended_at"), ["line_name", "slot"])
+        balanced_join(fault_slots, measured(sessions), ["line_name", "slot"])
         .groupBy(*FAULT, "session_start")
         .agg(F.min("started_at").alias("started_at"), size)
         .groupBy("line_name", "session_start")
@@ -70,9 +71,10 @@ def alarm_co_occurrence(spark: SparkSession, tables: str) -> DataFrame:
     basket_count = members.select(*basket).distinct().count()
     needed = max(MIN_TOGETHER, -(-basket_count // MIN_SUPPORT_ONE_IN))
     frequent = materialize(members.groupBy("parameter_name").count().where(F.col("count") >= needed))
+    kept = balanced_join(members, frequent, ["parameter_name"], "left_semi")
     confidence = F.col("together") / F.col("first_baskets")
     return (
-        pair_counts(members.join(frequent, "parameter_name", "left_semi"), basket, "parameter_name")
+        pair_counts(kept, basket, "parameter_name")
         .where(F.col("together") >= needed)
         .join(frequent.toDF("first", "first_baskets"), "first")
         .where(confidence >= MIN_CONFIDENCE)
@@ -93,8 +95,7 @@ def knock_on_alarms(spark: SparkSession, tables: str) -> DataFrame:
     Instead of pairing alarms with the feeders' open alarms, one scan through time carries the
     latest moment until which any feeder is known to be down.
     """
-    stored = read_table(spark, tables, ALARMS)
-    alarms = urgent(stored)
+    alarms = urgent(read_table(spark, tables, ALARMS))
     feeders_down = (
         alarms.where(F.col("cleared_at") > F.col("activated_at"))
         .join(read_table(spark, tables, STATIONS), "station_name")
@@ -106,11 +107,8 @@ def knock_on_alarms(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy(*STATION, "activated_at")
         .agg(F.count("own").alias("raised"), F.max("cleared_at").alias("cleared_at"))
     )
-    scanned = with_preceding(
-        TimeBlocks(stored, "activated_at").label(moments, "activated_at"),
-        STATION,
-        ["activated_at"],
-        starved_until=(F.max, F.col("cleared_at")),
+    scanned = Ordered(moments, STATION, ["activated_at"]).with_preceding(
+        starved_until=(F.max, F.col("cleared_at"))
     )
     knock_on = F.when(F.col("starved_until") > F.col("activated_at"), F.col("raised")).otherwise(0)
     return (

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration
 from faultboard.operators.graphs import connected_components, page_rank
-from faultboard.operators.ordered import sorted_blocks, with_preceding
+from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.ordered import Ordered
+from faultboard.operators.rows import top_rows
 from faultboard.sources.alarms import FAULT, activations
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
@@ -25,17 +27,18 @@ def alarm_families(spark: SparkSession, tables: str) -> DataFrame:
     of its activations. A family is named after its smallest member.
     """
     raised = _raised_in_order(spark, tables)
-    totals = raised.groupBy(F.struct(*FAULT).alias("fault")).agg(F.count("*").alias("activations"))
+    totals = raised.rows.groupBy(*FAULT).count().select(F.struct(*FAULT).alias("fault"), "count")
+    repeated = _steps(raised).where(F.col("steps") >= LINK_MIN_STEPS)
+    # No more than five followers can each take a fifth, so the join below has no hot key.
     links = (
-        _steps(raised)
-        .where(F.col("steps") >= LINK_MIN_STEPS)
+        top_rows(repeated, ["fault"], [F.desc("steps")], LINK_ONE_IN)
         .join(totals, "fault")
-        .where(F.col("steps") * LINK_ONE_IN >= F.col("activations"))
+        .where(F.col("steps") * LINK_ONE_IN >= F.col("count"))
         .select(F.col("fault").alias("source"), F.col("follower").alias("target"))
     )
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "component").select(
+    return balanced_join(members, measured(sizes), ["component"]).select(
         "node.*",
         F.col("component.station_name").alias("family_station"),
         F.col("component.parameter_name").alias("family_parameter"),
@@ -57,22 +60,18 @@ def alarm_root_cause_rank(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("node.*", F.col("score").alias("blame"))
 
 
-def _raised_in_order(spark: SparkSession, tables: str) -> DataFrame:
-    return sorted_blocks(activations(read_table(spark, tables, ALARMS)), ["line_name"], RAISING_ORDER)
+def _raised_in_order(spark: SparkSession, tables: str) -> Ordered:
+    return Ordered(activations(read_table(spark, tables, ALARMS)), ["line_name"], RAISING_ORDER)
 
 
-def _steps(raised: DataFrame) -> DataFrame:
+def _steps(raised: Ordered) -> DataFrame:
     """How often each ``fault`` is directly followed, within a minute, by another ``follower``."""
-    paired = with_preceding(
-        raised, ["line_name"], RAISING_ORDER, before=(F.max, F.struct(*RAISING_ORDER))
-    )
     pause = F.col("activated_at") - F.col("before.activated_at")
+    fault = F.struct("line_name", "before.station_name", "before.parameter_name").alias("fault")
     return (
-        paired.where(pause <= duration(seconds=STEP_SECONDS))
-        .select(
-            F.struct("line_name", "before.station_name", "before.parameter_name").alias("fault"),
-            F.struct(*FAULT).alias("follower"),
-        )
+        raised.with_preceding(before=(F.max, F.struct(*RAISING_ORDER)))
+        .where(pause <= duration(seconds=STEP_SECONDS))
+        .select(fault, F.struct(*FAULT).alias("follower"))
         .where(F.col("fault") != F.col("follower"))
         .groupBy("fault", "follower")
         .agg(F.count("*").alias("steps"))

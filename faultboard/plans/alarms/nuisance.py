@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.intervals import consecutive_run, sweep
-from faultboard.operators.ordered import TimeBlocks
+from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
@@ -19,7 +19,7 @@ CHATTER_FROM = 3
 def alarm_floods(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of ten-minute slots in each of which a line raised more than ten alarms."""
     raised = activations(read_table(spark, tables, ALARMS))
-    per_station = (
+    per_station = materialize(
         with_slot(raised, "activated_at", f"{FLOOD_MINUTES} minutes")
         .groupBy(*STATION, "slot")
         .agg(F.count("*").alias("activations"))
@@ -54,13 +54,13 @@ def chattering_alarms(spark: SparkSession, tables: str) -> DataFrame:
 
     ``debounced_count`` is what would be left if repeats within a minute were suppressed.
     """
-    alarms = read_table(spark, tables, ALARMS)
     time = F.col("activated_at")
     # Let each activation linger for a minute; those in force at a moment are its last minute's.
     lingers_until = time + duration(seconds=CHATTER_SECONDS, microseconds=1)
-    points = sweep(activations(alarms), FAULT, time, lingers_until, TimeBlocks(alarms, "activated_at"))
     return (
-        points.where(F.col("opened") > 0)
+        sweep(activations(read_table(spark, tables, ALARMS)), FAULT, time, lingers_until)
+        .where(F.col("step") == 1)
+        .withColumn("active", F.col("active_before") + 1)
         .groupBy(*FAULT)
         .agg(
             F.count("*").alias("activations"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, midnight, moment, seconds
 from faultboard.operators.changes import latest_deliveries
-from faultboard.operators.intervals import sweep
-from faultboard.operators.ordered import BLOCK, TimeBlocks, medians, with_preceding
+from faultboard.operators.intervals import merged_intervals, sweep
+from faultboard.operators.ordered import medians
 from faultboard.operators.periods import advance_to_run, at_shift_end, join_runs_between
 from faultboard.settings import GATE_HOURS, SHIFT_HOURS, ZONE
 from faultboard.sinks.scratch import materialize
@@ -20,9 +20,11 @@ from faultboard.sources.tables import read_table
 
 def station_downtime(spark: SparkSession, tables: str) -> DataFrame:
     """The time per UTC day that each station spent under urgent alarms, overlaps counted once."""
-    alarms = read_table(spark, tables, ALARMS)
-    stretches = _active_alarms(_cleared(alarms).distinct(), alarms).where(F.col("active_before") > 0)
+    alarms = _cleared(spark, tables).distinct()
     start, end, day = F.col("previous_at"), F.col("at"), F.col("fault_date")
+    stretches = sweep(alarms, STATION, F.col("activated_at"), F.col("cleared_at")).where(
+        (F.col("active_before") > 0) & (start < end)
+    )
     day_numbers = F.sequence(
         F.unix_date(start.cast("date")), F.unix_date((end - duration(microseconds=1)).cast("date"))
     )
@@ -43,40 +45,32 @@ def station_reliability(spark: SparkSession, tables: str) -> DataFrame:
 
     Urgent alarms that overlap or touch form one outage.
     """
-    alarms = read_table(spark, tables, ALARMS)
-    turns = (
-        _active_alarms(_cleared(alarms), alarms)
-        .where((F.col("active_before") == 0) | (F.col("active") == 0))
-        .select(*STATION, BLOCK, "at", (F.col("active") == 0).alias("was_down"))
-    )
-    spells = materialize(
-        with_preceding(turns, STATION, ["at"], since=(F.max, F.col("at"))).select(
-            *STATION, "was_down", (F.col("at") - F.col("since")).alias("length")
+    outages = materialize(
+        merged_intervals(_cleared(spark, tables), STATION, "activated_at", "cleared_at").select(
+            *STATION,
+            (F.col("ended_at") - F.col("started_at")).alias("down"),
+            (F.col("next_start") - F.col("ended_at")).alias("up"),
         )
     )
-    down, up = (F.when(test, F.col("length")) for test in (F.col("was_down"), ~F.col("was_down")))
-    figures = spells.groupBy(*STATION).agg(
-        F.count(down).alias("outages"),
-        (seconds(F.sum(down)) / F.count(down)).alias("mttr_seconds"),
-        seconds(F.max(down)).alias("longest_seconds"),
-        F.try_divide(seconds(F.sum(up)), F.count(up)).alias("mtbf_seconds"),
+    figures = outages.groupBy(*STATION).agg(
+        F.count("*").alias("outages"),
+        (seconds(F.sum("down")) / F.count("*")).alias("mttr_seconds"),
+        seconds(F.max("down")).alias("longest_seconds"),
+        F.try_divide(seconds(F.sum("up")), F.count("up")).alias("mtbf_seconds"),
     )
-    lengths = spells.where("was_down").select(*STATION, seconds(down).alias("median_seconds"))
+    lengths = outages.withColumn("median_seconds", seconds(F.col("down")))
     return figures.join(medians(lengths, STATION, "median_seconds"), list(STATION)).select(
         *STATION, "outages", "mttr_seconds", "median_seconds", "longest_seconds", "mtbf_seconds"
     )
 
 
-def _cleared(alarms: DataFrame) -> DataFrame:
-    lasted = placed(alarms).where(is_urgent() & (F.col("cleared_at") > F.col("activated_at")))
+def _cleared(spark: SparkSession, tables: str) -> DataFrame:
+    """The urgent alarms that lasted for some time and then cleared."""
+    alarms = placed(read_table(spark, tables, ALARMS))
+    lasted = alarms.where(is_urgent() & (F.col("cleared_at") > F.col("activated_at")))
     return lasted.select("alarm_id", *STATION, "activated_at", "cleared_at")
 
 
-def _active_alarms(cleared: DataFrame, all_alarms: DataFrame) -> DataFrame:
-    blocks = TimeBlocks(all_alarms, "activated_at")
-    return sweep(cleared, STATION, F.col("activated_at"), F.col("cleared_at"), blocks)
-
-
 def standing_alarms_at_handover(
     spark: SparkSession, tables: str, *, zone: str = ZONE, gate_hours: Sequence[int] = GATE_HOURS
 ) -> DataFrame:

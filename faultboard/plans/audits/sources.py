@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, seconds, with_slot
 from faultboard.functions.names import line_of, marks_reject, mentions, station_of
-from faultboard.operators.joins import hot_keys, salted_join
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.rows import filled
 from faultboard.settings import REJECTED, ROUTINE_PRIORITIES, URGENT_PRIORITIES
 from faultboard.sinks.scratch import output_folder
@@ -80,7 +80,7 @@ def _offenders(
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
-        salted_join(located, repeated, [key], "left", hot=hot_keys(rows, [key]))
+        balanced_join(located, measured(repeated), [key], "left", like=rows)
         .select(*rows.columns, broken.alias("broken_rules"))
         .where(F.size("broken_rules") > 0)
     )

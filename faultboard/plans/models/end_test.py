@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import moment
 from faultboard.functions.numbers import finite
-from faultboard.operators.joins import hot_keys, salted_join
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled
 from faultboard.plans.models.training import logistic_regression, train_and_score
 from faultboard.settings import END_TEST, TRAINING_CUT
@@ -61,7 +61,7 @@ def _earlier_readings(results: DataFrame, units: DataFrame) -> DataFrame:
         results.select("result_id", "serial_no", *PARAMETER, "recorded_at", value), *PARAMETER, "value"
     )
     return (
-        salted_join(measured.distinct(), units, ["serial_no"], hot=hot_keys(results, ["serial_no"]))
+        balanced_join(measured.distinct(), units, ["serial_no"], like=results)
         .where(F.col("recorded_at") < F.col("tested_at"))
         .groupBy("serial_no", "trains", *PARAMETER)
         .agg(F.avg("value").alias("value"))

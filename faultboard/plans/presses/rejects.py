@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, seconds, with_slot
+from faultboard.functions.clock import duration, seconds
 from faultboard.functions.numbers import wide
-from faultboard.operators.ordered import sorted_blocks, with_preceding
+from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.ordered import Ordered
+from faultboard.session import is_small
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import STATION, read_urgent_alarms
 from faultboard.sources.faults import stack
@@ -27,26 +29,22 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
     so an alarm flood never multiplies the rejects.
     """
     rejects = materialize(strokes(read_table(spark, tables, PRESS_FILES)).where("rejected"))
-    lead, width = duration(minutes=LEAD_MINUTES), f"{LEAD_MINUTES} minutes"
-    slots_of_interest = with_slot(rejects, "last_modified_at", width).select(
-        *STATION, F.explode(F.array("slot", F.col("slot") - lead)).alias("slot")
-    )
+    presses = measured(rejects.select(*STATION).distinct())
     alarm = F.struct("activated_at", "alarm_id", "ingested_at", "alarm_description")
-    alarms = (
-        with_slot(read_urgent_alarms(spark, tables), "activated_at", width)
-        .join(slots_of_interest, [*STATION, "slot"], "left_semi")
-        .groupBy(*STATION, F.col("activated_at").alias("last_modified_at"))
-        .agg(F.max(alarm).alias("alarm"))
+    alarms = read_urgent_alarms(spark, tables).select(
+        *STATION, F.col("activated_at").alias("last_modified_at"), alarm.alias("alarm")
     )
+    if is_small(presses):
+        alarms = alarms.join(presses, list(STATION), "left_semi")
     # Alarms have no file_id, so they sort before a reject of the same moment.
-    timeline = sorted_blocks(
-        stack(rejects.select(*STATION, *STROKE_ORDER), alarms), STATION, STROKE_ORDER
+    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), alarms.distinct())
+    scanned = Ordered(timeline, STATION, [*STROKE_ORDER, "alarm"]).with_preceding(
+        latest=(F.max, F.col("alarm"))
     )
-    scanned = with_preceding(timeline, STATION, STROKE_ORDER, latest=(F.max, F.col("alarm")))
     waited = F.col("last_modified_at") - F.col("latest.activated_at")
     return (
         scanned.where(F.col("file_id").isNotNull())
-        .withColumn("latest", F.when(waited <= lead, F.col("latest")))
+        .withColumn("latest", F.when(waited <= duration(minutes=LEAD_MINUTES), F.col("latest")))
         .select(
             "file_id",
             *STATION,
@@ -60,11 +58,11 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
 
 def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of three or more rejects in a row on one press, the usual sign of a tool problem."""
-    blocks = sorted_blocks(strokes(read_table(spark, tables, PRESS_FILES)), STATION, STROKE_ORDER)
+    in_order = Ordered(strokes(read_table(spark, tables, PRESS_FILES)), STATION, STROKE_ORDER)
     accepted = ~F.col("rejected")
     # The rejects of one streak have the same number of accepted strokes before them.
     rejects = (
-        with_preceding(blocks, STATION, STROKE_ORDER, accepted_before=(F.sum, accepted.cast("int")))
+        in_order.with_preceding(accepted_before=(F.sum, accepted.cast("int")))
         .fillna({"accepted_before": 0})
         .where("rejected")
     )
@@ -79,9 +77,9 @@ def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
         )
         .where(F.col("rejects") >= STREAK_FROM)
     )
-    presses = blocks.groupBy(*STATION).agg(F.count_if(accepted).alias("accepted"))
+    presses = in_order.rows.groupBy(*STATION).agg(F.count_if(accepted).alias("accepted"))
     return (
-        streaks.join(presses, list(STATION))
+        balanced_join(streaks, measured(presses), STATION, like=in_order.rows)
         .withColumn("ongoing", F.col("accepted_before") == F.col("accepted"))
         .drop("accepted_before", "accepted")
     )

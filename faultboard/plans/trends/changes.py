@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, next_shift_end, with_hour
+from faultboard.functions.clock import duration, with_hour
 from faultboard.functions.numbers import wide
 from faultboard.operators.digest import count_rows, fault_order
-from faultboard.operators.joins import hot_keys, salted_join
-from faultboard.operators.periods import shift_counts
+from faultboard.operators.joins import balanced_join
+from faultboard.operators.periods import in_shifts
 from faultboard.operators.rows import top_rows
 from faultboard.settings import GATE_HOURS, SHIFT, ZONE
+from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
 
 QUIET_HOURS = 72
@@ -24,12 +25,11 @@ def shift_over_shift_change(
     spark: SparkSession, tables: str, *, zone: str = ZONE, gate_hours: Sequence[int] = GATE_HOURS
 ) -> DataFrame:
     """For each line and handover, the ten faults that rose or fell most against the shift before."""
-    alarms = read_urgent_alarms(spark, tables).withColumn("fail_count", F.lit(1))
-    counts = shift_counts(alarms, "activated_at", FAULT, zone, gate_hours)
+    alarms = in_shifts(read_urgent_alarms(spark, tables), "activated_at", zone, gate_hours)
+    counts = count_rows(alarms, *FAULT, "shift_end", "next_shift_end")
     count, nothing = F.col("fail_count"), F.lit(0).cast("long")
-    following = next_shift_end(F.col("shift_end"), zone, gate_hours)
     # A count is the present of its own shift and the past of the following one.
-    in_both_roles = F.stack(F.lit(2), F.col("shift_end"), count, nothing, following, nothing, count)
+    in_both_roles = F.stack(F.lit(2), "shift_end", count, nothing, "next_shift_end", nothing, count)
     handover = ["line_name", "shift_end"]
     changes = (
         counts.select(*FAULT, in_both_roles.alias("shift_end", "fail_count", "previous_count"))
@@ -58,7 +58,7 @@ def new_and_returning_faults(spark: SparkSession, tables: str) -> DataFrame:
     """
     alarms = read_urgent_alarms(spark, tables)
     time = F.col("activated_at")
-    times = alarms.select(*FAULT, time.cast("date").alias("day"), time)
+    times = materialize(alarms.select(*FAULT, time).distinct()).withColumn("day", time.cast("date"))
     # A long gap can only end at a fault's first time of a day, so days stand in for their alarms.
     days = times.groupBy(*FAULT, "day").agg(
         F.min(time).alias("seen_at"), F.max(time).alias("last_at")
@@ -69,9 +69,8 @@ def new_and_returning_faults(spark: SparkSession, tables: str) -> DataFrame:
         is_new | (F.col("seen_at") > F.col("previous_at") + duration(hours=QUIET_HOURS))
     )
     first_days = onsets.withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
-    fault_day = [*FAULT, "day"]
     return (
-        salted_join(times.distinct(), first_days, fault_day, hot=hot_keys(times, fault_day))
+        balanced_join(times, first_days, [*FAULT, "day"])
         .where(time < F.col("seen_at") + duration(days=1))
         .withColumn("kind", F.when(is_new, "new").otherwise("returned"))
         .groupBy(*FAULT, "seen_at", "kind", "previous_at")

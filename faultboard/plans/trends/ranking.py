@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import ZONE_STEP, duration, local_hour, with_hour, with_slot
-from faultboard.operators.digest import LINE_HOUR, count_rows, fault_order, top_faults
+from faultboard.operators.digest import LINE_HOUR, count_rows, top_faults
 from faultboard.operators.intervals import consecutive_run
-from faultboard.operators.ordered import sorted_blocks, with_preceding
+from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.ordered import Ordered
 from faultboard.settings import ZONE
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
 
@@ -21,16 +22,12 @@ def fault_pareto_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     in blocks.
     """
     counts = count_rows(read_urgent_alarms(spark, tables), *FAULT)
-    blocks = sorted_blocks(counts, ["line_name"], fault_order())
-    ranked = with_preceding(
-        blocks,
-        ["line_name"],
-        fault_order(),
-        faults_before=(F.sum, F.lit(1)),
-        rows_before=(F.sum, F.col("fail_count")),
+    faults = Ordered(counts, ["line_name"], [-F.col("fail_count"), "station_name", "parameter_name"])
+    ranked = faults.with_preceding(
+        faults_before=(F.sum, F.lit(1)), rows_before=(F.sum, F.col("fail_count"))
     ).fillna({"faults_before": 0, "rows_before": 0})
-    totals = blocks.groupBy("line_name").agg(F.sum("fail_count").alias("total"))
-    return ranked.join(totals, "line_name").select(
+    totals = faults.rows.groupBy("line_name").agg(F.sum("fail_count").alias("total"))
+    return balanced_join(ranked, measured(totals), ["line_name"], like=faults.rows).select(
         "line_name",
         (F.col("faults_before") + 1).alias("row_no"),
         "station_name",

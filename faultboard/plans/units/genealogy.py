@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultboard.functions.names import station_number
 from faultboard.operators.digest import count_rows
 from faultboard.operators.graphs import reachable
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.rows import filled, position
 from faultboard.settings import END_TEST, LOT_PREFIX, ORIGIN_TEST_STATIONS, UNIT_PREFIX
 from faultboard.sinks.scratch import materialize, output_folder
@@ -51,7 +52,7 @@ def failed_unit_root_lots(spark: SparkSession, tables: str) -> DataFrame:
     failed = materialize(_failed_units(spark, tables))
     made = parts.select(F.col("source").alias("target")).distinct()
     roots = materialize(parts.select("target").distinct().join(made, "target", "left_anti"))
-    traces = reachable(failed, parts).join(roots, "target", "left_semi")
+    traces = balanced_join(reachable(failed, parts), roots, ["target"], "left_semi")
     return failed.join(traces, "source", "left").select(
         F.col("source").alias("serial_no"), F.col("target").alias("root_serial"), "hops"
     )
@@ -61,9 +62,9 @@ def lot_containment(spark: SparkSession, tables: str) -> DataFrame:
     """The size of a recall: the units that each lot ended up in, and how many failed the end test."""
     parts = _parts(spark, tables)
     is_lot = F.col("target").startswith(LOT_PREFIX)
-    units = parts.where(F.col("source").startswith(UNIT_PREFIX))
+    units = parts.where(F.col("source").startswith(UNIT_PREFIX)).select("source").distinct()
     failed = _failed_units(spark, tables).withColumn("failed", F.lit(True))
-    uses = reachable(units, parts).where(is_lot).join(failed, "source", "left")
+    uses = balanced_join(reachable(units, parts).where(is_lot), measured(failed), ["source"], "left", like=parts)
     lots = parts.select(F.explode(F.array("source", "target")).alias("target")).where(is_lot)
     return (
         stack(uses, lots)
