@@ -1,11 +1,12 @@
-"""Overlapping intervals, runs of consecutive slots and sessions."""
+"""Overlapping intervals, trailing counts, runs of consecutive slots and sessions."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultboard.operators.ordered import Ordered
+from faultboard.functions.clock import duration, with_slot
+from faultboard.operators.ordered import highest, scan, total
 
 
 def sweep(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
@@ -17,11 +18,12 @@ def sweep(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column)
     """
     ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step")
     tie_break = F.hash(*intervals.columns).alias("tie_break")
-    points = Ordered(intervals.select(*keys, tie_break, ends), keys, ["at", "step", "tie_break"])
-    scanned = points.with_preceding(
-        active_before=(F.sum, F.col("step")), previous_at=(F.max, F.col("at"))
-    )
-    return scanned.fillna({"active_before": 0}).drop("tie_break")
+    return scan(
+        intervals.select(*keys, tie_break, ends),
+        keys,
+        order=["at", "step", "tie_break"],
+        before={"active_before": total(F.col("step")), "previous_at": highest(F.col("at"))},
+    ).drop("tie_break")
 
 
 def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -37,16 +39,33 @@ def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end:
     )
     next_start = F.col("next_start")
     order = [next_start.isNull(), next_start]
-    breaks = (
-        Ordered(starts, keys, order)
-        .with_preceding(ended_at=(F.max, F.col("reach")))
-        .where(F.coalesce(next_start > F.col("ended_at"), F.lit(True)))
-        .drop("reach")
-    )
-    spans = Ordered(breaks, keys, order).with_preceding(started_at=(F.max, next_start))
+    reached = scan(starts, keys, order, before={"ended_at": highest(F.col("reach"))}).drop("reach")
+    breaks = reached.where(F.coalesce(next_start > F.col("ended_at"), F.lit(True)))
+    spans = scan(breaks, keys, order, before={"started_at": highest(next_start)})
     return spans.where(F.col("started_at").isNotNull())
 
 
+def with_trailing_count(
+    events: DataFrame, keys: Sequence[str], time: str, reach_seconds: int
+) -> DataFrame:
+    """Add ``recent``: a key's events in the seconds up to each one, both ends included.
+
+    The events of a key must have distinct times, which bounds how many share a clock slot as wide
+    as the reach. Each is also placed in the next slot, at the moment when it drops out of reach.
+    Unlike a sliding window frame, this stays linear however dense the events are.
+    """
+    own, own_time = F.col("own"), F.col(time)
+    both = F.stack(
+        F.lit(2), own_time, F.lit(True), own_time + duration(seconds=reach_seconds), F.lit(False)
+    )
+    points = with_slot(events.select("*", both.alias("at", "own")), "at", f"{reach_seconds} seconds")
+    in_slot = Window.partitionBy(*keys, "slot").orderBy("at", F.desc("own"))
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    recent = F.count_if(~own).over(whole) + F.sum(F.when(own, 1).otherwise(-1)).over(so_far)
+    return points.withColumn("recent", recent).where(own).select(*events.columns, "recent")
+
+
 def consecutive_run(keys: Sequence[str], slot: str, width: Column) -> Column:
     """A value that consecutive clock slots of a key share, given one row per key and slot.
 

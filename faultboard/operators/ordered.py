@@ -1,105 +1,87 @@
 """Running totals and other ordered scans over groups of any size.
 
 A window ordered within a line or a station sends that whole group to one task. Here the rows are
-first cut into blocks of similar size, at places drawn from a sample, so that neither a hot key nor
-a flood at one moment fills a block. Every block is scanned on its own. A key that spans several
-starts each of them with one carried row that sums up those before.
+range-partitioned into blocks of similar size instead, so that neither a hot key nor a flood at one
+moment can fill a task. Each block is scanned on its own, starting from one extra row per key that
+sums up the key's other blocks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.rows import Order
 from faultboard.session import shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
-BLOCKS_PER_TASK = 4
-MAX_LEVELS = 15
-SAMPLES_PER_BLOCK = 20
 
-# An aggregate that can be applied to its own results (sum, min, max), and what it aggregates.
-Fold = tuple[Callable[[str], Column], Column]
+class Fold(NamedTuple):
+    """An aggregate that can be applied to its own results, and what it gives for no rows."""
 
+    aggregate: Callable[[str], Column]
+    value: Column
+    empty: int | None = None
 
-class Ordered:
-    """Rows in ascending ``order`` within each key, nulls first.
 
-    Rows that tie share a block and come in any order, so ties should be few. The input is computed
-    once and stored; ``rows`` reads it back.
-    """
+def total(value: Column) -> Fold:
+    """The sum of ``value``."""
+    return Fold(F.sum, value, empty=0)
+
+
+def row_count() -> Fold:
+    """The number of rows."""
+    return total(F.lit(1))
+
+
+def highest(value: Column) -> Fold:
+    """The maximum of ``value``; over the earlier rows in its own order, the previous value."""
+    return Fold(F.max, value)
+
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    before: Mapping[str, Fold],
+    overall: Mapping[str, Fold] | None = None,
+) -> DataFrame:
+    """Add columns that aggregate the rows of the same key ``before`` each row, or ``overall``.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self.rows = materialize(rows)
-        self.keys = list(keys)
-        self.order = [F.col(part) if isinstance(part, str) else part for part in order]
-        self._key = F.struct(*self.keys)
-        self._place = F.struct(
-            self._key.alias("key"), *(part.alias(f"by_{n}") for n, part in enumerate(self.order))
-        )
-
-    def with_preceding(self, **folds: Fold) -> DataFrame:
-        """Add, under each name in ``folds``, an aggregate over all earlier rows of the same key.
-
-        A key's first row gets nulls. ``(F.sum, x)`` gives a running total, and ``(F.max, time)``
-        the time of the row before.
-        """
-
-        def before(window: WindowSpec) -> dict[str, Column]:
-            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
-
-        rows = self._in_blocks().withColumns({name: value for name, (_, value) in folds.items()})
-        carried = (
-            rows.where("_at_cut")
-            .groupBy(*self.keys, "_block")
-            .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-            .withColumns(before(Window.partitionBy(*self.keys).orderBy("_block")))
-            .withColumn("_own", F.lit(False))
-        )
-        in_block = Window.partitionBy(*self.keys, "_block").orderBy("_own", *self.order)
-        return (
-            rows.withColumn("_own", F.lit(True))
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumns(before(in_block))
-            .where("_own")
-            .drop("_own", "_block", "_at_cut")
-        )
-
-    def _in_blocks(self) -> DataFrame:
-        """Add each row's ``_block``, by binary search, and whether its key touches a cut."""
-        wanted = BLOCKS_PER_TASK * shuffle_partitions(self.rows.sparkSession)
-        levels = min((wanted - 1).bit_length(), MAX_LEVELS)
-        cuts, block = self._cuts(2**levels), F.col("_block")
-        rows = self.rows.withColumns({"_place": self._place, "_block": F.lit(0)})
-        for step in (2**level for level in reversed(range(levels))):
-            is_later = F.col("_place") > F.get(cuts, block + (step - 1))
-            rows = rows.withColumn("_block", block + F.when(is_later, step).otherwise(0))
-        lower, upper = (F.get(cuts, index)["key"] for index in (block - 1, block))
-        at_cut = self._key.eqNullSafe(lower) | self._key.eqNullSafe(upper)
-        return rows.withColumn("_at_cut", at_cut).drop("_place")
-
-    def _cuts(self, blocks: int) -> Column:
-        """A sorted constant array of fewer than ``blocks`` places; any such array is correct."""
-        fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(self.rows.count(), 1))
-        sample = F.sort_array(F.collect_list(self._place))
-        spaced = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-        found = self.rows.sample(fraction, seed=0).agg(F.slice(spaced, 1, blocks - 1).alias("cuts"))
-        # As one JSON text, thousands of cuts reach the plan in a single call.
-        options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        (text,) = found.select(F.to_json("cuts", options)).first()
-        return F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, options))
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact median of a non-null ``value`` per key.
-
-    Spark's own ``median`` holds all distinct values of a key in one task's memory.
+    Rows that tie in ``order`` share a block and come in any order, so ties should be few.
     """
-    values = Ordered(rows.groupBy(*keys, value).count(), keys, [value])
-    sizes = values.rows.groupBy(*keys).agg(F.sum("count").alias("size"))
-    placed = values.with_preceding(smaller=(F.sum, F.col("count"))).fillna({"smaller": 0})
-    is_middle = F.col("size").between(2 * F.col("smaller"), 2 * (F.col("smaller") + F.col("count")))
-    middle = balanced_join(placed, measured(sizes), keys, like=values.rows).where(is_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(value))
+    overall = overall or {}
+    folds = {**before, **overall}
+    # Range bounds come from a sample, so the blocks are stored for both readers to agree on them.
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    blocks = materialize(ranged).withColumns({name: fold.value for name, fold in folds.items()})
+
+    of_key = Window.partitionBy(*keys)
+    seeds = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns({**_over(before, _earlier(of_key, "_block")), **_over(overall, of_key)})
+        .withColumn("_own", F.lit(False))
+    )
+    in_block = _earlier(Window.partitionBy("_block", *keys), "_own", *order)
+    return (
+        blocks.drop(*overall)
+        .withColumn("_own", F.lit(True))
+        .unionByName(seeds, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        .withColumns(_over(folds, in_block))
+        .where("_own")
+        .drop("_own", "_block")
+    )
+
+
+def _earlier(group: WindowSpec, *order: Column | str) -> WindowSpec:
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _over(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
+    return {
+        name: F.coalesce(fold.aggregate(name).over(window), F.lit(fold.empty))
+        for name, fold in folds.items()
+    }

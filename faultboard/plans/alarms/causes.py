@@ -7,7 +7,8 @@ from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.baskets import pair_counts
 from faultboard.operators.intervals import with_session_start
 from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.ordered import Ordered
+from faultboard.operators.ordered import highest, scan
+from faultboard.operators.rows import filled
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations, described, urgent
 from faultboard.sources.faults import stack
@@ -96,20 +97,20 @@ def knock_on_alarms(spark: SparkSession, tables: str) -> DataFrame:
     latest moment until which any feeder is known to be down.
     """
     alarms = urgent(read_table(spark, tables, ALARMS))
+    feeds = filled(read_table(spark, tables, STATIONS), "next_station")
+    fed_station = F.col("next_station").alias("station_name")
     feeders_down = (
         alarms.where(F.col("cleared_at") > F.col("activated_at"))
-        .join(read_table(spark, tables, STATIONS), "station_name")
-        .where(F.col("next_station").isNotNull())
-        .select("line_name", F.col("next_station").alias("station_name"), "activated_at", "cleared_at")
+        .join(feeds, "station_name")
+        .select("line_name", fed_station, "activated_at", "cleared_at")
     )
     moments = (
         stack(alarms.select(*STATION, "activated_at", F.lit(True).alias("own")), feeders_down)
         .groupBy(*STATION, "activated_at")
         .agg(F.count("own").alias("raised"), F.max("cleared_at").alias("cleared_at"))
     )
-    scanned = Ordered(moments, STATION, ["activated_at"]).with_preceding(
-        starved_until=(F.max, F.col("cleared_at"))
-    )
+    starved_until = highest(F.col("cleared_at"))
+    scanned = scan(moments, STATION, ["activated_at"], before={"starved_until": starved_until})
     knock_on = F.when(F.col("starved_until") > F.col("activated_at"), F.col("raised")).otherwise(0)
     return (
         scanned.where(F.col("raised") > 0)

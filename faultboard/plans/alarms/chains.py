@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration
 from faultboard.operators.graphs import connected_components, page_rank
 from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.ordered import Ordered
-from faultboard.operators.rows import top_rows
+from faultboard.operators.ordered import highest, scan
+from faultboard.operators.rows import filled, top_rows
+from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, activations
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
@@ -26,14 +27,14 @@ def alarm_families(spark: SparkSession, tables: str) -> DataFrame:
     Two faults are linked if one follows the other at least three times, and after at least a fifth
     of its activations. A family is named after its smallest member.
     """
-    raised = _raised_in_order(spark, tables)
-    totals = raised.rows.groupBy(*FAULT).count().select(F.struct(*FAULT).alias("fault"), "count")
-    repeated = _steps(raised).where(F.col("steps") >= LINK_MIN_STEPS)
+    steps = materialize(_steps(read_table(spark, tables, ALARMS)))
+    totals = steps.groupBy(F.col("follower").alias("fault")).agg(F.sum("steps").alias("raised"))
+    repeated = filled(steps, "fault").where(F.col("steps") >= LINK_MIN_STEPS)
     # No more than five followers can each take a fifth, so the join below has no hot key.
     links = (
         top_rows(repeated, ["fault"], [F.desc("steps")], LINK_ONE_IN)
         .join(totals, "fault")
-        .where(F.col("steps") * LINK_ONE_IN >= F.col("count"))
+        .where(F.col("steps") * LINK_ONE_IN >= F.col("raised"))
         .select(F.col("fault").alias("source"), F.col("follower").alias("target"))
     )
     members = connected_components(links)
@@ -51,7 +52,7 @@ def alarm_root_cause_rank(spark: SparkSession, tables: str) -> DataFrame:
 
     This is PageRank against the direction of time; ``blame`` sums to 1 on each line.
     """
-    edges = _steps(_raised_in_order(spark, tables)).select(
+    edges = filled(_steps(read_table(spark, tables, ALARMS)), "fault").select(
         F.col("follower").alias("source"),
         F.col("fault").alias("target"),
         F.col("steps").alias("weight"),
@@ -60,19 +61,16 @@ def alarm_root_cause_rank(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("node.*", F.col("score").alias("blame"))
 
 
-def _raised_in_order(spark: SparkSession, tables: str) -> Ordered:
-    return Ordered(activations(read_table(spark, tables, ALARMS)), ["line_name"], RAISING_ORDER)
+def _steps(alarms: DataFrame) -> DataFrame:
+    """How often each ``follower`` comes directly after another ``fault``, within a minute.
 
-
-def _steps(raised: Ordered) -> DataFrame:
-    """How often each ``fault`` is directly followed, within a minute, by another ``follower``."""
-    pause = F.col("activated_at") - F.col("before.activated_at")
-    fault = F.struct("line_name", "before.station_name", "before.parameter_name").alias("fault")
-    return (
-        raised.with_preceding(before=(F.max, F.struct(*RAISING_ORDER)))
-        .where(pause <= duration(seconds=STEP_SECONDS))
-        .select(fault, F.struct(*FAULT).alias("follower"))
-        .where(F.col("fault") != F.col("follower"))
-        .groupBy("fault", "follower")
-        .agg(F.count("*").alias("steps"))
-    )
+    Its remaining activations are counted under a null ``fault``.
+    """
+    previous = highest(F.struct(*RAISING_ORDER))
+    raised = scan(activations(alarms), ["line_name"], RAISING_ORDER, before={"previous": previous})
+    pause = F.col("activated_at") - F.col("previous.activated_at")
+    fault = F.struct("line_name", "previous.station_name", "previous.parameter_name")
+    follower = F.struct(*FAULT)
+    is_step = (pause <= duration(seconds=STEP_SECONDS)) & (fault != follower)
+    pairs = raised.select(F.when(is_step, fault).alias("fault"), follower.alias("follower"))
+    return pairs.groupBy("fault", "follower").agg(F.count("*").alias("steps"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
-from faultboard.operators.intervals import consecutive_run, sweep
+from faultboard.operators.intervals import consecutive_run, with_trailing_count
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations
 from faultboard.sources.schemas import ALARMS
@@ -54,19 +54,16 @@ def chattering_alarms(spark: SparkSession, tables: str) -> DataFrame:
 
     ``debounced_count`` is what would be left if repeats within a minute were suppressed.
     """
-    time = F.col("activated_at")
-    # Let each activation linger for a minute; those in force at a moment are its last minute's.
-    lingers_until = time + duration(seconds=CHATTER_SECONDS, microseconds=1)
+    raised = activations(read_table(spark, tables, ALARMS))
+    recent = F.col("recent")
     return (
-        sweep(activations(read_table(spark, tables, ALARMS)), FAULT, time, lingers_until)
-        .where(F.col("step") == 1)
-        .withColumn("active", F.col("active_before") + 1)
+        with_trailing_count(raised, FAULT, "activated_at", CHATTER_SECONDS)
         .groupBy(*FAULT)
         .agg(
             F.count("*").alias("activations"),
-            F.count_if(F.col("active") >= CHATTER_FROM).alias("chatter_count"),
-            F.max("active").alias("peak_per_minute"),
-            F.count_if(F.col("active") == 1).alias("debounced_count"),
+            F.count_if(recent >= CHATTER_FROM).alias("chatter_count"),
+            F.max(recent).alias("peak_per_minute"),
+            F.count_if(recent == 1).alias("debounced_count"),
         )
         .where(F.col("chatter_count") > 0)
     )

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration, midnight, moment, seconds
 from faultboard.operators.changes import latest_deliveries
 from faultboard.operators.intervals import merged_intervals, sweep
-from faultboard.operators.ordered import medians
+from faultboard.operators.ordered import row_count, scan
 from faultboard.operators.periods import advance_to_run, at_shift_end, join_runs_between
 from faultboard.settings import GATE_HOURS, SHIFT_HOURS, ZONE
-from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import STATION, is_urgent, placed, urgent
 from faultboard.sources.schemas import ALARMS, RUNS
 from faultboard.sources.tables import read_table
@@ -43,24 +42,24 @@ def station_downtime(spark: SparkSession, tables: str) -> DataFrame:
 def station_reliability(spark: SparkSession, tables: str) -> DataFrame:
     """Each station's time to repair and time between failures.
 
-    Urgent alarms that overlap or touch form one outage.
+    Urgent alarms that overlap or touch form one outage. The median is found by ranking, since
+    Spark's ``median`` would hold all of a station's outages in one task's memory.
     """
-    outages = materialize(
-        merged_intervals(_cleared(spark, tables), STATION, "activated_at", "cleared_at").select(
-            *STATION,
-            (F.col("ended_at") - F.col("started_at")).alias("down"),
-            (F.col("next_start") - F.col("ended_at")).alias("up"),
-        )
-    )
-    figures = outages.groupBy(*STATION).agg(
-        F.count("*").alias("outages"),
-        (seconds(F.sum("down")) / F.count("*")).alias("mttr_seconds"),
-        seconds(F.max("down")).alias("longest_seconds"),
-        F.try_divide(seconds(F.sum("up")), F.count("up")).alias("mtbf_seconds"),
+    spans = merged_intervals(_cleared(spark, tables), STATION, "activated_at", "cleared_at")
+    down, up = F.col("ended_at") - F.col("started_at"), F.col("next_start") - F.col("ended_at")
+    ranked = scan(
+        spans,
+        STATION,
+        order=[down, "started_at"],
+        before={"shorter": row_count()},
+        overall={"outages": row_count()},
     )
-    lengths = outages.withColumn("median_seconds", seconds(F.col("down")))
-    return figures.join(medians(lengths, STATION, "median_seconds"), list(STATION)).select(
-        *STATION, "outages", "mttr_seconds", "median_seconds", "longest_seconds", "mtbf_seconds"
+    is_middle = (F.col("outages") - 2 * F.col("shorter")).between(0, 2)
+    return ranked.groupBy(*STATION, "outages").agg(
+        (seconds(F.sum(down)) / F.col("outages")).alias("mttr_seconds"),
+        F.avg(F.when(is_middle, seconds(down))).alias("median_seconds"),
+        seconds(F.max(down)).alias("longest_seconds"),
+        F.try_divide(seconds(F.sum(up)), F.count(up)).alias("mtbf_seconds"),
     )
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, seconds
 from faultboard.functions.numbers import wide
-from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.ordered import Ordered
+from faultboard.operators.joins import measured
+from faultboard.operators.ordered import highest, scan, total
 from faultboard.session import is_small
-from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import STATION, read_urgent_alarms
 from faultboard.sources.faults import stack
 from faultboard.sources.presses import strokes
@@ -28,19 +27,17 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
     This as-of join merges both kinds of row into one timeline and carries the latest alarm along,
     so an alarm flood never multiplies the rejects.
     """
-    rejects = materialize(strokes(read_table(spark, tables, PRESS_FILES)).where("rejected"))
+    rejects = strokes(read_table(spark, tables, PRESS_FILES)).where("rejected")
+    alarms = read_urgent_alarms(spark, tables)
+    # Most stations are no press; if the presses can be broadcast, the others' alarms go early.
     presses = measured(rejects.select(*STATION).distinct())
-    alarm = F.struct("activated_at", "alarm_id", "ingested_at", "alarm_description")
-    alarms = read_urgent_alarms(spark, tables).select(
-        *STATION, F.col("activated_at").alias("last_modified_at"), alarm.alias("alarm")
-    )
     if is_small(presses):
         alarms = alarms.join(presses, list(STATION), "left_semi")
+    alarm = F.struct("activated_at", "alarm_id", "ingested_at", "alarm_description")
+    moments = alarms.groupBy(*STATION, F.col("activated_at").alias("last_modified_at"))
+    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), moments.agg(F.max(alarm).alias("alarm")))
     # Alarms have no file_id, so they sort before a reject of the same moment.
-    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), alarms.distinct())
-    scanned = Ordered(timeline, STATION, [*STROKE_ORDER, "alarm"]).with_preceding(
-        latest=(F.max, F.col("alarm"))
-    )
+    scanned = scan(timeline, STATION, STROKE_ORDER, before={"latest": highest(F.col("alarm"))})
     waited = F.col("last_modified_at") - F.col("latest.activated_at")
     return (
         scanned.where(F.col("file_id").isNotNull())
@@ -58,16 +55,19 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
 
 def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of three or more rejects in a row on one press, the usual sign of a tool problem."""
-    in_order = Ordered(strokes(read_table(spark, tables, PRESS_FILES)), STATION, STROKE_ORDER)
-    accepted = ~F.col("rejected")
-    # The rejects of one streak have the same number of accepted strokes before them.
-    rejects = (
-        in_order.with_preceding(accepted_before=(F.sum, accepted.cast("int")))
-        .fillna({"accepted_before": 0})
-        .where("rejected")
+    accepted = total((~F.col("rejected")).cast("int"))
+    in_order = scan(
+        strokes(read_table(spark, tables, PRESS_FILES)),
+        STATION,
+        STROKE_ORDER,
+        before={"accepted_before": accepted},
+        overall={"accepted": accepted},
     )
-    streaks = (
-        rejects.groupBy(*STATION, "accepted_before")
+    # The rejects of one streak have the same number of accepted strokes after them.
+    accepted_after = (F.col("accepted") - F.col("accepted_before")).alias("accepted_after")
+    return (
+        in_order.where("rejected")
+        .groupBy(*STATION, accepted_after)
         .agg(
             F.min_by("file_id", F.struct(*STROKE_ORDER)).alias("first_file_id"),
             F.min("last_modified_at").alias("started_at"),
@@ -76,12 +76,8 @@ def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
             F.count_distinct("serial_no").alias("unit_count"),
         )
         .where(F.col("rejects") >= STREAK_FROM)
-    )
-    presses = in_order.rows.groupBy(*STATION).agg(F.count_if(accepted).alias("accepted"))
-    return (
-        balanced_join(streaks, measured(presses), STATION, like=in_order.rows)
-        .withColumn("ongoing", F.col("accepted_before") == F.col("accepted"))
-        .drop("accepted_before", "accepted")
+        .withColumn("ongoing", F.col("accepted_after") == 0)
+        .drop("accepted_after")
     )
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import ZONE_STEP, duration, local_hour, with_hour, with_slot
-from faultboard.operators.digest import LINE_HOUR, count_rows, top_faults
+from faultboard.operators.digest import LINE_HOUR, count_rows, fault_order, top_faults
 from faultboard.operators.intervals import consecutive_run
-from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.ordered import Ordered
+from faultboard.operators.ordered import row_count, scan, total
 from faultboard.settings import ZONE
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
 
@@ -21,13 +20,15 @@ def fault_pareto_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     Descriptions carry readings and codes, so a line's list of faults has no bound and is ranked
     in blocks.
     """
-    counts = count_rows(read_urgent_alarms(spark, tables), *FAULT)
-    faults = Ordered(counts, ["line_name"], [-F.col("fail_count"), "station_name", "parameter_name"])
-    ranked = faults.with_preceding(
-        faults_before=(F.sum, F.lit(1)), rows_before=(F.sum, F.col("fail_count"))
-    ).fillna({"faults_before": 0, "rows_before": 0})
-    totals = faults.rows.groupBy("line_name").agg(F.sum("fail_count").alias("total"))
-    return balanced_join(ranked, measured(totals), ["line_name"], like=faults.rows).select(
+    alarm_rows = total(F.col("fail_count"))
+    ranked = scan(
+        count_rows(read_urgent_alarms(spark, tables), *FAULT),
+        ["line_name"],
+        fault_order(),
+        before={"faults_before": row_count(), "rows_before": alarm_rows},
+        overall={"total": alarm_rows},
+    )
+    return ranked.select(
         "line_name",
         (F.col("faults_before") + 1).alias("row_no"),
         "station_name",

@@ -44,13 +44,14 @@ def run_sql(spark: SparkSession, statement: str, **parameters: object) -> DataFr
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns of ``rows`` under their declared names, whatever their stored case."""
+    if rows.schema.simpleString() == table.schema.simpleString():
+        return rows
     stored = {field.name.lower(): field for field in rows.schema}
     missing = [name for name in table.schema.names if name not in stored]
     if missing:
         raise SchemaError(f"{table.name} lacks the column(s) {', '.join(missing)}")
-    return rows.select(
-        *(_as_declared(table, stored[field.name], field).alias(field.name) for field in table.schema)
-    )
+    columns = (_as_declared(table, stored[field.name], field) for field in table.schema)
+    return rows.select(*columns).toDF(*table.schema.names)
 
 
 def _as_declared(table: Table, stored: T.StructField, declared: T.StructField) -> Column:

@@ -17,7 +17,7 @@ def query(tables: str, statement: str) -> pa.Table:
             path = Path(tables) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def records(tables: str, statement: str) -> list[dict]:
