@@ -7,21 +7,29 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
-from faultboard.jobs import JOBS
+from pyspark.sql import DataFrame, SparkSession
+
+from faultboard.jobs import JOBS, STREAMS
 from faultboard.session import build_session
+from faultboard.sinks.stored import load_table
 from faultboard.sources.tables import SchemaError
 
+REQUIRED_OPTIONS = {
+    "tables": {"help": "folder of NAME.parquet, or catalog:CATALOG.SCHEMA"},
+    "output": {"help": "folder that the job writes to"},
+    "path": {"help": "folder of a table that a job has stored"},
+    "stream": {"choices": list(STREAMS)},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print or save its result; returns the exit status."""
+    """Run one command and print or save its result; returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, tables, master, save, show = (
-        options.pop(name) for name in ("job", "tables", "master", "save", "show")
-    )
+    run, master, save, show = (options.pop(name) for name in ("run", "master", "save", "show"))
     try:
-        result = JOBS[job](build_session(master), tables, **options)
-    except SchemaError as error:
-        print(f"{job}: {error}", file=sys.stderr)
+        result = run(build_session(master), **options)
+    except (SchemaError, FileNotFoundError) as error:
+        print(f"faultboard: {error}", file=sys.stderr)
         return 1
     if save:
         result.write.parquet(save)
@@ -30,30 +38,41 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def follow(
+    spark: SparkSession, stream: str, tables: str, *, output: str, every: str | None = None
+) -> DataFrame:
+    """Run a stream on tables that grow by new files.
+
+    With an interval such as "1 minute" it runs until it is stopped, otherwise until it has caught
+    up. Started again with the same output, it goes on where it was.
+    """
+    job = STREAMS[stream](spark, output)
+    job.follow(tables, every).awaitTermination()
+    return job.result()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="faultboard", description="Fault reports for lines.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, run in {**JOBS, "follow": follow, "read": load_table}.items():
+        about = inspect.getdoc(run)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument(
-            "--tables", required=True, help="folder of NAME.parquet, or catalog:CATALOG.SCHEMA"
-        )
+        command.set_defaults(run=run)
+        _, *parameters = inspect.signature(run).parameters.values()
+        for parameter in parameters:
+            _add_option(command, parameter)
         command.add_argument("--master", help="Spark master, if the launcher does not set it")
         command.add_argument("--save", help="new folder to write the result to as plain Parquet")
         command.add_argument("--show", type=int, default=50, help="rows to print without --save")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
-    if parameter.name == "output":
-        command.add_argument(flag, required=True, help="folder that the job writes to")
+    if parameter.name in REQUIRED_OPTIONS:
+        command.add_argument(flag, required=True, **REQUIRED_OPTIONS[parameter.name])
         return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     parsers: dict[type, Callable] = {datetime: _moment, date: date.fromisoformat}

@@ -48,11 +48,6 @@ def from_instant(instant: Column) -> Column:
     return moment(EPOCH) + F.unix_micros(instant) * duration(microseconds=1)
 
 
-def to_instant(time: Column) -> Column:
-    """A UTC time as a zoned ``timestamp``, which watermarks require."""
-    return F.timestamp_seconds((time - moment(EPOCH)).cast("decimal(18,6)"))
-
-
 def midnight(day: Column) -> Column:
     """The start of a date, or of the date of a time."""
     return day.cast("date").cast("timestamp_ntz")

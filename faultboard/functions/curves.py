@@ -49,7 +49,7 @@ def zone_means(samples: Column, last_step: Column, zones: int) -> Column:
     """The mean force in each of ``zones`` equal parts of the travel; null where a part has none."""
 
     def mean(zone: Column) -> Column:
-        start, end = (F.floor(edge * (last_step + 1) / zones).cast("int") for edge in (zone, zone + 1))
+        start, end = ((edge * (last_step + 1) / zones).cast("int") for edge in (zone, zone + 1))
         part = F.array_compact(F.slice(samples, start + 1, end - start))
         return F.try_divide(array_sum(part), F.array_size(part))
 

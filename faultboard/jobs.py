@@ -1,4 +1,4 @@
-"""Every job by name, for the command line."""
+"""Every job by name, and the streams that can be kept running, for the command line."""
 
 from faultboard.plans.alarms.causes import alarm_co_occurrence, first_out_alarms, knock_on_alarms
 from faultboard.plans.alarms.chains import alarm_families, alarm_root_cause_rank
@@ -46,8 +46,8 @@ from faultboard.plans.presses.rejects import (
     press_reject_preceding_alarm,
     press_reject_streaks,
 )
+from faultboard.plans.reports.all_stations import all_station_digest, all_station_shift_summary
 from faultboard.plans.reports.hourly import (
-    all_station_digest,
     digest_text_tables,
     station_pareto_per_line_hour,
     top_faults_per_line_hour,
@@ -72,14 +72,24 @@ from faultboard.plans.units.genealogy import (
     lot_containment,
 )
 from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, parameter_capability
-from faultboard.streaming.alarms import stream_alarm_bursts, stream_alarm_dedup, stream_open_alarms
+from faultboard.streaming.alarms import (
+    AlarmBursts,
+    FirstDeliveries,
+    OpenAlarmBoard,
+    stream_alarm_bursts,
+    stream_alarm_dedup,
+    stream_open_alarms,
+)
 from faultboard.streaming.counts import (
+    DigestArchive,
+    HourlyCounts,
+    ShiftTotals,
     stream_digest,
     stream_hourly_fault_counts,
     stream_shift_counts,
 )
-from faultboard.streaming.late import stream_late_alarms
-from faultboard.streaming.rejects import stream_reject_end_tests
+from faultboard.streaming.late import ClosingCounts, stream_late_alarms
+from faultboard.streaming.rejects import RejectFollowUp, stream_reject_end_tests
 
 JOBS = {
     job.__name__: job
@@ -87,6 +97,7 @@ JOBS = {
         fault_digest_run,
         shift_summary_run,
         all_station_digest,
+        all_station_shift_summary,
         digest_text_tables,
         station_pareto_per_line_hour,
         top_faults_per_line_hour,
@@ -158,3 +169,14 @@ JOBS = {
         stream_reject_end_tests,
     )
 }
+
+STREAMS = {
+    "stream_digest": DigestArchive,
+    "stream_hourly_fault_counts": HourlyCounts,
+    "stream_shift_counts": ShiftTotals,
+    "stream_late_alarms": ClosingCounts,
+    "stream_alarm_bursts": AlarmBursts,
+    "stream_alarm_dedup": FirstDeliveries,
+    "stream_open_alarms": OpenAlarmBoard,
+    "stream_reject_end_tests": RejectFollowUp,
+}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 TILE = 1024
 
 
-def pair_counts(members: DataFrame, basket: Sequence[str], item: str, tile: int = TILE) -> DataFrame:
+def pair_counts(
+    members: DataFrame, basket: Sequence[str], item: str, tile: int = TILE
+) -> DataFrame:
     """For each ordered pair of different items that meet, the baskets they hold ``together``.
 
     ``members`` has one row per basket and item. Baskets are never expanded into pairs: each task

@@ -85,7 +85,7 @@ def listed_rows(belongs: Column | None = None) -> Column:
 
 
 def section_arrays(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with the arrays ``hourly_faults``, ``hourly_stations``, ``shift_faults``..."""
+    """One row per key with an array for each report and section, such as ``hourly_faults``."""
     return rows.groupBy(*keys).agg(
         *(
             listed_rows((F.col("report") == report) & (F.col("section") == section)).alias(

@@ -1,21 +1,21 @@
 """Graph algorithms on edge tables with the columns ``source`` and ``target``.
 
 Nodes may be of any orderable type. Loops store their state in the shared folder, so a lost
-executor costs one step and plans stay short.
+executor costs a few steps at most and plans stay short.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.functions.numbers import dot
-from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.joins import balanced_join, measured, repeated_join
+from faultboard.operators.rows import stack
 from faultboard.sinks.scratch import materialize
 
+STEPS_PER_QUERY = 7
+
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``source`` in ``starts`` with every other ``target`` it leads to, and the fewest ``hops``.
+    """Each ``source`` in ``starts``, every other ``target`` it leads to, and the fewest ``hops``.
 
     In a bill of materials most edges leave the top two layers. Those are crossed by two plain
     joins, and only the much smaller rest of the graph is closed by iteration. ``edges`` is read
@@ -98,12 +98,14 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return _with_smallest_neighbour(links).select(moved, "smallest").toDF("node", "other").distinct()
+    pointers = _with_smallest_neighbour(links).select(moved, "smallest")
+    return pointers.toDF("node", "other").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other link."""
-    ends = links.select("node", F.lit(True).alias("points")).union(links.select("other", F.lit(False)))
+    both = F.stack(F.lit(2), "node", F.lit(True), "other", F.lit(False))
+    ends = links.select(both.alias("node", "points"))
     unsettled = F.max("points") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
@@ -114,51 +116,52 @@ def page_rank(edges: DataFrame, graph: Column, iterations: int, damping: float)
     ``graph`` derives from ``node`` which of several separate graphs it belongs to. In each, scores
     start out equal and sum to 1, and a node without edges of its own shares with all nodes.
 
-    That even share would need a total per graph in every step. But a step is linear, so the score
-    is a weighted sum of a node's flows: what reaches it over exactly 0, 1, 2... edges when all
-    nodes start with 1. The flows take one join a step, and the weights follow at the end.
+    Whatever is shared evenly passes through one extra node per graph, its pool. That makes a step
+    a single join and sum, with no separate total, so several steps run as one query.
     """
     edges = materialize(edges)
-    nodes = materialize(_numbered_nodes(edges))
-    routes = materialize(_routes(edges, nodes, damping))
-    flows = [nodes.select("id", F.lit(1.0).alias("flow"))]
-    for _ in range(iterations):
-        arriving = balanced_join(routes, flows[-1], ["id"]).groupBy(F.col("next_id").alias("id"))
-        flows.append(materialize(arriving.agg(F.sum(F.col("share") * F.col("flow")).alias("flow"))))
-
-    steps = range(iterations + 1)
-    all_flows = reduce(DataFrame.union, (flows[step].withColumn("step", F.lit(step)) for step in steps))
-    per_step = (F.sum(F.when(F.col("step") == step, F.col("flow"))) for step in steps)
-    histories = all_flows.groupBy("id").agg(F.array(*per_step).alias("flows"))
-    nodes = materialize(nodes.join(histories, "id").select("node", graph.alias("graph"), "flows"))
-    totals = F.array(*(F.sum(F.col("flows")[step]) for step in steps))
-    weights = nodes.groupBy("graph").agg(_even_shares(totals).alias("weights"))
-    return balanced_join(nodes, measured(weights), ["graph"]).select(
-        "node", dot(F.col("flows"), F.col("weights")).alias("score")
-    )
+    nodes = materialize(_numbered_nodes(edges).withColumn("graph", graph))
+    pool = (-1 - F.min("id")).alias("pool")
+    pools = measured(nodes.groupBy("graph").agg(pool, F.count("*").alias("node_count")))
+    along_routes = repeated_join(materialize(_routes(edges, nodes, pools, damping)), ["id"])
+
+    # With everything in the pools, step 0 deals out the equal starting scores.
+    scores = pools.select(F.col("pool").alias("id"), F.lit(1.0).alias("score"))
+    received = F.sum(F.col("share") * F.col("score")).alias("score")
+    for step in range(iterations + 1):
+        scores = along_routes(scores).groupBy("next_id").agg(received).toDF("id", "score")
+        if (step + 1) % STEPS_PER_QUERY == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "id").select("node", "score")
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the total weight of its edges, and a number to stand for it in loops."""
     ends = F.stack(F.lit(2), F.col("source"), F.col("weight"), F.col("target"), F.lit(None))
-    nodes = edges.select(ends.alias("node", "weight")).groupBy("node")
-    return nodes.agg(F.sum("weight").alias("outflow")).withColumn("id", F.monotonically_increasing_id())
-
-
-def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges from ``id`` to ``next_id``, each with its damped ``share`` of the source."""
-    leaving = balanced_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
-    targets = nodes.select("node", "id").toDF("target", "next_id")
-    return balanced_join(leaving, targets, ["target"], like=edges).select(
-        "id", "next_id", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    return (
+        edges.select(ends.alias("node", "weight"))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outflow"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _even_shares(totals: Column) -> Column:
-    """What each node was given evenly in each step, newest first, for the scores to sum to 1."""
-    node_count, passed_on = totals[0], F.slice(totals, 2, F.size(totals))
-    return F.aggregate(
-        passed_on,
-        F.array(1 / node_count),
-        lambda shares, _: F.array_prepend(shares, (1 - dot(shares, passed_on)) / node_count),
+def _routes(edges: DataFrame, nodes: DataFrame, pools: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``id`` passes to a ``next_id`` in one step."""
+    even_part = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("even_part")
+    sources = nodes.select(F.col("node").alias("source"), "id", "outflow")
+    targets = nodes.select(
+        F.col("node").alias("target"), F.col("id").alias("next_id"), even_part, "graph"
+    )
+    leaving = balanced_join(edges, sources, ["source"]).select(
+        "id", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    # Besides its edges, every node is reached once without an id: from its pool.
+    reached = stack(balanced_join(leaving, targets, ["target"], like=edges), targets).drop("target")
+    arriving = balanced_join(reached, pools, ["graph"], like=nodes).withColumns(
+        {"id": F.coalesce("id", "pool"), "share": F.coalesce("share", 1 / F.col("node_count"))}
     )
+    # As a node receives a share, its pool receives the part that the node will share evenly.
+    both = F.stack(F.lit(2), "next_id", "share", "pool", F.col("share") * F.col("even_part"))
+    routes = arriving.select("id", both.alias("next_id", "share"))
+    return routes.groupBy("id", "next_id").agg(F.sum("share").alias("share"))

@@ -58,7 +58,8 @@ def with_trailing_count(
     both = F.stack(
         F.lit(2), own_time, F.lit(True), own_time + duration(seconds=reach_seconds), F.lit(False)
     )
-    points = with_slot(events.select("*", both.alias("at", "own")), "at", f"{reach_seconds} seconds")
+    doubled = events.select("*", both.alias("at", "own"))
+    points = with_slot(doubled, "at", f"{reach_seconds} seconds")
     in_slot = Window.partitionBy(*keys, "slot").orderBy("at", F.desc("own"))
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,16 +1,21 @@
 """Joins for keys that may hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultboard.operators.frequent import frequent_values
 from faultboard.session import is_small, shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
-# Bounds on the share of the rows from which a key counts as hot; the lower one is Spark's.
-MIN_HOT_SHARE = 0.0001
-MAX_HOT_SHARE = 0.05
+# A key is hot if it has more rows than an average task, or in any case one row in 20. Keys rarer
+# than one in 1,000 are left to adaptive execution, which keeps the list of hot ones short.
+HOT_ONE_IN = (20, 1000)
+
+# Pieces land on tasks by hash, so a hot key is cut into pieces well below a task's share.
+PIECES_PER_TASK = 4
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -32,29 +37,49 @@ def balanced_join(
     """An inner, left, semi or anti join in which no key of ``rows`` can overload a task.
 
     A ``lookup`` within the session's broadcast limit is broadcast. Otherwise the rows of hot keys
-    are dealt out to all tasks, and just those keys' ``lookup`` rows are replicated. Hot keys are
+    are dealt out to many tasks, and just those keys' ``lookup`` rows are replicated. Hot keys are
     sought in ``like`` if given: a frame with the same skew that is cheaper to read than ``rows``.
     """
     if is_small(lookup):
-        return rows.join(lookup, list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_keys(rows if like is None else like, keys))
-    own_salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), salts).cast("int")).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", own_salt)
-        .join(lookup.withColumn("_salt", all_salts), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, how, hot_keys(rows if like is None else like, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all keys with more rows than an average task, and perhaps of a few others.
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A balanced inner join with the stored ``rows``, for a loop that changes only the lookup.
 
-    It takes one pass and no shuffle of the rows, and finds at most ``1 / MIN_HOT_SHARE`` keys.
+    Within one query Spark then broadcasts or shuffles ``rows`` once for all its steps.
     """
-    share = min(max(1 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE), MAX_HOT_SHARE)
-    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
+    if is_small(rows):
+        return lambda lookup: F.broadcast(rows).join(lookup, list(keys))
+    hot = hot_keys(rows, keys)
+    return lambda lookup: _salted_join(rows, lookup, keys, "inner", hot)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with the number of pieces to cut its rows into."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    one_in = min(max(tasks, min(HOT_ONE_IN)), max(HOT_ONE_IN))
+    found = frequent_values(rows, F.xxhash64(*keys), one_in).collect()
+    return {key: math.ceil(count / total * tasks * PIECES_PER_TASK) for key, count, total in found}
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
+) -> DataFrame:
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    key = F.xxhash64(*keys)
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+    # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return (
+        rows.withColumn("_salt", salt)
+        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
 
 
 def with_same_id(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
@@ -65,9 +90,3 @@ def with_same_id(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     lowest, highest = load.agg(F.min(key), F.max(key)).first()
     in_range = stored.where(F.col(key).between(lowest, highest))
     return in_range.join(load.select(key).distinct(), key, "left_semi")
-
-
-def unseen(load: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``load`` whose numeric ``key`` is not stored yet."""
-    known = with_same_id(stored.select(key), load, key)
-    return load.join(known, key, "left_anti").select(*load.columns)

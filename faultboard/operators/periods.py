@@ -15,6 +15,7 @@ from faultboard.functions.clock import (
     with_hour,
     with_slot,
 )
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.settings import GATE_HOURS, RUN_MINUTE, SHIFT_HOURS, ZONE, Report
 
 
@@ -53,7 +54,7 @@ def run_hours(runs: DataFrame, report: Report) -> DataFrame:
 
 def covered(events: DataFrame, time: str, hours: DataFrame) -> DataFrame:
     """Each event once per run that covers it; ``hours`` comes from ``run_hours``."""
-    candidates = with_hour(events, time, "hour").join(hours, "hour")
+    candidates = balanced_join(with_hour(events, time, "hour"), hours, ["hour"])
     return candidates.where(F.col(time) <= F.col("as_of")).drop("hour")
 
 
@@ -67,9 +68,9 @@ def advance_to_run(rows: DataFrame, time: str, runs: DataFrame, width: str) -> D
         F.collect_set("as_of").alias("run_times")
     )
     next_run = F.array_min(F.filter("run_times", lambda as_of: as_of >= F.col(time)))
+    slotted = rows.withColumn("slot_end", F.window(time, width)["end"])
     return (
-        rows.withColumn("slot_end", F.window(time, width)["end"])
-        .join(per_slot, "slot_end", "left")
+        balanced_join(slotted, per_slot, ["slot_end"], "left")
         .withColumn(time, F.coalesce(next_run, "slot_end"))
         .select(*rows.columns)
     )
@@ -107,5 +108,4 @@ def in_shifts(
         .where(F.col("slot") >= F.col("shift_end") - duration(hours=SHIFT_HOURS))
         .withColumn("next_shift_end", next_shift_end(F.col("shift_end"), zone, gate_hours))
     )
-    # The calendar has at most 96 short rows for each day of history.
-    return slotted.join(F.broadcast(calendar), "slot").drop("slot")
+    return balanced_join(slotted, measured(calendar), ["slot"]).drop("slot")

@@ -1,4 +1,4 @@
-"""Choosing and numbering rows within groups."""
+"""Stacking rows, and choosing and numbering them within groups."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))

@@ -7,7 +7,9 @@ compared.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.operators.rows import top_rows
+from faultboard.operators.rows import stack, top_rows
+from faultboard.session import is_small, shuffle_partitions
+from faultboard.sinks.scratch import materialize
 
 MAX_EDITS = 2
 CHUNK = 16
@@ -20,15 +22,21 @@ def near_texts(texts: DataFrame, partners: DataFrame) -> DataFrame:
     Both inputs have a column ``text`` without repeats. An edit inserts, deletes or replaces one
     code point.
     """
-    length = F.length("text")
-    probes = _deletion_keys(texts.where(length < LONG_FROM + MAX_EDITS)).unionByName(
-        _chunk_keys(texts.where(length >= LONG_FROM - MAX_EDITS), MAX_EDITS)
+    # A text becomes hundreds of keys, so even a single small file is spread over all tasks.
+    tasks, length = shuffle_partitions(texts.sparkSession), F.length("text")
+    texts, partners = (side.repartition(tasks, "text") for side in (texts, partners))
+    probes = stack(
+        _deletion_keys(texts.where(length < LONG_FROM + MAX_EDITS)),
+        _chunk_keys(texts.where(length >= LONG_FROM - MAX_EDITS), MAX_EDITS),
     )
-    index = _deletion_keys(partners.where(length < LONG_FROM)).unionByName(
-        _rarest(_chunk_keys(partners.where(length >= LONG_FROM), 0), MAX_EDITS + 1)
+    keyed = stack(
+        _deletion_keys(partners.where(length < LONG_FROM)).distinct(),
+        _rarest(_chunk_keys(partners.where(length >= LONG_FROM), 0), MAX_EDITS + 1),
     )
+    # Spark's size estimates miss that growth, so only the stored side may ever be broadcast.
+    index = materialize(keyed.withColumnRenamed("text", "partner"))
     return (
-        probes.join(index.withColumnRenamed("text", "partner"), "key")
+        probes.join(index.hint("broadcast" if is_small(index) else "merge"), "key")
         .where(F.col("text") != F.col("partner"))
         .select("text", "partner", F.levenshtein("text", "partner", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
@@ -72,7 +80,7 @@ def _chunk_keys(texts: DataFrame, slack: int) -> DataFrame:
 
 
 def _rarest(keys: DataFrame, count: int) -> DataFrame:
-    """Each text's ``count`` least shared keys, so that boilerplate does not bring texts together."""
+    """Each text's ``count`` least shared keys, so that boilerplate brings no texts together."""
     sharers = keys.groupBy("key").agg(F.count("*").alias("sharers"))
     chosen = top_rows(keys.join(sharers, "key"), ["text"], ["sharers", "key"], count)
     return chosen.select("text", "key")

@@ -8,10 +8,9 @@ from faultboard.operators.baskets import pair_counts
 from faultboard.operators.intervals import with_session_start
 from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.ordered import highest, scan
-from faultboard.operators.rows import filled
+from faultboard.operators.rows import filled, stack
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations, described, urgent
-from faultboard.sources.faults import stack
 from faultboard.sources.schemas import ALARMS, STATIONS
 from faultboard.sources.tables import read_table
 
@@ -71,7 +70,8 @@ def alarm_co_occurrence(spark: SparkSession, tables: str) -> DataFrame:
     members = materialize(alarms.select(*basket, "parameter_name").distinct())
     basket_count = members.select(*basket).distinct().count()
     needed = max(MIN_TOGETHER, -(-basket_count // MIN_SUPPORT_ONE_IN))
-    frequent = materialize(members.groupBy("parameter_name").count().where(F.col("count") >= needed))
+    supports = members.groupBy("parameter_name").count()
+    frequent = materialize(supports.where(F.col("count") >= needed))
     kept = balanced_join(members, frequent, ["parameter_name"], "left_semi")
     confidence = F.col("together") / F.col("first_baskets")
     return (
@@ -99,10 +99,9 @@ def knock_on_alarms(spark: SparkSession, tables: str) -> DataFrame:
     alarms = urgent(read_table(spark, tables, ALARMS))
     feeds = filled(read_table(spark, tables, STATIONS), "next_station")
     fed_station = F.col("next_station").alias("station_name")
-    feeders_down = (
-        alarms.where(F.col("cleared_at") > F.col("activated_at"))
-        .join(feeds, "station_name")
-        .select("line_name", fed_station, "activated_at", "cleared_at")
+    lasting = alarms.where(F.col("cleared_at") > F.col("activated_at"))
+    feeders_down = balanced_join(lasting, feeds, ["station_name"]).select(
+        "line_name", fed_station, "activated_at", "cleared_at"
     )
     moments = (
         stack(alarms.select(*STATION, "activated_at", F.lit(True).alias("own")), feeders_down)

@@ -84,7 +84,8 @@ def standing_alarms_at_handover(
         "stale_from": raised + duration(hours=SHIFT_HOURS, microseconds=1),
         "stands_until": F.coalesce("cleared_at", moment(datetime.max)),
     }
-    alarms = urgent(latest_deliveries(read_table(spark, tables, ALARMS))).withColumns(turning_points)
+    current = latest_deliveries(read_table(spark, tables, ALARMS))
+    alarms = urgent(current).withColumns(turning_points)
     for time in turning_points:
         alarms = advance_to_run(alarms, time, runs, "1 day")
     groups = (

@@ -129,7 +129,8 @@ GROUP BY ALL
 
 _IN_ORDER = f"""{ALARM_VIEWS},
 in_order AS (
-    SELECT *, row_number() OVER raised AS place, activated_at - lag(activated_at) OVER raised AS pause,
+    SELECT *, row_number() OVER raised AS place,
+           activated_at - lag(activated_at) OVER raised AS pause,
            lag(station_name) OVER raised AS station_before,
            lag(parameter_name) OVER raised AS parameter_before
     FROM activations

@@ -49,10 +49,9 @@ def digest_restatement(spark: SparkSession, tables: str) -> DataFrame:
             (~F.get(final, 0).eqNullSafe(F.get(posted, 0))).alias("leader_changed"),
         )
     )
-    return (
-        restated.join(compared, LINE_RUN)
-        .join(runs, "as_of")
-        .select("run_id", "line_name", "posted_count", "final_count", "missed_top", "leader_changed")
+    per_run = restated.join(compared, LINE_RUN).join(runs, "as_of")
+    return per_run.select(
+        "run_id", "line_name", "posted_count", "final_count", "missed_top", "leader_changed"
     )
 
 

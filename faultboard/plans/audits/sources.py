@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration, seconds, with_slot
 from faultboard.functions.names import line_of, marks_reject, mentions, station_of
 from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.rows import filled
+from faultboard.operators.rows import filled, stack
 from faultboard.settings import REJECTED, ROUTINE_PRIORITIES, URGENT_PRIORITIES
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import save_table
 from faultboard.sources.alarms import PRIORITY, SOURCE
-from faultboard.sources.faults import stack
 from faultboard.sources.schemas import ALARMS, PRESS_FILES, RESULTS, STATIONS
 from faultboard.sources.tables import read_table
 

@@ -41,7 +41,8 @@ signs AS (
     UNION ALL SELECT upper(line_name), recorded_at, ingested_at FROM station_results
 ),
 times AS (
-    SELECT DISTINCT line_name, seen_at FROM signs WHERE line_name IS NOT NULL AND seen_at IS NOT NULL
+    SELECT DISTINCT line_name, seen_at FROM signs
+    WHERE line_name IS NOT NULL AND seen_at IS NOT NULL
 ),
 gaps AS (
     SELECT line_name, seen_at AS silent_from,

@@ -78,7 +78,8 @@ def station_unique_units(spark: SparkSession, tables: str) -> DataFrame:
 
     ``repeat_units`` are those that failed in more than one attempt that day.
     """
-    failures = filled(read_table(spark, tables, RESULTS), *STATION, "recorded_at").where(has_failed())
+    results = read_table(spark, tables, RESULTS)
+    failures = filled(results, *STATION, "recorded_at").where(has_failed())
     day = F.col("recorded_at").cast("date").alias("fault_date")
     units = failures.groupBy(*STATION, day, "serial_no").agg(
         F.count("*").alias("fail_rows"),

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.operators.digest import GROUP, hourly_counts, sum_counts
-from faultboard.operators.rows import position
+from faultboard.operators.rows import position, stack
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import by_date, save_table
 from faultboard.sources.alarms import FAULT, STATION
-from faultboard.sources.faults import (
-    alarm_faults,
-    press_faults,
-    read_fault_events,
-    result_faults,
-    stack,
-)
+from faultboard.sources.faults import alarm_faults, press_faults, read_fault_events, result_faults
 from faultboard.sources.schemas import ALARMS, PRESS_FILES, RESULTS
 from faultboard.sources.tables import read_table
 
@@ -56,7 +50,8 @@ def station_totals_full(spark: SparkSession, tables: str) -> DataFrame:
 
 def fault_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Daily fault counts with subtotals per station, per line and for all lines."""
-    events = read_fault_events(spark, tables).withColumn("fault_date", F.col("fault_at").cast("date"))
+    day = F.col("fault_at").cast("date")
+    events = read_fault_events(spark, tables).withColumn("fault_date", day)
     level = F.get(F.lit(ROLLUP_LEVELS), F.bit_count(F.grouping_id()))
     # The finest level goes first, so that the subtotals multiply sums and not events.
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import seconds
 from faultboard.functions.names import station_of
+from faultboard.operators.frequent import frequent_values
 from faultboard.operators.rows import filled
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import save_table
@@ -61,37 +62,18 @@ def unit_estimates(sketches: DataFrame) -> DataFrame:
 def approx_top_faults(spark: SparkSession, tables: str) -> DataFrame:
     """The faults behind at least one in 500 urgent alarms of all lines, in bounded memory.
 
-    A first pass keeps 1,000 counters per task (Misra-Gries), which cannot lose such a fault. A
-    second counts just those candidates, so the long tail of descriptions is never shuffled.
+    Each task keeps a fixed number of counters, so the long tail of descriptions is never shuffled.
+    A count is off by at most one in 5,000 of all alarms.
     """
     alarms = filled(read_table(spark, tables, ALARMS), SOURCE, "alarm_description")
     # A station holds no dash, so the first one separates it from the description.
-    fault = F.concat_ws("-", station_of(F.col(SOURCE)), "alarm_description").alias("fault")
-    faults = alarms.where(is_urgent()).select(fault)
-    counters = 2 * FREQUENT_ONE_IN
-    candidates = faults.freqItems(["fault"], 1 / counters).select(
-        F.explode("fault_freqItems").alias("candidate")
-    )
-    counts = (
-        faults.join(F.broadcast(candidates), F.col("fault") == F.col("candidate"), "left")
-        .groupBy("candidate")
-        .agg(F.count("*").alias("approx_count"))
-    )
-    names = F.split("candidate", "-", 2)
-    return (
-        counts.agg(
-            F.sum("approx_count").alias("total_rows"),
-            F.collect_list(F.struct("candidate", "approx_count")).alias("counters"),
-        )
-        .select("total_rows", F.inline("counters"))
-        .where(F.col("candidate").isNotNull())
-        .where(F.col("approx_count") * FREQUENT_ONE_IN >= F.col("total_rows"))
-        .select(
-            names[0].alias("station_name"),
-            names[1].alias("parameter_name"),
-            "approx_count",
-            "total_rows",
-        )
+    fault = F.concat_ws("-", station_of(F.col(SOURCE)), "alarm_description")
+    names = F.split("value", "-", 2)
+    return frequent_values(alarms.where(is_urgent()), fault, FREQUENT_ONE_IN).select(
+        names[0].alias("station_name"),
+        names[1].alias("parameter_name"),
+        "approx_count",
+        "total_rows",
     )
 
 

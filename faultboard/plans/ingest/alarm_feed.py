@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultboard.operators.rows import stack
 from faultboard.sinks.loads import append_unseen, quarantine
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import StoredTable, by_date
-from faultboard.sources.faults import stack
 from faultboard.sources.feed import ALARM_COLUMNS, VALID, parse_messages
 from faultboard.sources.schemas import ALARM_FEED, ALARMS
 from faultboard.sources.tables import read_table
@@ -32,12 +32,10 @@ def load_messages(feed: DataFrame, folder: str) -> DataFrame:
         .withColumn("cleared_at", F.lit(None).cast("timestamp_ntz"))
         .select("message_id", *ALARMS.schema.names)
     )
-    alarms = StoredTable(
-        feed.sparkSession, f"{folder}/alarms", accepted.schema, by_date("alarm_date", "activated_at")
-    )
+    layout = by_date("alarm_date", "activated_at")
+    alarms = StoredTable(feed.sparkSession, f"{folder}/alarms", accepted.schema, layout)
     append_unseen(alarms, accepted, "message_id")
-    refused = quarantine(
-        parsed.where(~is_valid).select(*feed.columns, "status"), f"{folder}/quarantine", "message_id"
-    )
+    invalid = parsed.where(~is_valid).select(*feed.columns, "status")
+    refused = quarantine(invalid, f"{folder}/quarantine", "message_id")
     fates = stack(alarms.read().withColumn("status", F.lit(VALID)), refused)
     return fates.select("message_id", "status", *ALARM_COLUMNS)

@@ -18,7 +18,9 @@ from faultboard.sources.schemas import ALARM_CHANGES, ALARMS
 from faultboard.sources.tables import read_table
 
 
-def alarm_changes_merge(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+def alarm_changes_merge(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Apply new, corrected and withdrawn alarms to ``output/alarms`` and return what remains.
 
     Changes without an alarm or with an unknown operation go to ``output/quarantine``.

@@ -1,57 +1,77 @@
 """Keeping stored hourly counts right without counting all history again."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, midnight, with_hour
+from faultboard.functions.clock import duration, midnight, moment, with_hour
 from faultboard.operators.changes import change_states, deciding_states, latest_deliveries
-from faultboard.operators.digest import GROUP, HOURLY_COUNTS_SCHEMA, LINE_HOUR, sum_counts
-from faultboard.sinks.scratch import materialize, output_folder, scratch_folder
+from faultboard.operators.digest import GROUP, HOURLY_COUNTS_SCHEMA, LINE_HOUR
+from faultboard.operators.rows import stack
+from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import StoredTable, by_date
 from faultboard.sources.alarms import urgent
-from faultboard.sources.faults import read_fault_events, stack
+from faultboard.sources.faults import read_fault_events
 from faultboard.sources.schemas import ALARM_CHANGES, ALARMS
 from faultboard.sources.tables import read_table
 
 BY_HOUR_DATE = by_date("fault_date", "window_start")
+LOADS_PER_STEP = 7
 LOADED_COUNTS_SCHEMA = f"{HOURLY_COUNTS_SCHEMA}, first_load date, last_load date"
 ALARM_GROUP = [*LINE_HOUR, "station_name", "parameter_name"]
 
 
 def hourly_counts_incremental(
-    spark: SparkSession, tables: str, *, last_day: date | None = None, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    *,
+    last_day: date | None = None,
+    loads_per_step: int = LOADS_PER_STEP,
+    output: str | None = None,
 ) -> DataFrame:
     """Add each day's arrivals to the stored hourly counts, reopening old hours for late rows.
 
-    A load is everything that arrived on one UTC date. Loads are applied in order and once only,
-    so pass yesterday as ``last_day`` while today's rows are still coming. Each rewrites just the
-    dates that it has rows for, and is recorded in the same step.
+    A load is everything that arrived on one UTC date. Loads up to ``last_day`` are applied in
+    order, several at a time when catching up. A step rewrites just the dates that it has rows for
+    and records its loads and their last arrival in the same move. A later run reads only what
+    arrived after that, so no row counts twice and a day that was still running is completed.
     """
+    if loads_per_step < 1:
+        raise ValueError("loads_per_step must be at least 1")
     table = StoredTable(spark, output_folder(spark, output), LOADED_COUNTS_SCHEMA, BY_HOUR_DATE)
-    done = table.progress.get("loads", [])
-    pending = StoredTable(spark, scratch_folder(spark), table.schema, by_date("load", "first_load"))
-    pending.replace(_counts_per_load(read_fault_events(spark, tables), done, last_day))
-
-    dates_per_load = pending.read().groupBy(pending.layout.value()).agg(
-        F.collect_set(table.layout.value())
+    counts = _counts_per_load(
+        read_fault_events(spark, tables), table.progress.get("last_arrival"), last_day
     )
-    for load, dates in sorted(dates_per_load.collect()):
-        done = [*done, load]
-        table.merge(pending.read([load]), _add_loads, dates, progress={"loads": done})
+    pending = materialize(counts, folder_per="first_load")
+    extent = F.collect_set(BY_HOUR_DATE.value()).alias("dates"), F.max("arrival").alias("arrival")
+    loads = sorted(pending.groupBy("first_load").agg(*extent).collect())
+
+    while loads:
+        step, loads = loads[:loads_per_step], loads[loads_per_step:]
+        days = [load.first_load for load in step]
+        dates = sorted({day for load in step for day in load.dates})
+        progress = {
+            "loads": sorted({*table.progress.get("loads", []), *map(str, days)}),
+            "last_arrival": str(step[-1].arrival),
+        }
+        table.merge(pending.where(F.col("first_load").isin(days)), _add_loads, dates, progress)
     return table.read()
 
 
-def _counts_per_load(events: DataFrame, done: list[str], last_day: date | None) -> DataFrame:
-    """The counts of all unfinished loads, from one pass over the sources."""
+def _counts_per_load(events: DataFrame, after: str | None, last_day: date | None) -> DataFrame:
+    """The counts of all unfinished loads, from one pass over what arrived ``after`` the others."""
+    arrival = F.col("ingested_at")
+    if after:
+        events = events.where(arrival > moment(datetime.fromisoformat(after)))
     if last_day:
-        events = events.where(F.col("ingested_at") < midnight(F.lit(last_day)) + duration(days=1))
-    unfinished = events.withColumn("first_load", F.col("ingested_at").cast("date")).where(
-        ~F.col("first_load").isin([date.fromisoformat(load) for load in done])
+        events = events.where(arrival < midnight(F.lit(last_day)) + duration(days=1))
+    return (
+        with_hour(events, "fault_at")
+        .groupBy(*LINE_HOUR, *GROUP, arrival.cast("date").alias("first_load"))
+        .agg(F.sum("fail_count").alias("fail_count"), F.max(arrival).alias("arrival"))
+        .withColumn("last_load", F.col("first_load"))
     )
-    counts = sum_counts(with_hour(unfinished, "fault_at"), *LINE_HOUR, *GROUP, "first_load")
-    return counts.withColumn("last_load", F.col("first_load"))
 
 
 def _add_loads(counts: DataFrame) -> DataFrame:
@@ -67,21 +87,23 @@ def hourly_counts_corrections(
 ) -> DataFrame:
     """List the hourly alarm counts that the change log alters, and carry them into a table.
 
-    The counts before the changes are stored at ``output`` and then corrected.
+    The first run stores the counts before the changes at ``output`` and then corrects them. Later
+    runs correct only what the table still has wrong, so a repeated one changes nothing.
     """
-    counts = materialize(
-        counts_before_and_after(
-            read_table(spark, tables, ALARMS), read_table(spark, tables, ALARM_CHANGES)
-        )
-    )
+    alarms, changes = read_table(spark, tables, ALARMS), read_table(spark, tables, ALARM_CHANGES)
+    counts = materialize(counts_before_and_after(alarms, changes))
     old, new = F.col("old_count"), F.col("new_count")
-    before = counts.where(old > 0).select(*ALARM_GROUP, old.alias("fail_count"))
-    table = StoredTable(spark, output_folder(spark, output), before.schema, BY_HOUR_DATE)
-    table.replace(before)
-
     action = F.when(old == 0, "insert").when(new == 0, "delete").otherwise("update")
     corrections = counts.where(old != new).withColumn("action", action)
-    apply_corrections(table, corrections)
+
+    before = counts.where(old > 0).select(*ALARM_GROUP, old.alias("fail_count"))
+    table = StoredTable(spark, output_folder(spark, output), before.schema, BY_HOUR_DATE)
+    if table.version:
+        compared = table.read().join(counts, ALARM_GROUP, "full").fillna(0)
+        apply_corrections(table, materialize(compared.where(F.col("fail_count") != new)))
+    else:
+        table.replace(before)
+        apply_corrections(table, corrections)
     return corrections
 
 

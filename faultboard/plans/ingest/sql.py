@@ -49,3 +49,10 @@ SELECT *, CASE WHEN old_count = 0 THEN 'insert' WHEN new_count = 0 THEN 'delete'
            AS action
 FROM counts WHERE old_count <> new_count
 """
+
+# The table that hourly_counts_corrections leaves behind.
+CORRECTED_HOURLY_COUNTS = f"""
+WITH {MERGED_ALARMS}, {alarm_views("merged")}
+SELECT line_name, window_start, station_name, parameter_name, count(*) AS fail_count
+FROM urgent GROUP BY ALL
+"""

@@ -33,12 +33,13 @@ def end_test_failure_model(
     """
     folder = output_folder(spark, output)
     results = filled(read_table(spark, tables, RESULTS), "serial_no", "recorded_at")
-    units = materialize(_first_end_tests(results).withColumn("trains", F.col("tested_at") < moment(cut)))
+    trains = F.col("tested_at") < moment(cut)
+    units = materialize(_first_end_tests(results).withColumn("trains", trains))
     readings = materialize(_earlier_readings(results, units))
     scales = save_table(_scales(readings.where("trains")), f"{folder}/scales")
     examples = materialize(_with_features(units, readings, scales))
     training = examples.where("trains").withColumn("label", F.col("failed").cast("double"))
-    scored = train_and_score([logistic_regression()], training, examples.where(~F.col("trains")), folder)
+    scored = train_and_score([logistic_regression()], training, examples.where(~trains), folder)
     return scored.select("serial_no", "tested_at", "failed", "score")
 
 
@@ -57,11 +58,10 @@ def _first_end_tests(results: DataFrame) -> DataFrame:
 def _earlier_readings(results: DataFrame, units: DataFrame) -> DataFrame:
     """Each unit's mean ``value`` of every parameter before its end test; copies count once."""
     value = finite(F.col("measured_value")).alias("value")
-    measured = filled(
-        results.select("result_id", "serial_no", *PARAMETER, "recorded_at", value), *PARAMETER, "value"
-    )
+    values = results.select("result_id", "serial_no", *PARAMETER, "recorded_at", value)
+    readings = filled(values, *PARAMETER, "value").distinct()
     return (
-        balanced_join(measured.distinct(), units, ["serial_no"], like=results)
+        balanced_join(readings, units, ["serial_no"], like=results)
         .where(F.col("recorded_at") < F.col("tested_at"))
         .groupBy("serial_no", "trains", *PARAMETER)
         .agg(F.avg("value").alias("value"))
@@ -95,5 +95,6 @@ def _with_features(units: DataFrame, readings: DataFrame, scales: DataFrame) ->
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", clipped))).alias("by_slot"))
     )
     slots = F.lit(list(range(max(scales.count(), 1))))
-    features = array_to_vector(F.transform(slots, lambda slot: F.zeroifnull(F.col("by_slot")[slot])))
-    return units.join(by_slot, "serial_no", "left").select(*units.columns, features.alias("features"))
+    dense = F.transform(slots, lambda slot: F.zeroifnull(F.col("by_slot")[slot]))
+    features = array_to_vector(dense).alias("features")
+    return units.join(by_slot, "serial_no", "left").select(*units.columns, features)

@@ -29,8 +29,9 @@ def alarm_priority_model(
     """
     alarms = filled(read_table(spark, tables, ALARMS), "alarm_description", "activated_at")
     urgent, routine = F.count_if(is_urgent()), F.count_if(F.col(PRIORITY).isin(*ROUTINE_PRIORITIES))
+    trains = (F.col("activated_at") < moment(cut)).alias("trains")
     wordings = materialize(
-        alarms.groupBy("alarm_description", (F.col("activated_at") < moment(cut)).alias("trains")).agg(
+        alarms.groupBy("alarm_description", trains).agg(
             urgent.alias("urgent_rows"),
             routine.alias("routine_rows"),
             (F.count("*") - urgent - routine).alias("unrated_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.operators.digest import count_rows
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import save_table
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
@@ -18,6 +19,9 @@ SLOTS = 512
 STATIONS_PER_TASK = 20_000
 SEED = 7
 
+# Sums differ in their last bits from run to run, which a square root near 0 would magnify.
+SQUARE_DIGITS = 14
+
 
 def station_fault_profiles(
     spark: SparkSession, tables: str, *, output: str | None = None
@@ -27,29 +31,31 @@ def station_fault_profiles(
     A station's profile is the share of each description among its alarms; it needs 30 of them.
     ``distance`` is how far it lies from its cluster's mean profile, which is stored at ``output``.
     """
-    counts = count_rows(read_urgent_alarms(spark, tables), *FAULT)
+    counts = materialize(count_rows(read_urgent_alarms(spark, tables), *FAULT))
     totals = counts.groupBy(*STATION).agg(F.sum("fail_count").alias("total"))
-    profiles = materialize(counts.join(totals.where(F.col("total") >= MIN_ALARMS), list(STATION)))
+    busy = measured(totals.where(F.col("total") >= MIN_ALARMS))
+    profiles = balanced_join(counts, busy, STATION)
     clusters = materialize(_clusters(profiles))
     share, mean_share = F.col("fail_count") / F.col("total"), F.col("mean_share")
 
-    members = profiles.join(clusters, list(STATION))
+    # Both broadcasts below have one row per cluster.
+    members = balanced_join(profiles, clusters, STATION, like=counts)
+    sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("stations"))
     means = save_table(
-        members.groupBy("cluster_no", "parameter_name")
-        .agg(F.sum(share).alias("shares"))
-        .join(clusters.groupBy("cluster_no").count(), "cluster_no")
-        .select("cluster_no", "parameter_name", (F.col("shares") / F.col("count")).alias("mean_share")),
+        members.join(F.broadcast(sizes), "cluster_no")
+        .groupBy("cluster_no", "parameter_name")
+        .agg(F.sum(share / F.col("stations")).alias("mean_share")),
         output_folder(spark, output),
     )
     # Start from the distance of an empty profile and correct it where the station has a share.
     lengths = means.groupBy("cluster_no").agg(F.sum(mean_share**2).alias("from_empty"))
-    distance = F.sqrt(F.greatest(F.col("from_empty") + F.col("correction"), F.lit(0.0)))
+    square = F.round(F.col("from_empty") + F.col("correction"), SQUARE_DIGITS)
     return (
         members.join(means, ["cluster_no", "parameter_name"])
-        .groupBy(*STATION, "total", "cluster_no")
+        .groupBy(*STATION, F.col("total").alias("fail_count"), "cluster_no")
         .agg(F.sum((share - mean_share) ** 2 - mean_share**2).alias("correction"))
-        .join(lengths, "cluster_no")
-        .select(*STATION, F.col("total").alias("fail_count"), "cluster_no", distance.alias("distance"))
+        .join(F.broadcast(lengths), "cluster_no")
+        .select(*STATION, "fail_count", "cluster_no", F.sqrt(F.abs(square)).alias("distance"))
     )
 
 
@@ -71,6 +77,6 @@ def _clusters(profiles: DataFrame) -> DataFrame:
         return vectors.select(*STATION, F.lit(0).alias("cluster_no"))
     # The seeding draws by position, so reruns agree only if rows always lie in the same places.
     tasks = math.ceil(stations / STATIONS_PER_TASK)
-    arranged = vectors.repartition(tasks, *STATION).sortWithinPartitions(*STATION).checkpoint()
+    arranged = vectors.repartition(tasks, *STATION).sortWithinPartitions(*STATION)
     model = KMeans(k=CLUSTERS, seed=SEED, predictionCol="cluster_no").fit(arranged)
-    return model.transform(arranged).select(*STATION, "cluster_no")
+    return model.transform(vectors).select(*STATION, "cluster_no")

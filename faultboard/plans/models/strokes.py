@@ -10,6 +10,7 @@ from faultboard.functions.clock import moment
 from faultboard.functions.curves import with_curve_figures, zone_means
 from faultboard.functions.names import marks_reject
 from faultboard.functions.numbers import dot, finite
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled
 from faultboard.plans.models.training import SCORE_DIGITS, logistic_regression, train_and_score
 from faultboard.settings import TRAINING_CUT
@@ -22,7 +23,8 @@ from faultboard.sources.tables import read_table
 
 STATION_SLOTS = 64
 ZONES = 6
-SHAPE = ("travel_mm", "peak_kn", *(f"zone_{zone + 1}_kn" for zone in range(ZONES)))
+OVERALL_FIGURES = ("travel_mm", "peak_kn")
+SHAPE = (*OVERALL_FIGURES, *(f"zone_{zone + 1}_kn" for zone in range(ZONES)))
 MIN_BASELINE_STROKES = 30
 ANOMALY_SCORE = 2.5
 
@@ -53,7 +55,8 @@ def press_reject_classifier(
             *(F.zeroifnull(finite(F.asinh(value))).alias(name) for name, value in figures.items()),
         )
     )
-    files = filled(read_table(spark, tables, PRESS_FILES), "relative_path", "last_modified_at").select(
+    listing = read_table(spark, tables, PRESS_FILES)
+    files = filled(listing, "relative_path", "last_modified_at").select(
         "file_id",
         "station_name",
         marks_reject(F.col("relative_path")).alias("rejected"),
@@ -82,12 +85,9 @@ def press_curve_anomalies(
     no usable curve or nothing to be compared with has a null score.
     """
     zones = zone_means(F.col("samples"), F.col("last_step"), ZONES)
-    shapes = with_curve_figures(read_table(spark, tables, PRESS_CURVES)).select(
-        "file_id",
-        F.when(F.col("valid_samples") >= ZONES, F.concat(F.array("travel_mm", "peak_kn"), zones)).alias(
-            "shape"
-        ),
-    )
+    shape = F.when(F.col("valid_samples") >= ZONES, F.concat(F.array(*OVERALL_FIGURES), zones))
+    curves = with_curve_figures(read_table(spark, tables, PRESS_CURVES))
+    shapes = curves.select("file_id", shape.alias("shape"))
     listed = strokes(read_table(spark, tables, PRESS_FILES))
     accepted = materialize(listed.where(~F.col("rejected")).join(shapes, "file_id"))
     normal = save_table(normal_curves(accepted), output_folder(spark, output))
@@ -99,7 +99,7 @@ def press_curve_anomalies(
     mean_square = F.try_divide(dot(distances, distances), F.array_size(F.array_compact(distances)))
     oddest_place = F.array_position(distances, F.array_max(distances)).cast("int")
     return (
-        accepted.join(normal, list(STATION), "left")
+        balanced_join(accepted, normal, STATION, "left")
         .withColumn("distances", F.zip_with("shape", "usual", distance))
         .withColumn("score", F.round(F.sqrt(mean_square), SCORE_DIGITS))
         .select(
@@ -120,9 +120,9 @@ def normal_curves(accepted: DataFrame) -> DataFrame:
     """
     figures = (F.col("shape")[place] for place in range(len(SHAPE)))
     usual = F.array(
-        *(F.struct(F.avg(value).alias("mean"), F.stddev(value).alias("deviation")) for value in figures)
+        *(F.struct(F.avg(one).alias("mean"), F.stddev(one).alias("deviation")) for one in figures)
     )
     presses = accepted.groupBy(*STATION).agg(F.count("shape").alias("curves"), usual.alias("own"))
     stations = accepted.groupBy("station_name").agg(usual.alias("pooled"))
-    chosen = F.when(F.col("curves") >= MIN_BASELINE_STROKES, F.col("own")).otherwise(F.col("pooled"))
+    chosen = F.coalesce(F.when(F.col("curves") >= MIN_BASELINE_STROKES, F.col("own")), "pooled")
     return presses.join(stations, "station_name").select(*STATION, "curves", chosen.alias("usual"))

@@ -16,9 +16,9 @@ UNINFORMED_SCORE = 0.5
 SCORE_DIGITS = 6
 
 
-def logistic_regression(**overrides: object) -> LogisticRegression:
+def logistic_regression() -> LogisticRegression:
     """A lightly regularised model; its loss is convex, so partitioning cannot change the fit."""
-    return LogisticRegression(**{"regParam": 0.001, "maxIter": 25, "tol": 1e-4, **overrides})
+    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
 
 
 def train_and_score(
@@ -26,9 +26,10 @@ def train_and_score(
 ) -> DataFrame:
     """Fit on ``training``, save the model in ``folder`` and score with the reloaded one.
 
-    ``training`` has a 0/1 ``label``. If it is empty, no model is saved and every score is 0.5.
+    ``training`` has a 0/1 ``label``. Unless it has both, there is nothing to tell apart: no model
+    is saved and every score is 0.5.
     """
-    if training.isEmpty():
+    if training.select("label").distinct().count() < 2:
         return scoring.withColumn("score", F.lit(UNINFORMED_SCORE))
     spark = training.sparkSession
     save_model(spark, Pipeline(stages=list(stages)).fit(training), folder)

@@ -7,9 +7,9 @@ from faultboard.functions.clock import duration, seconds
 from faultboard.functions.numbers import wide
 from faultboard.operators.joins import measured
 from faultboard.operators.ordered import highest, scan, total
+from faultboard.operators.rows import stack
 from faultboard.session import is_small
 from faultboard.sources.alarms import STATION, read_urgent_alarms
-from faultboard.sources.faults import stack
 from faultboard.sources.presses import strokes
 from faultboard.sources.schemas import PRESS_FILES
 from faultboard.sources.tables import read_table
@@ -35,7 +35,8 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
         alarms = alarms.join(presses, list(STATION), "left_semi")
     alarm = F.struct("activated_at", "alarm_id", "ingested_at", "alarm_description")
     moments = alarms.groupBy(*STATION, F.col("activated_at").alias("last_modified_at"))
-    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), moments.agg(F.max(alarm).alias("alarm")))
+    last_of_moment = moments.agg(F.max(alarm).alias("alarm"))
+    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), last_of_moment)
     # Alarms have no file_id, so they sort before a reject of the same moment.
     scanned = scan(timeline, STATION, STROKE_ORDER, before={"latest": highest(F.col("alarm"))})
     waited = F.col("last_modified_at") - F.col("latest.activated_at")

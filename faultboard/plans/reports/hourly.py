@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import with_hour
 from faultboard.functions.layout import FAULT_FIELDS, text_table
 from faultboard.operators.digest import (
     LINE_HOUR,
     hourly_counts,
     listed_rows,
-    sections,
     sum_counts,
     top_faults,
 )
-from faultboard.operators.rows import filled, position
-from faultboard.settings import END_TEST, TEST_STATIONS
-from faultboard.sinks.scratch import output_folder
-from faultboard.sinks.stored import by_date, save_table
-from faultboard.sources.faults import read_fault_events, reportable, result_faults, stack
-from faultboard.sources.schemas import RESULTS
-from faultboard.sources.tables import read_table
+from faultboard.operators.rows import position, stack
+from faultboard.sources.faults import read_fault_events
 
 
 def top_faults_per_line_hour(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,26 +44,6 @@ def station_pareto_per_line_hour(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def all_station_digest(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Store the hourly digest with the seven test stations added, for every line and hour.
-
-    A unit that fails the end test tends to fail several parameters and to be tested again, so the
-    station Pareto counts that station by distinct failed units.
-    """
-    results = read_table(spark, tables, RESULTS).where(F.col("station_name").isin(*TEST_STATIONS))
-    failures = reportable(result_faults(results))
-    counts = hourly_counts(stack(read_fault_events(spark, tables), failures))
-    end_test = filled(failures, "serial_no").where(F.col("station_name") == END_TEST)
-    failed_units = (
-        with_hour(end_test, "fault_at")
-        .groupBy(*LINE_HOUR, "station_name")
-        .agg(F.count_distinct("serial_no").alias("fail_count"))
-    )
-    top = top_faults(counts.where(F.col("fail_count") > 0), LINE_HOUR)
-    rows = sections(top, LINE_HOUR, station_totals=failed_units)
-    return save_table(rows, output_folder(spark, output), by_date("report_date", "window_start"))
-
-
 def digest_text_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Every line's hourly top 20 as the lines of a fixed-width table; row 0 is the header."""
     listed = top_faults_per_line_hour(spark, tables).groupBy(*LINE_HOUR).agg(

@@ -18,11 +18,12 @@ from faultboard.operators.digest import (
     top_faults_by_report,
 )
 from faultboard.operators.periods import window_start
+from faultboard.operators.rows import stack
 from faultboard.settings import AS_OF, GATE_HOURS, HOURLY, LINE, SHIFT, SHOP, ZONE, Report
 from faultboard.sinks.outbox import post_message
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sources.alarms import SOURCE
-from faultboard.sources.faults import alarm_faults, press_faults, stack
+from faultboard.sources.faults import alarm_faults, press_faults
 from faultboard.sources.schemas import ALARMS, PRESS_FILES
 from faultboard.sources.tables import read_table
 

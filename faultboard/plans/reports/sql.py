@@ -80,38 +80,73 @@ SELECT *,
 FROM totals
 """
 
-ALL_STATION_DIGEST = f"""
-WITH {FAULT_EVENTS},
-failures AS (
-    SELECT line_name, date_trunc('hour', recorded_at - INTERVAL 1 MICROSECOND) AS window_start,
-           station_name, coalesce(alarm_description, parameter_name) AS parameter_name, serial_no
+_ALL_EVENTS = f"""{FAULT_EVENTS},
+all_events AS (
+    FROM events
+    UNION ALL BY NAME
+    SELECT 'result' AS fault_source, line_name, station_name, serial_no, recorded_at AS fault_at,
+           coalesce(alarm_description, parameter_name) AS parameter_name, verdict AS counted,
+           date_trunc('hour', recorded_at - INTERVAL 1 MICROSECOND) AS window_start
     FROM station_results
     WHERE verdict = 'NOK' AND line_name IS NOT NULL AND recorded_at IS NOT NULL
       AND station_name IN ('050', '060', '065', '080', '100', '110', '210')
-),
+)"""
+
+
+def _with_end_test_units(events: str, keys: str, limit: int) -> str:
+    """``numbered``: the digests of ``events``, with the end test counted by failed units."""
+    return f"""
 counts AS (
-    SELECT * FROM hourly WHERE fail_count > 0
-    UNION ALL
-    SELECT line_name, window_start, 'result', station_name, parameter_name, count(*)
-    FROM failures GROUP BY ALL
+    SELECT {keys}, fault_source, station_name, parameter_name, count(counted) AS fail_count
+    FROM {events} GROUP BY ALL HAVING fail_count > 0
 ),
-{digest_sections("counts", "line_name, window_start", 20)},
+{digest_sections("counts", keys, limit)},
 units AS (
-    SELECT line_name, window_start, 'stations' AS section, station_name,
+    SELECT {keys}, 'stations' AS section, station_name,
            nullif(count(DISTINCT serial_no), 0) AS failed_units
-    FROM failures WHERE station_name = '210' GROUP BY ALL
+    FROM {events} WHERE station_name = '210' GROUP BY ALL
 ),
 overridden AS (
-    SELECT line_name, window_start, section, station_name, parameter_name,
+    SELECT {keys}, section, station_name, parameter_name,
            coalesce(failed_units, fail_count) AS fail_count
-    FROM digest LEFT JOIN units USING (line_name, window_start, section, station_name)
+    FROM digest LEFT JOIN units USING ({keys}, section, station_name)
+),
+numbered AS (
+    SELECT {keys}, section,
+           row_number() OVER (PARTITION BY {keys}, section ORDER BY {FAULT_ORDER}) AS row_no,
+           station_name, parameter_name, fail_count
+    FROM overridden
+)"""
+
+
+ALL_STATION_DIGEST = f"""
+WITH {_ALL_EVENTS}, {_with_end_test_units("all_events", "line_name, window_start", 20)}
+FROM numbered
+"""
+
+ALL_STATION_SHIFT_SUMMARY = f"""
+WITH {_ALL_EVENTS}, {hours_near("all_events", "fault_at")},
+in_shifts AS (
+    SELECT all_events.*, hour_at AS shift_end
+    FROM all_events JOIN hours ON fault_at > hour_at - INTERVAL 8 HOUR AND fault_at <= hour_at
+    WHERE {local_hour("hour_at")} IN (5, 15)
+),
+{_with_end_test_units("in_shifts", "line_name, shift_end", 10)},
+origins AS (
+    SELECT line_name, shift_end, station_name,
+           nullif(regexp_extract(origin_station, '^ *([0-9]{{1,9}}) *$', 1), '')::INT AS origin_no,
+           count(DISTINCT serial_no) AS fail_count
+    FROM in_shifts LEFT JOIN component_links ON parent_serial = serial_no
+    WHERE serial_no IS NOT NULL AND station_name IN ('040', '050', '065')
+    GROUP BY ALL
 )
-SELECT line_name, window_start, section,
-       row_number() OVER (
-           PARTITION BY line_name, window_start, section ORDER BY {FAULT_ORDER}
-       ) AS row_no,
-       station_name, parameter_name, fail_count
-FROM overridden
+FROM numbered
+UNION ALL BY NAME
+SELECT *, 'origins' AS section, row_number() OVER (
+           PARTITION BY line_name, shift_end
+           ORDER BY fail_count DESC, station_name, origin_no NULLS LAST
+       ) AS row_no
+FROM origins
 """
 
 

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, local_hour, with_hour
 from faultboard.operators.digest import SECTION_ROW, sum_counts, top_faults
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled
-from faultboard.settings import (
-    GATE_HOURS,
-    HOURLY,
-    RUN_MINUTE,
-    SHIFT,
-    URGENT_PRIORITIES,
-    ZONE,
-)
+from faultboard.settings import GATE_HOURS, HOURLY, RUN_MINUTE, SHIFT, URGENT_PRIORITIES, ZONE
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import Layout, save_table
 from faultboard.sources.alarms import PRIORITY, SOURCE, with_fault_names
@@ -60,16 +54,16 @@ def checked_configs(configs: DataFrame) -> DataFrame:
 
 def team_digests(alarms: DataFrame, configs: DataFrame) -> DataFrame:
     """The numbered fault rows of every usable config, run and section."""
-    matched = filled(alarms, "activated_at").join(
-        materialize(_subscriptions(alarms, configs)), [SOURCE, PRIORITY]
-    )
+    subscriptions = materialize(_subscriptions(alarms, configs))
+    matched = balanced_join(filled(alarms, "activated_at"), subscriptions, [SOURCE, PRIORITY])
+    half_hour = ["config_id", "hour", "after_run"]
     after_run = F.col("activated_at") > F.col("hour") + duration(minutes=RUN_MINUTE)
     cells = materialize(
         with_hour(with_fault_names(matched), "activated_at", "hour")
-        .groupBy("config_id", "hour", after_run.alias("after_run"), "station_name", "parameter_name")
+        .withColumn("after_run", after_run)
+        .groupBy(*half_hour, "station_name", "parameter_name")
         .agg(F.count("parameter_name").alias("fail_count"))
     )
-    half_hour = ["config_id", "hour", "after_run"]
     in_runs = cells.join(_covering_runs(cells.select(*half_hour).distinct(), configs), half_hour)
     counts = sum_counts(in_runs, *DIGEST, "row_limit", "station_name", "parameter_name").where(
         (F.col("section") == HOURLY.name) | (F.col("fail_count") >= SHIFT.min_count)
@@ -98,7 +92,7 @@ def _subscriptions(alarms: DataFrame, configs: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("pattern", F.substring("text", "start", "length"))
     )
-    wanted = pieces.join(configs, "pattern")
+    wanted = balanced_join(pieces, configs, ["pattern"])
     return wanted.select("config_id", SOURCE, F.explode("priorities").alias(PRIORITY)).distinct()
 
 

@@ -24,7 +24,7 @@ SPIKE_SIGMAS = 3
 def shift_over_shift_change(
     spark: SparkSession, tables: str, *, zone: str = ZONE, gate_hours: Sequence[int] = GATE_HOURS
 ) -> DataFrame:
-    """For each line and handover, the ten faults that rose or fell most against the shift before."""
+    """Per line and handover, the ten faults that rose or fell most against the shift before."""
     alarms = in_shifts(read_urgent_alarms(spark, tables), "activated_at", zone, gate_hours)
     counts = count_rows(alarms, *FAULT, "shift_end", "next_shift_end")
     count, nothing = F.col("fail_count"), F.lit(0).cast("long")

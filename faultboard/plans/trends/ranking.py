@@ -58,7 +58,7 @@ def chronic_top_faults(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fault_hour_of_day_profile(spark: SparkSession, tables: str, *, zone: str = ZONE) -> DataFrame:
-    """Each station's urgent alarms by local hour of day, to expose start-up and handover trouble."""
+    """Each station's urgent alarms by local hour, to expose start-up and handover trouble."""
     alarms = with_slot(read_urgent_alarms(spark, tables), "activated_at", ZONE_STEP)
     slots = count_rows(alarms, *STATION, "slot").withColumn("hour", local_hour(F.col("slot"), zone))
     in_hour = [

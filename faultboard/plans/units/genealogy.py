@@ -4,43 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.names import station_number
-from faultboard.operators.digest import count_rows
 from faultboard.operators.graphs import reachable
 from faultboard.operators.joins import balanced_join, measured
-from faultboard.operators.rows import filled, position
-from faultboard.settings import END_TEST, LOT_PREFIX, ORIGIN_TEST_STATIONS, UNIT_PREFIX
+from faultboard.operators.origins import origin_counts
+from faultboard.operators.rows import filled, stack
+from faultboard.settings import END_TEST, LOT_PREFIX, UNIT_PREFIX
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import save_table
-from faultboard.sources.alarms import STATION
-from faultboard.sources.faults import press_faults, result_faults, stack
+from faultboard.sources.faults import press_faults, read_test_failures, result_faults
 from faultboard.sources.schemas import LINKS, PRESS_FILES, RESULTS
 from faultboard.sources.tables import read_table
 
 
-def fault_origin_counts(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+def fault_origin_counts(
+    spark: SparkSession, tables: str, *, output: str | None = None
+) -> DataFrame:
     """Count units that failed at stations 40, 50 and 65 by the station that formed their parts.
 
     A unit counts once under each of its origins, and under null if an origin is unknown. Origin
     values that are no station number are listed at ``output``.
     """
-    links = read_table(spark, tables, LINKS).withColumn(
-        "origin_no", station_number(F.col("origin_station"))
+    links = read_table(spark, tables, LINKS)
+    unreadable = (
+        filled(links, "origin_station")
+        .where(station_number(F.col("origin_station")).isNull())
+        .groupBy("origin_station")
+        .agg(F.count("*").alias("link_rows"))
     )
-    unreadable = filled(links, "origin_station").where(F.col("origin_no").isNull())
-    save_table(
-        unreadable.groupBy("origin_station").agg(F.count("*").alias("link_rows")),
-        output_folder(spark, output),
-    )
-
-    checked = read_table(spark, tables, RESULTS).where(
-        F.col("station_name").isin(*ORIGIN_TEST_STATIONS)
-    )
-    failures = stack(press_faults(read_table(spark, tables, PRESS_FILES)), result_faults(checked))
-    units = filled(failures, "line_name", "serial_no").select(*STATION, "serial_no").distinct()
-    origins = links.select(F.col("parent_serial").alias("serial_no"), "origin_no").distinct()
-    order = [F.desc("fail_count"), "station_name", F.asc_nulls_last("origin_no")]
-    counts = count_rows(units.join(origins, "serial_no", "left"), *STATION, "origin_no")
-    return counts.withColumn("row_no", position(["line_name"], order))
+    save_table(unreadable, output_folder(spark, output))
+    rejects = press_faults(filled(read_table(spark, tables, PRESS_FILES), "line_name"))
+    return origin_counts(stack(rejects, read_test_failures(spark, tables)), links, ["line_name"])
 
 
 def failed_unit_root_lots(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,12 +52,13 @@ def failed_unit_root_lots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lot_containment(spark: SparkSession, tables: str) -> DataFrame:
-    """The size of a recall: the units that each lot ended up in, and how many failed the end test."""
+    """The size of a recall: the units that each lot went into and how many failed the end test."""
     parts = _parts(spark, tables)
     is_lot = F.col("target").startswith(LOT_PREFIX)
     units = parts.where(F.col("source").startswith(UNIT_PREFIX)).select("source").distinct()
     failed = _failed_units(spark, tables).withColumn("failed", F.lit(True))
-    uses = balanced_join(reachable(units, parts).where(is_lot), measured(failed), ["source"], "left", like=parts)
+    contained = reachable(units, parts).where(is_lot)
+    uses = balanced_join(contained, measured(failed), ["source"], "left", like=parts)
     lots = parts.select(F.explode(F.array("source", "target")).alias("target")).where(is_lot)
     return (
         stack(uses, lots)
@@ -77,7 +71,8 @@ def lot_containment(spark: SparkSession, tables: str) -> DataFrame:
 def _parts(spark: SparkSession, tables: str) -> DataFrame:
     """One edge from each item to each other item that went into it."""
     links = read_table(spark, tables, LINKS).where(F.col("parent_serial") != F.col("child_serial"))
-    return materialize(links.select("parent_serial", "child_serial").toDF("source", "target").distinct())
+    edges = links.select("parent_serial", "child_serial").toDF("source", "target")
+    return materialize(edges.distinct())
 
 
 def _failed_units(spark: SparkSession, tables: str) -> DataFrame:

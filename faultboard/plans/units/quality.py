@@ -69,7 +69,7 @@ def escaped_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parameter_capability(spark: SparkSession, tables: str) -> DataFrame:
-    """The process capability (Cpk) of every measured parameter, separately for each set of limits."""
+    """The process capability (Cpk) of every measured parameter, under each set of its limits."""
     numbers = ("measured_value", "lower_limit", "upper_limit")
     value, lower, upper = map(F.col, numbers)
     results = read_table(spark, tables, RESULTS).select(

@@ -11,7 +11,7 @@ ACCEPTED = "OK"
 REJECTED = "NOK"
 INSERT_PRESS = "040"
 TEST_STATIONS = ("050", "060", "065", "080", "100", "110", "210")
-ORIGIN_TEST_STATIONS = ("050", "065")
+TRACED_STATIONS = ("040", "050", "065")
 END_TEST = "210"
 UNIT_PREFIX = "SN"
 LOT_PREFIX = "LT"

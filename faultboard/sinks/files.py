@@ -76,7 +76,7 @@ class Folder:
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
     def discard(self, own_name: str) -> None:
-        """Remove a subfolder that the caller created in this run under a ``unique_name``."""
+        """Remove a file or subfolder that the caller itself created in this run."""
         self._system.delete(self._locate(own_name), True)
 
     def create_temporary(self, label: str) -> str:

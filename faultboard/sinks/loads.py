@@ -4,19 +4,20 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from faultboard.operators.joins import unseen, with_same_id
+from faultboard.operators.joins import with_same_id
 from faultboard.sinks.stored import StoredTable, by_date
 
 BY_ARRIVAL = by_date("arrival_date", "ingested_at")
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> None:
-    """Append the rows whose ``key`` the table lacks; ``rows`` must hold each key once.
+    """Append the rows whose numeric ``key`` the table lacks; ``rows`` must hold each key once.
 
     Rows with one key are copies and so share a partition; no other partitions are searched.
     """
     if table.partitions:
-        rows = unseen(rows, table.read(table.partitions_of(rows)), key)
+        stored = table.read(table.partitions_of(rows)).select(key)
+        rows = rows.join(with_same_id(stored, rows, key), key, "left_anti")
     table.append(rows)
 
 

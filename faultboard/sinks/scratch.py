@@ -31,13 +31,15 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_per: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage.
 
     Unlike a cache or an RDD checkpoint, Parquet lets each reader skip columns, and it tells the
-    planner the true size, so that a join broadcasts the rows only if they really are few.
+    planner the true size, so that a join broadcasts the rows only if they really are few. Filters
+    on the column ``folder_per`` read only the folders of their values.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    arranged = rows.hint("rebalance", folder_per) if folder_per else rows
+    arranged.write.parquet(path, partitionBy=folder_per)
     return spark.read.schema(rows.schema).parquet(path)

@@ -24,6 +24,9 @@ from faultboard.sinks.files import Folder, unique_name
 # A reader has this many later versions' time to finish before a writer tidies up behind itself.
 VERSIONS_KEPT = 20
 
+# A partition that appends have spread over more folders than this is rewritten into one.
+MAX_APPENDS = 50
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -97,8 +100,11 @@ class StoredTable:
         return self.spark.range(1).select(*nothing).limit(0)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows."""
+        """Add rows, and compact the partitions that many appends have left in small files."""
         self._publish(self._current, self._write(rows), progress)
+        scattered = [value for value, names in self._current.items() if len(names) > MAX_APPENDS]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
 
     def replace(
         self,
@@ -161,15 +167,17 @@ class StoredTable:
             "partitions": partitions,
             "progress": {key: value for key, value in entries.items() if value is not None},
         }
-        self._folder.write_text(f"_versions/{state['version']:010d}.json", json.dumps(state))
-        superseded = _names(self._current) - _names(partitions)
-        self.version, self.progress, self._current = state["version"], state["progress"], partitions
+        self._folder.write_text(_version_file(self.version + 1), json.dumps(state))
+        self._written_here.add(_version_file(self.version + 1))
+        superseded = {_version_file(self.version), *_names(self._current)} - _names(partitions)
+        self.version += 1
+        self.progress, self._current = state["progress"], partitions
         self._retire(superseded & self._written_here)
 
-    def _retire(self, own_folders: set[str]) -> None:
+    def _retire(self, own_names: set[str]) -> None:
         """Keep a long-running writer from piling up the versions that it wrote itself."""
-        self._written_here -= own_folders
-        self._retired.append(own_folders)
+        self._written_here -= own_names
+        self._retired.append(own_names)
         if len(self._retired) > VERSIONS_KEPT:
             for name in self._retired.popleft():
                 self._folder.discard(name)
@@ -187,6 +195,10 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable.open(spark, path).read()
 
 
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
 def _current_version(folder: Folder) -> dict:
     newest = folder.find_last("_versions/[0-9]*.json")
     return json.loads(folder.read_text(f"_versions/{newest}")) if newest else {}

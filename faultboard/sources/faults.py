@@ -5,15 +5,14 @@ A fault event has a ``fault_source``, ``source_id``, ``line_name``, ``station_na
 without a description or a file without a name: such a row opens a group but adds nothing to it.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.names import marks_reject, names_line
-from faultboard.settings import INSERT_PRESS, PRESS_FAULT, REJECTED
+from faultboard.operators.rows import filled, stack
+from faultboard.settings import INSERT_PRESS, PRESS_FAULT, REJECTED, TEST_STATIONS
 from faultboard.sources.alarms import PRIORITY, SOURCE, is_urgent, with_fault_names
-from faultboard.sources.schemas import ALARMS, PRESS_FILES
+from faultboard.sources.schemas import ALARMS, PRESS_FILES, RESULTS
 from faultboard.sources.tables import read_table
 
 
@@ -77,23 +76,31 @@ def result_faults(results: DataFrame, name: Column | None = None) -> DataFrame:
     )
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def reportable(events: DataFrame) -> DataFrame:
-    """The fault events that have a line and a time."""
-    return events.where(F.col("line_name").isNotNull() & F.col("fault_at").isNotNull())
-
-
 def fault_events(alarms: DataFrame, files: DataFrame) -> DataFrame:
-    """The reportable alarms and press rejects of all lines; the inputs may be streams."""
-    # Stated on the stored columns, so that the scan can apply it.
-    placeable = names_line(F.col(SOURCE)) & F.col("activated_at").isNotNull()
-    return stack(alarm_faults(alarms.where(placeable)), reportable(press_faults(files)))
+    """The alarms and press rejects that have a line and a time; the inputs may be streams."""
+    return filled(_on_lines(alarms, files), "fault_at")
 
 
 def read_fault_events(spark: SparkSession, tables: str) -> DataFrame:
     """The ``fault_events`` of the stored tables."""
     return fault_events(read_table(spark, tables, ALARMS), read_table(spark, tables, PRESS_FILES))
+
+
+def read_all_fault_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored alarms, press rejects and failures at test stations that have a line."""
+    alarms, files = read_table(spark, tables, ALARMS), read_table(spark, tables, PRESS_FILES)
+    return stack(_on_lines(alarms, files), read_test_failures(spark, tables))
+
+
+def read_test_failures(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored failures at the test stations that have a line."""
+    results = read_table(spark, tables, RESULTS).where(F.col("station_name").isin(*TEST_STATIONS))
+    return result_faults(filled(results, "line_name"))
+
+
+def _on_lines(alarms: DataFrame, files: DataFrame) -> DataFrame:
+    # Stated on the stored columns, so that the scans can apply it.
+    return stack(
+        alarm_faults(alarms.where(names_line(F.col(SOURCE)))),
+        press_faults(filled(files, "line_name")),
+    )

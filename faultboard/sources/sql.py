@@ -40,11 +40,12 @@ events AS (
     SELECT *, date_trunc('hour', fault_at - INTERVAL 1 MICROSECOND) AS window_start
     FROM (
         SELECT 'alarm' AS fault_source, line_name, station_name, parameter_name,
-               activated_at AS fault_at, ingested_at, alarm_description AS counted
+               activated_at AS fault_at, ingested_at, alarm_description AS counted,
+               NULL::VARCHAR AS serial_no
         FROM named_alarms WHERE is_urgent
         UNION ALL
         SELECT 'press', line_name, station_name, 'Short-Stab',
-               last_modified_at, ingested_at, file_name
+               last_modified_at, ingested_at, file_name, serial_no
         FROM press_files WHERE station_name = '040' AND contains(relative_path, 'NOK')
     )
     WHERE line_name IS NOT NULL AND fault_at IS NOT NULL

@@ -2,9 +2,10 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from faultboard.functions.clock import from_instant
 from faultboard.sources.schemas import TIME, Table
@@ -22,18 +23,25 @@ def read_table(spark: SparkSession, tables: str, table: Table) -> DataFrame:
     ``tables`` is a folder that holds ``NAME.parquet``, or ``catalog:CATALOG.SCHEMA`` for tables
     in a warehouse that the session knows.
     """
-    location = str(tables)
-    if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{table.name}")
-    else:
-        rows = spark.read.parquet(f"{location}/{table.name}.parquet")
-    return conform(rows, table)
-
-
-def read_stream(spark: SparkSession, landing: str, table: Table) -> DataFrame:
-    """Follow the Parquet files that arrive anywhere below ``landing/NAME``."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return reader.parquet(f"{landing}/{table.name}")
+    return conform(_open(spark.read, str(tables), table), table)
+
+
+def read_stream(
+    spark: SparkSession, tables: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a table that grows by new files; ``NAME.parquet`` must be a folder."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not str(tables).startswith(CATALOG_PREFIX):
+        reader = reader.schema(table.schema)
+    return conform(_open(reader, str(tables), table), table)
+
+
+def _open(reader: DataFrameReader | DataStreamReader, tables: str, table: Table) -> DataFrame:
+    if tables.startswith(CATALOG_PREFIX):
+        return reader.table(f"{tables.removeprefix(CATALOG_PREFIX)}.{table.name}")
+    return reader.parquet(f"{tables}/{table.name}.parquet")
 
 
 def run_sql(spark: SparkSession, statement: str, **parameters: object) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.changes import STATE_SCHEMA, change_states, deciding_states, stored_states
 from faultboard.operators.intervals import with_session_start
-from faultboard.operators.joins import unseen
+from faultboard.operators.joins import with_same_id
 from faultboard.operators.rows import first_row
 from faultboard.settings import CRITICAL
 from faultboard.sinks.loads import BY_ARRIVAL, upsert_by_id
@@ -40,10 +40,8 @@ def stream_alarm_dedup(
 def stream_open_alarms(
     spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Start a board of open urgent alarms from the stored ones and stream the change log into it."""
-    job = OpenAlarmBoard(spark, output)
-    job.start_from(read_table(spark, tables, ALARMS))
-    return job.replay(tables, batches)
+    """Start a board of open urgent alarms from the stored ones and stream the changes into it."""
+    return OpenAlarmBoard(spark, output).replay(tables, batches)
 
 
 def stream_alarm_bursts(
@@ -57,6 +55,7 @@ class FirstDeliveries(StreamJob):
     """Appends to ``alarms`` every id once, however much later it is delivered again."""
 
     sources = (ALARMS,)
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
@@ -68,14 +67,15 @@ class FirstDeliveries(StreamJob):
     def apply(self, batch: Batch) -> None:
         if batch.is_new_to(self.alarms):
             first = first_row(batch.rows, ["alarm_id"], ["ingested_at"])
-            self.alarms.append(unseen(first, self.alarms.read(), "alarm_id"), batch.progress)
+            known = with_same_id(self.alarms.read().select("alarm_id"), batch.rows, "alarm_id")
+            self.alarms.append(first.join(known, "alarm_id", "left_anti"), batch.progress)
 
     def result(self) -> DataFrame:
         return self.alarms.read()
 
 
 class OpenAlarmBoard(StreamJob):
-    """Keeps the ``states`` of alarms and, from them, a ``board`` of open urgent ones per station."""
+    """Keeps the ``states`` of alarms and a ``board`` of the open urgent ones per station."""
 
     sources = (ALARM_CHANGES,)
 
@@ -84,13 +84,14 @@ class OpenAlarmBoard(StreamJob):
         self.states = self.table("states", STATE_SCHEMA, BY_STANDING)
         self.board = self.table("board", self._current_board().schema)
 
-    def start_from(self, alarms: DataFrame) -> None:
+    def prepare(self, tables: str) -> None:
         """Take over the stored alarms, unless the job has started before.
 
         A change replaces an alarm as a whole, so those that have cleared need not be kept.
         """
         if not self.states.version:
-            self.states.replace(stored_states(alarms).where(F.col("cleared_at").isNull()))
+            states = stored_states(read_table(self.spark, tables, ALARMS))
+            self.states.replace(states.where(F.col("cleared_at").isNull()))
         if not self.board.version:
             self.board.replace(self._current_board())
 
@@ -157,7 +158,8 @@ class AlarmBursts(StreamJob):
         end = F.col("ended_at")
         around = alarms.withColumn("ended_at", F.explode(F.array(end - self.gap, end + self.gap)))
         dates = self.bursts.partitions_of(around)
-        later = [day for day in self.bursts.partitions if dates and day > dates[0] and day not in dates]
+        others = set(self.bursts.partitions) - set(dates)
+        later = [day for day in others if dates and day > dates[0]]
         if not later:
             return dates
         first_day, last_day = F.col("started_at").cast("date"), end.cast("date")

@@ -67,7 +67,8 @@ class HourlyCounts(FaultStream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.counts = self.table("counts", HOURLY_COUNTS_SCHEMA, by_date("fault_date", "window_start"))
+        layout = by_date("fault_date", "window_start")
+        self.counts = self.table("counts", HOURLY_COUNTS_SCHEMA, layout)
 
     def apply(self, batch: Batch) -> None:
         add_counts(self.counts, hourly_counts(batch.rows), batch)

@@ -1,52 +1,45 @@
 """Delivering stored history to a landing folder, period by period, for a stream to catch up on."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import EPOCH, moment
+from faultboard.operators.rows import stack
 from faultboard.sinks.files import Folder, unique_name
-from faultboard.sources.faults import stack
-from faultboard.sources.schemas import Table
-from faultboard.sources.tables import read_table
 
 
 def deliver_history(
-    spark: SparkSession, tables: str, sources: Sequence[Table], folder: Folder, periods: int
+    history: Mapping[str, DataFrame], folder: Folder, periods: int
 ) -> Iterator[str]:
-    """Yield the landing folder each time that another period of arrivals has landed in it.
+    """Yield a folder of tables each time that another period of arrivals has landed in it.
 
     The rows are unchanged, and those with one ``ingested_at`` land together. They are split once;
     a second call with the same ``folder`` delivers only what has not landed yet.
     """
-    if periods < 1:
-        raise ValueError("history needs at least one period")
     if not folder.find("split.json"):
-        name = _split(spark, tables, sources, folder, periods)
+        name = _split(history, folder, periods)
         folder.write_text("split.json", json.dumps({"name": name, "periods": periods}))
     split = json.loads(folder.read_text("split.json"))
     for period in range(split["periods"]):
-        for source in sources:
-            folder.create(f"landing/{source.name}")
-            for waiting in folder.find(f"{split['name']}/{source.name}/period={period}"):
-                folder.move(waiting, f"landing/{source.name}/{period}")
+        for table in history:
+            folder.create(f"landing/{table}.parquet")
+            for waiting in folder.find(f"{split['name']}/{table}/period={period}"):
+                folder.move(waiting, f"landing/{table}.parquet/period={period}")
         yield folder / "landing"
 
 
-def _split(
-    spark: SparkSession, tables: str, sources: Sequence[Table], folder: Folder, periods: int
-) -> str:
-    frames = {source.name: read_table(spark, tables, source) for source in sources}
+def _split(history: Mapping[str, DataFrame], folder: Folder, periods: int) -> str:
     arrival = F.col("ingested_at")
-    arrivals = stack(*(rows.select(arrival) for rows in frames.values()))
+    arrivals = stack(*(rows.select(arrival) for rows in history.values()))
     first, last = (time or EPOCH for time in arrivals.agg(F.min(arrival), F.max(arrival)).first())
     cuts = (first + (last - first) / periods * number for number in range(1, periods))
     period = sum(((arrival > moment(cut)).cast("int") for cut in cuts), F.lit(0))
 
     name = f"waiting-{unique_name()}"
-    for table_name, rows in frames.items():
+    for table, rows in history.items():
         writer = rows.withColumn("period", F.zeroifnull(period)).write.partitionBy("period")
-        writer.parquet(folder / f"{name}/{table_name}")
+        writer.parquet(folder / f"{name}/{table}")
     return name

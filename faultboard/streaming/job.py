@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting, resuming and replaying."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,10 +13,12 @@ from faultboard.sinks.files import Folder
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import UNPARTITIONED, Layout, StoredTable
 from faultboard.sources.schemas import Table
-from faultboard.sources.tables import read_stream
+from faultboard.sources.tables import read_stream, read_table
 from faultboard.streaming.history import deliver_history
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+SOURCE_NOTE = "source.txt"
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,14 @@ class Batch:
 
 
 class StreamJob(ABC):
-    """A stream from landing folders into stored tables below ``output``, exactly once.
+    """A stream from the plant tables into stored tables below ``output``, exactly once.
 
     A job with several tables updates last the one that it derives the others' changes from, or
     derives the others wholly from it, so that a stop between two tables does no harm.
     """
 
     sources: Sequence[Table]
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
@@ -60,6 +64,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as stored so far."""
 
+    def prepare(self, tables: str) -> None:
+        """Called before the stream starts or resumes."""
+
     def finish(self) -> None:
         """Called when no more input will come."""
 
@@ -69,29 +76,64 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return StoredTable(self.spark, self.output / name, schema, layout)
 
-    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume on ``landing/<table name>``.
+    def follow(
+        self, tables: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Start or resume on tables that grow by new files, which are read oldest first.
 
         With an interval such as ``"1 minute"`` the query keeps running; without one it stops when
         it has caught up.
         """
-        rows = self.select(*(read_stream(self.spark, landing, source) for source in self.sources))
+        for source in self.sources:
+            read_table(self.spark, tables, source)
+        self.prepare(tables)
+        return self._start(tables, every, files_per_batch)
+
+    def replay(self, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Stream all that the tables hold through the job in ``batches`` and return the result.
+
+        The tables are streamed where they lie if they have enough files and order is of no
+        concern. Otherwise their rows are handed over by period of arrival. Either way, a replay
+        that was stopped goes on where it was.
+        """
+        if batches < 1:
+            raise ValueError("a replay needs at least one batch")
+        history = {source.name: read_table(self.spark, tables, source) for source in self.sources}
+        files = [len(rows.inputFiles()) for rows in history.values()]
+        if earlier := self._earlier_source():
+            in_place = earlier == str(tables)
+        else:
+            in_place = min(files) > batches and not self.needs_arrival_order
+
+        self.prepare(tables)
+        if in_place:
+            self._start(tables, files_per_batch=math.ceil(max(files) / batches)).awaitTermination()
+        else:
+            folder = Folder(self.spark, self.output / "replay")
+            for landing in deliver_history(history, folder, batches):
+                self._start(landing).awaitTermination()
+        self.finish()
+        return self.result()
+
+    def _start(
+        self, tables: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        # The checkpoint knows files by path, so it would take the same rows elsewhere for new.
+        earlier = self._earlier_source()
+        if earlier is None:
+            self.output.write_text(SOURCE_NOTE, str(tables))
+        elif earlier != str(tables):
+            raise ValueError(f"{self.output.path} is fed from {earlier}; choose another output")
+
+        streams = (read_stream(self.spark, tables, one, files_per_batch) for one in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+            self.select(*streams)
+            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
             .option("checkpointLocation", self.output / "checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def replay(self, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream the stored tables through the job in order of arrival and return the result.
-
-        The history is cut into periods of equal length, and the query resumes from its checkpoint
-        for each. A replay that was stopped goes on where it was.
-        """
-        folder = Folder(self.spark, self.output / "replay")
-        for landing in deliver_history(self.spark, tables, self.sources, folder, batches):
-            self.start(landing).awaitTermination()
-        self.finish()
-        return self.result()
+    def _earlier_source(self) -> str | None:
+        return self.output.read_text(SOURCE_NOTE) if self.output.find(SOURCE_NOTE) else None

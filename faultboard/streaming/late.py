@@ -34,13 +34,14 @@ def closing_time() -> Column:
 
 
 class ClosingCounts(StreamJob):
-    """Counts urgent alarms in ``open`` hours, moves each to ``closed`` once, and keeps the ``late``.
+    """Counts urgent alarms in ``open`` hours, moves each to ``closed`` once, diverts the ``late``.
 
     The clock is the newest ``ingested_at``. A watermark on event time would not do: a controller
     whose clock runs ahead would close everyone's hours early, and late rows would just vanish.
     """
 
     sources = (ALARMS,)
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)

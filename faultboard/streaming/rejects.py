@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
-from faultboard.operators.rows import filled
+from faultboard.operators.rows import filled, stack
 from faultboard.settings import END_TEST
 from faultboard.sinks.stored import by_date
-from faultboard.sources.faults import press_faults, result_faults, stack
+from faultboard.sources.faults import press_faults, result_faults
 from faultboard.sources.schemas import PRESS_FILES, RESULTS
 from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
 

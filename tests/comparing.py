@@ -1,15 +1,23 @@
 """Comparing a job's result with a DuckDB statement over the same tables."""
 
 import math
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from faultboard.sources.schemas import ALL_TABLES
 
 
+def each_job(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for every ``job`` with its ``statement``."""
+    names = [job.__name__ for job in statements]
+    return pytest.mark.parametrize("job, statement", list(statements.items()), ids=names)
+
+
 def query(tables: str, statement: str) -> pa.Table:
     """Run a statement with the tables in a folder registered under their names."""
     with duckdb.connect() as connection:
@@ -25,6 +33,12 @@ def records(tables: str, statement: str) -> list[dict]:
     return query(tables, statement).to_pylist()
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Some tuples as a DataFrame; handed over as Arrow, they need no Python workers."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names), schema)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first; by default with all columns."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -4,12 +4,13 @@ from collections.abc import Iterable
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from faultboard.sources.schemas import ALL_TABLES
+from faultboard.sources.schemas import ALL_TABLES, Table
 
 _ids = count(1_000_000)
 
@@ -92,7 +93,40 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Write all plant tables to ``folder``; those not named in ``rows`` are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
-        content = pa.Table.from_pylist(list(rows.pop(table.name, [])), to_arrow_schema(table.schema))
-        pq.write_table(content, folder / f"{table.name}.parquet")
+        _write(folder / f"{table.name}.parquet", table, rows.pop(table.name, []))
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
+
+
+def add_files(folder: Path, **rows: Iterable[dict]) -> str:
+    """Add a file to each named table, as the plant does; the others begin empty."""
+    for table in ALL_TABLES:
+        files = folder / f"{table.name}.parquet"
+        if table.name in rows or not files.exists():
+            files.mkdir(parents=True, exist_ok=True)
+            _write(files / f"{next(_ids)}.parquet", table, rows.pop(table.name, []))
+    assert not rows, f"unknown tables: {list(rows)}"
+    return str(folder)
+
+
+def scatter(tables: str, folder: Path, files: int) -> str:
+    """Copy all tables to ``folder``, dealing their rows out to several files at random."""
+    for table in ALL_TABLES:
+        rows = read_rows(tables, table.name)
+        Random(files).shuffle(rows)
+        (folder / f"{table.name}.parquet").mkdir(parents=True)
+        for number in range(files):
+            _write(folder / f"{table.name}.parquet/{number}.parquet", table, rows[number::files])
+    return str(folder)
+
+
+def read_rows(tables: str, name: str) -> list[dict]:
+    """The rows of one table."""
+    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+
+def _write(path: Path, table: Table, rows: Iterable[dict]) -> None:
+    """Write a file so that a running stream never sees half of it."""
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), draft)
+    draft.replace(path)
