@@ -58,6 +58,11 @@ def floor_hour(time: Column) -> Column:
     return midnight(time) + F.hour(time) * duration(hours=1)
 
 
+def hour_number(time: Column) -> Column:
+    """The whole hours from 1970 to ``time``: a cheap number that never falls as time goes on."""
+    return (time - moment(EPOCH)).cast("interval hour").cast("long")
+
+
 def to_local(time: Column, zone: str | Column) -> Column:
     """What the clocks in ``zone`` show at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)

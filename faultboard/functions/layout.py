@@ -41,7 +41,11 @@ def text_table(rows: Column, fields: Sequence[str]) -> Column:
     header = F.array(F.lit([HEADERS[field] for field in fields]))
     body = F.transform(rows, lambda row: F.array(*(_cell(row[field]) for field in fields)))
     cells = F.concat(header, F.coalesce(body, F.array()))
+    # As the item of an array, the cells are worked out once for both of their uses.
+    return F.transform(F.array(cells), _aligned)[0]
 
+
+def _aligned(cells: Column) -> Column:
     def widen(widths: Column, row: Column) -> Column:
         return F.zip_with(widths, row, lambda width, cell: F.greatest(width, F.length(cell)))
 

@@ -23,6 +23,17 @@ def station_of(source: Column) -> Column:
     return F.substring_index(source, "-", -1)
 
 
+def dashed(*names: Column | str) -> Column:
+    """Names as a single key. Only the last may hold a dash, which lines and stations never do."""
+    return F.concat_ws("-", *names)
+
+
+def undashed(key: str, *names: str) -> list[Column]:
+    """The columns that ``dashed`` made a key of."""
+    pieces = F.split(key, "-", len(names))
+    return [pieces[place].alias(name) for place, name in enumerate(names)]
+
+
 def mentions(text: Column, pattern: str) -> Column:
     """Whether ``text`` contains ``pattern`` in any case; no character is a wildcard."""
     return F.lower(text).contains(F.lower(F.lit(pattern)))

@@ -1,9 +1,13 @@
 """Graph algorithms on edge tables with the columns ``source`` and ``target``.
 
-Nodes may be of any orderable type. Loops store their state in the shared folder, so a lost
-executor costs a few steps at most and plans stay short.
+Nodes are texts or numbers. Loops store their state in the shared folder, so a lost executor
+costs a few steps at most and plans stay short.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,23 +70,36 @@ def _fewest_hops(paths: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge to another node, with the smallest node of its ``component``.
 
-    Direction is ignored. The method is the alternation of large and small stars by Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", 2014): the edges never multiply, and a chain
-    of n nodes takes about log2(n) passes.
+    Direction is ignored. Tasks first join up what lies within a batch of neighbouring edges. What
+    spans batches is left to the alternation of large and small stars by Kiveris et al. ("Connected
+    Components in MapReduce and Beyond", 2014): the edges never multiply, and a chain of n nodes
+    takes about log2(n) passes.
     """
-    links = materialize(
-        edges.where(F.col("source") != F.col("target"))
-        .select(
-            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
-        )
-        .distinct()
-    )
+    links = materialize(_local_stars(edges.select("source", "target").orderBy("source", "target")))
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     centres = links.select("other", "other").distinct()
     return links.union(centres).toDF("node", "component")
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Link each ``node`` to the smallest ``other`` that its Arrow batch connects it with."""
+
+    # Defined here so that it travels with the task and executors need not have this package.
+    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, codes = np.unique(batch.to_numpy().ravel(), return_inverse=True)
+            root = np.arange(len(nodes))
+            while np.ptp(ends := root[codes].reshape(-1, 2), axis=1).any():
+                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"source": nodes, "target": nodes[root]})
+
+    stars = edges.mapInPandas(join_up, edges.schema).toDF("node", "other")
+    return stars.where(F.col("node") != F.col("other"))
+
+
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
     return balanced_join(links, smallest, ["node"])

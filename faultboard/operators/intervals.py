@@ -5,44 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, with_slot
-from faultboard.operators.ordered import highest, scan, total
+from faultboard.functions.clock import duration, hour_number, with_slot
+from faultboard.operators.ordered import highest, lowest, scan, total
+from faultboard.sinks.scratch import materialize
 
 
-def sweep(intervals: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
-    """Both ends of distinct intervals in order of time, with the number of intervals in force.
+def sweep(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Both ends of each interval in order of time, with the number of intervals in force.
 
-    ``at`` is the time of a start (included; ``step`` is 1) or an end (excluded; ``step`` is -1),
-    and ends come first among equal times. ``active_before`` intervals were in force since
-    ``previous_at``. The work is the same however deeply the intervals overlap.
+    ``at`` is the time of a start (included; ``step`` is 1) or an end (excluded; ``step`` is -1).
+    ``active_before`` intervals were in force since ``previous_at``, if that is earlier. The work
+    is the same however deeply the intervals overlap.
     """
     ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step")
-    tie_break = F.hash(*intervals.columns).alias("tie_break")
     return scan(
-        intervals.select(*keys, tie_break, ends),
+        intervals.select(*keys, ends),
         keys,
-        order=["at", "step", "tie_break"],
+        slot=hour_number(F.col("at")),
+        order=["at"],
         before={"active_before": total(F.col("step")), "previous_at": highest(F.col("at"))},
-    ).drop("tie_break")
+    )
 
 
 def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Join each key's intervals that overlap or touch into spans.
+    """Join each key's intervals that overlap or touch into spans; repeats do no harm.
 
     A span has ``started_at``, ``ended_at`` and the ``next_start`` of a span, null for the last.
     """
-    # A span is known to be over when the next one starts, so every key gets a start at the end.
-    starts = (
-        intervals.withColumn("next_start", F.explode(F.array(start, F.lit(None))))
-        .groupBy(*keys, "next_start")
-        .agg(F.max(end).alias("reach"))
+    started, reach = F.col("started_at"), F.col("reach")
+    reached = scan(
+        intervals.select(*keys, F.col(start).alias("started_at"), end),
+        keys,
+        slot=hour_number(started),
+        order=[started],
+        before={"reach": highest(F.col(end))},
+        overall={"last_end": highest(F.col(end))},
+    )
+    opens = reached.where(F.coalesce(started > reach, F.lit(True))).drop(end)
+    # The interval that opens a span knows where the span before it ended, so go back in time.
+    spans = scan(
+        materialize(opens),
+        keys,
+        slot=-hour_number(started),
+        order=[started.desc()],
+        before={"next_start": lowest(started), "ended_at": lowest(reach)},
     )
-    next_start = F.col("next_start")
-    order = [next_start.isNull(), next_start]
-    reached = scan(starts, keys, order, before={"ended_at": highest(F.col("reach"))}).drop("reach")
-    breaks = reached.where(F.coalesce(next_start > F.col("ended_at"), F.lit(True)))
-    spans = scan(breaks, keys, order, before={"started_at": highest(next_start)})
-    return spans.where(F.col("started_at").isNotNull())
+    ended = F.coalesce("ended_at", "last_end").alias("ended_at")
+    return spans.select(*keys, started, ended, "next_start")
 
 
 def with_trailing_count(

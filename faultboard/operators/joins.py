@@ -1,22 +1,18 @@
 """Joins for keys that may hold a large share of the rows."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultboard.operators.frequent import frequent_values
-from faultboard.session import is_small, shuffle_partitions
+from faultboard.session import is_small, pieces_for, shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
 # A key is hot if it has more rows than an average task, or in any case one row in 20. Keys rarer
 # than one in 1,000 are left to adaptive execution, which keeps the list of hot ones short.
 HOT_ONE_IN = (20, 1000)
 
-# Pieces land on tasks by hash, so a hot key is cut into pieces well below a task's share.
-PIECES_PER_TASK = 4
-
 
 def measured(rows: DataFrame) -> DataFrame:
     """``rows`` with a size that a join can rely on.
@@ -58,10 +54,10 @@ def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key, with the number of pieces to cut its rows into."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    one_in = min(max(tasks, min(HOT_ONE_IN)), max(HOT_ONE_IN))
+    spark = rows.sparkSession
+    one_in = min(max(shuffle_partitions(spark), min(HOT_ONE_IN)), max(HOT_ONE_IN))
     found = frequent_values(rows, F.xxhash64(*keys), one_in).collect()
-    return {key: math.ceil(count / total * tasks * PIECES_PER_TASK) for key, count, total in found}
+    return {key: pieces_for(spark, count / total) for key, count, total in found}
 
 
 def _salted_join(

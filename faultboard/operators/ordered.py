@@ -1,9 +1,9 @@
 """Running totals and other ordered scans over groups of any size.
 
-A window ordered within a line or a station sends that whole group to one task. Here the rows are
-range-partitioned into blocks of similar size instead, so that neither a hot key nor a flood at one
-moment can fill a task. Each block is scanned on its own, starting from one extra row per key that
-sums up the key's other blocks.
+A window ordered within a line or a station sends that whole group to one task. Here each group is
+cut into blocks instead, typically by clock hour, and a block that a flood or a heap of copies has
+made too large is cut further by range. Each block is scanned on its own, starting from one extra
+row that sums up the group's other blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,10 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultboard.operators.rows import Order
-from faultboard.session import shuffle_partitions
+from faultboard.operators.rows import Order, stack
+from faultboard.session import is_small, pieces_for, shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
+BLOCK = ("_slot", "_part")
+
+# A block is crowded if a task of average size could not hold two like it, unless it is tiny.
+BLOCKS_PER_TASK = 2
+MIN_CROWDED_ROWS = 20_000
+
 
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own results, and what it gives for no rows."""
@@ -40,42 +46,80 @@ def highest(value: Column) -> Fold:
     return Fold(F.max, value)
 
 
+def lowest(value: Column) -> Fold:
+    """The minimum of ``value``."""
+    return Fold(F.min, value)
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
+    slot: Column,
     order: Order,
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """Add columns that aggregate the rows of the same key ``before`` each row, or ``overall``.
 
-    Rows that tie in ``order`` share a block and come in any order, so ties should be few.
+    ``slot`` is a coarse value that never falls along ``order``, such as the hour of a time. Rows
+    that tie come in any order. ``rows`` are read more than once, so they should come straight from
+    a table.
     """
     overall = overall or {}
     folds = {**before, **overall}
-    # Range bounds come from a sample, so the blocks are stored for both readers to agree on them.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    blocks = materialize(ranged).withColumns({name: fold.value for name, fold in folds.items()})
+    values = {name: fold.value for name, fold in folds.items()}
+    blocks = rows.withColumns({"_slot": slot, "_part": F.lit(0), **values})
+    summaries = _summaries(blocks, keys, folds)
+    if not is_small(rows):
+        summaries = materialize(summaries)
+        block = F.xxhash64(*keys, "_slot")
+        if shares := _crowded(summaries, block):
+            crowded = block.isin(list(shares))
+            parts = _cut(blocks.where(crowded), [*keys, *order], sum(shares.values()))
+            blocks = stack(blocks.where(~crowded), parts)
+            summaries = stack(summaries.where(~crowded), _summaries(parts, keys, folds))
 
     of_key = Window.partitionBy(*keys)
-    seeds = (
-        blocks.groupBy(*keys, "_block")
-        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-        .withColumns({**_over(before, _earlier(of_key, "_block")), **_over(overall, of_key)})
-        .withColumn("_own", F.lit(False))
+    seeds = summaries.drop("_rows").withColumns(
+        {**_over(before, _earlier(of_key, *BLOCK)), **_over(overall, of_key), "_own": F.lit(False)}
     )
-    in_block = _earlier(Window.partitionBy("_block", *keys), "_own", *order)
+    # Sorting compares the first column fastest, so a hash goes before the names.
+    of_block = Window.partitionBy("_hash", *keys, *BLOCK)
     return (
-        blocks.drop(*overall)
-        .withColumn("_own", F.lit(True))
-        .unionByName(seeds, allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
-        .withColumns(_over(folds, in_block))
+        stack(blocks.drop(*overall).withColumn("_own", F.lit(True)), seeds)
+        .withColumn("_hash", F.hash(*keys, *BLOCK))
+        .withColumns(_over(folds, _earlier(of_block, "_own", *order)))
         .where("_own")
-        .drop("_own", "_block")
+        .select(*rows.columns, *folds)
     )
 
 
+def _summaries(blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    results = (fold.aggregate(name).alias(name) for name, fold in folds.items())
+    return blocks.groupBy(*keys, *BLOCK).agg(F.count("*").alias("_rows"), *results)
+
+
+def _crowded(summaries: DataFrame, block: Column) -> dict[int, float]:
+    """Each crowded ``block``, of which there can be only a few, with its share of all rows."""
+    rows, largest = summaries.agg(F.sum("_rows"), F.max("_rows")).fillna(0).first()
+    most_blocks = BLOCKS_PER_TASK * shuffle_partitions(summaries.sparkSession)
+    limit = max(rows / most_blocks, MIN_CROWDED_ROWS)
+    if largest <= limit:
+        return {}
+    crowded = summaries.where(F.col("_rows") > limit)
+    return dict(crowded.select(block, F.col("_rows") / rows).collect())
+
+
+def _cut(rows: DataFrame, order: Order, share: float) -> DataFrame:
+    """Number ranges of similar size in ``_part``; where a row was read tells even copies apart.
+
+    The bounds come from a sample, so the parts are stored for all readers to agree on them.
+    """
+    marked = rows.withColumn("_part", F.spark_partition_id())
+    ranged = marked.repartitionByRange(pieces_for(rows.sparkSession, share), *order, "_part")
+    return materialize(ranged.withColumn("_part", F.spark_partition_id()))
+
+
 def _earlier(group: WindowSpec, *order: Column | str) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

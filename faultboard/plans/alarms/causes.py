@@ -1,21 +1,20 @@
 """Which alarms bring others with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, with_slot
+from faultboard.functions.clock import duration, hour_number, with_slot
 from faultboard.operators.baskets import pair_counts
 from faultboard.operators.intervals import with_session_start
-from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.ordered import highest, scan
-from faultboard.operators.rows import filled, stack
+from faultboard.operators.rows import filled
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations, described, urgent
 from faultboard.sources.schemas import ALARMS, STATIONS
 from faultboard.sources.tables import read_table
 
 CASCADE_GAP_SECONDS = 30
-CASCADE_MIN_FAULTS = 3
 BASKET_WIDTH = "5 minutes"
 MIN_TOGETHER = 3
 MIN_SUPPORT_ONE_IN = 500
@@ -25,10 +24,12 @@ MIN_CONFIDENCE = 0.5
 def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
     """How often each fault opens a cascade, and how many alarms follow it.
 
-    A cascade is three or more different faults of a line with no pause above 30 seconds.
+    A cascade is three or more different faults of a line with no pause above 30 seconds. Alarms
+    are first reduced to one row per line and clock slot of that width, however many it holds.
     """
     raised = activations(read_table(spark, tables, ALARMS))
-    fault_slots = materialize(
+    fault = F.struct("station_name", "parameter_name")
+    slots = (
         with_slot(raised, "activated_at", f"{CASCADE_GAP_SECONDS} seconds")
         .groupBy(*FAULT, "slot")
         .agg(
@@ -36,21 +37,31 @@ def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
             F.max("activated_at").alias("ended_at"),
             F.count("*").alias("activations"),
         )
+        .groupBy("line_name", "slot")
+        .agg(
+            F.min(F.struct("started_at", "station_name", "parameter_name")).alias("leader"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("activations").alias("activations"),
+            F.count("*").alias("faults"),
+            F.min(fault).alias("lowest"),
+            F.max(fault).alias("highest"),
+        )
     )
-    slots = fault_slots.groupBy("line_name", "slot").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    )
-    gap = duration(seconds=CASCADE_GAP_SECONDS)
-    sessions = with_session_start(slots, ["line_name"], gap).drop("started_at", "ended_at")
-    size = F.sum("activations").alias("activations")
-    leader = F.min(F.struct("started_at", "station_name", "parameter_name")).alias("leader")
+    # A third fault shows within one slot, or lies between the lowest and highest of the session.
+    session = Window.partitionBy("line_name", "session_start")
+    ends = F.array(F.min("lowest").over(session), F.max("highest").over(session))
+    between = F.size(F.array_except(F.array("lowest", "highest"), ends)) > 0
     cascades = (
-        balanced_join(fault_slots, measured(sessions), ["line_name", "slot"])
-        .groupBy(*FAULT, "session_start")
-        .agg(F.min("started_at").alias("started_at"), size)
+        with_session_start(slots, ["line_name"], duration(seconds=CASCADE_GAP_SECONDS))
+        .withColumn("has_third", (F.col("faults") > 2) | between)
         .groupBy("line_name", "session_start")
-        .agg(leader, size, F.count("*").alias("faults"))
-        .where(F.col("faults") >= CASCADE_MIN_FAULTS)
+        .agg(
+            F.min("leader").alias("leader"),
+            F.sum("activations").alias("activations"),
+            F.max("has_third").alias("has_third"),
+        )
+        .where("has_third")
     )
     return cascades.groupBy("line_name", "leader.station_name", "leader.parameter_name").agg(
         F.count("*").alias("cascades"),
@@ -98,22 +109,24 @@ def knock_on_alarms(spark: SparkSession, tables: str) -> DataFrame:
     """
     alarms = urgent(read_table(spark, tables, ALARMS))
     feeds = filled(read_table(spark, tables, STATIONS), "next_station")
-    fed_station = F.col("next_station").alias("station_name")
-    lasting = alarms.where(F.col("cleared_at") > F.col("activated_at"))
-    feeders_down = balanced_join(lasting, feeds, ["station_name"]).select(
-        "line_name", fed_station, "activated_at", "cleared_at"
+    # An alarm appears at its own station without an end, and with its end at the one it feeds.
+    time, feeder_end = F.col("activated_at"), F.col("feeder_end")
+    fed_station = F.when(F.col("cleared_at") > time, F.col("next_station"))
+    roles = F.stack(F.lit(2), "station_name", F.lit(None), fed_station, "cleared_at")
+    timeline = balanced_join(alarms, feeds, ["station_name"], "left").select(
+        "line_name", time, roles.alias("station_name", "feeder_end")
     )
-    moments = (
-        stack(alarms.select(*STATION, "activated_at", F.lit(True).alias("own")), feeders_down)
-        .groupBy(*STATION, "activated_at")
-        .agg(F.count("own").alias("raised"), F.max("cleared_at").alias("cleared_at"))
+    scanned = scan(
+        filled(timeline, "station_name"),
+        STATION,
+        slot=hour_number(time),
+        order=[time, feeder_end.asc_nulls_first()],
+        before={"starved_until": highest(feeder_end)},
     )
-    starved_until = highest(F.col("cleared_at"))
-    scanned = scan(moments, STATION, ["activated_at"], before={"starved_until": starved_until})
-    knock_on = F.when(F.col("starved_until") > F.col("activated_at"), F.col("raised")).otherwise(0)
+    knock_on = F.count_if(F.col("starved_until") > time)
     return (
-        scanned.where(F.col("raised") > 0)
+        scanned.where(feeder_end.isNull())
         .groupBy(*STATION)
-        .agg(F.sum("raised").alias("fail_count"), F.sum(knock_on).alias("knock_on_count"))
+        .agg(F.count("*").alias("fail_count"), knock_on.alias("knock_on_count"))
         .withColumn("own_count", F.col("fail_count") - F.col("knock_on_count"))
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration
+from faultboard.functions.clock import duration, hour_number
+from faultboard.functions.names import dashed, undashed
 from faultboard.operators.graphs import connected_components, page_rank
 from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.ordered import highest, scan
 from faultboard.operators.rows import filled, top_rows
 from faultboard.sinks.scratch import materialize
-from faultboard.sources.alarms import FAULT, activations
+from faultboard.sources.alarms import FAULT, described
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
 
@@ -37,14 +38,14 @@ def alarm_families(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.col("steps") * LINK_ONE_IN >= F.col("raised"))
         .select(F.col("fault").alias("source"), F.col("follower").alias("target"))
     )
-    members = connected_components(links)
-    sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
-    return balanced_join(members, measured(sizes), ["component"]).select(
-        "node.*",
-        F.col("component.station_name").alias("family_station"),
-        F.col("component.parameter_name").alias("family_parameter"),
-        "family_size",
+    members = connected_components(links).select(*undashed("node", *FAULT), "component")
+    smallest = F.min(F.struct("station_name", "parameter_name"))
+    families = members.groupBy("component").agg(
+        smallest["station_name"].alias("family_station"),
+        smallest["parameter_name"].alias("family_parameter"),
+        F.count("*").alias("family_size"),
     )
+    return balanced_join(members, measured(families), ["component"]).drop("component")
 
 
 def alarm_root_cause_rank(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,20 +58,28 @@ def alarm_root_cause_rank(spark: SparkSession, tables: str) -> DataFrame:
         F.col("fault").alias("target"),
         F.col("steps").alias("weight"),
     )
-    scores = page_rank(edges, F.col("node.line_name"), BLAME_ITERATIONS, BLAME_DAMPING)
-    return scores.select("node.*", F.col("score").alias("blame"))
+    line = F.substring_index("node", "-", 1)
+    scores = page_rank(edges, line, BLAME_ITERATIONS, BLAME_DAMPING)
+    return scores.select(*undashed("node", *FAULT), F.col("score").alias("blame"))
 
 
 def _steps(alarms: DataFrame) -> DataFrame:
     """How often each ``follower`` comes directly after another ``fault``, within a minute.
 
-    Its remaining activations are counted under a null ``fault``.
+    Both are ``dashed`` names. A follower's remaining activations are counted under a null fault.
     """
-    previous = highest(F.struct(*RAISING_ORDER))
-    raised = scan(activations(alarms), ["line_name"], RAISING_ORDER, before={"previous": previous})
+    activation = F.struct(*RAISING_ORDER)
+    delivered = scan(
+        described(alarms).select("line_name", *RAISING_ORDER),
+        ["line_name"],
+        slot=hour_number(F.col("activated_at")),
+        order=RAISING_ORDER,
+        before={"previous": highest(activation)},
+    )
+    raised = delivered.where(~activation.eqNullSafe(F.col("previous")))
     pause = F.col("activated_at") - F.col("previous.activated_at")
-    fault = F.struct("line_name", "previous.station_name", "previous.parameter_name")
-    follower = F.struct(*FAULT)
+    fault = dashed("line_name", "previous.station_name", "previous.parameter_name")
+    follower = dashed(*FAULT)
     is_step = (pause <= duration(seconds=STEP_SECONDS)) & (fault != follower)
     pairs = raised.select(F.when(is_step, fault).alias("fault"), follower.alias("follower"))
     return pairs.groupBy("fault", "follower").agg(F.count("*").alias("steps"))

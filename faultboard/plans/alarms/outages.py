@@ -12,6 +12,7 @@ from faultboard.operators.intervals import merged_intervals, sweep
 from faultboard.operators.ordered import row_count, scan
 from faultboard.operators.periods import advance_to_run, at_shift_end, join_runs_between
 from faultboard.settings import GATE_HOURS, SHIFT_HOURS, ZONE
+from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import STATION, is_urgent, placed, urgent
 from faultboard.sources.schemas import ALARMS, RUNS
 from faultboard.sources.tables import read_table
@@ -19,9 +20,9 @@ from faultboard.sources.tables import read_table
 
 def station_downtime(spark: SparkSession, tables: str) -> DataFrame:
     """The time per UTC day that each station spent under urgent alarms, overlaps counted once."""
-    alarms = _cleared(spark, tables).distinct()
+    alarms = materialize(_cleared(spark, tables).distinct().drop("alarm_id"))
     start, end, day = F.col("previous_at"), F.col("at"), F.col("fault_date")
-    stretches = sweep(alarms, STATION, F.col("activated_at"), F.col("cleared_at")).where(
+    stretches = sweep(alarms, STATION, "activated_at", "cleared_at").where(
         (F.col("active_before") > 0) & (start < end)
     )
     day_numbers = F.sequence(
@@ -46,11 +47,17 @@ def station_reliability(spark: SparkSession, tables: str) -> DataFrame:
     Spark's ``median`` would hold all of a station's outages in one task's memory.
     """
     spans = merged_intervals(_cleared(spark, tables), STATION, "activated_at", "cleared_at")
-    down, up = F.col("ended_at") - F.col("started_at"), F.col("next_start") - F.col("ended_at")
+    lengths = spans.select(
+        *STATION,
+        (F.col("ended_at") - F.col("started_at")).alias("down"),
+        (F.col("next_start") - F.col("ended_at")).alias("up"),
+    )
+    down, up = F.col("down"), F.col("up")
     ranked = scan(
-        spans,
+        materialize(lengths),
         STATION,
-        order=[down, "started_at"],
+        slot=F.floor(F.log2(seconds(down))),
+        order=[down],
         before={"shorter": row_count()},
         overall={"outages": row_count()},
     )

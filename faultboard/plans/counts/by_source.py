@@ -10,7 +10,7 @@ from faultboard.functions.names import marks_reject, mentions
 from faultboard.operators.digest import sum_counts
 from faultboard.operators.rows import filled
 from faultboard.settings import HISTORY_START, LINE, TEST_STATIONS
-from faultboard.sources.alarms import SOURCE, STATION
+from faultboard.sources.alarms import SOURCE, STATION, is_urgent
 from faultboard.sources.faults import alarm_faults, failure_name, has_failed
 from faultboard.sources.schemas import ALARMS, PRESS_FILES, RESULTS
 from faultboard.sources.tables import read_table, run_sql
@@ -35,7 +35,7 @@ def alarm_counts_by_station(
     ``line`` is looked for anywhere in the source, in any case.
     """
     alarms = read_table(spark, tables, ALARMS).where(
-        mentions(F.col(SOURCE), line) & (F.col("activated_at") > moment(since))
+        (F.col("activated_at") > moment(since)) & is_urgent() & mentions(F.col(SOURCE), line)
     )
     return sum_counts(alarm_faults(alarms), "station_name", "parameter_name")
 

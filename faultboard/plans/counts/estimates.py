@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import seconds
-from faultboard.functions.names import station_of
+from faultboard.functions.names import dashed, station_of, undashed
 from faultboard.operators.frequent import frequent_values
 from faultboard.operators.rows import filled
 from faultboard.sinks.scratch import output_folder
@@ -66,14 +66,9 @@ def approx_top_faults(spark: SparkSession, tables: str) -> DataFrame:
     A count is off by at most one in 5,000 of all alarms.
     """
     alarms = filled(read_table(spark, tables, ALARMS), SOURCE, "alarm_description")
-    # A station holds no dash, so the first one separates it from the description.
-    fault = F.concat_ws("-", station_of(F.col(SOURCE)), "alarm_description")
-    names = F.split("value", "-", 2)
+    fault = dashed(station_of(F.col(SOURCE)), "alarm_description")
     return frequent_values(alarms.where(is_urgent()), fault, FREQUENT_ONE_IN).select(
-        names[0].alias("station_name"),
-        names[1].alias("parameter_name"),
-        "approx_count",
-        "total_rows",
+        *undashed("value", "station_name", "parameter_name"), "approx_count", "total_rows"
     )
 
 

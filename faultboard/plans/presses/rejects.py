@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, seconds
+from faultboard.functions.clock import duration, hour_number, seconds
 from faultboard.functions.numbers import wide
 from faultboard.operators.joins import measured
 from faultboard.operators.ordered import highest, scan, total
 from faultboard.operators.rows import stack
 from faultboard.session import is_small
 from faultboard.sources.alarms import STATION, read_urgent_alarms
-from faultboard.sources.presses import strokes
+from faultboard.sources.presses import listed_strokes, strokes
 from faultboard.sources.schemas import PRESS_FILES
 from faultboard.sources.tables import read_table
 
@@ -27,18 +27,26 @@ def press_reject_preceding_alarm(spark: SparkSession, tables: str) -> DataFrame:
     This as-of join merges both kinds of row into one timeline and carries the latest alarm along,
     so an alarm flood never multiplies the rejects.
     """
-    rejects = strokes(read_table(spark, tables, PRESS_FILES)).where("rejected")
+    rejects = measured(strokes(read_table(spark, tables, PRESS_FILES)).where("rejected"))
     alarms = read_urgent_alarms(spark, tables)
     # Most stations are no press; if the presses can be broadcast, the others' alarms go early.
     presses = measured(rejects.select(*STATION).distinct())
     if is_small(presses):
         alarms = alarms.join(presses, list(STATION), "left_semi")
     alarm = F.struct("activated_at", "alarm_id", "ingested_at", "alarm_description")
-    moments = alarms.groupBy(*STATION, F.col("activated_at").alias("last_modified_at"))
-    last_of_moment = moments.agg(F.max(alarm).alias("alarm"))
-    timeline = stack(rejects.select(*STATION, *STROKE_ORDER), last_of_moment)
+    raised = alarms.withColumns({"last_modified_at": F.col("activated_at"), "alarm": alarm})
+    timeline = stack(
+        rejects.select(*STATION, *STROKE_ORDER),
+        raised.select(*STATION, "last_modified_at", "alarm"),
+    )
     # Alarms have no file_id, so they sort before a reject of the same moment.
-    scanned = scan(timeline, STATION, STROKE_ORDER, before={"latest": highest(F.col("alarm"))})
+    scanned = scan(
+        timeline,
+        STATION,
+        slot=hour_number(F.col("last_modified_at")),
+        order=STROKE_ORDER,
+        before={"latest": highest(F.col("alarm"))},
+    )
     waited = F.col("last_modified_at") - F.col("latest.activated_at")
     return (
         scanned.where(F.col("file_id").isNotNull())
@@ -58,9 +66,10 @@ def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of three or more rejects in a row on one press, the usual sign of a tool problem."""
     accepted = total((~F.col("rejected")).cast("int"))
     in_order = scan(
-        strokes(read_table(spark, tables, PRESS_FILES)),
+        listed_strokes(read_table(spark, tables, PRESS_FILES)),
         STATION,
-        STROKE_ORDER,
+        slot=hour_number(F.col("last_modified_at")),
+        order=STROKE_ORDER,
         before={"accepted_before": accepted},
         overall={"accepted": accepted},
     )
@@ -68,6 +77,7 @@ def press_reject_streaks(spark: SparkSession, tables: str) -> DataFrame:
     accepted_after = (F.col("accepted") - F.col("accepted_before")).alias("accepted_after")
     return (
         in_order.where("rejected")
+        .distinct()
         .groupBy(*STATION, accepted_after)
         .agg(
             F.min_by("file_id", F.struct(*STROKE_ORDER)).alias("first_file_id"),

@@ -87,12 +87,15 @@ def shift_summary_run(
 def _line_counts(
     spark: SparkSession, tables: str, since: Column, line: str, shop: str
 ) -> DataFrame:
-    alarms = read_table(spark, tables, ALARMS).where(mentions(F.col(SOURCE), line))
+    alarms = read_table(spark, tables, ALARMS).where(
+        (F.col("activated_at") > since) & mentions(F.col(SOURCE), line)
+    )
     files = read_table(spark, tables, PRESS_FILES).where(
-        (F.col("shop_name") == shop) & (F.col("line_name") == line)
+        (F.col("last_modified_at") > since)
+        & (F.col("shop_name") == shop)
+        & (F.col("line_name") == line)
     )
-    events = stack(alarm_faults(alarms), press_faults(files))
-    return sum_counts(events.where(F.col("fault_at") > since), *GROUP)
+    return sum_counts(stack(alarm_faults(alarms), press_faults(files)), *GROUP)
 
 
 def _digest(counts: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from faultboard.operators.periods import (
 from faultboard.settings import GATE_HOURS, HOURLY, SHIFT, ZONE, Report
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import StoredTable, by_date
-from faultboard.sources.faults import read_fault_events
+from faultboard.sources.faults import fault_events
+from faultboard.sources.schemas import ALARMS, PRESS_FILES
+from faultboard.sources.tables import read_table
 
 ARCHIVE_SCHEMA = (
     f"line_name string, as_of timestamp_ntz, window_start timestamp_ntz, {SECTION_SCHEMA}"
@@ -71,7 +73,8 @@ class Backfill:
         self, spark: SparkSession, tables: str, output: str | None, report: Report, is_due: Column
     ):
         self.spark = spark
-        self.events = read_fault_events(spark, tables)
+        self.alarms = read_table(spark, tables, ALARMS)
+        self.files = read_table(spark, tables, PRESS_FILES)
         self.report = report
         self.is_due = is_due
         self.reach = duration(hours=report.lookback_hours + 1)
@@ -93,7 +96,7 @@ class Backfill:
     def digests(self, days: Sequence[str]) -> DataFrame:
         """The archive rows of some dates, given in order; only their events are read."""
         runs = scheduled_runs(self.spark, days).where(self.is_due)
-        events = self._events_for(days[0], days[-1])
+        events = fault_events(self.alarms, self.files).where(self._in_reach(days[0], days[-1]))
         counts = sum_counts(
             covered(events, "fault_at", run_hours(runs, self.report)), *LINE_RUN, *GROUP
         )
@@ -101,19 +104,25 @@ class Backfill:
         rows = sections(top_faults(shown, LINE_RUN, self.report.limit), LINE_RUN)
         return rows.withColumn("window_start", window_start(F.col("as_of"), self.report))
 
-    def _events_for(self, first_day: date | str | None, last_day: date | str | None) -> DataFrame:
-        events, time = self.events, F.col("fault_at")
+    def _in_reach(self, first_day: date | str | None, last_day: date | str | None) -> Column:
+        """Whether a run on the dates of a range may cover ``fault_at``."""
+        time = F.col("fault_at")
+        inside = time.isNotNull()
         if first_day:
-            events = events.where(time > midnight(F.lit(str(first_day))) - self.reach)
+            inside &= time > midnight(F.lit(str(first_day))) - self.reach
         if last_day:
-            events = events.where(time < midnight(F.lit(str(last_day))) + duration(days=1))
-        return events
+            inside &= time < midnight(F.lit(str(last_day))) + duration(days=1)
+        return inside
 
     def _days(self, first_day: date | None, last_day: date | None) -> list[str]:
-        """The dates in the range that may get rows, and those that have rows to be replaced."""
-        time = F.col("fault_at")
-        reached = F.array(time.cast("date"), (time + self.reach).cast("date"))
-        found = self._events_for(first_day, last_day).select(F.explode(reached).alias("day"))
-        days = {day for (day,) in found.distinct().select(F.col("day").cast("string")).collect()}
+        """The dates in the range that may get rows, and those that have rows to be replaced.
+
+        Only the time columns are read, so a date may turn out to have no faults.
+        """
+        times = self.alarms.select("activated_at").union(self.files.select("last_modified_at"))
+        inside = times.toDF("fault_at").where(self._in_reach(first_day, last_day))
+        dates = inside.select(F.col("fault_at").cast("date").alias("day")).distinct()
+        reached = F.explode(F.array("day", F.date_add("day", 1)).cast("array<string>"))
+        days = {day for (day,) in dates.select(reached).collect()}.union(self.archive.partitions)
         first, last = str(first_day or date.min), str(last_day or date.max)
-        return sorted(day for day in days.union(self.archive.partitions) if first <= day <= last)
+        return sorted(day for day in days if first <= day <= last)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_hour
 from faultboard.functions.numbers import wide
-from faultboard.operators.digest import count_rows, fault_order
-from faultboard.operators.joins import balanced_join
+from faultboard.operators.digest import count_rows, fault_order, sum_counts
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.periods import in_shifts
 from faultboard.operators.rows import top_rows
 from faultboard.settings import GATE_HOURS, SHIFT, ZONE
-from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
 
 QUIET_HOURS = 72
@@ -26,7 +25,7 @@ def shift_over_shift_change(
 ) -> DataFrame:
     """Per line and handover, the ten faults that rose or fell most against the shift before."""
     alarms = in_shifts(read_urgent_alarms(spark, tables), "activated_at", zone, gate_hours)
-    counts = count_rows(alarms, *FAULT, "shift_end", "next_shift_end")
+    counts = measured(count_rows(alarms, *FAULT, "shift_end", "next_shift_end"))
     count, nothing = F.col("fail_count"), F.lit(0).cast("long")
     # A count is the present of its own shift and the past of the following one.
     in_both_roles = F.stack(F.lit(2), "shift_end", count, nothing, "next_shift_end", nothing, count)
@@ -39,7 +38,7 @@ def shift_over_shift_change(
         .where(F.col("count_change") != 0)
     )
     top = top_rows(changes, handover, fault_order(F.abs("count_change")), SHIFT.limit)
-    worked = counts.where(count > 0).select(*handover).distinct()
+    worked = sum_counts(counts, *handover).where(count > 0)
     return top.join(worked, handover, "left_semi").select(
         *handover,
         "row_no",
@@ -56,9 +55,8 @@ def new_and_returning_faults(spark: SparkSession, tables: str) -> DataFrame:
 
     ``next_day_count`` is how often the fault was raised in the 24 hours from that moment.
     """
-    alarms = read_urgent_alarms(spark, tables)
     time = F.col("activated_at")
-    times = materialize(alarms.select(*FAULT, time).distinct()).withColumn("day", time.cast("date"))
+    times = read_urgent_alarms(spark, tables).select(*FAULT, time, time.cast("date").alias("day"))
     # A long gap can only end at a fault's first time of a day, so days stand in for their alarms.
     days = times.groupBy(*FAULT, "day").agg(
         F.min(time).alias("seen_at"), F.max(time).alias("last_at")
@@ -68,13 +66,14 @@ def new_and_returning_faults(spark: SparkSession, tables: str) -> DataFrame:
     onsets = days.withColumn("previous_at", previous_at).where(
         is_new | (F.col("seen_at") > F.col("previous_at") + duration(hours=QUIET_HOURS))
     )
-    first_days = onsets.withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
+    both_days = F.explode(F.array("day", F.date_add("day", 1)))
+    first_days = measured(onsets.drop("last_at").withColumn("day", both_days))
     return (
         balanced_join(times, first_days, [*FAULT, "day"])
         .where(time < F.col("seen_at") + duration(days=1))
         .withColumn("kind", F.when(is_new, "new").otherwise("returned"))
         .groupBy(*FAULT, "seen_at", "kind", "previous_at")
-        .agg(F.count("*").alias("next_day_count"))
+        .agg(F.count_distinct(time).alias("next_day_count"))
     )
 
 
@@ -86,9 +85,9 @@ def fault_spikes(spark: SparkSession, tables: str) -> DataFrame:
     alarms = with_hour(read_urgent_alarms(spark, tables), "activated_at")
     counts = count_rows(alarms, *STATION, "window_start")
     count = F.col("fail_count")
-    first_hours = counts.where(count > 0).groupBy("line_name").agg(
-        F.min("window_start").alias("first_hour")
-    )
+    # Reading the count keeps both uses of ``counts`` alike, so that Spark scans the alarms once.
+    first_hour = F.min(F.when(count > 0, F.col("window_start"))).alias("first_hour")
+    first_hours = counts.groupBy("line_name").agg(first_hour)
     hour_no = (F.col("window_start") - F.col("first_hour")).cast("interval hour").cast("long")
     baseline = Window.partitionBy(*STATION).orderBy("hour_no").rangeBetween(-BASELINE_HOURS, -1)
     judged = (

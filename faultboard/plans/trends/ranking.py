@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import ZONE_STEP, duration, local_hour, with_hour, with_slot
 from faultboard.operators.digest import LINE_HOUR, count_rows, fault_order, top_faults
 from faultboard.operators.intervals import consecutive_run
+from faultboard.operators.joins import measured
 from faultboard.operators.ordered import row_count, scan, total
 from faultboard.settings import ZONE
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
@@ -22,9 +23,10 @@ def fault_pareto_cumulative(spark: SparkSession, tables: str) -> DataFrame:
     """
     alarm_rows = total(F.col("fail_count"))
     ranked = scan(
-        count_rows(read_urgent_alarms(spark, tables), *FAULT),
+        measured(count_rows(read_urgent_alarms(spark, tables), *FAULT)),
         ["line_name"],
-        fault_order(),
+        slot=-F.col("fail_count"),
+        order=fault_order(),
         before={"faults_before": row_count(), "rows_before": alarm_rows},
         overall={"total": alarm_rows},
     )

@@ -1,5 +1,6 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A tuned Spark session, and what the operators ask a session about sizes."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Pieces land on tasks by hash, so a hot group is cut into pieces well below a task's share.
+PIECES_PER_TASK = 4
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -29,6 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def pieces_for(spark: SparkSession, share: float) -> int:
+    """The number of pieces to cut a group into that has this ``share`` of all rows."""
+    return math.ceil(share * shuffle_partitions(spark) * PIECES_PER_TASK)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a join will broadcast ``rows``: their size is within the session's limit for that."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

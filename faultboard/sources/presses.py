@@ -8,7 +8,12 @@ from faultboard.operators.rows import filled
 
 
 def strokes(files: DataFrame) -> DataFrame:
-    """One row per listed file that has a press, a path and a time, marked ``rejected`` or not."""
+    """The ``listed_strokes``, each once."""
+    return listed_strokes(files).distinct()
+
+
+def listed_strokes(files: DataFrame) -> DataFrame:
+    """The listed files that have a press, a path and a time, marked ``rejected`` or not."""
     usable = filled(files, "line_name", "station_name", "relative_path", "last_modified_at")
     return usable.select(
         "file_id",
@@ -17,4 +22,4 @@ def strokes(files: DataFrame) -> DataFrame:
         "serial_no",
         "last_modified_at",
         marks_reject(F.col("relative_path")).alias("rejected"),
-    ).distinct()
+    )

@@ -2,10 +2,9 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from faultboard.functions.clock import from_instant
 from faultboard.sources.schemas import TIME, Table
@@ -23,25 +22,32 @@ def read_table(spark: SparkSession, tables: str, table: Table) -> DataFrame:
     ``tables`` is a folder that holds ``NAME.parquet``, or ``catalog:CATALOG.SCHEMA`` for tables
     in a warehouse that the session knows.
     """
-    return conform(_open(spark.read, str(tables), table), table)
+    if name := _catalog_name(tables, table):
+        return conform(spark.table(name), table)
+    return conform(spark.read.parquet(f"{tables}/{table.name}.parquet"), table)
 
 
 def read_stream(
     spark: SparkSession, tables: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table that grows by new files; ``NAME.parquet`` must be a folder."""
+    """Read a table as a stream: the files that it has, oldest first, and then each new one.
+
+    Here ``tables`` may also end in ``/*``, for a growing number of folders of tables.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not str(tables).startswith(CATALOG_PREFIX):
-        reader = reader.schema(table.schema)
-    return conform(_open(reader, str(tables), table), table)
+    if name := _catalog_name(tables, table):
+        return conform(reader.table(name), table)
+    # A stream takes a table that is a single file only if its path is written as a pattern.
+    reader = reader.schema(table.schema).option("basePath", str(tables).removesuffix("/*"))
+    return conform(reader.parquet(f"{tables}/{table.name}[.]parquet"), table)
 
 
-def _open(reader: DataFrameReader | DataStreamReader, tables: str, table: Table) -> DataFrame:
-    if tables.startswith(CATALOG_PREFIX):
-        return reader.table(f"{tables.removeprefix(CATALOG_PREFIX)}.{table.name}")
-    return reader.parquet(f"{tables}/{table.name}.parquet")
+def _catalog_name(tables: str, table: Table) -> str | None:
+    if str(tables).startswith(CATALOG_PREFIX):
+        return f"{tables.removeprefix(CATALOG_PREFIX)}.{table.name}"
+    return None
 
 
 def run_sql(spark: SparkSession, statement: str, **parameters: object) -> DataFrame:

@@ -38,14 +38,14 @@ def stream_alarm_dedup(
 
 
 def stream_open_alarms(
-    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
 ) -> DataFrame:
     """Start a board of open urgent alarms from the stored ones and stream the changes into it."""
     return OpenAlarmBoard(spark, output).replay(tables, batches)
 
 
 def stream_alarm_bursts(
-    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
 ) -> DataFrame:
     """Stream each station's urgent alarms into bursts, so that one incident makes one notice."""
     return AlarmBursts(spark, output).replay(tables, batches)

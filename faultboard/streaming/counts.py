@@ -38,7 +38,7 @@ def stream_digest(
 
 
 def stream_shift_counts(
-    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
 ) -> DataFrame:
     """Stream the tables into each shift's running station totals, ready at handover."""
     return ShiftTotals(spark, output).replay(tables, batches)

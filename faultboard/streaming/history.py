@@ -1,7 +1,6 @@
 """Delivering stored history to a landing folder, period by period, for a stream to catch up on."""
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +9,24 @@ from faultboard.functions.clock import EPOCH, moment
 from faultboard.operators.rows import stack
 from faultboard.sinks.files import Folder, unique_name
 
+LANDING = "landing"
+SPLIT_NOTE = "split.txt"
 
-def deliver_history(
-    history: Mapping[str, DataFrame], folder: Folder, periods: int
-) -> Iterator[str]:
-    """Yield a folder of tables each time that another period of arrivals has landed in it.
 
-    The rows are unchanged, and those with one ``ingested_at`` land together. They are split once;
-    a second call with the same ``folder`` delivers only what has not landed yet.
+def waiting_periods(history: Mapping[str, DataFrame], folder: Folder, periods: int) -> list[str]:
+    """Split the tables by arrival, unless that was done before; the subfolders yet to be landed.
+
+    The rows are unchanged, and those with one ``ingested_at`` stay together.
     """
-    if not folder.find("split.json"):
-        name = _split(history, folder, periods)
-        folder.write_text("split.json", json.dumps({"name": name, "periods": periods}))
-    split = json.loads(folder.read_text("split.json"))
-    for period in range(split["periods"]):
-        for table in history:
-            folder.create(f"landing/{table}.parquet")
-            for waiting in folder.find(f"{split['name']}/{table}/period={period}"):
-                folder.move(waiting, f"landing/{table}.parquet/period={period}")
-        yield folder / "landing"
+    if not folder.find(SPLIT_NOTE):
+        folder.create(LANDING)
+        folder.write_text(SPLIT_NOTE, _split(history, folder, periods))
+    return folder.find(f"{folder.read_text(SPLIT_NOTE)}/[0-9]*")
+
+
+def land(period: str, folder: Folder) -> None:
+    """Show a period of all tables at once to the stream that follows the landing folder."""
+    folder.move(period, f"{LANDING}/{period.rpartition('/')[2]}")
 
 
 def _split(history: Mapping[str, DataFrame], folder: Folder, periods: int) -> str:
@@ -42,4 +40,6 @@ def _split(history: Mapping[str, DataFrame], folder: Folder, periods: int) -> st
     for table, rows in history.items():
         writer = rows.withColumn("period", F.zeroifnull(period)).write.partitionBy("period")
         writer.parquet(folder / f"{name}/{table}")
+        for part in folder.find(f"{name}/{table}/period=*"):
+            folder.move(part, f"{name}/{part.rpartition('=')[2]:0>6}/{table}.parquet")
     return name

@@ -1,8 +1,7 @@
 """What the streaming jobs share: starting, resuming and replaying."""
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import UNPARTITIONED, Layout, StoredTable
 from faultboard.sources.schemas import Table
 from faultboard.sources.tables import read_stream, read_table
-from faultboard.streaming.history import deliver_history
+from faultboard.streaming.history import LANDING, land, waiting_periods
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -89,32 +88,42 @@ class StreamJob(ABC):
         self.prepare(tables)
         return self._start(tables, every, files_per_batch)
 
-    def replay(self, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream all that the tables hold through the job in ``batches`` and return the result.
+    def replay(self, tables: str, batches: int = 1) -> DataFrame:
+        """Stream all that the tables hold through the job and return the result.
 
-        The tables are streamed where they lie if they have enough files and order is of no
-        concern. Otherwise their rows are handed over by period of arrival. Either way, a replay
-        that was stopped goes on where it was.
+        The tables are streamed where they lie, unless the job needs its rows in order of arrival
+        or there are too few files for that many ``batches``. Then the rows are handed over by
+        period of arrival. Either way, a replay that was stopped goes on where it was.
         """
         if batches < 1:
             raise ValueError("a replay needs at least one batch")
         history = {source.name: read_table(self.spark, tables, source) for source in self.sources}
-        files = [len(rows.inputFiles()) for rows in history.values()]
+        files = max(len(rows.inputFiles()) for rows in history.values())
         if earlier := self._earlier_source():
             in_place = earlier == str(tables)
         else:
-            in_place = min(files) > batches and not self.needs_arrival_order
+            in_place = files >= batches and not self.needs_arrival_order
 
         self.prepare(tables)
         if in_place:
-            self._start(tables, files_per_batch=math.ceil(max(files) / batches)).awaitTermination()
+            self._start(tables, None, min(files // batches, FILES_PER_BATCH)).awaitTermination()
         else:
-            folder = Folder(self.spark, self.output / "replay")
-            for landing in deliver_history(history, folder, batches):
-                self._start(landing).awaitTermination()
+            self._replay_by_period(history, batches)
         self.finish()
         return self.result()
 
+    def _replay_by_period(self, history: Mapping[str, DataFrame], periods: int) -> None:
+        folder = Folder(self.spark, self.output / "replay")
+        waiting = waiting_periods(history, folder, periods)
+        running = self._start(folder / f"{LANDING}/*", every="0 seconds")
+        try:
+            running.processAllAvailable()
+            for period in waiting:
+                land(period, folder)
+                running.processAllAvailable()
+        finally:
+            running.stop()
+
     def _start(
         self, tables: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:

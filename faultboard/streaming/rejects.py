@@ -9,7 +9,7 @@ from faultboard.settings import END_TEST
 from faultboard.sinks.stored import by_date
 from faultboard.sources.faults import press_faults, result_faults
 from faultboard.sources.schemas import PRESS_FILES, RESULTS
-from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
+from faultboard.streaming.job import Batch, StreamJob
 
 FOLLOW_HOURS = 8
 EVENT_KEY = ["fault_source", "source_id"]
@@ -24,7 +24,7 @@ MATCH_SCHEMA = (
 
 
 def stream_reject_end_tests(
-    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
 ) -> DataFrame:
     """Stream the tables into each press reject's end-test failures of the next eight hours.
 

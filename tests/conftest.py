@@ -1,7 +1,7 @@
 """The session and the tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -11,8 +11,6 @@ from faultboard.session import build_session
 from tests.awkward import AwkwardPlant
 from tests.plant import write_tables
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 # The odd time zone shows that no result depends on the session's; an accidental cross join fails.
 STRICT = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.crossJoin.enabled": "false"}
 
@@ -58,18 +56,32 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every join take the way that it takes on large tables."""
-    spark.conf.set(BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping], None]]:
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(settings: Mapping) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(before)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[Mapping], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make joins and ordered scans take the ways that they take on large, skewed tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("faultboard.operators.ordered.MIN_CROWDED_ROWS", 0)
+    monkeypatch.setattr("faultboard.operators.ordered.BLOCKS_PER_TASK", 40)
 
 
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request: pytest.FixtureRequest) -> str:
-    """Ordinary tables with the usual joins, then awkward ones with nothing broadcast."""
+    """Ordinary tables as they are, then awkward ones as if they were large."""
     if request.param == "awkward":
-        request.getfixturevalue("no_broadcast")
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

@@ -19,15 +19,9 @@ from tests.plainly import edit_distance, hops_from, plain_page_rank
 
 
 @pytest.fixture
-def twelve_tasks(spark, no_broadcast):
+def twelve_tasks(configure, as_if_large):
     """Shuffles go to twelve tasks, and nothing but the operator itself evens them out."""
-    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"})
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -41,7 +35,7 @@ def random_edges(seed: int, nodes: int, edges: int) -> set[tuple[int, int]]:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_balanced_join_gives_the_rows_of_a_plain_join(spark, no_broadcast, how):
+def test_balanced_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how):
     keys = [*[1] * 300, *[2] * 200, *[None] * 200, *range(3, 100)]
     rows = frame(spark, "key int, number int", ((key, n % 50) for n, key in enumerate(keys)))
     lookup = frame(spark, "key int, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
@@ -74,7 +68,8 @@ def test_scan_carries_totals_across_the_blocks_of_a_hot_key(spark, twelve_tasks)
     scanned = scan(
         frame(spark, "place int, key string, value int", random.sample(rows, len(rows))),
         ["key"],
-        ["place"],
+        slot=F.greatest(F.floor(F.col("place") / 4), F.lit(150)),
+        order=["place"],
         before={"sum": total(value), "max": highest(value)},
         overall={"size": row_count()},
     )
@@ -86,6 +81,14 @@ def test_scan_carries_totals_across_the_blocks_of_a_hot_key(spark, twelve_tasks)
     assert largest_share(scanned) < 0.2
 
 
+def test_scan_spreads_even_exact_copies(spark, twelve_tasks):
+    rows = spark.range(0, 6000, 1, 48).select((F.col("id") * (F.col("id") % 2)).alias("id"))
+    scanned = scan(rows, [], F.floor(rows.id / 10), ["id"], before={"place": row_count()})
+    in_order = [*[0] * 3000, *range(1, 6000, 2)]
+    assert rows_of(scanned, "place", "id") == list(enumerate(in_order))
+    assert largest_share(scanned) < 0.2
+
+
 def test_reachable_finds_the_fewest_hops_through_chains_and_cycles(spark):
     edges = random_edges(4, nodes=60, edges=55) | {(node, node + 1) for node in range(59, 90)}
     starts = frame(spark, "source int", [(node,) for node in range(0, 100, 3)])
@@ -98,7 +101,9 @@ def test_reachable_finds_the_fewest_hops_through_chains_and_cycles(spark):
     )
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("batch_rows", [4, 1000])
+def test_components_of_chains_stars_and_tangles(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     chain = Random(5).sample(range(100, 160), 60)
     edges = {*random_edges(5, 80, 50), *zip(chain, chain[1:]), *((299, n) for n in range(200, 260))}
     links = {pair for a, b in edges if a != b for pair in ((a, b), (b, a))}

@@ -9,8 +9,10 @@ from faultboard.plans.counts.combined import hourly_fault_counts
 from faultboard.plans.reports.hourly import digest_text_tables
 from faultboard.sources.schemas import ALARMS, PRESS_FILES, RUNS
 from faultboard.sources.tables import SchemaError, read_table
+from faultboard.streaming.alarms import stream_alarm_bursts
 from faultboard.streaming.counts import HourlyCounts
-from tests.comparing import rows_of
+from faultboard.streaming.sql import STREAM_ALARM_BURSTS
+from tests.comparing import assert_matches, rows_of
 from tests.plant import at
 
 
@@ -54,6 +56,12 @@ def test_jobs_and_streams_read_from_a_catalog(spark, sample):
     assert rows_of(stream.result()) == expected
 
 
+def test_streams_read_columns_that_are_folder_names(spark, sample, tmp_path):
+    alarms = read_table(spark, sample, ALARMS)
+    alarms.write.parquet(f"{tmp_path}/scada_alarms.parquet", partitionBy="alarm_priority_desc")
+    assert_matches(stream_alarm_bursts(spark, tmp_path), sample, STREAM_ALARM_BURSTS)
+
+
 def test_bounds_and_priorities_reach_the_scan(spark, sample, capsys):
     alarm_counts_by_station(spark, sample).explain("formatted")
     plan = capsys.readouterr().out

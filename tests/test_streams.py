@@ -51,13 +51,14 @@ def deliver(spark, tmp_path, output):
 
 @each_job(IN_ANY_ORDER | IN_ARRIVAL_ORDER)
 def test_matches_statement_though_stopped_at_every_step(spark, sample, output, job, statement):
-    assert_matches(run_with_stops(lambda: job(spark, sample, output=output)), sample, statement)
+    rows = run_with_stops(lambda: job(spark, sample, batches=3, output=output))
+    assert_matches(rows, sample, statement)
 
 
 @each_job(IN_ANY_ORDER)
 def test_shuffled_files_are_streamed_where_they_lie(spark, awkward, tmp_path, job, statement):
     tables = scatter(awkward, tmp_path / "tables", files=6)
-    assert_matches(job(spark, tables, output=tmp_path), tables, statement)
+    assert_matches(job(spark, tables, batches=3, output=tmp_path), tables, statement)
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     assert not (tmp_path / "replay").exists()
 
