@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from faultboard.jobs import JOBS, STREAMS
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, master, save, show = (options.pop(name) for name in ("run", "master", "save", "show"))
     try:
         result = run(build_session(master), **options)
-    except (SchemaError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, SchemaError) as error:
         print(f"faultboard: {error}", file=sys.stderr)
         return 1
     if save:

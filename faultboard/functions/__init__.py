@@ -1 +1 @@
-"""Column expressions: clocks, names, force curves and report layout."""
+"""Column expressions: clocks, names, numbers and report layout."""

@@ -12,13 +12,3 @@ def finite(value: Column) -> Column:
 def wide(count: Column | str) -> Column:
     """A count with 38 digits of room, for comparisons of products that must not be inexact."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
-
-
-def array_sum(values: Column) -> Column:
-    """The sum of an array's non-null numbers, 0 if it has none."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0)))
-
-
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays, over the length of the shorter."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, hour_number, with_slot
 from faultboard.operators.ordered import highest, lowest, scan, total
+from faultboard.operators.rows import hashed_groups
 from faultboard.sinks.scratch import materialize
 
 
@@ -68,8 +69,9 @@ def with_trailing_count(
         F.lit(2), own_time, F.lit(True), own_time + duration(seconds=reach_seconds), F.lit(False)
     )
     doubled = events.select("*", both.alias("at", "own"))
-    points = with_slot(doubled, "at", f"{reach_seconds} seconds")
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("at", F.desc("own"))
+    slotted = with_slot(doubled, "at", f"{reach_seconds} seconds")
+    points, of_slot = hashed_groups(slotted, *keys, "slot")
+    in_slot = of_slot.orderBy("at", F.desc("own"))
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recent = F.count_if(~own).over(whole) + F.sum(F.when(own, 1).otherwise(-1)).over(so_far)

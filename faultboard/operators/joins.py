@@ -15,7 +15,7 @@ HOT_ONE_IN = (20, 1000)
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that a join can rely on.
+    """``rows`` with a size that a join can rely on, and cheap to read more than once.
 
     Spark takes an aggregate to be as large as its input. Unless that is small, storing the
     aggregate reveals its true size before the other side of the join has been shuffled in vain.
@@ -79,10 +79,20 @@ def _salted_join(
 
 
 def with_same_id(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose numeric ``key`` occurs in a much smaller ``load``.
+    """The ``stored`` rows whose numeric ``key`` occurs in ``load``."""
+    return _in_id_range(stored, load, key).join(load.select(key).distinct(), key, "left_semi")
 
-    Ids mostly grow with time, so the load's id range lets the scan skip most of the history.
+
+def ids_to_skip(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """Stored ids that include all that ``load`` brings again, for an anti join.
+
+    A small load narrows them down without a shuffle; a large one would only shuffle them twice.
     """
+    narrow = with_same_id if is_small(load.select(key)) else _in_id_range
+    return narrow(stored.select(key), load, key)
+
+
+def _in_id_range(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """Ids mostly grow with time, so the load's id range lets the scan skip most of the history."""
     lowest, highest = load.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    return in_range.join(load.select(key).distinct(), key, "left_semi")
+    return stored.where(F.col(key).between(lowest, highest))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultboard.operators.rows import Order, stack
+from faultboard.operators.rows import Order, hashed_groups, stack
 from faultboard.session import is_small, pieces_for, shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
@@ -83,15 +83,10 @@ def scan(
     seeds = summaries.drop("_rows").withColumns(
         {**_over(before, _earlier(of_key, *BLOCK)), **_over(overall, of_key), "_own": F.lit(False)}
     )
-    # Sorting compares the first column fastest, so a hash goes before the names.
-    of_block = Window.partitionBy("_hash", *keys, *BLOCK)
-    return (
-        stack(blocks.drop(*overall).withColumn("_own", F.lit(True)), seeds)
-        .withColumn("_hash", F.hash(*keys, *BLOCK))
-        .withColumns(_over(folds, _earlier(of_block, "_own", *order)))
-        .where("_own")
-        .select(*rows.columns, *folds)
-    )
+    own = blocks.drop(*overall).withColumn("_own", F.lit(True))
+    seeded, of_block = hashed_groups(stack(own, seeds), *keys, *BLOCK)
+    scanned = seeded.withColumns(_over(folds, _earlier(of_block, "_own", *order)))
+    return scanned.where("_own").select(*rows.columns, *folds)
 
 
 def _summaries(blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:

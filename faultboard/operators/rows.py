@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
@@ -20,6 +20,15 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def hashed_groups(rows: DataFrame, *keys: str) -> tuple[DataFrame, WindowSpec]:
+    """``rows`` with a hash of ``keys``, and a window over their groups that leads with the hash.
+
+    A sort compares its first column much faster than the others, and a line's name tells few rows
+    apart. With many small groups, the hash makes the sort behind a window much cheaper.
+    """
+    return rows.withColumn("_hash", F.hash(*keys)), Window.partitionBy("_hash", *keys)
+
+
 def position(keys: Sequence[str], order: Order) -> Column:
     """A row's number in its group, from 1. A group goes to one task, so it must be small."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")

@@ -42,12 +42,14 @@ def alarm_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     there a small difference tells real alarms apart.
     """
     text = F.col("text")
+    considered = (F.length(text) >= MIN_WORDING_LENGTH) & ~text.rlike("[0-9]")
+    # Within the sum the test runs once per description; as a filter it would run on every alarm.
     wordings = materialize(
-        read_table(spark, tables, ALARMS)
-        .select(F.trim(F.lower("alarm_description")).alias("text"))
-        .where((F.length(text) >= MIN_WORDING_LENGTH) & ~text.rlike("[0-9]"))
+        count_rows(read_table(spark, tables, ALARMS), "alarm_description")
+        .withColumn("text", F.trim(F.lower("alarm_description")))
         .groupBy("text")
-        .agg(F.count("*").alias("alarm_rows"))
+        .agg(F.sum(F.when(considered, F.col("fail_count"))).alias("alarm_rows"))
+        .where(F.col("alarm_rows") > 0)
     )
     common = wordings.where(F.col("alarm_rows") >= USUAL_FACTOR)
     candidates = (

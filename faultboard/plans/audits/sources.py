@@ -80,8 +80,8 @@ def _offenders(
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
         balanced_join(located, measured(repeated), [key], "left", like=rows)
+        .where(F.greatest(*checks.values()))
         .select(*rows.columns, broken.alias("broken_rules"))
-        .where(F.size("broken_rules") > 0)
     )
 
 

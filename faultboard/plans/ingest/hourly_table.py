@@ -44,9 +44,12 @@ def hourly_counts_incremental(
         read_fault_events(spark, tables), table.progress.get("last_arrival"), last_day
     )
     pending = materialize(counts, folder_per="first_load")
-    extent = F.collect_set(BY_HOUR_DATE.value()).alias("dates"), F.max("arrival").alias("arrival")
-    loads = sorted(pending.groupBy("first_load").agg(*extent).collect())
+    extents = pending.groupBy("first_load").agg(
+        F.collect_set(BY_HOUR_DATE.value()).cast("array<string>").alias("dates"),
+        F.max("arrival").alias("arrival"),
+    )
 
+    loads = sorted(extents.collect())
     while loads:
         step, loads = loads[:loads_per_step], loads[loads_per_step:]
         days = [load.first_load for load in step]

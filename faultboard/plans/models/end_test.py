@@ -89,12 +89,13 @@ def _with_features(units: DataFrame, readings: DataFrame, scales: DataFrame) ->
     """Add the ``features`` vector, in which a missing reading counts as an average one."""
     deviations = (F.col("value") - F.col("mean")) / F.col("deviation")
     clipped = F.greatest(F.lit(-MAX_DEVIATIONS), F.least(F.lit(MAX_DEVIATIONS), deviations))
-    by_slot = (
-        readings.join(scales, PARAMETER)
-        .groupBy("serial_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", clipped))).alias("by_slot"))
+    scaled = balanced_join(readings, scales, PARAMETER).withColumn("value", clipped)
+    in_slot = [
+        F.zeroifnull(F.max(F.when(F.col("slot") == slot, F.col("value"))))
+        for slot in range(max(scales.count(), 1))
+    ]
+    return (
+        units.join(scaled.select("serial_no", "slot", "value"), "serial_no", "left")
+        .groupBy(*units.columns)
+        .agg(array_to_vector(F.array(*in_slot)).alias("features"))
     )
-    slots = F.lit(list(range(max(scales.count(), 1))))
-    dense = F.transform(slots, lambda slot: F.zeroifnull(F.col("by_slot")[slot]))
-    features = array_to_vector(dense).alias("features")
-    return units.join(by_slot, "serial_no", "left").select(*units.columns, features)

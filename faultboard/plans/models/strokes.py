@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import moment
-from faultboard.functions.curves import with_curve_figures, zone_means
 from faultboard.functions.names import marks_reject
-from faultboard.functions.numbers import dot, finite
+from faultboard.functions.numbers import finite
+from faultboard.operators.curves import ZONES, curve_figures
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled
 from faultboard.plans.models.training import SCORE_DIGITS, logistic_regression, train_and_score
@@ -17,14 +17,12 @@ from faultboard.settings import TRAINING_CUT
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import save_table
 from faultboard.sources.alarms import STATION
-from faultboard.sources.presses import strokes
+from faultboard.sources.presses import listed_strokes
 from faultboard.sources.schemas import PRESS_CURVES, PRESS_FILES
 from faultboard.sources.tables import read_table
 
 STATION_SLOTS = 64
-ZONES = 6
-OVERALL_FIGURES = ("travel_mm", "peak_kn")
-SHAPE = (*OVERALL_FIGURES, *(f"zone_{zone + 1}_kn" for zone in range(ZONES)))
+SHAPE = ("travel_mm", "peak_kn", *ZONES)
 MIN_BASELINE_STROKES = 30
 ANOMALY_SCORE = 2.5
 
@@ -48,7 +46,7 @@ def press_reject_classifier(
     }
     # asinh acts like a logarithm that allows zero and negatives, and it tames freak samples.
     curves = (
-        with_curve_figures(read_table(spark, tables, PRESS_CURVES))
+        curve_figures(read_table(spark, tables, PRESS_CURVES))
         .where(F.col("valid_samples") >= 2)
         .select(
             "file_id",
@@ -62,7 +60,7 @@ def press_reject_classifier(
         marks_reject(F.col("relative_path")).alias("rejected"),
         (F.col("last_modified_at") < moment(cut)).alias("trains"),
     )
-    examples = materialize(files.distinct().join(curves, "file_id"))
+    examples = materialize(files.dropDuplicates(["file_id"]).join(curves, "file_id"))
     stages = [
         FeatureHasher(inputCols=["station_name"], outputCol="station", numFeatures=STATION_SLOTS),
         VectorAssembler(inputCols=[*figures, "station"], outputCol="features"),
@@ -79,35 +77,36 @@ def press_curve_anomalies(
 ) -> DataFrame:
     """Score each accepted stroke against its press's normal curve, as an early warning.
 
-    A curve is reduced to its travel, its peak and the mean force in six parts of the travel.
+    A curve is reduced to its travel, its peak and the mean force in each sixth of its length.
     ``score`` is the root mean square of their distances from normal, in standard deviations, and
     ``oddest_figure`` names the largest. The normal curves are stored at ``output``. A stroke with
     no usable curve or nothing to be compared with has a null score.
     """
-    zones = zone_means(F.col("samples"), F.col("last_step"), ZONES)
-    shape = F.when(F.col("valid_samples") >= ZONES, F.concat(F.array(*OVERALL_FIGURES), zones))
-    curves = with_curve_figures(read_table(spark, tables, PRESS_CURVES))
-    shapes = curves.select("file_id", shape.alias("shape"))
-    listed = strokes(read_table(spark, tables, PRESS_FILES))
-    accepted = materialize(listed.where(~F.col("rejected")).join(shapes, "file_id"))
+    figures = curve_figures(read_table(spark, tables, PRESS_CURVES))
+    shape = F.when(F.col("valid_samples") >= len(ZONES), F.struct(*SHAPE)).alias("shape")
+    stroke = ["file_id", *STATION, "last_modified_at"]
+    listed = listed_strokes(read_table(spark, tables, PRESS_FILES)).where(~F.col("rejected"))
+    accepted = materialize(
+        listed.dropDuplicates(["file_id"]).join(figures, "file_id").select(*stroke, shape)
+    )
     normal = save_table(normal_curves(accepted), output_folder(spark, output))
 
-    def distance(figure: Column, usual: Column) -> Column:
-        return finite(F.abs(F.try_divide(figure - usual["mean"], usual["deviation"])))
+    def squared_distance(figure: str) -> Column:
+        usual = F.col("usual")[figure]
+        distance = F.try_divide(F.col("shape")[figure] - usual["mean"], usual["deviation"])
+        return finite(distance * distance).alias(figure)
 
-    distances = F.col("distances")
-    mean_square = F.try_divide(dot(distances, distances), F.array_size(F.array_compact(distances)))
-    oddest_place = F.array_position(distances, F.array_max(distances)).cast("int")
+    squares = F.array(*SHAPE)
+    compared = sum(F.col(figure).isNotNull().cast("int") for figure in SHAPE)
+    score = F.round(F.sqrt(F.try_divide(sum(map(F.zeroifnull, SHAPE)), compared)), SCORE_DIGITS)
+    oddest_place = F.array_position(squares, F.array_max(squares)).cast("int")
     return (
         balanced_join(accepted, normal, STATION, "left")
-        .withColumn("distances", F.zip_with("shape", "usual", distance))
-        .withColumn("score", F.round(F.sqrt(mean_square), SCORE_DIGITS))
+        .select(*stroke, *map(squared_distance, SHAPE))
         .select(
-            "file_id",
-            *STATION,
-            "last_modified_at",
-            "score",
-            F.coalesce(F.col("score") > ANOMALY_SCORE, F.lit(False)).alias("anomalous"),
+            *stroke,
+            score.alias("score"),
+            F.coalesce(score > ANOMALY_SCORE, F.lit(False)).alias("anomalous"),
             F.get(F.lit(list(SHAPE)), oddest_place - 1).alias("oddest_figure"),
         )
     )
@@ -118,10 +117,12 @@ def normal_curves(accepted: DataFrame) -> DataFrame:
 
     A press with few curves borrows those of its station on all lines.
     """
-    figures = (F.col("shape")[place] for place in range(len(SHAPE)))
-    usual = F.array(
-        *(F.struct(F.avg(one).alias("mean"), F.stddev(one).alias("deviation")) for one in figures)
-    )
+
+    def spread(figure: str) -> Column:
+        value = F.col("shape")[figure]
+        return F.struct(F.avg(value).alias("mean"), F.stddev(value).alias("deviation"))
+
+    usual = F.struct(*(spread(figure).alias(figure) for figure in SHAPE))
     presses = accepted.groupBy(*STATION).agg(F.count("shape").alias("curves"), usual.alias("own"))
     stations = accepted.groupBy("station_name").agg(usual.alias("pooled"))
     chosen = F.coalesce(F.when(F.col("curves") >= MIN_BASELINE_STROKES, F.col("own")), "pooled")

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.curves import with_curve_figures
 from faultboard.functions.names import marks_reject
+from faultboard.operators.curves import curve_figures
 from faultboard.sources.schemas import PRESS_CURVES, PRESS_FILES
 from faultboard.sources.tables import read_table
 
 
 def press_curve_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Travel, peak and work of every stroke beside its verdict, to see how rejects fall short.
-
-    The curves are reduced before the join, so no samples are shuffled.
-    """
-    figures = with_curve_figures(read_table(spark, tables, PRESS_CURVES)).select(
+    """Travel, peak and work of every stroke beside its verdict, to see how rejects differ."""
+    figures = curve_figures(read_table(spark, tables, PRESS_CURVES)).select(
         "file_id", "valid_samples", "peak_kn", "peak_mm", "travel_mm", "work_j"
     )
     verdicts = (

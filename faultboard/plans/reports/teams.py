@@ -2,7 +2,7 @@
 
 import zoneinfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, local_hour, with_hour
@@ -36,9 +36,8 @@ def configured_digests(spark: SparkSession, tables: str, *, output: str | None =
 def checked_configs(configs: DataFrame) -> DataFrame:
     """The configs with defaults filled in, and a ``problem`` on those that cannot be used."""
     zone = F.coalesce("zone_name", F.lit(ZONE))
-    known_zones = F.split(F.lit(" ".join(_known_zones(configs.sparkSession))), " ")
     problem = F.when(F.col("source_pattern").isNull(), "no source pattern").when(
-        ~F.array_contains(known_zones, zone), F.concat(F.lit("unknown time zone "), zone)
+        ~_is_known(zone), F.concat(F.lit("unknown time zone "), zone)
     )
     return configs.select(
         "config_id",
@@ -117,9 +116,8 @@ def _covering_runs(half_hours: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def _known_zones(spark: SparkSession) -> list[str]:
-    """The IANA names that Spark can convert to. It would also accept offsets and abbreviations."""
-    zone_id = spark.sparkContext._jvm.java.time.ZoneId
-    listings = (zone_id.getAvailableZoneIds().toString(), zone_id.SHORT_IDS.keySet().toString())
-    convertible = {name for listing in listings for name in listing.strip("[]").split(", ")}
-    return sorted(convertible & zoneinfo.available_timezones())
+def _is_known(zone: Column) -> Column:
+    """Whether Spark can convert to a zone and it has an IANA name, unlike offsets and acronyms."""
+    names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
+    new_year = map(F.lit, (2000, 1, 1, 0, 0, 0))
+    return F.array_contains(names, zone) & F.try_make_timestamp(*new_year, zone).isNotNull()

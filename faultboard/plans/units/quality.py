@@ -8,7 +8,7 @@ from faultboard.operators.rows import filled, first_row
 from faultboard.settings import END_TEST
 from faultboard.sources.alarms import FAULT, STATION
 from faultboard.sources.faults import has_failed
-from faultboard.sources.presses import strokes
+from faultboard.sources.presses import listed_strokes
 from faultboard.sources.schemas import PRESS_FILES, RESULTS
 from faultboard.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def first_pass_yield(spark: SparkSession, tables: str) -> DataFrame:
 def escaped_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Units whose last stroke on a press was a reject, and which still reached the end test."""
     last_strokes = first_row(
-        filled(strokes(read_table(spark, tables, PRESS_FILES)), "serial_no"),
+        filled(listed_strokes(read_table(spark, tables, PRESS_FILES)), "serial_no"),
         ["serial_no", "station_name"],
         [F.desc("last_modified_at"), F.desc("file_id")],
     )

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from faultboard.operators.joins import with_same_id
+from faultboard.operators.joins import ids_to_skip, with_same_id
+from faultboard.session import is_small
 from faultboard.sinks.stored import StoredTable, by_date
 
 BY_ARRIVAL = by_date("arrival_date", "ingested_at")
@@ -16,8 +18,8 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> None:
     Rows with one key are copies and so share a partition; no other partitions are searched.
     """
     if table.partitions:
-        stored = table.read(table.partitions_of(rows)).select(key)
-        rows = rows.join(with_same_id(stored, rows, key), key, "left_anti")
+        stored = table.read(table.partitions_of(rows))
+        rows = rows.join(ids_to_skip(stored, rows, key), key, "left_anti")
     table.append(rows)
 
 
@@ -38,7 +40,12 @@ def upsert_by_id(
     """Merge rows into a table in which an update may move a ``key`` to another partition.
 
     A scan of the key column finds where the keys are now; only those partitions and the new ones
-    are rewritten.
+    are rewritten. If the keys are few enough to broadcast, only their rows are combined.
     """
     affected = with_same_id(table.read(), rows, key).unionByName(rows)
-    table.merge(rows, combine, table.partitions_of(affected), progress)
+    touched, keys = table.partitions_of(affected), rows.select(key)
+    if is_small(keys):
+        others = table.read(touched).join(F.broadcast(keys), key, "left_anti")
+        table.replace(others.unionByName(combine(affected)), touched, progress)
+    else:
+        table.merge(rows, combine, touched, progress)

@@ -27,6 +27,9 @@ VERSIONS_KEPT = 20
 # A partition that appends have spread over more folders than this is rewritten into one.
 MAX_APPENDS = 50
 
+# What Spark calls the partition of null values.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -36,8 +39,8 @@ class Layout:
     expression: str
 
     def value(self) -> Column:
-        """A row's partition as text."""
-        return F.coalesce(F.expr(self.expression).cast("string"), F.lit("none"))
+        """The value that decides a row's partition."""
+        return F.expr(self.expression).alias(self.name)
 
 
 UNPARTITIONED = Layout("part", "'all'")
@@ -88,7 +91,9 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return sorted(value for (value,) in rows.select(self.layout.value()).distinct().collect())
+        values = rows.select(self.layout.value()).distinct()
+        names = values.select(F.col(self.layout.name).cast("string")).fillna(NO_VALUE)
+        return sorted(name for (name,) in names.collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; later updates do not change them."""
@@ -139,14 +144,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = unique_name()
-        labelled = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            self.layout.value().alias(self.layout.name),
-            F.lit(write).alias("write"),
-        )
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         # Rebalancing merges small partitions into few files and splits hot ones over many tasks.
         by_folder = () if self.layout == UNPARTITIONED else (self.layout.name,)
-        writer = labelled.hint("rebalance", *by_folder).write.mode("append")
+        arranged = rows.select(*columns, self.layout.value()).hint("rebalance", *by_folder)
+        writer = arranged.withColumn("write", F.lit(write)).write.mode("append")
         writer.partitionBy(self.layout.name, "write").parquet(self._folder.path)
         written = self._folder.find(f"{self.layout.name}=*/write={write}")
         self._written_here.update(written)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.changes import STATE_SCHEMA, change_states, deciding_states, stored_states
 from faultboard.operators.intervals import with_session_start
-from faultboard.operators.joins import with_same_id
+from faultboard.operators.joins import ids_to_skip
 from faultboard.operators.rows import first_row
 from faultboard.settings import CRITICAL
 from faultboard.sinks.loads import BY_ARRIVAL, upsert_by_id
@@ -67,7 +67,7 @@ class FirstDeliveries(StreamJob):
     def apply(self, batch: Batch) -> None:
         if batch.is_new_to(self.alarms):
             first = first_row(batch.rows, ["alarm_id"], ["ingested_at"])
-            known = with_same_id(self.alarms.read().select("alarm_id"), batch.rows, "alarm_id")
+            known = ids_to_skip(self.alarms.read(), batch.rows, "alarm_id")
             self.alarms.append(first.join(known, "alarm_id", "left_anti"), batch.progress)
 
     def result(self) -> DataFrame:

@@ -14,6 +14,7 @@ from faultboard.operators.digest import (
     sum_counts,
     top_faults,
 )
+from faultboard.operators.joins import measured
 from faultboard.operators.periods import in_shifts
 from faultboard.settings import GATE_HOURS, ZONE
 from faultboard.sinks.stored import StoredTable, by_date
@@ -117,7 +118,7 @@ class ShiftTotals(FaultStream):
     def apply(self, batch: Batch) -> None:
         counted = batch.rows.where(F.col("fail_count") > 0)
         events = in_shifts(counted, "fault_at", self.zone, self.gate_hours)
-        add_counts(self.totals, sum_counts(events, *STATION, "shift_end"), batch)
+        add_counts(self.totals, measured(sum_counts(events, *STATION, "shift_end")), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -25,7 +25,7 @@ from faultboard.plans.counts.estimates import (
     approx_unique_failed_units,
     unit_estimates,
 )
-from faultboard.sinks.stored import load_table
+from faultboard.sinks.stored import NO_VALUE, load_table
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
 from tests.comparing import assert_matches, each_job, query, rows_of
@@ -68,7 +68,7 @@ def test_fault_table_has_a_folder_per_date_and_keeps_rows_without_one(spark, tmp
     tables = write_tables(tmp_path, scada_alarms=[alarm(None)], press_files=[press_file("08:00")])
     assert combined_faults_aligned(spark, tables, output=output).count() == 2
     folders = sorted(folder.name for folder in output.glob("fault_date=*"))
-    assert folders == ["fault_date=2024-03-14", "fault_date=none"]
+    assert folders == ["fault_date=2024-03-14", f"fault_date={NO_VALUE}"]
 
 
 def test_failed_unit_estimates_are_within_five_percent(spark, estimated):

@@ -41,7 +41,9 @@ def test_stream_is_followed_and_its_table_exported(spark, tmp_path, output):
     assert pd.read_parquet(tmp_path / "export").alarm_id.tolist() == [1]
 
 
-def test_bad_table_ends_with_a_short_message(spark, tmp_path, capsys):
+def test_missing_or_bad_table_ends_with_a_short_message(spark, tmp_path, capsys):
+    assert main(["alarm_floods", "--tables", str(tmp_path)]) == 1
+    assert "scada_alarms.parquet" in capsys.readouterr().err
     pd.DataFrame({"alarm_id": [1]}).to_parquet(tmp_path / "scada_alarms.parquet")
     assert main(["alarm_floods", "--tables", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("faultboard: scada_alarms lacks")

@@ -18,9 +18,10 @@ from faultboard.plans.reports.hourly import (
 from faultboard.plans.reports.live import fault_digest_run, shift_summary_run
 from faultboard.plans.reports.messages import digest_messages
 from faultboard.plans.reports.replay import digest_replay, shift_replay
-from faultboard.plans.reports.teams import configured_digests
+from faultboard.plans.reports.teams import checked_configs, configured_digests
 from faultboard.sinks.stored import StoredTable, load_table
-from faultboard.sources.tables import SchemaError
+from faultboard.sources import schemas
+from faultboard.sources.tables import SchemaError, read_table
 from tests.comparing import assert_matches, each_job, rows_of
 from tests.plant import alarm, at, press_file, write_tables
 from tests.stopping import Stopped, stopping
@@ -210,6 +211,17 @@ def test_shift_ends_move_with_daylight_saving(spark, tmp_path):
     assert runs == {(as_of, as_of - timedelta(minutes=510)) for as_of in ends}
 
 
+def test_zones_must_have_an_iana_name_that_spark_knows(spark, tmp_path):
+    zones = ["US/Central", "Asia/Kathmandu", None, "PST", "Factory", "america/chicago", ""]
+    configs = [
+        {"config_id": number, "source_pattern": "A", "zone_name": zone}
+        for number, zone in enumerate(zones)
+    ]
+    tables = write_tables(tmp_path, report_configs=configs)
+    usable = checked_configs(read_table(spark, tables, schemas.CONFIGS)).where("problem IS NULL")
+    assert rows_of(usable, "config_id") == [(0,), (1,), (2,)]
+
+
 def test_teams_get_their_own_folders_and_bad_configs_a_reason(spark, awkward, output):
     served = set(rows_of(configured_digests(spark, awkward, output=output), "config_id"))
     folders = {folder.name for folder in output.glob("digests/config=*")}

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from faultboard.sinks import stored
 from faultboard.sinks.scratch import materialize, shared_folder
-from faultboard.sinks.stored import Layout, StoredTable, load_table
+from faultboard.sinks.stored import NO_VALUE, Layout, StoredTable, load_table
 from tests.comparing import frame, rows_of
 from tests.stopping import Stopped, stopping
 
@@ -24,7 +24,7 @@ def table(spark, output) -> StoredTable:
 
 def test_replace_touches_only_its_partitions_and_no_earlier_reader(spark, table, output):
     earlier = table.read()
-    table.replace(frame(spark, SCHEMA, [(1, "z")]), ["1", "none"])
+    table.replace(frame(spark, SCHEMA, [(1, "z")]), ["1", NO_VALUE])
     assert rows_of(load_table(spark, output)) == [(1, "z"), (2, "b")]
     assert rows_of(earlier) == [(None, "c"), (1, "a"), (2, "b")]
     assert len(table.unused_folders()) == 2
