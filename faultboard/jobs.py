@@ -10,7 +10,7 @@ from faultboard.plans.alarms.outages import (
 )
 from faultboard.plans.alarms.wording import alarm_spelling_variants, alarm_template_counts
 from faultboard.plans.audits.runs import digest_restatement, run_coverage_audit
-from faultboard.plans.audits.sources import silent_lines, source_quality_report
+from faultboard.plans.audits.sources import arrival_delays, silent_lines, source_quality_report
 from faultboard.plans.counts.by_source import (
     alarm_counts_by_station,
     multi_station_rejects,
@@ -72,6 +72,7 @@ from faultboard.plans.units.genealogy import (
     lot_containment,
 )
 from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, parameter_capability
+from faultboard.plans.units.rates import retest_recoveries, shift_fault_rates
 from faultboard.streaming.alarms import (
     AlarmBursts,
     FirstDeliveries,
@@ -122,6 +123,7 @@ JOBS = {
         hourly_counts_corrections,
         hourly_counts_incremental,
         silent_lines,
+        arrival_delays,
         source_quality_report,
         digest_restatement,
         run_coverage_audit,
@@ -150,6 +152,8 @@ JOBS = {
         escaped_rejects,
         first_pass_yield,
         parameter_capability,
+        retest_recoveries,
+        shift_fault_rates,
         failed_unit_root_lots,
         fault_origin_counts,
         lot_containment,

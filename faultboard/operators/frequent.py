@@ -10,6 +10,11 @@ COUNTERS_PER_VALUE = 20
 MERGE_GROUPS = 256
 
 
+def merge_group() -> Column:
+    """The group in which a task's sketches are merged first."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     """Each ``value`` that one in ``one_in`` rows have, with ``approx_count`` and ``total_rows``.
 
@@ -21,8 +26,8 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", "sketch", counters)
     listed = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
-        rows.select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
-        .groupBy("part")
+        rows.select(value.alias("value"), merge_group())
+        .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
         .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))

@@ -1,13 +1,14 @@
-"""An exact join of texts that are at most two edits apart, without comparing all pairs.
+"""Finding each text's best partner within two edits, exactly and without comparing all pairs.
 
-Both sides are reduced to keys such that two near texts always share one. Only texts that do are
-compared.
+Both sides are reduced to keys such that two near texts always share one, and only texts that do
+are compared. However many similar texts there are, the partners behind a key are bounded by the
+length of the texts alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.operators.rows import stack, top_rows
+from faultboard.operators.rows import first_row, stack, top_rows
 from faultboard.session import is_small, shuffle_partitions
 from faultboard.sinks.scratch import materialize
 
@@ -15,40 +16,49 @@ MAX_EDITS = 2
 CHUNK = 16
 LONG_FROM = CHUNK * (MAX_EDITS + 1)
 
+# A text of n code points has about this many times n * n deletion keys.
+DELETION_COST = 0.5
 
-def near_texts(texts: DataFrame, partners: DataFrame) -> DataFrame:
-    """Every ``text`` and different ``partner`` within two edits, with the number of ``edits``.
 
-    Both inputs have a column ``text`` without repeats. An edit inserts, deletes or replaces one
-    code point.
+def nearest_partners(texts: DataFrame, factor: int) -> DataFrame:
+    """Each ``text`` that has one, with its best ``partner`` of at least ``factor`` times its uses.
+
+    ``texts`` has a ``text`` without repeats and its positive ``uses``; ``factor`` is above 1. The
+    best partner has the fewest ``edits`` (one code point inserted, deleted or replaced), then the
+    most ``partner_uses``, and then sorts first.
     """
-    # A text becomes hundreds of keys, so even a single small file is spread over all tasks.
-    tasks, length = shuffle_partitions(texts.sparkSession), F.length("text")
-    texts, partners = (side.repartition(tasks, "text") for side in (texts, partners))
-    probes = stack(
-        _deletion_keys(texts.where(length < LONG_FROM + MAX_EDITS)),
-        _chunk_keys(texts.where(length >= LONG_FROM - MAX_EDITS), MAX_EDITS),
-    )
-    keyed = stack(
-        _deletion_keys(partners.where(length < LONG_FROM)).distinct(),
-        _rarest(_chunk_keys(partners.where(length >= LONG_FROM), 0), MAX_EDITS + 1),
-    )
-    # Spark's size estimates miss that growth, so only the stored side may ever be broadcast.
-    index = materialize(keyed.withColumnRenamed("text", "partner"))
-    return (
-        probes.join(index.hint("broadcast" if is_small(index) else "merge"), "key")
-        .where(F.col("text") != F.col("partner"))
-        .select("text", "partner", F.levenshtein("text", "partner", MAX_EDITS).alias("edits"))
-        .where(F.col("edits") >= 0)
-        .distinct()
+    length = F.length("text")
+    partners = texts.where(F.col("uses") >= factor)
+    chunk_probes = _chunk_keys(texts.where(length >= LONG_FROM - MAX_EDITS), MAX_EDITS)
+    chunks = materialize(_rarest(_chunk_keys(partners.where(length >= LONG_FROM), 0)))
+
+    # Short texts take deletion keys, and so do long ones where a chunk has too many sharers.
+    crowded = F.col("sharers") > DELETION_COST * length * length
+    in_crowds = chunk_probes.join(chunks.where(crowded).select("key").distinct(), "key", "semi")
+    probes = _deletions(texts.where(length < LONG_FROM + MAX_EDITS), in_crowds)
+    entries = _deletions(partners.where(length < LONG_FROM), chunks.where(crowded))
+    # Partners that differ only in the deleted places are equally near by way of that key.
+    alike = ["key", "rest", "first", "second", "length"]
+    best = first_row(entries.withColumn("length", length), alike, [F.desc("uses"), "text"])
+
+    # Spark's size estimates miss how keys multiply, so only the stored side may be broadcast.
+    keyed = stack(best, chunks.where(~crowded)).select("key", "text", "uses")
+    index = materialize(keyed.toDF("key", "partner", "partner_uses"))
+    edits = F.levenshtein("text", "partner", MAX_EDITS).alias("edits")
+    candidates = (
+        stack(probes, chunk_probes)
+        .join(index.hint("broadcast" if is_small(index) else "merge"), "key")
+        .where(F.col("partner_uses") >= factor * F.col("uses"))
+        .select("text", "uses", "partner", "partner_uses", edits)
+        .where(F.col("edits") > 0)
     )
+    return first_row(candidates, ["text"], ["edits", F.desc("partner_uses"), "partner"])
 
 
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """What is left of a text after deleting up to two code points; near texts have a common rest.
+def _deletions(*frames: DataFrame) -> DataFrame:
+    """Every ``rest`` of the texts after deleting up to two code points; near texts share one.
 
-    Texts that merely share a long phrase do not. The number of keys grows with the square of the
-    length, so this is for short texts. A place beyond the end deletes nothing.
+    The places are ``first`` and ``second``; one beyond the end deletes nothing.
     """
     text, first, second = F.col("text"), F.col("first"), F.col("second")
     rest = F.concat(
@@ -57,10 +67,15 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
         F.substr(text, second + 1),
     )
     last_place = F.length(text) + 1
+    # A text becomes hundreds of rows, so even a single small file is spread over all tasks.
+    texts = stack(*frames).select("text", "uses")
     return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(1), last_place)))
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        .distinct()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last_place)))
         .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(last_place, first + 1))))
-        .select(text, F.xxhash64(rest).alias("key"))
+        .withColumn("rest", rest)
+        .withColumn("key", F.xxhash64("rest"))
     )
 
 
@@ -71,16 +86,16 @@ def _chunk_keys(texts: DataFrame, slack: int) -> DataFrame:
     """
     last_chunk = F.floor((F.length("text") + slack) / CHUNK).cast("int") - 1
     start = F.col("chunk") * CHUNK + F.col("shift") + 1
+    key = F.xxhash64("chunk", F.substr("text", start, F.lit(CHUNK))).alias("key")
     return (
         texts.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
         .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
         .where(start >= 1)
-        .select("text", F.xxhash64("chunk", F.substr("text", start, F.lit(CHUNK))).alias("key"))
+        .select("text", "uses", key)
     )
 
 
-def _rarest(keys: DataFrame, count: int) -> DataFrame:
-    """Each text's ``count`` least shared keys, so that boilerplate brings no texts together."""
+def _rarest(keys: DataFrame) -> DataFrame:
+    """Each text's three keys with the fewest ``sharers``, so that boilerplate joins no texts."""
     sharers = keys.groupBy("key").agg(F.count("*").alias("sharers"))
-    chosen = top_rows(keys.join(sharers, "key"), ["text"], ["sharers", "key"], count)
-    return chosen.select("text", "key")
+    return top_rows(keys.join(sharers, "key"), ["text"], ["sharers", "key"], MAX_EDITS + 1)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.names import template_of
 from faultboard.operators.digest import count_rows
-from faultboard.operators.rows import filled, first_row
-from faultboard.operators.similarity import near_texts
+from faultboard.operators.rows import filled
+from faultboard.operators.similarity import nearest_partners
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import is_urgent
 from faultboard.sources.schemas import ALARMS
@@ -48,20 +48,8 @@ def alarm_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
         count_rows(read_table(spark, tables, ALARMS), "alarm_description")
         .withColumn("text", F.trim(F.lower("alarm_description")))
         .groupBy("text")
-        .agg(F.sum(F.when(considered, F.col("fail_count"))).alias("alarm_rows"))
-        .where(F.col("alarm_rows") > 0)
-    )
-    common = wordings.where(F.col("alarm_rows") >= USUAL_FACTOR)
-    candidates = (
-        near_texts(wordings, common)
-        .join(common.toDF("partner", "usual_rows"), "partner")
-        .join(wordings, "text")
-        .where(F.col("usual_rows") >= USUAL_FACTOR * F.col("alarm_rows"))
-    )
-    return first_row(candidates, ["text"], ["edits", F.desc("usual_rows"), "partner"]).select(
-        text.alias("wording"),
-        "alarm_rows",
-        F.col("partner").alias("usual_wording"),
-        "usual_rows",
-        "edits",
+        .agg(F.sum(F.when(considered, F.col("fail_count"))).alias("uses"))
+        .where(F.col("uses") > 0)
     )
+    best = nearest_partners(wordings, USUAL_FACTOR)
+    return best.toDF("wording", "alarm_rows", "usual_wording", "usual_rows", "edits")

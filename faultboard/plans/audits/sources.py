@@ -1,4 +1,4 @@
-"""Checks on the source tables: rows that would distort a report, and data that never came."""
+"""Checks on the source tables: rows that would distort a report, came late or never came."""
 
 from collections.abc import Mapping
 
@@ -17,6 +17,12 @@ from faultboard.sources.schemas import ALARMS, PRESS_FILES, RESULTS, STATIONS
 from faultboard.sources.tables import read_table
 
 SILENT_HOURS = 2
+DELAY_MINUTES = {
+    "over_a_minute": 1,
+    "over_half_an_hour": 30,
+    "over_two_hours": 2 * 60,
+    "over_a_day": 24 * 60,
+}
 
 
 def source_quality_report(
@@ -104,19 +110,7 @@ def silent_lines(spark: SparkSession, tables: str) -> DataFrame:
 
     A silence that lasts up to the newest arrival in any table has no ``silent_until``.
     """
-    line = F.upper("line_name")
-    signs = stack(
-        *(
-            read_table(spark, tables, table).select(
-                line_name.alias("line_name"), F.col(time).alias("seen_at"), "ingested_at"
-            )
-            for table, line_name, time in (
-                (ALARMS, line_of(F.col(SOURCE)), "activated_at"),
-                (PRESS_FILES, line, "last_modified_at"),
-                (RESULTS, line, "recorded_at"),
-            )
-        )
-    )
+    signs = _signs_of_life(spark, tables)
     # No silence fits inside a slot, so a slot's first and last sign of life are all that matter.
     slots = (
         with_slot(filled(signs, "line_name"), "seen_at", f"{SILENT_HOURS} hours")
@@ -131,3 +125,39 @@ def silent_lines(spark: SparkSession, tables: str) -> DataFrame:
         .where(gap > duration(hours=SILENT_HOURS))
         .select("line_name", "silent_from", "silent_until", seconds(gap).alias("silent_seconds"))
     )
+
+
+def arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """How late each line's rows reach each table, to tell how far a fresh report can be trusted.
+
+    Rows that arrive ``ahead_of_time`` show a controller whose clock is wrong.
+    """
+    delay = F.col("ingested_at") - F.col("seen_at")
+    later = {name: delay > duration(minutes=minutes) for name, minutes in DELAY_MINUTES.items()}
+    return (
+        filled(_signs_of_life(spark, tables), "line_name", "seen_at")
+        .groupBy("table_name", "line_name")
+        .agg(
+            F.count("*").alias("timed_rows"),
+            F.count_if(delay < duration(minutes=0)).alias("ahead_of_time"),
+            *(F.count_if(is_later).alias(name) for name, is_later in later.items()),
+            seconds(F.max(delay)).alias("longest_seconds"),
+        )
+    )
+
+
+def _signs_of_life(spark: SparkSession, tables: str) -> DataFrame:
+    """The line in upper case, event time and arrival of every alarm, press file and measurement."""
+    line = F.upper("line_name")
+    return stack(
+        *(
+            read_table(spark, tables, table)
+            .select(F.lit(table.name), line_name, time, "ingested_at")
+            .toDF("table_name", "line_name", "seen_at", "ingested_at")
+            for table, line_name, time in (
+                (ALARMS, line_of(F.col(SOURCE)), "activated_at"),
+                (PRESS_FILES, line, "last_modified_at"),
+                (RESULTS, line, "recorded_at"),
+            )
+        )
+    )

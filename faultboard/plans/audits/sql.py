@@ -91,3 +91,22 @@ seen AS (
 )
 SELECT line_name, fault_date, times_seen, count(*) AS alarm_rows FROM seen GROUP BY ALL
 """
+
+ARRIVAL_DELAYS = f"""
+WITH {ALARM_VIEWS},
+delays(table_name, line_name, delay) AS (
+    SELECT 'scada_alarms', line_name, ingested_at - activated_at FROM named_alarms
+    UNION ALL
+    SELECT 'press_files', upper(line_name), ingested_at - last_modified_at FROM press_files
+    UNION ALL
+    SELECT 'station_results', upper(line_name), ingested_at - recorded_at FROM station_results
+)
+SELECT table_name, line_name, count(*) AS timed_rows,
+       count(*) FILTER (delay < INTERVAL 0 SECOND) AS ahead_of_time,
+       count(*) FILTER (delay > INTERVAL 1 MINUTE) AS over_a_minute,
+       count(*) FILTER (delay > INTERVAL 30 MINUTE) AS over_half_an_hour,
+       count(*) FILTER (delay > INTERVAL 2 HOUR) AS over_two_hours,
+       count(*) FILTER (delay > INTERVAL 1 DAY) AS over_a_day,
+       epoch(max(delay)) AS longest_seconds
+FROM delays WHERE line_name IS NOT NULL AND delay IS NOT NULL GROUP BY ALL
+"""

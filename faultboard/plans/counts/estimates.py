@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import seconds
 from faultboard.functions.names import dashed, station_of, undashed
-from faultboard.operators.frequent import frequent_values
+from faultboard.operators.frequent import frequent_values, merge_group
 from faultboard.operators.rows import filled
 from faultboard.sinks.scratch import output_folder
 from faultboard.sinks.stored import save_table
@@ -19,7 +19,9 @@ SKETCH_BITS = 14
 WEEK_DAYS = 7
 FREQUENT_ONE_IN = 500
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-QUANTILE_ACCURACY = 2000
+
+# A KLL sketch of this size is off by about 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 3000
 
 
 def approx_unique_failed_units(
@@ -80,14 +82,20 @@ def approx_clear_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     cleared = placed(read_table(spark, tables, ALARMS)).where(
         is_urgent() & (F.col("cleared_at") >= F.col("activated_at"))
     )
-    durations = cleared.select(
-        "line_name",
-        F.col(PRIORITY).alias("priority"),
-        seconds(F.col("cleared_at") - F.col("activated_at")).alias("seconds"),
+    group = ["line_name", "priority"]
+    lasted = seconds(F.col("cleared_at") - F.col("activated_at")).alias("seconds")
+    sketches = (
+        cleared.select("line_name", F.col(PRIORITY).alias("priority"), lasted, merge_group())
+        .groupBy(*group, "merge_group")
+        .agg(
+            F.count("*").alias("alarm_rows"),
+            F.kll_sketch_agg_double("seconds", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    estimates = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    levels = [["line_name", "priority"], ["priority"]]
-    return durations.groupingSets(levels, "line_name", "priority").agg(
-        F.count("*").alias("alarm_rows"),
-        *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = (
+        F.kll_sketch_get_quantile_double(merged, F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
     )
+    levels = sketches.groupingSets([group, ["priority"]], *group)
+    return levels.agg(F.sum("alarm_rows").alias("alarm_rows"), *estimates)

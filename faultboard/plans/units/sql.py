@@ -1,6 +1,6 @@
 """What the unit jobs return, as DuckDB statements for tests."""
 
-from faultboard.sources.sql import STROKES
+from faultboard.sources.sql import FAULT_EVENTS, STROKES, hours_near, local_hour
 
 FIRST_PASS_YIELD = """
 WITH attempts AS (
@@ -122,3 +122,35 @@ SELECT lot_serial, count(*) FILTER (starts_with(item, 'SN')) AS unit_count,
 FROM reached LEFT JOIN failed ON serial_no = item
 GROUP BY lot_serial
 """
+
+SHIFT_FAULT_RATES = f"""
+WITH {FAULT_EVENTS},
+happenings AS (
+    SELECT line_name, fault_at, counted, NULL AS serial_no FROM events
+    UNION ALL
+    SELECT line_name, recorded_at, NULL, serial_no FROM station_results
+    WHERE line_name IS NOT NULL AND serial_no IS NOT NULL
+),
+{hours_near("happenings", "fault_at")}
+SELECT line_name, hour_at AS shift_end, count(counted) AS fail_count,
+       count(DISTINCT serial_no) AS unit_count,
+       100 * fail_count / nullif(unit_count, 0) AS fault_rate
+FROM happenings JOIN hours ON fault_at > hour_at - INTERVAL 8 HOUR AND fault_at <= hour_at
+WHERE {local_hour("hour_at")} IN (5, 15)
+GROUP BY line_name, hour_at
+"""
+
+RETEST_RECOVERIES = """
+WITH failed AS (
+    SELECT line_name, station_name, parameter_name, serial_no,
+           min(recorded_at) AS first_failure, max(recorded_at) AS last_failure
+    FROM station_results WHERE verdict = 'NOK' AND recorded_at IS NOT NULL GROUP BY ALL
+)
+SELECT line_name, station_name, parameter_name, count(DISTINCT serial_no) AS failed_units,
+       count(DISTINCT serial_no) FILTER (recorded_at > first_failure) AS retested_units,
+       count(DISTINCT serial_no) FILTER (recorded_at > last_failure AND verdict = 'OK')
+           AS recovered_units,
+       recovered_units / nullif(retested_units, 0) AS recovery_rate
+FROM failed JOIN station_results USING (line_name, station_name, parameter_name, serial_no)
+GROUP BY line_name, station_name, parameter_name
+"""

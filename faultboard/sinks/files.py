@@ -79,9 +79,6 @@ class Folder:
         """Remove a file or subfolder that the caller itself created in this run."""
         self._system.delete(self._locate(own_name), True)
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when the application ends; returns its path."""
-        name = f"{label}-{unique_name()}"
-        self.create(name)
-        self._system.deleteOnExit(self._locate(name))
-        return self / name
+    def discard_on_exit(self, own_name: str) -> None:
+        """Like ``discard``, but when the application ends."""
+        self._system.deleteOnExit(self._locate(own_name))

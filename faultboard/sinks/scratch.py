@@ -1,13 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultboard.sinks.files import Folder
+from faultboard.sinks.files import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may name none."""
@@ -22,8 +27,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary("faultboard")
+    """A new, empty folder that lasts until its ``scratch_scope`` or else the application ends."""
+    shared, name = Folder(spark, shared_folder(spark)), f"faultboard-{unique_name()}"
+    shared.create(name)
+    if scope := _scope.get():
+        scope.callback(shared.discard, name)
+    else:
+        shared.discard_on_exit(name)
+    return shared / name
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a stream piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

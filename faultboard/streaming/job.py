@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faultboard.sinks.files import Folder
-from faultboard.sinks.scratch import output_folder
+from faultboard.sinks.scratch import output_folder, scratch_scope
 from faultboard.sinks.stored import UNPARTITIONED, Layout, StoredTable
 from faultboard.sources.schemas import Table
 from faultboard.sources.tables import read_stream, read_table
 from faultboard.streaming.history import LANDING, land, waiting_periods
 
+SOURCE_NOTE = "source.txt"
+
+# Bounds on the work that a stop can undo: the most files in a batch, the usual steps of a replay.
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
-SOURCE_NOTE = "source.txt"
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(*streams)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", self.output / "checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _take(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(Batch(rows, number))
+
     def _earlier_source(self) -> str | None:
         return self.output.read_text(SOURCE_NOTE) if self.output.find(SOURCE_NOTE) else None

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultboard.functions.clock import duration, moment, with_hour
-from faultboard.operators.digest import LINE_HOUR, count_rows, sum_counts
+from faultboard.operators.digest import LINE_HOUR, sum_counts
+from faultboard.operators.joins import measured
 from faultboard.sinks.loads import BY_ARRIVAL
 from faultboard.sinks.stored import by_date
 from faultboard.sources.alarms import urgent
@@ -65,8 +66,13 @@ class ClosingCounts(StreamJob):
         if batch.is_new_to(self.late):
             self.late.append(batch.rows.where(is_late), batch.progress)
 
-        (clock,) = batch.rows.agg(F.greatest(F.max("ingested_at"), moment(self.clock))).first()
-        on_time = count_rows(batch.rows.where(~is_late), *LINE_HOUR)
+        hours = measured(
+            batch.rows.groupBy(*LINE_HOUR).agg(
+                F.count_if(~is_late).alias("fail_count"), F.max("ingested_at").alias("arrival")
+            )
+        )
+        (clock,) = hours.agg(F.greatest(F.max("arrival"), moment(self.clock))).first()
+        on_time = hours.where(F.col("fail_count") > 0).drop("arrival")
         counts = sum_counts(self.open.read().unionByName(on_time), *LINE_HOUR)
         is_over = closing_time() < moment(clock)
         if batch.is_new_to(self.closed):

@@ -14,13 +14,19 @@ from tests.plant import write_tables
 # The odd time zone shows that no result depends on the session's; an accidental cross join fails.
 STRICT = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.crossJoin.enabled": "false"}
 
-# On a few thousand rows, compiling costs more than it saves.
+# On a few thousand rows, compiling, large buffers and checksum files cost more than the work.
 QUICK = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
-QUICK_JAVA = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:MetaspaceSize=256m"
+QUICK_JAVA = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:MetaspaceSize=256m "
+    "-XX:+UseParallelGC -XX:ParallelGCThreads=2"
+)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 from faultboard.plans.audits import sql
 from faultboard.plans.audits.runs import digest_restatement, run_coverage_audit
-from faultboard.plans.audits.sources import silent_lines, source_quality_report
+from faultboard.plans.audits.sources import arrival_delays, silent_lines, source_quality_report
 from faultboard.sinks.stored import load_table
 from tests.comparing import assert_matches, each_job, rows_of
 from tests.plant import alarm, at, press_file, write_tables
@@ -12,6 +12,7 @@ from tests.plant import alarm, at, press_file, write_tables
     {
         source_quality_report: sql.SOURCE_QUALITY_REPORT,
         silent_lines: sql.SILENT_LINES,
+        arrival_delays: sql.ARRIVAL_DELAYS,
         digest_restatement: sql.DIGEST_RESTATEMENT,
         run_coverage_audit: sql.RUN_COVERAGE_AUDIT,
     }

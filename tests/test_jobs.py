@@ -1,6 +1,7 @@
 """What holds for every job, and the command line that runs them."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -16,9 +17,10 @@ def test_empty_tables_give_an_empty_result(spark, empty, name):
     assert len(JOBS[name](spark, empty).collect()) == rule_rows
 
 
-def test_help_lists_every_job():
+def test_help_and_readme_list_every_job():
     listing = build_parser().format_help()
-    assert all(name in listing for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(name in listing and f"`{name}`" in readme for name in JOBS)
     assert set(STREAMS) == {name for name in JOBS if name.startswith("stream_")}
 
 

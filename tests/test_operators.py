@@ -13,7 +13,7 @@ from faultboard.operators.frequent import frequent_values
 from faultboard.operators.graphs import connected_components, page_rank, reachable
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.ordered import highest, row_count, scan, total
-from faultboard.operators.similarity import near_texts
+from faultboard.operators.similarity import nearest_partners
 from tests.comparing import assert_same_rows, frame, rows_of
 from tests.plainly import edit_distance, hops_from, plain_page_rank
 
@@ -122,7 +122,9 @@ def test_page_rank_keeps_graphs_apart(spark, iterations):
     assert_same_rows(rows_of(found), sorted(expected))
 
 
-def test_near_texts_misses_no_pair_of_any_length(spark):
+@pytest.mark.parametrize("deletion_cost", [0.5, 0.002], ids=["roomy", "crowded"])
+def test_nearest_partners_are_exact_at_any_length(spark, monkeypatch, deletion_cost):
+    monkeypatch.setattr("faultboard.operators.similarity.DELETION_COST", deletion_cost)
     # Random texts and random misspellings of them, made up for the test.
     random, letters = Random(7), "ab é\U0001f527"
 
@@ -134,11 +136,16 @@ def test_near_texts_misses_no_pair_of_any_length(spark):
         return text
 
     usual = ["".join(random.choices(letters, k=size)) for size in (0, 1, 3, 9, *range(45, 52), 130)]
-    texts = {*usual, *(misspelt(text) for text in usual * 8)}
-    close = ((a, b) for a, b in permutations(texts, 2) if abs(len(a) - len(b)) <= 2)
-    expected = [(a, b, edits) for a, b in close if (edits := edit_distance(a, b)) <= 2]
-    rows = frame(spark, "text string", [(text,) for text in texts])
-    assert rows_of(near_texts(rows, rows)) == sorted(expected)
+    texts = {*usual, *(misspelt(text) for text in [*usual * 8, *usual[:4] * 60])}
+    uses = {text: 2 ** random.randrange(5) for text in sorted(texts)}
+    best = {}
+    for text, other in permutations(texts, 2):
+        if uses[other] > uses[text] and abs(len(text) - len(other)) <= 2:
+            rank = edit_distance(text, other), -uses[other], other
+            best[text] = min(best.get(text, rank), rank)
+    expected = [(text, other, edits) for text, (edits, _, other) in best.items() if edits <= 2]
+    found = nearest_partners(frame(spark, "text string, uses int", uses.items()), factor=2)
+    assert rows_of(found, "text", "partner", "edits") == sorted(expected)
 
 
 def test_pair_counts_add_up_over_tiles(spark):

@@ -1,12 +1,13 @@
 """Stored tables and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from faultboard.sinks import stored
-from faultboard.sinks.scratch import materialize, shared_folder
+from faultboard.sinks.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from faultboard.sinks.stored import NO_VALUE, Layout, StoredTable, load_table
 from tests.comparing import frame, rows_of
 from tests.stopping import Stopped, stopping
@@ -70,6 +71,17 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scope_removes_its_own_scratch_folders_only(spark):
+    def local_scratch() -> Path:
+        return Path(scratch_folder(spark).removeprefix("file:"))
+
+    before = local_scratch()
+    with scratch_scope():
+        inside = local_scratch()
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and local_scratch().exists()
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -55,6 +55,7 @@ def test_matches_statement_though_stopped_at_every_step(spark, sample, output, j
     assert_matches(rows, sample, statement)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @each_job(IN_ANY_ORDER)
 def test_shuffled_files_are_streamed_where_they_lie(spark, awkward, tmp_path, job, statement):
     tables = scatter(awkward, tmp_path / "tables", files=6)
@@ -63,6 +64,7 @@ def test_shuffled_files_are_streamed_where_they_lie(spark, awkward, tmp_path, jo
     assert not (tmp_path / "replay").exists()
 
 
+@pytest.mark.usefixtures("as_if_large")
 @each_job(IN_ARRIVAL_ORDER)
 def test_shuffled_files_are_put_in_order_first(spark, awkward, tmp_path, job, statement):
     tables = scatter(awkward, tmp_path, files=6)

@@ -7,6 +7,7 @@ from faultboard.plans.units.genealogy import (
     lot_containment,
 )
 from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, parameter_capability
+from faultboard.plans.units.rates import retest_recoveries, shift_fault_rates
 from faultboard.sinks.stored import load_table
 from tests.comparing import assert_matches, each_job, rows_of
 from tests.plant import link, result, write_tables
@@ -17,6 +18,8 @@ from tests.plant import link, result, write_tables
         first_pass_yield: sql.FIRST_PASS_YIELD,
         escaped_rejects: sql.ESCAPED_REJECTS,
         parameter_capability: sql.PARAMETER_CAPABILITY,
+        retest_recoveries: sql.RETEST_RECOVERIES,
+        shift_fault_rates: sql.SHIFT_FAULT_RATES,
         fault_origin_counts: sql.FAULT_ORIGIN_COUNTS,
         failed_unit_root_lots: sql.FAILED_UNIT_ROOT_LOTS,
         lot_containment: sql.LOT_CONTAINMENT,
