@@ -89,6 +89,7 @@ from faultboard.streaming.counts import (
     stream_hourly_fault_counts,
     stream_shift_counts,
 )
+from faultboard.streaming.floods import FloodAlerts, stream_flood_alerts
 from faultboard.streaming.late import ClosingCounts, stream_late_alarms
 from faultboard.streaming.rejects import RejectFollowUp, stream_reject_end_tests
 
@@ -171,6 +172,7 @@ JOBS = {
         stream_alarm_dedup,
         stream_open_alarms,
         stream_reject_end_tests,
+        stream_flood_alerts,
     )
 }
 
@@ -183,4 +185,5 @@ STREAMS = {
     "stream_alarm_dedup": FirstDeliveries,
     "stream_open_alarms": OpenAlarmBoard,
     "stream_reject_end_tests": RejectFollowUp,
+    "stream_flood_alerts": FloodAlerts,
 }

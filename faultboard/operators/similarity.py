@@ -79,17 +79,17 @@ def _deletions(*frames: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_keys(texts: DataFrame, slack: int) -> DataFrame:
-    """A text's numbered chunks, each also read up to ``slack`` places earlier and later.
+def _chunk_keys(texts: DataFrame, leeway: int) -> DataFrame:
+    """A text's numbered chunks, each also read up to ``leeway`` places earlier and later.
 
     Two edits spoil at most two of any three chunks and move the third by at most two places.
     """
-    last_chunk = F.floor((F.length("text") + slack) / CHUNK).cast("int") - 1
+    last_chunk = F.floor((F.length("text") + leeway) / CHUNK).cast("int") - 1
     start = F.col("chunk") * CHUNK + F.col("shift") + 1
     key = F.xxhash64("chunk", F.substr("text", start, F.lit(CHUNK))).alias("key")
     return (
         texts.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-leeway), F.lit(leeway))))
         .where(start >= 1)
         .select("text", "uses", key)
     )

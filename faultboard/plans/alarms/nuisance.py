@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.intervals import consecutive_run, with_trailing_count
+from faultboard.settings import FLOOD_ABOVE, FLOOD_MINUTES
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations
 from faultboard.sources.schemas import ALARMS
 from faultboard.sources.tables import read_table
 
-FLOOD_MINUTES = 10
-FLOOD_ABOVE = 10
 CHATTER_SECONDS = 60
 CHATTER_FROM = 3
 

@@ -27,6 +27,10 @@ GATE_HOURS = (5, 15)
 SHIFT_HOURS = 8
 RUN_MINUTE = 30
 
+# More than ten alarms in ten minutes are more than an operator can handle.
+FLOOD_MINUTES = 10
+FLOOD_ABOVE = 10
+
 # Fixed default moments (UTC), so that a call without one is repeatable.
 HISTORY_START = datetime(2024, 3, 1)
 TRAINING_CUT = datetime(2024, 3, 11)

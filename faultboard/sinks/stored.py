@@ -7,7 +7,7 @@ last says which folders are current and how far the job has come::
     archive/report_date=2024-03-05/write=7f3a.../part-0000.parquet
     archive/_versions/0000000002.json
 
-A table has one writer at a time; a second one fails when it tries to publish the same version.
+A table has one writer at a time; a second one fails when it tries to publish.
 """
 
 import json
@@ -69,7 +69,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.layout = layout
         self._folder = Folder(spark, path)
-        current = _current_version(self._folder)
+        current = _current_state(self._folder)
         self.version: int = current.get("version", 0)
         self.progress: dict = current.get("progress", {})
         self._current: dict[str, list[str]] = current.get("partitions", {})
@@ -79,7 +79,7 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """Open a table that some job has written, with the schema and layout it was given."""
-        current = _current_version(Folder(spark, path))
+        current = _current_state(Folder(spark, path))
         if not current:
             raise FileNotFoundError(f"no stored table at {path}")
         return cls(spark, path, StructType.fromJson(current["schema"]), Layout(*current["layout"]))
@@ -169,6 +169,8 @@ class StoredTable:
             "partitions": partitions,
             "progress": {key: value for key, value in entries.items() if value is not None},
         }
+        if _newest_version(self._folder) != self.version:
+            raise RuntimeError(f"another writer has changed {self._folder.path}")
         self._folder.write_text(_version_file(self.version + 1), json.dumps(state))
         self._written_here.add(_version_file(self.version + 1))
         superseded = {_version_file(self.version), *_names(self._current)} - _names(partitions)
@@ -201,9 +203,14 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
-def _current_version(folder: Folder) -> dict:
-    newest = folder.find_last("_versions/[0-9]*.json")
-    return json.loads(folder.read_text(f"_versions/{newest}")) if newest else {}
+def _newest_version(folder: Folder) -> int:
+    name = folder.find_last("_versions/[0-9]*.json")
+    return int(name.removesuffix(".json")) if name else 0
+
+
+def _current_state(folder: Folder) -> dict:
+    newest = _newest_version(folder)
+    return json.loads(folder.read_text(_version_file(newest))) if newest else {}
 
 
 def _names(partitions: Mapping[str, list[str]]) -> set[str]:

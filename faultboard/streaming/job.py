@@ -48,6 +48,7 @@ class StreamJob(ABC):
 
     sources: Sequence[Table]
     needs_arrival_order = False
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
@@ -85,6 +86,7 @@ class StreamJob(ABC):
         With an interval such as ``"1 minute"`` the query keeps running; without one it stops when
         it has caught up.
         """
+        # A stream would read a missing column as nulls, so the tables are checked first.
         for source in self.sources:
             read_table(self.spark, tables, source)
         self.prepare(tables)
@@ -141,6 +143,7 @@ class StreamJob(ABC):
         return (
             self.select(*streams)
             .writeStream.foreachBatch(self._take)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.output / "checkpoint")
             .trigger(**trigger)
             .start()

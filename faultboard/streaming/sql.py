@@ -81,3 +81,11 @@ FROM rejects LEFT JOIN failures
   ON failures.serial_no = rejects.serial_no
  AND recorded_at > rejected_at AND recorded_at <= rejected_at + INTERVAL 8 HOUR
 """
+
+STREAM_FLOOD_ALERTS = f"""
+WITH {ALARM_VIEWS}
+SELECT line_name, time_bucket(INTERVAL 10 MINUTE, ingested_at) AS slot_start,
+       count(*) AS deliveries, count(*) FILTER (is_urgent) AS urgent_count
+FROM named_alarms WHERE line_name IS NOT NULL
+GROUP BY ALL HAVING deliveries > 10
+"""

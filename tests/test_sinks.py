@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from faultboard.sinks import stored
 from faultboard.sinks.scratch import materialize, scratch_folder, scratch_scope, shared_folder
@@ -38,12 +37,14 @@ def test_stop_leaves_rows_and_progress_as_they_were(spark, table, output):
     assert (reopened.read().count(), reopened.progress) == (3, {"step": 1})
 
 
-def test_second_writer_fails_instead_of_undoing_the_first(spark, table, output):
+def test_second_writer_fails_however_far_behind_it_is(spark, table, output, monkeypatch):
+    monkeypatch.setattr(stored, "VERSIONS_KEPT", 0)
     rival = StoredTable.open(spark, output)
-    table.append(frame(spark, SCHEMA, [(3, "first")]))
-    with pytest.raises(Py4JJavaError, match="exists"):
-        rival.append(frame(spark, SCHEMA, [(3, "second")]))
-    assert rows_of(StoredTable.open(spark, output).read(["3"])) == [(3, "first")]
+    for appends in (1, 2):
+        table.append(frame(spark, SCHEMA, [(3, "first")]))
+        with pytest.raises(RuntimeError, match="another writer"):
+            rival.append(frame(spark, SCHEMA, [(3, "second")]))
+        assert rows_of(StoredTable.open(spark, output).read(["3"])) == [(3, "first")] * appends
 
 
 def test_long_running_writer_compacts_and_removes_only_what_it_wrote(

@@ -16,6 +16,7 @@ from faultboard.streaming.counts import (
     stream_hourly_fault_counts,
     stream_shift_counts,
 )
+from faultboard.streaming.floods import FloodAlerts, stream_flood_alerts
 from faultboard.streaming.job import StreamJob
 from faultboard.streaming.late import ClosingCounts, stream_late_alarms
 from faultboard.streaming.rejects import RejectFollowUp, stream_reject_end_tests
@@ -34,6 +35,7 @@ IN_ANY_ORDER = {
 IN_ARRIVAL_ORDER = {
     stream_late_alarms: sql.STREAM_LATE_ALARMS,
     stream_alarm_dedup: sql.STREAM_ALARM_DEDUP,
+    stream_flood_alerts: sql.STREAM_FLOOD_ALERTS,
 }
 
 
@@ -106,6 +108,13 @@ def test_closed_hour_is_never_revised(deliver):
     assert rows_of(job.late.read(), "alarm_id") == [(9,)]
 
 
+def test_flood_builds_up_across_restarts(deliver):
+    assert deliver(FloodAlerts, scada_alarms=[alarm("10:00")] * 10).result().isEmpty()
+    for total in (11, 12):
+        job = deliver(FloodAlerts, scada_alarms=[alarm(None, priority="low", arrived="10:09")])
+        assert rows_of(job.result()) == [("ROTR01", at("10:00"), total, 10)]
+
+
 def test_board_drops_a_station_and_an_older_change_does_not_bring_it_back(deliver):
     raised = alarm("10:00")
     assert deliver(OpenAlarmBoard, scada_alarms=[raised]).result().count() == 1
