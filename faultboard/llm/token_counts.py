@@ -28,6 +28,9 @@ from faultboard.llm.fragments import (
 TEXTS_PER_CALL = 512
 LONG_FRAGMENT_CHARS = 1024
 
+# How sentencepiece spells a space.
+PIECE_SPACE = "▁"
+
 # Where there is no white space, the known split patterns also start afresh at a digit or stop that
 # follows a Latin letter, kana or ideograph.
 _AFTER_LETTER = re.compile("(?<=[A-Za-zぁ-ゖ一-龥])[0-9.,:;/、。，]")
@@ -57,8 +60,9 @@ def count_tokens(
         cuttable = _starts_afresh_at_spaces(model)
         measure, separators = partial(_piece_measure, model, cuttable), b" "
         if cuttable:
-            # The space that the model puts before a text must not be put before every fragment.
-            values = F.when(values == "", "").otherwise(F.concat(F.lit(" "), values))
+            # Spelt as the model sees it, a text starts with a space like each later fragment.
+            spaced = F.concat(F.lit(" "), F.replace(values, F.lit(PIECE_SPACE), F.lit(" ")))
+            values = F.when(values == "", "").otherwise(spaced)
     else:
         spec = path.read_text("utf-8")
         cuttable = _starts_afresh_after_words(json.loads(spec))
@@ -114,18 +118,21 @@ def _cut_after_letters(fragment: str) -> Iterator[str]:
 
 def _starts_afresh_at_spaces(model: bytes) -> bool:
     """Whether a model leaves text as it is, adds a space and has spaces only at a piece's start."""
-    encoder, space = sentencepiece.SentencePieceProcessor(model_proto=model), "▁"
+    encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = map(encoder.id_to_piece, range(len(encoder)))
     probe = " A  \N{LATIN SMALL LIGATURE FI}\t "
-    keeps_text = encoder.normalize(probe) == f" {probe}".replace(" ", space)
-    return keeps_text and not any(space in piece.lstrip(space) for piece in pieces)
+    keeps_text = encoder.normalize(probe) == f" {probe}".replace(" ", PIECE_SPACE)
+    return keeps_text and not any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces)
 
 
 def _piece_measure(model: bytes, cuttable: bool) -> Callable[[list[str]], Iterator[int]]:
-    encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-    if cuttable:
-        encoder.override_normalizer_spec(add_dummy_prefix=False)
-    return partial(_lengths, partial(encoder.encode, num_threads=1))
+    encode = partial(sentencepiece.SentencePieceProcessor(model_proto=model).encode, num_threads=1)
+
+    def measure(fragments: list[str]) -> Iterator[int]:
+        # The encoder puts the leading space back, unless nothing follows it.
+        return (max(length, 1) for length in _lengths(encode, (one[1:] for one in fragments)))
+
+    return measure if cuttable else partial(_lengths, encode)
 
 
 def _lengths(encode: Callable[[list[str]], list], texts: Iterable[str]) -> Iterator[int]:
