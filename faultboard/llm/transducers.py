@@ -10,7 +10,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +56,12 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     return max(reach.values(), default=0)
 
 
-class MergeList:
-    """The merges of a byte-level vocabulary, and the lookahead that they need."""
+class Merger:
+    """Turns words, fed in parts of any size, into token ids as soon as those are stable.
+
+    A token is stable once its word has ended, or a ``lookahead`` of bytes has followed it. So
+    between calls, at most one ``window`` of the last word is held.
+    """
 
     def __init__(self, model: dict):
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -68,46 +72,64 @@ class MergeList:
         letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
         self._inner = [vocabulary[letter] for letter in letters]
         self._last = [vocabulary[letter + word_end] for letter in letters]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._made = [vocabulary[a + b] for a, b in merges]
-        self.widths = {token: len(spelling) for spelling, token in vocabulary.items()}
+        self._made = [vocabulary[left + right] for left, right in merges]
+        self._widths = {token: len(spelling) for spelling, token in vocabulary.items()}
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._widths) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
+        self._tokens = lru_cache(REMEMBERED_WORDS)(self._merged)
         # The newest byte is unsettled too: it may turn out to end the word.
         self.lookahead = sufficient_lookahead(merges) + 1
         # So many bytes hold at least one stable token, and mostly twice as many as are unstable.
-        self.window = 3 * self.lookahead + max(self.widths.values())
+        self.window = 3 * self.lookahead + max(self._widths.values())
+        self.held = b""
+
+    def feed(self, part: bytes, ends_word: bool) -> Sequence[int]:
+        """The ids that the next ``part`` of the current word makes stable."""
+        word, done, ids = self.held + part, 0, []
+        while len(word) - done > self.window:
+            stable = done + self.window - self.lookahead
+            for token in self._tokens(word[done : done + self.window], False):
+                if done + self._widths[token] > stable:
+                    break
+                ids.append(token)
+                done += self._widths[token]
+        self.held = b"" if ends_word else word[done:]
+        if ends_word:
+            ids += self._tokens(word[done:], True)
+        return ids
 
-    def apply(self, word: bytes, ended: bool) -> list[int]:
+    def _merged(self, word: bytes, ended: bool) -> tuple[int, ...]:
         """The tokens of a word, or of its start: always the best rule first, leftmost first."""
-        tokens = list(map(self._inner.__getitem__, word))
+        inner, rules, never = self._inner, self._ranks, len(self._made)
+        tokens = [inner[byte] for byte in word]
         if ended:
             tokens[-1] = self._last[word[-1]]
-        rank_of, never = self._ranks.get, len(self._made)
-        ranks = list(map(rank_of, zip(tokens, tokens[1:]), repeat(never)))
+        ranks = [rules[left].get(right, never) for left, right in pairwise(tokens)]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
             tokens[at] = made = self._made[best]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], made), never)
+                ranks[at - 1] = rules[tokens[at - 1]].get(made, never)
             if at < len(ranks):
-                ranks[at] = rank_of((made, tokens[at + 1]), never)
-        return tokens
+                ranks[at] = rules[made].get(tokens[at + 1], never)
+        return tuple(tokens)
 
 
 class Encoder:
     """Turns a text, fed in parts of any size, into its token ids as soon as they are stable.
 
     Between calls it holds what may begin an added token or take an accent, the few characters that
-    the split pattern has yet to decide on, and less than one window of the current word. Only an
-    unbroken run of combining marks is held whole, because NFC may reorder it.
+    the split pattern has yet to decide on, and what its ``merger`` holds. Only an unbroken run of
+    combining marks is held whole, because NFC may reorder it.
     """
 
     def __init__(self, spec: dict):
         pattern = split_pattern(spec)
         if pattern is None:
             raise ValueError("the tokenizer normalizes or splits in a way that cannot be streamed")
-        self.merges = MergeList(spec["model"])
-        self._apply = lru_cache(REMEMBERED_WORDS)(self.merges.apply)
+        self.merger = Merger(spec["model"])
         self._pattern = regex.compile(pattern)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -116,12 +138,12 @@ class Encoder:
         self._folds = spec["normalizer"] is not None
         bare = {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._tables = tokenizers.Tokenizer.from_str(json.dumps(bare))
-        self._raw, self._unsplit, self._word = "", "", b""
+        self._raw, self._unsplit = "", ""
 
     @property
     def held(self) -> int:
         """The number of characters and bytes that have come in and are in no token yet."""
-        return len(self._raw) + len(self._unsplit) + len(self._word)
+        return len(self._raw) + len(self._unsplit) + len(self.merger.held)
 
     def feed(self, part: str, last: bool = False) -> list[int]:
         """The ids that ``part`` makes stable. After the ``last`` part a new text begins."""
@@ -146,24 +168,10 @@ class Encoder:
             if not last and end >= len(text) - PATTERN_LOOKAHEAD:
                 # The end of a long run still matches as a run of its kind, so its start can go.
                 kept = max(start, end - PATTERN_LOOKAHEAD - 1)
-                self._merge(text[start:kept].encode(), False, ids)
+                ids += self.merger.feed(text[start:kept].encode(), False)
                 self._unsplit = text[kept:]
                 return
-            self._merge(text[start:end].encode(), True, ids)
-
-    def _merge(self, more: bytes, ended: bool, ids: list[int]) -> None:
-        """Extend the current word and emit the tokens that end a lookahead before its last byte."""
-        word, done, window = self._word + more, 0, self.merges.window
-        while len(word) - done >= window:
-            stable = done + window - self.merges.lookahead
-            for token in self._apply(word[done : done + window], False):
-                if done + self.merges.widths[token] > stable:
-                    break
-                ids.append(token)
-                done += self.merges.widths[token]
-        self._word = b"" if ended else word[done:]
-        if ended:
-            ids += self._apply(word[done:], True)
+            ids += self.merger.feed(text[start:end].encode(), True)
 
     def _normalized(self, raw: str) -> str:
         if not self._folds:
