@@ -26,6 +26,9 @@ WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# Ratios over fewer words are mostly chance, and would make good rules look inaccurate.
+MIN_VOTING_WORDS = 20
+
 # The estimate is made in one process from the counts of at most 3 ** MAX_RULES sets of votes.
 MAX_RULES = 12
 
@@ -48,19 +51,21 @@ class Rule(NamedTuple):
     good: tuple[float, float] | None = None
 
     def vote(self, signals: Column) -> Column:
-        """-1, 1, or 0 to abstain, as the rule also does if the ratio is undefined."""
-        ratio = F.try_divide(signals[self.part], signals[self.whole])
+        """-1, 1, or 0 to abstain, as the rule also does if the ratio means nothing."""
+        telling = signals["n_words"] >= MIN_VOTING_WORDS
+        ratio = F.when(telling, F.try_divide(signals[self.part], signals[self.whole]))
         in_favour = ratio.between(*self.good) if self.good else F.lit(False)
         return F.when(~ratio.between(*self.fair), -1).when(in_favour, 1).otherwise(0)
 
 
-# Signs of prose vote both ways. The absence of one defect says little, so those rules abstain.
+# Signs of prose vote both ways. The absence of a rare defect says little, so those rules abstain.
+# The model takes votes to be independent, so only one of the rules on punctuation votes in favour.
 RULES = (
     Rule("letters", "n_letters", "word_chars", fair=(0.8, 1), good=(0.92, 1)),
     Rule("function_words", "n_short_words", "n_words", fair=(0.03, 0.8), good=(0.12, 0.6)),
-    Rule("sentences", "n_stops", "n_words", fair=(0.01, 0.4), good=(0.03, 0.2)),
     Rule("finished_lines", "n_finished_lines", "n_lines", fair=(0.3, 1), good=(0.9, 1)),
-    Rule("symbols", "n_symbols", "n_words", fair=(0, 0.1)),
+    Rule("symbols", "n_symbols", "n_words", fair=(0, 0.1), good=(0, 0.01)),
+    Rule("sentences", "n_stops", "n_words", fair=(0.01, 0.4)),
     Rule("non_words", "n_non_words", "n_words", fair=(0, 0.2)),
     Rule("word_length", "word_chars", "n_words", fair=(3, 10)),
     Rule("capitals", "n_capitals", "n_letters", fair=(0, 0.3)),

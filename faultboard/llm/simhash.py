@@ -14,13 +14,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultboard.llm.columns import by_batch, spare_name, text_of
 from faultboard.operators.graphs import connected_components
 from faultboard.operators.joins import balanced_join
-from faultboard.operators.rows import first_row, stack
+from faultboard.operators.rows import stack
 from faultboard.sinks.scratch import materialize
 
 BITS = 64
@@ -104,8 +104,11 @@ def drop_near_duplicates(
     named = docs.withColumn(name, identity)
     groups = near_duplicate_groups(named, shingle_words, radius, name, text)
     firsts = groups.select(F.col("component_id").alias(name)).distinct()
-    once_each = first_row(named, [name], [F.to_json(F.struct("*").dropFields(text))])
-    return once_each.join(firsts, name, "left_semi").drop(name)
+    # Spark cuts repeated rows to one before the shuffle as well, and the join reuses that shuffle.
+    repeats = Window.partitionBy(name).orderBy(F.to_json(F.struct("*").dropFields(text)))
+    number = spare_name(named)
+    once_each = named.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
+    return once_each.join(firsts, name, "left_semi").drop(name, number)
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
