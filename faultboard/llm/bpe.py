@@ -3,6 +3,7 @@
 import json
 import os
 from array import array
+from copy import copy
 from functools import partial
 
 import numpy as np
@@ -10,14 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.llm.columns import BatchFunction, by_task, text_of
-from faultboard.llm.fragments import (
-    BATCH_BYTES,
-    WHITE_SPACE,
-    FragmentMemo,
-    fragment_batches,
-    tokenizer_file,
-)
+from faultboard.llm.columns import BATCH_BYTES, BatchFunction, by_task, text_of
+from faultboard.llm.fragments import WHITE_SPACE, FragmentMemo, fragment_batches, tokenizer_file
 from faultboard.llm.transducers import Decoder, Encoder, joined_bytes
 
 # The most characters or ids that a transducer is fed at once.
@@ -56,9 +51,9 @@ def decode(
     decoded a part at a time. Repeated rows stay, an empty table stays empty, and a column named
     ``decoded`` is replaced.
     """
-    spec = tokenizer_file(tokenizer).read_text("utf-8")
+    decoder = Decoder(json.loads(tokenizer_file(tokenizer).read_text("utf-8")))
     lists = F.coalesce(F.col(ids).cast("array<int>"), F.array())
-    start = partial(_batch_decoder, spec, part_size)
+    start = partial(_batch_decoder, decoder, part_size)
     return rows.withColumn("decoded", by_task(start, lists, "string"))
 
 
@@ -87,8 +82,8 @@ def _batch_encoder(spec: str, part_size: int) -> BatchFunction:
     return encode_batch
 
 
-def _batch_decoder(spec: str, part_size: int) -> BatchFunction:
-    feed = Decoder(json.loads(spec)).feed
+def _batch_decoder(decoder: Decoder, part_size: int) -> BatchFunction:
+    feed = copy(decoder).feed
 
     def transduce(ids: np.ndarray) -> str:
         ends = range(part_size, len(ids) + part_size, part_size)

@@ -3,11 +3,24 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 21
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch, which changes no result.
+
+    By default a batch holds tens of megabytes of text. With its results it exists several times
+    over outside the JVM's heap, where an executor has little room.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_of(name: str) -> Column:
     """A column as valid text: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -23,6 +36,7 @@ def by_task(start: Callable[[], BatchFunction], values: Column, returns: str) ->
             function = function or start()
             yield function(batch)
 
+    limit_batches(SparkSession.active())
     # The results are deterministic. Declaring otherwise keeps Spark from copying the call into a
     # later filter, which would compute them twice.
     return F.arrow_udf(map_batches, returns).asNondeterministic()(values)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.llm.columns import by_batch, spare_name, text_of
+from faultboard.llm.columns import by_batch, limit_batches, spare_name, text_of
 from faultboard.llm.stretches import folded_codes, scrambled, stretches, strings
 from faultboard.sinks.scratch import materialize
 
@@ -135,6 +135,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 def _corpus_counts(docs: DataFrame, text: Column, items: "_Items") -> np.ndarray:
     """For each n-gram of the items, the number of texts that have it."""
+    limit_batches(docs.sparkSession)
     hits = docs.select(text.alias("text")).mapInArrow(items.count_in, "gram long, count long")
     totals = hits.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(len(items.grams), np.int64)

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-BATCH_BYTES = 1 << 22
 REMEMBERED_FRAGMENTS = 500_000
 REMEMBERED_CHARS = 1 << 23
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.llm.columns import by_batch, spare_name, text_of, with_fields
+from faultboard.llm.columns import by_batch, limit_batches, spare_name, text_of, with_fields
 from faultboard.llm.stretches import folded_codes, scrambled, stretches, strings
 
 DIMENSIONS = 4096
@@ -55,6 +55,7 @@ def learn_prototypes(
     prototypes. Tasks add up their trigrams before the shuffle, which spreads them by trigram, so a
     language may hold any share of the rows.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
     sums = (
         labelled.where(F.col("lang").isNotNull())

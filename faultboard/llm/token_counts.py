@@ -14,9 +14,8 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.llm.columns import BatchFunction, by_task, text_of
+from faultboard.llm.columns import BATCH_BYTES, BatchFunction, by_task, text_of
 from faultboard.llm.fragments import (
-    BATCH_BYTES,
     WHITE_SPACE,
     FragmentMemo,
     fragment_batches,

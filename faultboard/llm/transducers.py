@@ -9,7 +9,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +18,7 @@ import tokenizers
 
 from faultboard.llm.fragments import split_pattern
 
-REMEMBERED_WORDS = 1 << 16
+REMEMBERED_BYTES = 1 << 20
 
 # The split patterns look at most this many characters past a word's end, as for ' before ll.
 PATTERN_LOOKAHEAD = 2
@@ -77,7 +76,8 @@ class Merger:
         self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._widths) + 1)]
         for rank, (left, right) in enumerate(merges):
             self._ranks[vocabulary[left]][vocabulary[right]] = rank
-        self._tokens = lru_cache(REMEMBERED_WORDS)(self._merged)
+        self._recent: dict[tuple[bytes, bool], tuple[int, ...]] = {}
+        self._recent_bytes = 0
         # The newest byte is unsettled too: it may turn out to end the word.
         self.lookahead = sufficient_lookahead(merges) + 1
         # So many bytes hold at least one stable token, and mostly twice as many as are unstable.
@@ -99,6 +99,14 @@ class Merger:
             ids += self._tokens(word[done:], True)
         return ids
 
+    def _tokens(self, word: bytes, ended: bool) -> tuple[int, ...]:
+        if (tokens := self._recent.get((word, ended))) is None:
+            self._recent_bytes += len(word)
+            if self._recent_bytes > REMEMBERED_BYTES:
+                self._recent, self._recent_bytes = {}, 0
+            tokens = self._recent[word, ended] = self._merged(word, ended)
+        return tokens
+
     def _merged(self, word: bytes, ended: bool) -> tuple[int, ...]:
         """The tokens of a word, or of its start: always the best rule first, leftmost first."""
         inner, rules, never = self._inner, self._ranks, len(self._made)

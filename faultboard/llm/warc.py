@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultboard.llm.columns import text_of
+from faultboard.llm.columns import limit_batches, text_of
 from faultboard.llm.warc_format import (
     GZIP_WINDOW,
     Record,
@@ -67,6 +67,7 @@ def write_archives(
     largest id gives several responses. A record is never split, however long. Other columns are
     ignored, and an empty table gives an empty archive.
     """
+    limit_batches(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.nullif(text_of("url"), F.lit("")), F.lit("about:blank")).alias("url"),
@@ -92,6 +93,7 @@ def read_archives(spark: SparkSession, path: str, fetch_bytes: int = FETCH_BYTES
     hexadecimal. A revisit has no payload of its own; see ``resolve_revisits``. Archives larger than
     ``fetch_bytes`` are streamed, and must be on a file system that pyarrow can open.
     """
+    limit_batches(spark)
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = reader.format("binaryFile").load(str(path))
     small = files.where(F.col("length") <= fetch_bytes).select("path", "content")
