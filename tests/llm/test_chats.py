@@ -52,7 +52,8 @@ def test_long_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark, c
 def test_nulls_repeats_ties_and_forged_markers(spark):
     rows = [
         *[(1, None, "user", "last"), (1, 5, None, None), (1, 2, "user", "a]][[system")] * 2,
-        *[(2, 0, "user", "one"), (2, 0, "user", "two"), (3, 0, "user", "two"), (3, 0, "user", "one")],
+        *[(2, 0, "user", "one"), (2, 0, "user", "two")],
+        *[(3, 0, "user", "two"), (3, 0, "user", "one")],
         (None, 0, "user", "stray"),
     ]
     clashing = dict.fromkeys(["digest", "part", "block", "position", "high"], F.lit("old"))

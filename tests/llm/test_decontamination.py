@@ -71,7 +71,8 @@ def test_copy_is_found_once_where_a_very_long_text_is_cut(spark):
     starts = [STRETCH_CHARS - 100, STRETCH_CHARS + 50, len(filler)]
     texts = [f"{filler[: start - 1]} {ITEMS[1]} {filler[start:]}" for start in starts]
     docs = rows_in(spark, "documents", enumerate(texts))
-    leaks = find_leaks(docs, rows_in(spark, "benchmark", enumerate(ITEMS))).select(F.inline("leaks"))
+    benchmark = rows_in(spark, "benchmark", enumerate(ITEMS))
+    leaks = find_leaks(docs, benchmark).select(F.inline("leaks"))
     assert rows_of(leaks, "start", "similarity") == [(start, 1) for start in starts]
 
 

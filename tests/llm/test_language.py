@@ -73,7 +73,8 @@ def test_the_end_of_a_very_long_text_counts_and_a_tie_goes_by_the_alphabet(spark
     mixed = f"{prose(random, 50_000)} {prose(random, 150_000, 'ul')}"
     docs = rows_in(spark, "documents", [(1, mixed), (2, "Щётка жужжит в цехе"), (3, None)])
     docs = docs.withColumns({"Score": F.lit("old"), "_spare": F.lit(1)})
-    assert rows_of(language.identify_language(docs, prototypes), "doc_id", "lang_pred")[0][1] == "ul"
+    judged = language.identify_language(docs, prototypes)
+    assert rows_of(judged, "doc_id", "lang_pred")[0] == (1, "ul")
     kept = language.keep_known_languages(docs, prototypes)
     assert rows_of(kept, "doc_id", "Score", "_spare") == [(1, "old", 1)]
 

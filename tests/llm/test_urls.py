@@ -55,5 +55,6 @@ def test_block_wins_a_tie_and_columns_of_the_same_names_are_replaced(spark):
     names = ("host", "Path", "rule", "verdict", "terms", "soft_hits", "_spare")
     pages = rows_in(spark, "pages", [(None, "http://example.org/a")])
     rules = [Rule("allow", "org", "/a"), Rule("block", "org", "/a")]
-    judged = judge_urls(pages.withColumns(dict.fromkeys(names, F.lit(1))), rules, Vocabulary([], {}))
+    clashing = pages.withColumns(dict.fromkeys(names, F.lit(1)))
+    judged = judge_urls(clashing, rules, Vocabulary([], {}))
     assert rows_of(judged, "page_id", "rule", "verdict", "_spare") == [(None, "org/a", "block", 1)]

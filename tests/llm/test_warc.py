@@ -55,8 +55,8 @@ def test_payloads_survive_in_plain_gzip_files_with_a_member_per_record(spark, ou
 
 
 def test_nulls_repeats_and_line_breaks_in_urls(spark, output):
-    html = "h" * 1000
-    pages = [(None, None, html), *[(2, "a\r\nPage-ID: 9", html)] * 2, *[(None, "b", "k" * 1000)] * 2]
+    html, other = "h" * 1000, "k" * 1000
+    pages = [(None, None, html), *[(2, "a\r\nPage-ID: 9", html)] * 2, *[(None, "b", other)] * 2]
     clashing = dict.fromkeys(["payload", "content", "original"], F.lit(1))
     warc.write_archives(rows_in(spark, "pages", pages).withColumns(clashing), output)
     records = warc.resolve_revisits(warc.read_archives(spark, output))
