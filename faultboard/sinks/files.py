@@ -31,6 +31,10 @@ class Folder:
         """Make a subfolder, and the folders above it."""
         self._system.mkdirs(self._locate(name))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._locate(name))
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
@@ -69,7 +73,7 @@ class Folder:
         context.rename(draft, target, mode)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a subfolder, which publishes all its files at once."""
+        """Rename a file or subfolder, which publishes all of it at once."""
         target = self._locate(new_name)
         self._system.mkdirs(target.getParent())
         if not self._system.rename(self._locate(name), target):

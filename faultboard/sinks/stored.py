@@ -1,12 +1,15 @@
 """Parquet tables whose updates are all-or-nothing and can be repeated safely.
 
 Spark cannot overwrite Parquet that it is reading, and a partition overwrite that stops halfway
-leaves a mixture. So every write goes to new folders, and a small version file that is written
-last says which folders are current and how far the job has come::
+leaves a mixture. So every write is staged out of sight, and a small version file then says which
+folders are current and how far the job has come. Only after that are the new folders moved in and
+the superseded ones moved out, so that any Parquet reader sees each row once::
 
     archive/report_date=2024-03-05/write=7f3a.../part-0000.parquet
     archive/_versions/0000000002.json
+    archive/_superseded/report_date=2024-03-05/write=19c4.../part-0000.parquet
 
+If a job stops amid those moves, whoever opens the table next completes them.
 A table has one writer at a time; a second one fails when it tries to publish.
 """
 
@@ -15,13 +18,17 @@ from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultboard.sinks.files import Folder, unique_name
 
-# A reader has this many later versions' time to finish before a writer tidies up behind itself.
+STAGED = "_staged"
+SUPERSEDED = "_superseded"
+
+# A writer keeps this many of its own earlier versions before it tidies up behind itself.
 VERSIONS_KEPT = 20
 
 # A partition that appends have spread over more folders than this is rewritten into one.
@@ -66,7 +73,8 @@ class StoredTable:
         layout: Layout = UNPARTITIONED,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.layout = layout
         self._folder = Folder(spark, path)
         current = _current_state(self._folder)
@@ -75,6 +83,8 @@ class StoredTable:
         self._current: dict[str, list[str]] = current.get("partitions", {})
         self._written_here: set[str] = set()
         self._retired: deque[set[str]] = deque()
+        if "stage" in current and self._folder.has(current["stage"]):
+            self._show(current)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -89,6 +99,10 @@ class StoredTable:
         """The partitions that hold rows."""
         return sorted(self._current)
 
+    def has_made(self, progress: Mapping) -> bool:
+        """Whether all these entries of progress have been published."""
+        return all(self.progress.get(key) == value for key, value in progress.items())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         values = rows.select(self.layout.value()).distinct()
@@ -96,7 +110,7 @@ class StoredTable:
         return sorted(name for (name,) in names.collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions; later updates do not change them."""
+        """The current rows, or those of some partitions; use them before those are replaced."""
         chosen = self.partitions if partitions is None else sorted(set(partitions))
         paths = [self._folder / name for value in chosen for name in self._current.get(value, [])]
         if paths:
@@ -105,11 +119,8 @@ class StoredTable:
         return self.spark.range(1).select(*nothing).limit(0)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add rows, and compact the partitions that many appends have left in small files."""
-        self._publish(self._current, self._write(rows), progress)
-        scattered = [value for value, names in self._current.items() if len(names) > MAX_APPENDS]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+        """Add rows."""
+        self.replace(rows, [], progress)
 
     def replace(
         self,
@@ -117,10 +128,16 @@ class StoredTable:
         partitions: Iterable[str] | None = None,
         progress: Mapping | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the given partitions, by default of the whole table."""
+        """Put ``rows`` in the place of the given partitions, by default of the whole table.
+
+        Rows of other partitions are added to those, which are compacted now and then.
+        """
         dropped = set(self._current if partitions is None else partitions)
         kept = {value: names for value, names in self._current.items() if value not in dropped}
-        self._publish(kept, self._write(rows), progress)
+        self._publish(kept, self._stage(rows), progress)
+        scattered = [value for value, names in self._current.items() if len(names) > MAX_APPENDS]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
 
     def merge(
         self,
@@ -139,48 +156,66 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier versions or stopped runs left behind, for a retention policy."""
-        found = self._folder.find(f"{self.layout.name}=*/write=*")
-        return [self._folder / name for name in sorted(set(found) - _names(self._current))]
+        patterns = f"{SUPERSEDED}/*/*", f"{STAGED}/*"
+        return [self._folder / name for pattern in patterns for name in self._folder.find(pattern)]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = unique_name()
+    def _stage(self, rows: DataFrame) -> str:
+        stage = f"{STAGED}/write={unique_name()}"
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         # Rebalancing merges small partitions into few files and splits hot ones over many tasks.
         by_folder = () if self.layout == UNPARTITIONED else (self.layout.name,)
         arranged = rows.select(*columns, self.layout.value()).hint("rebalance", *by_folder)
-        writer = arranged.withColumn("write", F.lit(write)).write.mode("append")
-        writer.partitionBy(self.layout.name, "write").parquet(self._folder.path)
-        written = self._folder.find(f"{self.layout.name}=*/write={write}")
-        self._written_here.update(written)
-        return written
-
-    def _publish(
-        self, kept: Mapping[str, list[str]], written: list[str], progress: Mapping | None
-    ) -> None:
+        arranged.write.parquet(self._folder / stage, partitionBy=self.layout.name)
+        return stage
+
+    def _staged_folders(self, stage: str) -> dict[str, str]:
+        """The folders that wait in a stage, each with the name that it gets in the table."""
+        waiting = self._folder.find(f"{stage}/{self.layout.name}=*")
+        return {name: "{2}/{1}".format(*name.split("/")) for name in waiting}
+
+    def _publish(self, kept: Mapping[str, list[str]], stage: str, progress: Mapping | None) -> None:
         partitions = {value: list(names) for value, names in kept.items()}
+        written = self._staged_folders(stage).values()
         for name in written:
             value = name.split("/")[0].removeprefix(f"{self.layout.name}=")
             partitions.setdefault(value, []).append(name)
         entries = {**self.progress, **(progress or {})}
+        superseded = _names(self._current) - _names(partitions)
         state = {
             "version": self.version + 1,
             "schema": self.schema.jsonValue(),
             "layout": [self.layout.name, self.layout.expression],
             "partitions": partitions,
+            "stage": stage,
+            "superseded": sorted(superseded),
             "progress": {key: value for key, value in entries.items() if value is not None},
         }
         if _newest_version(self._folder) != self.version:
             raise RuntimeError(f"another writer has changed {self._folder.path}")
         self._folder.write_text(_version_file(self.version + 1), json.dumps(state))
-        self._written_here.add(_version_file(self.version + 1))
-        superseded = {_version_file(self.version), *_names(self._current)} - _names(partitions)
+        self._show(state)
+        self._folder.discard(stage)
+
+        own_version = {_version_file(self.version)} & self._written_here
+        own_folders = superseded & self._written_here
+        self._written_here -= own_version | own_folders
+        self._written_here |= {_version_file(self.version + 1), *written}
         self.version += 1
         self.progress, self._current = state["progress"], partitions
-        self._retire(superseded & self._written_here)
+        self._retire(own_version | {f"{SUPERSEDED}/{name}" for name in own_folders})
+
+    def _show(self, state: Mapping) -> None:
+        """Make the visible folders those of a published version; moves already made are skipped."""
+        out_of_sight = {name: f"{SUPERSEDED}/{name}" for name in state["superseded"]}
+        for name, new_name in (out_of_sight | self._staged_folders(state["stage"])).items():
+            try:
+                self._folder.move(name, new_name)
+            except (OSError, Py4JJavaError):
+                if self._folder.has(name):
+                    raise
 
     def _retire(self, own_names: set[str]) -> None:
         """Keep a long-running writer from piling up the versions that it wrote itself."""
-        self._written_here -= own_names
         self._retired.append(own_names)
         if len(self._retired) > VERSIONS_KEPT:
             for name in self._retired.popleft():

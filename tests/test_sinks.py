@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from faultboard.sinks import stored
+from faultboard.sinks.files import Folder
 from faultboard.sinks.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from faultboard.sinks.stored import NO_VALUE, Layout, StoredTable, load_table
 from tests.comparing import frame, rows_of
@@ -22,12 +23,33 @@ def table(spark, output) -> StoredTable:
     return table
 
 
-def test_replace_touches_only_its_partitions_and_no_earlier_reader(spark, table, output):
-    earlier = table.read()
+def plainly_read(spark, folder: Path) -> list[tuple]:
+    return rows_of(spark.read.parquet(str(folder)), "shelf_no", "name")
+
+
+def test_replace_touches_only_its_partitions_and_sets_their_rows_aside(spark, table, output):
     table.replace(frame(spark, SCHEMA, [(1, "z")]), ["1", NO_VALUE])
-    assert rows_of(load_table(spark, output)) == [(1, "z"), (2, "b")]
-    assert rows_of(earlier) == [(None, "c"), (1, "a"), (2, "b")]
-    assert len(table.unused_folders()) == 2
+    assert rows_of(load_table(spark, output)) == plainly_read(spark, output) == [(1, "z"), (2, "b")]
+    assert rows_of(spark.read.parquet(*table.unused_folders())) == [(None, "c"), (1, "a")]
+
+
+@pytest.mark.parametrize("moves", [0, 2, 4])
+def test_stop_amid_the_moves_is_completed_by_the_next_reader(
+    spark, table, output, monkeypatch, moves
+):
+    allowed, move = iter(range(moves)), Folder.move
+
+    def move_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.replace(frame(spark, SCHEMA, [(1, "y"), (2, "z")]))
+    for _ in range(2):
+        assert rows_of(load_table(spark, output)) == [(1, "y"), (2, "z")]
+        assert plainly_read(spark, output) == [(1, "y"), (2, "z")]
 
 
 def test_stop_leaves_rows_and_progress_as_they_were(spark, table, output):
@@ -35,6 +57,7 @@ def test_stop_leaves_rows_and_progress_as_they_were(spark, table, output):
         table.replace(frame(spark, SCHEMA, [(1, "z")]), progress={"step": 2})
     reopened = StoredTable.open(spark, output)
     assert (reopened.read().count(), reopened.progress) == (3, {"step": 1})
+    assert len(plainly_read(spark, output)) == 3
 
 
 def test_second_writer_fails_however_far_behind_it_is(spark, table, output, monkeypatch):
@@ -52,14 +75,14 @@ def test_long_running_writer_compacts_and_removes_only_what_it_wrote(
 ):
     monkeypatch.setattr(stored, "MAX_APPENDS", 2)
     monkeypatch.setattr(stored, "VERSIONS_KEPT", 1)
-    inherited = set(output.rglob("*.parquet")) | set(output.rglob("*.json"))
+    inherited = {file.name for file in output.rglob("*.*")}
     writer = StoredTable.open(spark, output)
     for name in "vwxyz":
         writer.append(frame(spark, SCHEMA, [(1, name)]))
     assert "".join(name for (name,) in rows_of(load_table(spark, output), "name")) == "abcvwxyz"
-    assert len(list(output.glob("shelf=1/write=*"))) == 3
+    assert len(list(output.rglob("shelf=1/write=*"))) == 3
     assert len(list(output.glob("_versions/*.json"))) == 3
-    assert all(file.exists() for file in inherited)
+    assert inherited <= {file.name for file in output.rglob("*.*")}
 
 
 def test_missing_table_is_named(spark, output):
