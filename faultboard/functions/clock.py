@@ -6,7 +6,7 @@ are the same in every session.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -48,16 +48,21 @@ def from_instant(instant: Column) -> Column:
     return moment(EPOCH) + F.unix_micros(instant) * duration(microseconds=1)
 
 
-def to_instant(time: Column) -> Column:
-    """A UTC time as a zoned ``timestamp``, which watermarks require."""
-    return F.timestamp_seconds((time - moment(EPOCH)).cast("decimal(18,6)"))
-
-
 def midnight(day: Column) -> Column:
     """The start of a date, or of the date of a time."""
     return day.cast("date").cast("timestamp_ntz")
 
 
+def on_dates(time: Column, first_day: date | str | None, last_day: date | str | None) -> Column:
+    """Whether ``time`` lies in a range of dates, both included; either end may be open."""
+    inside = time.isNotNull()
+    if first_day:
+        inside &= time >= midnight(F.lit(str(first_day)))
+    if last_day:
+        inside &= time < midnight(F.lit(str(last_day))) + duration(days=1)
+    return inside
+
+
 def floor_hour(time: Column) -> Column:
     """The start of the clock hour."""
     return midnight(time) + F.hour(time) * duration(hours=1)

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, hour_number, with_slot
+from faultboard.functions.clock import duration, hour_number
 from faultboard.operators.ordered import highest, lowest, scan, total
-from faultboard.operators.rows import hashed_groups
 from faultboard.sinks.scratch import materialize
 
 
@@ -60,22 +59,20 @@ def with_trailing_count(
 ) -> DataFrame:
     """Add ``recent``: a key's events in the seconds up to each one, both ends included.
 
-    The events of a key must have distinct times, which bounds how many share a clock slot as wide
-    as the reach. Each is also placed in the next slot, at the moment when it drops out of reach.
-    Unlike a sliding window frame, this stays linear however dense the events are.
+    The events of a key must have distinct times. Each adds one to a running total and takes it off
+    again when it drops out of reach, so the work is linear and spread however dense the events are.
     """
-    own, own_time = F.col("own"), F.col(time)
-    both = F.stack(
-        F.lit(2), own_time, F.lit(True), own_time + duration(seconds=reach_seconds), F.lit(False)
+    expiry = F.col(time) + duration(seconds=reach_seconds)
+    steps = F.stack(F.lit(2), time, F.lit(1), expiry, F.lit(-1)).alias("at", "step")
+    scanned = scan(
+        materialize(events).select("*", steps),
+        keys,
+        slot=hour_number(F.col("at")),
+        order=["at", F.desc("step")],
+        before={"in_reach": total(F.col("step"))},
     )
-    doubled = events.select("*", both.alias("at", "own"))
-    slotted = with_slot(doubled, "at", f"{reach_seconds} seconds")
-    points, of_slot = hashed_groups(slotted, *keys, "slot")
-    in_slot = of_slot.orderBy("at", F.desc("own"))
-    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    recent = F.count_if(~own).over(whole) + F.sum(F.when(own, 1).otherwise(-1)).over(so_far)
-    return points.withColumn("recent", recent).where(own).select(*events.columns, "recent")
+    recent = (F.col("in_reach") + 1).alias("recent")
+    return scanned.where(F.col("step") == 1).select(*events.columns, recent)
 
 
 def consecutive_run(keys: Sequence[str], slot: str, width: Column) -> Column:
@@ -89,11 +86,16 @@ def consecutive_run(keys: Sequence[str], slot: str, width: Column) -> Column:
 def with_session_start(spans: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
     """Add ``session_start``: spans at most ``gap`` apart, directly or through others, share it.
 
-    Spans run from ``started_at`` to ``ended_at``. Aggregate events into clock slots as wide as
-    ``gap`` first; no slot holds two sessions, and the calendar then bounds a key's rows.
+    Spans run from ``started_at`` to ``ended_at``, and are read more than once. A key or a session
+    may have any number of them.
     """
-    in_order = Window.partitionBy(*keys).orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("started_at") > reach + gap, F.lit(True))
-    marked = spans.withColumn("session_start", F.when(opens, F.col("started_at")))
-    return marked.withColumn("session_start", F.max("session_start").over(in_order))
+    started = F.col("started_at")
+    in_order = {"keys": keys, "slot": hour_number(started)}
+    reach = {"reach": highest(F.col("ended_at"))}
+    opens = F.coalesce(started > F.col("reach") + gap, F.lit(True))
+    marked = scan(spans, **in_order, order=[started], before=reach).withColumn("opens", opens)
+    own_start = F.when(F.col("opens"), started)
+    order, earlier = [started, F.desc("opens")], {"earlier_start": highest(own_start)}
+    scanned = scan(materialize(marked), **in_order, order=order, before=earlier)
+    session_start = F.coalesce(own_start, "earlier_start").alias("session_start")
+    return scanned.select(*spans.columns, session_start)

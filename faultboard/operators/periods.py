@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import (
-    ZONE_STEP,
     duration,
     floor_hour,
     local_hour,
     midnight,
     next_shift_end,
     with_hour,
-    with_slot,
 )
-from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.joins import balanced_join
 from faultboard.settings import GATE_HOURS, RUN_MINUTE, SHIFT_HOURS, ZONE, Report
 
 
@@ -99,13 +97,12 @@ def in_shifts(
 ) -> DataFrame:
     """The events that fall into a shift, with its ``shift_end`` and the ``next_shift_end``.
 
-    Zone conversion is slow, so it is done once per distinct clock slot and not per event.
+    Both are computed in the row. Zone conversion is slow, so callers that only count can first
+    aggregate to clock slots of ``ZONE_STEP``, none of which lies in two shifts.
     """
-    slotted = with_slot(events, time, ZONE_STEP, end_included=True)
-    calendar = (
-        slotted.groupBy("slot")
-        .agg(next_shift_end(F.max("slot"), zone, gate_hours).alias("shift_end"))
-        .where(F.col("slot") >= F.col("shift_end") - duration(hours=SHIFT_HOURS))
+    shift_end = next_shift_end(F.col(time) - duration(microseconds=1), zone, gate_hours)
+    return (
+        events.withColumn("shift_end", shift_end)
+        .where(F.col(time) > F.col("shift_end") - duration(hours=SHIFT_HOURS))
         .withColumn("next_shift_end", next_shift_end(F.col("shift_end"), zone, gate_hours))
     )
-    return balanced_join(slotted, measured(calendar), ["slot"]).drop("slot")

@@ -15,6 +15,7 @@ from faultboard.sinks.scratch import materialize
 MAX_EDITS = 2
 CHUNK = 16
 LONG_FROM = CHUNK * (MAX_EDITS + 1)
+LENGTH_BAND = 16
 
 # A text of n code points has about this many times n * n deletion keys.
 DELETION_COST = 0.5
@@ -82,13 +83,17 @@ def _deletions(*frames: DataFrame) -> DataFrame:
 def _chunk_keys(texts: DataFrame, leeway: int) -> DataFrame:
     """A text's numbered chunks, each also read up to ``leeway`` places earlier and later.
 
-    Two edits spoil at most two of any three chunks and move the third by at most two places.
+    Two edits spoil at most two of any three chunks and move the third by at most two places. They
+    also change the length by at most two, so a key holds a band of lengths: a very long text does
+    not meet the many short ones that begin like it.
     """
     last_chunk = F.floor((F.length("text") + leeway) / CHUNK).cast("int") - 1
     start = F.col("chunk") * CHUNK + F.col("shift") + 1
-    key = F.xxhash64("chunk", F.substr("text", start, F.lit(CHUNK))).alias("key")
+    bands = (F.floor((F.length("text") + change) / LENGTH_BAND) for change in (-leeway, leeway))
+    key = F.xxhash64("band", "chunk", F.substr("text", start, F.lit(CHUNK))).alias("key")
     return (
-        texts.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+        texts.withColumn("band", F.explode(F.sequence(*bands)))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
         .withColumn("shift", F.explode(F.sequence(F.lit(-leeway), F.lit(leeway))))
         .where(start >= 1)
         .select("text", "uses", key)

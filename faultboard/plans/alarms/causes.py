@@ -1,6 +1,6 @@
 """Which alarms bring others with them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, hour_number, with_slot
@@ -48,20 +48,23 @@ def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
             F.max(fault).alias("highest"),
         )
     )
-    # A third fault shows within one slot, or lies between the lowest and highest of the session.
-    session = Window.partitionBy("line_name", "session_start")
-    ends = F.array(F.min("lowest").over(session), F.max("highest").over(session))
-    between = F.size(F.array_except(F.array("lowest", "highest"), ends)) > 0
+    # A third fault shows within one slot, or among the lowest and highest of the session's slots.
+    gap = duration(seconds=CASCADE_GAP_SECONDS)
+    both_ends = F.stack(F.lit(2), "lowest", "activations", "highest", F.lit(0).cast("long"))
+    totals = (
+        F.min("leader").alias("leader"),
+        F.sum("activations").alias("activations"),
+        F.max("faults").alias("faults"),
+    )
+    session = ["line_name", "session_start"]
     cascades = (
-        with_session_start(slots, ["line_name"], duration(seconds=CASCADE_GAP_SECONDS))
-        .withColumn("has_third", (F.col("faults") > 2) | between)
-        .groupBy("line_name", "session_start")
-        .agg(
-            F.min("leader").alias("leader"),
-            F.sum("activations").alias("activations"),
-            F.max("has_third").alias("has_third"),
-        )
-        .where("has_third")
+        with_session_start(materialize(slots), ["line_name"], gap)
+        .select(*session, "leader", "faults", both_ends.alias("fault", "activations"))
+        .groupBy(*session, "fault")
+        .agg(*totals)
+        .groupBy(*session)
+        .agg(*totals, F.count("*").alias("outer_faults"))
+        .where(F.greatest("faults", "outer_faults") > 2)
     )
     return cascades.groupBy("line_name", "leader.station_name", "leader.parameter_name").agg(
         F.count("*").alias("cascades"),

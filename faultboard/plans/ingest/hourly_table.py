@@ -1,24 +1,27 @@
 """Keeping stored hourly counts right without counting all history again."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import duration, midnight, moment, with_hour
+from faultboard.functions.clock import with_hour
 from faultboard.operators.changes import change_states, deciding_states, latest_deliveries
-from faultboard.operators.digest import GROUP, HOURLY_COUNTS_SCHEMA, LINE_HOUR
+from faultboard.operators.digest import GROUP, HOURLY_COUNTS_SCHEMA, LINE_HOUR, sum_counts
 from faultboard.operators.rows import stack
+from faultboard.sinks.loads import in_loads, unfinished_loads
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import StoredTable, by_date
 from faultboard.sources.alarms import urgent
-from faultboard.sources.faults import read_fault_events
-from faultboard.sources.schemas import ALARM_CHANGES, ALARMS
+from faultboard.sources.faults import fault_events
+from faultboard.sources.schemas import ALARM_CHANGES, ALARMS, PRESS_FILES
 from faultboard.sources.tables import read_table
 
 BY_HOUR_DATE = by_date("fault_date", "window_start")
-LOADS_PER_STEP = 7
-LOADED_COUNTS_SCHEMA = f"{HOURLY_COUNTS_SCHEMA}, first_load date, last_load date"
+LOADED_COUNTS_SCHEMA = (
+    f"{HOURLY_COUNTS_SCHEMA}, first_load date, last_load date, "
+    "by_load array<struct<load: date, fail_count: bigint>>"
+)
 ALARM_GROUP = [*LINE_HOUR, "station_name", "parameter_name"]
 
 
@@ -26,62 +29,38 @@ def hourly_counts_incremental(
     spark: SparkSession,
     tables: str,
     *,
+    first_day: date | None = None,
     last_day: date | None = None,
-    loads_per_step: int = LOADS_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
     """Add each day's arrivals to the stored hourly counts, reopening old hours for late rows.
 
-    A load is everything that arrived on one UTC date. Loads up to ``last_day`` are applied in
-    order, several at a time when catching up. A step rewrites just the dates that it has rows for
-    and records its loads and their last arrival in the same move. A later run reads only what
-    arrived after that, so no row counts twice and a day that was still running is completed.
+    A load is everything that arrived on one UTC date. The loads between two dates, by default all,
+    are applied one by one; each rewrites just the dates that it has rows for. A stored count keeps
+    the share of each load, so a load that has grown is applied again in place of its old self.
     """
-    if loads_per_step < 1:
-        raise ValueError("loads_per_step must be at least 1")
     table = StoredTable(spark, output_folder(spark, output), LOADED_COUNTS_SCHEMA, BY_HOUR_DATE)
-    counts = _counts_per_load(
-        read_fault_events(spark, tables), table.progress.get("last_arrival"), last_day
-    )
-    pending = materialize(counts, folder_per="first_load")
-    extents = pending.groupBy("first_load").agg(
-        F.collect_set(BY_HOUR_DATE.value()).cast("array<string>").alias("dates"),
-        F.max("arrival").alias("arrival"),
-    )
-
-    loads = sorted(extents.collect())
-    while loads:
-        step, loads = loads[:loads_per_step], loads[loads_per_step:]
-        days = [load.first_load for load in step]
-        dates = sorted({day for load in step for day in load.dates})
-        progress = {
-            "loads": sorted({*table.progress.get("loads", []), *map(str, days)}),
-            "last_arrival": str(step[-1].arrival),
-        }
-        table.merge(pending.where(F.col("first_load").isin(days)), _add_loads, dates, progress)
-    return table.read()
-
-
-def _counts_per_load(events: DataFrame, after: str | None, last_day: date | None) -> DataFrame:
-    """The counts of all unfinished loads, from one pass over what arrived ``after`` the others."""
-    arrival = F.col("ingested_at")
-    if after:
-        events = events.where(arrival > moment(datetime.fromisoformat(after)))
-    if last_day:
-        events = events.where(arrival < midnight(F.lit(last_day)) + duration(days=1))
-    return (
-        with_hour(events, "fault_at")
-        .groupBy(*LINE_HOUR, *GROUP, arrival.cast("date").alias("first_load"))
-        .agg(F.sum("fail_count").alias("fail_count"), F.max(arrival).alias("arrival"))
-        .withColumn("last_load", F.col("first_load"))
-    )
-
-
-def _add_loads(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*LINE_HOUR, *GROUP).agg(
+    sources = {source.name: read_table(spark, tables, source) for source in (ALARMS, PRESS_FILES)}
+    if loads := unfinished_loads(table, sources, first_day, last_day):
+        events = with_hour(fault_events(*sources.values()).where(in_loads(loads)), "fault_at")
+        dated = events.withColumn("load", F.col("ingested_at").cast("date"))
+        counts = materialize(sum_counts(dated, *LINE_HOUR, *GROUP, "load"), folder_per="load")
+        reach = F.collect_set(BY_HOUR_DATE.value()).cast("array<string>")
+        dates = dict(counts.groupBy(F.col("load").cast("string")).agg(reach).collect())
+        for day, progress in loads.items():
+            is_load, touched = F.col("load") == date.fromisoformat(day), dates.get(day, [])
+            shares = table.read(touched).select(*LINE_HOUR, *GROUP, F.inline("by_load"))
+            revised = shares.where(~is_load).unionByName(counts.where(is_load))
+            table.replace(_add_loads(revised), touched, progress)
+    return table.read().drop("by_load")
+
+
+def _add_loads(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*LINE_HOUR, *GROUP).agg(
         F.sum("fail_count").alias("fail_count"),
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
+        F.min("load").alias("first_load"),
+        F.max("load").alias("last_load"),
+        F.collect_list(F.struct("load", "fail_count")).alias("by_load"),
     )
 
 

@@ -12,6 +12,7 @@ from faultboard.operators.joins import balanced_join, measured
 from faultboard.operators.periods import in_shifts
 from faultboard.operators.rows import top_rows
 from faultboard.settings import GATE_HOURS, SHIFT, ZONE
+from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, read_urgent_alarms
 
 QUIET_HOURS = 72
@@ -25,7 +26,7 @@ def shift_over_shift_change(
 ) -> DataFrame:
     """Per line and handover, the ten faults that rose or fell most against the shift before."""
     alarms = in_shifts(read_urgent_alarms(spark, tables), "activated_at", zone, gate_hours)
-    counts = measured(count_rows(alarms, *FAULT, "shift_end", "next_shift_end"))
+    counts = materialize(count_rows(alarms, *FAULT, "shift_end", "next_shift_end"))
     count, nothing = F.col("fail_count"), F.lit(0).cast("long")
     # A count is the present of its own shift and the past of the following one.
     in_both_roles = F.stack(F.lit(2), "shift_end", count, nothing, "next_shift_end", nothing, count)

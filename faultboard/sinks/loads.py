@@ -1,16 +1,59 @@
 """Ways to put a load into a stored table that can be repeated without harm."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultboard.functions.clock import on_dates
 from faultboard.operators.joins import ids_to_skip, with_same_id
+from faultboard.operators.rows import stack
 from faultboard.session import is_small
 from faultboard.sinks.stored import StoredTable, by_date
 
 BY_ARRIVAL = by_date("arrival_date", "ingested_at")
 
+# Ids that are close share a bucket. The buckets are reused in turn, which bounds their number.
+ID_RANGE_BITS = 20
+ID_BUCKETS = 256
+
+
+def id_bucket(key: str) -> str:
+    """An expression for a partition that a load of recent ids has few of, however long history."""
+    return f"pmod(shiftright({key}, {ID_RANGE_BITS}), {ID_BUCKETS})"
+
+
+def unfinished_loads(
+    table: StoredTable,
+    sources: Mapping[str, DataFrame],
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> dict[str, dict]:
+    """In order, each load that ``table`` lacks rows of, with the progress that marks it done.
+
+    A load is all rows with one UTC date of ``ingested_at``. Its progress is the number of rows that
+    each source had, so a load that has grown comes up again, whenever its new rows claim to have
+    arrived. Only the arrival times are read.
+    """
+    arrivals = (
+        rows.select(F.lit(name).alias("source"), "ingested_at") for name, rows in sources.items()
+    )
+    in_range = stack(*arrivals).where(on_dates(F.col("ingested_at"), first_day, last_day))
+    counted = in_range.groupBy(BY_ARRIVAL.value(), "source").count()
+    sizes: dict[str, dict] = {}
+    for day, source, rows in sorted(counted.collect()):
+        sizes.setdefault(str(day), {})[source] = rows
+    marks = {day: {f"load {day}": size} for day, size in sizes.items()}
+    return {day: mark for day, mark in marks.items() if not table.has_made(mark)}
+
+
+def in_loads(days: Collection[str]) -> Column:
+    """Whether a row belongs to one of some loads, stated so that scans skip the earlier ones."""
+    arrival = F.col("ingested_at")
+    listed = arrival.cast("date").isin([date.fromisoformat(day) for day in days])
+    return on_dates(arrival, min(days), max(days)) & listed
+
 
 def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> None:
     """Append the rows whose numeric ``key`` the table lacks; ``rows`` must hold each key once.

@@ -30,17 +30,15 @@ def read_table(spark: SparkSession, tables: str, table: Table) -> DataFrame:
 def read_stream(
     spark: SparkSession, tables: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream: the files that it has, oldest first, and then each new one.
-
-    Here ``tables`` may also end in ``/*``, for a growing number of folders of tables.
-    """
-    reader = spark.readStream
+    """Read a table as a stream: the files that it has, oldest first, and then each new one."""
+    # By default Spark ignores a new file whose time stamp is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name := _catalog_name(tables, table):
         return conform(reader.table(name), table)
     # A stream takes a table that is a single file only if its path is written as a pattern.
-    reader = reader.schema(table.schema).option("basePath", str(tables).removesuffix("/*"))
+    reader = reader.schema(table.schema).option("basePath", str(tables))
     return conform(reader.parquet(f"{tables}/{table.name}[.]parquet"), table)
 
 

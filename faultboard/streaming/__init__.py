@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep reports current as files arrive.
 
 Rows come days late and must still count, so no watermark on event time could bound a state. Jobs
-that go by event time keep theirs in dated stored tables, and a batch reads only the dates it needs.
+keep theirs in stored tables instead, and a batch reads only the partitions that it needs.
 """

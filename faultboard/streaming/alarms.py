@@ -1,20 +1,21 @@
 """Streams that follow single alarms: each one once, those still open, and their bursts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
 from faultboard.operators.changes import STATE_SCHEMA, change_states, deciding_states, stored_states
 from faultboard.operators.intervals import with_session_start
-from faultboard.operators.joins import ids_to_skip
+from faultboard.operators.joins import with_same_id
 from faultboard.operators.rows import first_row
 from faultboard.settings import CRITICAL
-from faultboard.sinks.loads import BY_ARRIVAL, upsert_by_id
+from faultboard.sinks.loads import id_bucket
+from faultboard.sinks.scratch import materialize
 from faultboard.sinks.stored import Layout, by_date
 from faultboard.sources.alarms import PRIORITY, STATION, is_urgent, placed, urgent
 from faultboard.sources.schemas import ALARM_CHANGES, ALARMS
 from faultboard.sources.tables import read_table
-from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
+from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob, by_arrival_hour
 
 BURST_GAP_MINUTES = 5
 BURST_SCHEMA = (
@@ -22,11 +23,12 @@ BURST_SCHEMA = (
     "fail_count bigint, critical_count bigint"
 )
 
+BY_ID = Layout("id_bucket", id_bucket("alarm_id"))
+
 # Uncleared alarms share one partition, so the board never reads the settled history.
 UNCLEARED = "uncleared"
 BY_STANDING = Layout(
-    "shelf",
-    f"IF(NOT deleted AND cleared_at IS NULL, '{UNCLEARED}', string(CAST(ingested_at AS DATE)))",
+    "shelf", f"IF(NOT deleted AND cleared_at IS NULL, '{UNCLEARED}', string({BY_ID.expression}))"
 )
 
 
@@ -38,37 +40,48 @@ def stream_alarm_dedup(
 
 
 def stream_open_alarms(
-    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Start a board of open urgent alarms from the stored ones and stream the changes into it."""
     return OpenAlarmBoard(spark, output).replay(tables, batches)
 
 
 def stream_alarm_bursts(
-    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Stream each station's urgent alarms into bursts, so that one incident makes one notice."""
     return AlarmBursts(spark, output).replay(tables, batches)
 
 
 class FirstDeliveries(StreamJob):
-    """Appends to ``alarms`` every id once, however much later it is delivered again."""
+    """Appends to ``alarms`` every id once, however much later it is delivered again.
+
+    Should a file land out of order with an earlier delivery, that takes the stored one's place.
+    """
 
     sources = (ALARMS,)
-    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.alarms = self.table("alarms", ALARMS.schema, BY_ARRIVAL)
+        self.alarms = self.table("alarms", ALARMS.schema, BY_ID)
 
     def select(self, alarms: DataFrame) -> DataFrame:
         return alarms
 
+    def reduce(self, alarms: DataFrame) -> DataFrame:
+        return first_row(alarms, ["alarm_id"], ["ingested_at"])
+
     def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.alarms):
-            first = first_row(batch.rows, ["alarm_id"], ["ingested_at"])
-            known = ids_to_skip(self.alarms.read(), batch.rows, "alarm_id")
-            self.alarms.append(first.join(known, "alarm_id", "left_anti"), batch.progress)
+        if not batch.is_new_to(self.alarms):
+            return
+        buckets = self.alarms.partitions_of(batch.rows)
+        stored = with_same_id(self.alarms.read(buckets), batch.rows, "alarm_id")
+        known = materialize(stored.select("alarm_id", F.col("ingested_at").alias("stored_at")))
+        compared = batch.rows.join(known, "alarm_id", "left")
+        if compared.where(F.col("ingested_at") < F.col("stored_at")).isEmpty():
+            self.alarms.append(compared.where(F.col("stored_at").isNull()), batch.progress)
+        else:
+            self.alarms.merge(batch.rows, self.reduce, buckets, batch.progress)
 
     def result(self) -> DataFrame:
         return self.alarms.read()
@@ -98,10 +111,20 @@ class OpenAlarmBoard(StreamJob):
     def select(self, changes: DataFrame) -> DataFrame:
         return change_states(changes)
 
+    def reduce(self, states: DataFrame) -> DataFrame:
+        return deciding_states(states)
+
     def apply(self, batch: Batch) -> None:
         if batch.is_new_to(self.states):
-            upsert_by_id(self.states, batch.rows, "alarm_id", deciding_states, batch.progress)
-        self.board.replace(self._current_board(), progress=batch.progress)
+            ids = batch.rows.select("alarm_id")
+            buckets = self.states.partitions_of(batch.rows.withColumn("deleted", F.lit(True)))
+            stored = with_same_id(self.states.read([UNCLEARED, *buckets]), ids, "alarm_id")
+            decided = deciding_states(stored.unionByName(batch.rows))
+            others = self.states.read([UNCLEARED]).join(ids, "alarm_id", "left_anti")
+            # Settled states are only added to: an outdated one can never decide again.
+            self.states.replace(others.unionByName(decided), [UNCLEARED], batch.progress)
+        if batch.is_new_to(self.board):
+            self.board.replace(self._current_board(), progress=batch.progress)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -139,19 +162,24 @@ class AlarmBursts(StreamJob):
             F.col("activated_at").alias("ended_at"),
             F.lit(1).alias("fail_count"),
             (F.col(PRIORITY) == CRITICAL).cast("int").alias("critical_count"),
+            "ingested_at",
         )
 
+    def reduce(self, alarms: DataFrame) -> DataFrame:
+        slots = with_slot(alarms, "started_at", f"{BURST_GAP_MINUTES} minutes")
+        return _joined(by_arrival_hour(slots, *STATION, "slot"))
+
     def apply(self, batch: Batch) -> None:
         if batch.is_new_to(self.bursts):
-            slots = with_slot(batch.rows, "started_at", f"{BURST_GAP_MINUTES} minutes")
             touched = self._dates_within_reach(batch.rows)
-            self.bursts.merge(_joined(slots, "slot"), self._join_near, touched, batch.progress)
+            self.bursts.merge(batch.rows, self._join_near, touched, batch.progress)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
     def _join_near(self, bursts: DataFrame) -> DataFrame:
-        return _joined(with_session_start(bursts, STATION, self.gap), "session_start")
+        sessions = with_session_start(bursts, STATION, self.gap)
+        return _joined(sessions.groupBy(*STATION, "session_start"))
 
     def _dates_within_reach(self, alarms: DataFrame) -> list[str]:
         """The dates around the new alarms, and the end dates of longer bursts that cover them."""
@@ -167,14 +195,10 @@ class AlarmBursts(StreamJob):
         return dates + self.bursts.partitions_of(self.bursts.read(later).where(covers))
 
 
-def _joined(bursts: DataFrame, by: str) -> DataFrame:
-    return (
-        bursts.groupBy(*STATION, by)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("fail_count").alias("fail_count"),
-            F.sum("critical_count").alias("critical_count"),
-        )
-        .drop(by)
+def _joined(bursts: GroupedData) -> DataFrame:
+    return bursts.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("fail_count").alias("fail_count"),
+        F.sum("critical_count").alias("critical_count"),
     )

@@ -5,23 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultboard.functions.clock import ZONE_STEP, with_hour, with_slot
 from faultboard.operators.digest import (
+    GROUP,
     HOURLY_COUNTS_SCHEMA,
     LINE_HOUR,
     SECTION_SCHEMA,
-    hourly_counts,
     sections,
-    sum_counts,
     top_faults,
 )
-from faultboard.operators.joins import measured
 from faultboard.operators.periods import in_shifts
 from faultboard.settings import GATE_HOURS, ZONE
 from faultboard.sinks.stored import StoredTable, by_date
 from faultboard.sources.alarms import STATION
 from faultboard.sources.faults import fault_events
 from faultboard.sources.schemas import ALARMS, PRESS_FILES
-from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
+from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob, by_arrival_hour
 
 
 def stream_hourly_fault_counts(
@@ -39,19 +38,20 @@ def stream_digest(
 
 
 def stream_shift_counts(
-    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Stream the tables into each shift's running station totals, ready at handover."""
     return ShiftTotals(spark, output).replay(tables, batches)
 
 
-def add_counts(table: StoredTable, counts: DataFrame, batch: Batch) -> None:
-    """Add a batch's ``fail_count`` to the stored one, once; all other columns are the key."""
+def add_counts(table: StoredTable, batch: Batch, *counts: str) -> None:
+    """Add a batch's ``counts`` to the stored ones, once; all other columns are the key."""
     if batch.is_new_to(table):
-        keys = [name for name in table.schema.names if name != "fail_count"]
-        touched = table.partitions_of(counts)
+        keys = [name for name in table.schema.names if name not in counts]
+        sums = [F.sum(name).alias(name) for name in counts]
+        touched = table.partitions_of(batch.rows)
         progress = {**batch.progress, "touched": touched}
-        table.merge(counts, lambda rows: sum_counts(rows, *keys), touched, progress)
+        table.merge(batch.rows, lambda rows: rows.groupBy(*keys).agg(*sums), touched, progress)
 
 
 class FaultStream(StreamJob):
@@ -60,7 +60,7 @@ class FaultStream(StreamJob):
     sources = (ALARMS, PRESS_FILES)
 
     def select(self, alarms: DataFrame, files: DataFrame) -> DataFrame:
-        return fault_events(alarms, files).drop("source_id", "ingested_at", "priority", "serial_no")
+        return fault_events(alarms, files).drop("source_id", "priority", "serial_no")
 
 
 class HourlyCounts(FaultStream):
@@ -71,8 +71,12 @@ class HourlyCounts(FaultStream):
         layout = by_date("fault_date", "window_start")
         self.counts = self.table("counts", HOURLY_COUNTS_SCHEMA, layout)
 
+    def reduce(self, events: DataFrame) -> DataFrame:
+        groups = by_arrival_hour(with_hour(events, "fault_at"), *LINE_HOUR, *GROUP)
+        return groups.agg(F.sum("fail_count").alias("fail_count"))
+
     def apply(self, batch: Batch) -> None:
-        add_counts(self.counts, hourly_counts(batch.rows), batch)
+        add_counts(self.counts, batch, "fail_count")
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -90,7 +94,7 @@ class DigestArchive(HourlyCounts):
         super().apply(batch)
         if batch.is_new_to(self.archive):
             dates, keys = self.counts.progress["touched"], list(LINE_HOUR)
-            revised = hourly_counts(batch.rows).select(*keys).distinct()
+            revised = batch.rows.select(*keys).distinct()
             counts = self.counts.read(dates).join(revised, keys, "left_semi")
             unchanged = self.archive.read(dates).join(revised, keys, "left_anti")
             rows = unchanged.unionByName(sections(top_faults(counts, keys), keys))
@@ -115,10 +119,16 @@ class ShiftTotals(FaultStream):
         schema = "line_name string, shift_end timestamp_ntz, station_name string, fail_count bigint"
         self.totals = self.table("totals", schema, by_date("shift_date", "shift_end"))
 
+    def reduce(self, events: DataFrame) -> DataFrame:
+        counted = events.where(F.col("fail_count") > 0)
+        slots = with_slot(counted, "fault_at", ZONE_STEP, end_included=True)
+        sums = by_arrival_hour(slots, *STATION, "slot").agg(
+            F.sum("fail_count").alias("fail_count"), F.max("fault_at").alias("fault_at")
+        )
+        return in_shifts(sums, "fault_at", self.zone, self.gate_hours)
+
     def apply(self, batch: Batch) -> None:
-        counted = batch.rows.where(F.col("fail_count") > 0)
-        events = in_shifts(counted, "fault_at", self.zone, self.gate_hours)
-        add_counts(self.totals, measured(sum_counts(events, *STATION, "shift_end")), batch)
+        add_counts(self.totals, batch, "fail_count")
 
     def result(self) -> DataFrame:
         return self.totals.read()

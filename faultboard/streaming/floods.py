@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import from_instant, to_instant
+from faultboard.functions.clock import with_slot
 from faultboard.functions.names import names_line
-from faultboard.operators.rows import first_row
 from faultboard.settings import FLOOD_ABOVE, FLOOD_MINUTES
-from faultboard.sinks.scratch import materialize
 from faultboard.sinks.stored import by_date
 from faultboard.sources.alarms import SOURCE, is_urgent, with_fault_names
 from faultboard.sources.schemas import ALARMS
-from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
+from faultboard.streaming.counts import add_counts
+from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob, by_arrival_hour
 
-LANDING_DELAY = "1 hour"
-ALERT_SCHEMA = "line_name string, slot_start timestamp_ntz, deliveries bigint, urgent_count bigint"
-
-# The state is a few rows per line, and each of its partitions costs a file in every batch.
-STATE_PARTITIONS = 8
+SLOT_SCHEMA = "line_name string, slot_start timestamp_ntz, deliveries bigint, urgent_count bigint"
 
 
 def stream_flood_alerts(
@@ -33,40 +28,32 @@ def stream_flood_alerts(
 class FloodAlerts(StreamJob):
     """Adds a slot to ``alerts`` as soon as it overflows, and updates it while it goes on filling.
 
-    Arrival times only move forward, so Spark can hold the open slots behind a watermark. A slot is
-    forgotten once arrivals are ``LANDING_DELAY`` past it; a file that lands even later is ignored.
+    The counts of all ``slots`` are kept, so a line whose files lag gets its alerts all the same.
     """
 
     sources = (ALARMS,)
-    needs_arrival_order = True
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str | None = None):
-        super().__init__(spark.newSession(), output)
-        self.spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-        self.spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-        self.alerts = self.table("alerts", ALERT_SCHEMA, by_date("alert_date", "slot_start"))
+        super().__init__(spark, output)
+        self.slots = self.table("slots", SLOT_SCHEMA, by_date("slot_date", "slot_start"))
+        self.alerts = self.table("alerts", SLOT_SCHEMA, by_date("alert_date", "slot_start"))
 
     def select(self, alarms: DataFrame) -> DataFrame:
-        return (
-            with_fault_names(alarms.where(names_line(F.col(SOURCE))))
-            .withColumn("arrival", to_instant(F.col("ingested_at")))
-            .withWatermark("arrival", LANDING_DELAY)
-            .groupBy("line_name", F.window("arrival", f"{FLOOD_MINUTES} minutes"))
-            .agg(F.count("*").alias("deliveries"), F.count_if(is_urgent()).alias("urgent_count"))
-            .where(F.col("deliveries") > FLOOD_ABOVE)
-            .withColumn("slot_start", from_instant(F.col("window.start")))
+        on_lines = with_fault_names(alarms.where(names_line(F.col(SOURCE))))
+        return on_lines.select("line_name", "ingested_at", is_urgent().alias("is_urgent"))
+
+    def reduce(self, alarms: DataFrame) -> DataFrame:
+        slotted = with_slot(alarms, "ingested_at", f"{FLOOD_MINUTES} minutes", "slot_start")
+        return by_arrival_hour(slotted, "line_name", "slot_start").agg(
+            F.count("*").alias("deliveries"), F.count_if("is_urgent").alias("urgent_count")
         )
 
     def apply(self, batch: Batch) -> None:
-        # Reading a batch is what saves Spark's state, so it is read once, even if seen before.
-        overflowing = materialize(batch.rows)
-        if batch.is_new_to(self.alerts) and (dates := self.alerts.partitions_of(overflowing)):
-            self.alerts.merge(overflowing, _fullest, dates, batch.progress)
+        add_counts(self.slots, batch, "deliveries", "urgent_count")
+        if batch.is_new_to(self.alerts):
+            dates = self.slots.progress["touched"]
+            overflowing = self.slots.read(dates).where(F.col("deliveries") > FLOOD_ABOVE)
+            self.alerts.replace(overflowing, dates, batch.progress)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-
-def _fullest(alerts: DataFrame) -> DataFrame:
-    return first_row(alerts, ["line_name", "slot_start"], [F.desc("deliveries")])

@@ -1,54 +1,68 @@
 """What the streaming jobs share: starting, resuming and replaying."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from faultboard.functions.clock import EPOCH, duration, hour_number, moment
 from faultboard.sinks.files import Folder
-from faultboard.sinks.scratch import output_folder, scratch_scope
+from faultboard.sinks.scratch import materialize, output_folder, scratch_scope
 from faultboard.sinks.stored import UNPARTITIONED, Layout, StoredTable
 from faultboard.sources.schemas import Table
 from faultboard.sources.tables import read_stream, read_table
-from faultboard.streaming.history import LANDING, land, waiting_periods
 
 SOURCE_NOTE = "source.txt"
+CUTS_NOTE = "cuts.json"
 
-# Bounds on the work that a stop can undo: the most files in a batch, the usual steps of a replay.
-FILES_PER_BATCH = 1000
+# Bounds on the work that a stop can undo: the most files that are read at once, and the usual
+# number of batches that a replay cuts their rows into.
+FILES_PER_READ = 1000
 REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop Spark hands out the last one again, under the same number."""
+    """A period of arrival within a micro-batch, and the numbers of both.
+
+    After a stop, the batches of the last micro-batch come again under the same numbers.
+    """
 
     rows: DataFrame
-    number: int
+    position: tuple[int, int]
 
     @property
     def progress(self) -> dict:
         """The note to publish with a table's update for this batch."""
-        return {"batch": self.number}
+        return {"position": list(self.position)}
 
     def is_new_to(self, table: StoredTable) -> bool:
         """Whether ``table`` still lacks this batch."""
-        return table.progress.get("batch", -1) < self.number
+        return tuple(table.progress.get("position", ())) < self.position
+
+
+def by_arrival_hour(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows by ``keys``, keeping ``ingested_at`` to the hour for cutting them into batches."""
+    hour = moment(EPOCH) + hour_number(F.col("ingested_at")) * duration(hours=1)
+    return rows.groupBy(*keys, hour.alias("ingested_at"))
 
 
 class StreamJob(ABC):
     """A stream from the plant tables into stored tables below ``output``, exactly once.
 
+    The tables are read where they lie, and Spark's checkpoint alone decides which files are new.
     A job with several tables updates last the one that it derives the others' changes from, or
     derives the others wholly from it, so that a stop between two tables does no harm.
     """
 
     sources: Sequence[Table]
-    needs_arrival_order = False
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
@@ -56,7 +70,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def select(self, *streams: DataFrame) -> DataFrame:
-        """Turn one stream per source into the single stream that the batches are cut from."""
+        """Turn one stream per source into a single one that has ``ingested_at``."""
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Shrink a micro-batch, keeping ``ingested_at``. This is the only pass over its files."""
+        return rows
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
@@ -69,9 +87,6 @@ class StreamJob(ABC):
     def prepare(self, tables: str) -> None:
         """Called before the stream starts or resumes."""
 
-    def finish(self) -> None:
-        """Called when no more input will come."""
-
     def table(
         self, name: str, schema: StructType | str, layout: Layout = UNPARTITIONED
     ) -> StoredTable:
@@ -79,79 +94,71 @@ class StreamJob(ABC):
         return StoredTable(self.spark, self.output / name, schema, layout)
 
     def follow(
-        self, tables: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+        self,
+        tables: str,
+        every: str | None = None,
+        files_per_read: int = FILES_PER_READ,
+        batches: int = 1,
     ) -> StreamingQuery:
         """Start or resume on tables that grow by new files, which are read oldest first.
 
-        With an interval such as ``"1 minute"`` the query keeps running; without one it stops when
-        it has caught up.
+        The rows of each read are applied in up to so many ``batches``, in order of arrival. With an
+        interval such as ``"1 minute"`` the query keeps running; without one it stops when it has
+        caught up.
         """
+        if batches < 1:
+            raise ValueError("a stream needs at least one batch")
         # A stream would read a missing column as nulls, so the tables are checked first.
         for source in self.sources:
             read_table(self.spark, tables, source)
+        self._bind_to(str(tables))
         self.prepare(tables)
-        return self._start(tables, every, files_per_batch)
-
-    def replay(self, tables: str, batches: int = 1) -> DataFrame:
-        """Stream all that the tables hold through the job and return the result.
-
-        The tables are streamed where they lie, unless the job needs its rows in order of arrival
-        or there are too few files for that many ``batches``. Then the rows are handed over by
-        period of arrival. Either way, a replay that was stopped goes on where it was.
-        """
-        if batches < 1:
-            raise ValueError("a replay needs at least one batch")
-        history = {source.name: read_table(self.spark, tables, source) for source in self.sources}
-        files = max(len(rows.inputFiles()) for rows in history.values())
-        if earlier := self._earlier_source():
-            in_place = earlier == str(tables)
-        else:
-            in_place = files >= batches and not self.needs_arrival_order
-
-        self.prepare(tables)
-        if in_place:
-            self._start(tables, None, min(files // batches, FILES_PER_BATCH)).awaitTermination()
-        else:
-            self._replay_by_period(history, batches)
-        self.finish()
-        return self.result()
-
-    def _replay_by_period(self, history: Mapping[str, DataFrame], periods: int) -> None:
-        folder = Folder(self.spark, self.output / "replay")
-        waiting = waiting_periods(history, folder, periods)
-        running = self._start(folder / f"{LANDING}/*", every="0 seconds")
-        try:
-            running.processAllAvailable()
-            for period in waiting:
-                land(period, folder)
-                running.processAllAvailable()
-        finally:
-            running.stop()
-
-    def _start(
-        self, tables: str, every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        # The checkpoint knows files by path, so it would take the same rows elsewhere for new.
-        earlier = self._earlier_source()
-        if earlier is None:
-            self.output.write_text(SOURCE_NOTE, str(tables))
-        elif earlier != str(tables):
-            raise ValueError(f"{self.output.path} is fed from {earlier}; choose another output")
-
-        streams = (read_stream(self.spark, tables, one, files_per_batch) for one in self.sources)
+        streams = (read_stream(self.spark, tables, one, files_per_read) for one in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(*streams)
-            .writeStream.foreachBatch(self._take)
-            .outputMode(self.output_mode)
+            .writeStream.foreachBatch(lambda rows, number: self._take(rows, number, batches))
             .option("checkpointLocation", self.output / "checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def _take(self, rows: DataFrame, number: int) -> None:
-        with scratch_scope():
-            self.apply(Batch(rows, number))
+    def replay(self, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Catch up on all that the tables hold and the output has not seen; return the result."""
+        self.follow(tables, batches=batches).awaitTermination()
+        return self.result()
 
-    def _earlier_source(self) -> str | None:
-        return self.output.read_text(SOURCE_NOTE) if self.output.find(SOURCE_NOTE) else None
+    def _bind_to(self, tables: str) -> None:
+        """The checkpoint knows files by path, so it would take the same rows elsewhere for new."""
+        if not self.output.has(SOURCE_NOTE):
+            self.output.write_text(SOURCE_NOTE, tables)
+        elif (earlier := self.output.read_text(SOURCE_NOTE)) != tables:
+            raise ValueError(f"{self.output.path} is fed from {earlier}; choose another output")
+
+    def _take(self, rows: DataFrame, number: int, batches: int) -> None:
+        with scratch_scope():
+            reduced = materialize(self.reduce(rows))
+            periods = pairwise([None, *self._cuts(reduced, number, batches), None])
+            for index, period in enumerate(periods):
+                self.apply(Batch(reduced.where(_arrived(*period)), (number, index)))
+
+    def _cuts(self, rows: DataFrame, number: int, batches: int) -> list[datetime]:
+        """The times that divide a micro-batch, noted down so that a restart cuts it alike."""
+        noted = json.loads(self.output.read_text(CUTS_NOTE)) if self.output.has(CUTS_NOTE) else {}
+        if noted.get("number") == number:
+            return list(map(datetime.fromisoformat, noted["cuts"]))
+        cuts = []
+        if batches > 1:
+            first, last = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+            if first != last:
+                cuts = [first + (last - first) / batches * step for step in range(1, batches)]
+        note = {"number": number, "cuts": list(map(str, cuts))}
+        self.output.write_text(CUTS_NOTE, json.dumps(note), replace=True)
+        return cuts
+
+
+def _arrived(after: datetime | None, until: datetime | None) -> Column:
+    """Whether a row arrived in a period; the first period also takes rows without that time."""
+    arrival = F.col("ingested_at")
+    in_time = arrival <= moment(until) if until else F.lit(True)
+    return in_time & (arrival > moment(after)) if after else in_time | arrival.isNull()

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from faultboard.functions.clock import duration, moment, with_hour
 from faultboard.operators.digest import LINE_HOUR, sum_counts
-from faultboard.operators.joins import measured
+from faultboard.operators.rows import stack
 from faultboard.sinks.loads import BY_ARRIVAL
+from faultboard.sinks.scratch import materialize
 from faultboard.sinks.stored import by_date
 from faultboard.sources.alarms import urgent
 from faultboard.sources.schemas import ALARMS
@@ -25,8 +26,15 @@ LATE_SCHEMA = (
 def stream_late_alarms(
     spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Stream the alarms into counts that close two hours after their hour, and count the late."""
-    return ClosingCounts(spark, output).replay(tables, batches)
+    """Stream the alarms into counts that close two hours after their hour, and count the late.
+
+    The end of the input closes the hours that are still open; to leave them open, follow the stream
+    instead. Either can go on later with the same output.
+    """
+    job = ClosingCounts(spark, output)
+    job.replay(tables, batches)
+    job.close_all()
+    return job.result()
 
 
 def closing_time() -> Column:
@@ -39,15 +47,18 @@ class ClosingCounts(StreamJob):
 
     The clock is the newest ``ingested_at``. A watermark on event time would not do: a controller
     whose clock runs ahead would close everyone's hours early, and late rows would just vanish.
+
+    Only its own arrival time makes a row late. Should a file land out of order with rows that were
+    on time for an hour already closed, they are counted beside it in ``supplements``.
     """
 
     sources = (ALARMS,)
-    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.open = self.table("open", COUNTS_SCHEMA)
         self.closed = self.table("closed", COUNTS_SCHEMA, by_date("fault_date", "window_start"))
+        self.supplements = self.table("supplements", COUNTS_SCHEMA)
         self.late = self.table("late", LATE_SCHEMA, BY_ARRIVAL)
 
     @property
@@ -58,34 +69,45 @@ class ClosingCounts(StreamJob):
     def select(self, alarms: DataFrame) -> DataFrame:
         return with_hour(urgent(alarms), "activated_at").select(*LATE_SCHEMA.names)
 
+    def prepare(self, tables: str) -> None:
+        """Complete a ``close_all`` that was stopped, before new rows change the open hours."""
+        under_way = (table.progress.get("closing") for table in (self.supplements, self.closed))
+        if [self.open.version, "all"] in under_way:
+            self.close_all()
+
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.open):
             return
-        # Should a file land out of order, its rows for hours already written are late as well.
-        is_late = F.greatest("ingested_at", moment(self.clock)) > closing_time()
+        is_late = (F.col("ingested_at") > closing_time()).eqNullSafe(True)
         if batch.is_new_to(self.late):
             self.late.append(batch.rows.where(is_late), batch.progress)
-
-        hours = measured(
-            batch.rows.groupBy(*LINE_HOUR).agg(
-                F.count_if(~is_late).alias("fail_count"), F.max("ingested_at").alias("arrival")
-            )
-        )
-        (clock,) = hours.agg(F.greatest(F.max("arrival"), moment(self.clock))).first()
-        on_time = hours.where(F.col("fail_count") > 0).drop("arrival")
-        counts = sum_counts(self.open.read().unionByName(on_time), *LINE_HOUR)
+        (clock,) = batch.rows.agg(F.greatest(F.max("ingested_at"), moment(self.clock))).first()
+        on_time = batch.rows.where(~is_late).select(*LINE_HOUR, F.lit(1).alias("fail_count"))
+        counts = materialize(sum_counts(self.open.read().unionByName(on_time), *LINE_HOUR))
         is_over = closing_time() < moment(clock)
-        if batch.is_new_to(self.closed):
-            self.closed.append(counts.where(is_over), batch.progress)
+        self._close(counts.where(is_over), "due")
         self.open.replace(counts.where(~is_over), progress={**batch.progress, "clock": str(clock)})
 
-    def finish(self) -> None:
-        remaining = self.open.read()
-        if not self.closed.progress.get("ended"):
-            self.closed.append(remaining, {"ended": True})
-        self.open.replace(remaining.limit(0), progress={"clock": str(datetime.max)})
+    def close_all(self) -> None:
+        """Close the open hours because the input has ended. The clock stays where it is."""
+        if self.open.partitions:
+            self._close(self.open.read(), "all")
+            self.open.replace(self.open.read([]))
 
     def result(self) -> DataFrame:
-        on_time = self.closed.read().withColumnRenamed("fail_count", "on_time_count")
-        late = self.late.read().groupBy(*LINE_HOUR).agg(F.count("*").alias("late_count"))
-        return on_time.join(late, list(LINE_HOUR), "full").fillna(0)
+        on_time = (table.read() for table in (self.closed, self.supplements, self.open))
+        late = self.late.read().select(*LINE_HOUR, F.lit(True).alias("is_late"))
+        on_time_count = F.zeroifnull(F.sum("fail_count")).alias("on_time_count")
+        hours = stack(*on_time, late).groupBy(*LINE_HOUR)
+        return hours.agg(on_time_count, F.count("is_late").alias("late_count"))
+
+    def _close(self, counts: DataFrame, which: str) -> None:
+        """Write hours out, once for each version of ``open``, which the caller then replaces."""
+        step, keys = [self.open.version, which], list(LINE_HOUR)
+        if self.closed.progress.get("closing") == step:
+            return
+        written = self.closed.read(self.closed.partitions_of(counts))
+        again = counts.join(written, keys, "left_semi")
+        if self.supplements.progress.get("closing") != step and not again.isEmpty():
+            self.supplements.append(again, {"closing": step})
+        self.closed.append(counts.join(written, keys, "left_anti"), {"closing": step})

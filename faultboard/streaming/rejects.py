@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, with_slot
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled, stack
 from faultboard.settings import END_TEST
+from faultboard.sinks.scratch import materialize
 from faultboard.sinks.stored import by_date
 from faultboard.sources.faults import press_faults, result_faults
 from faultboard.sources.schemas import PRESS_FILES, RESULTS
-from faultboard.streaming.job import Batch, StreamJob
+from faultboard.streaming.job import REPLAY_BATCHES, Batch, StreamJob
 
 FOLLOW_HOURS = 8
 EVENT_KEY = ["fault_source", "source_id"]
@@ -24,7 +26,7 @@ MATCH_SCHEMA = (
 
 
 def stream_reject_end_tests(
-    spark: SparkSession, tables: str, *, batches: int = 1, output: str | None = None
+    spark: SparkSession, tables: str, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Stream the tables into each press reject's end-test failures of the next eight hours.
 
@@ -49,7 +51,12 @@ class RejectFollowUp(StreamJob):
     def select(self, files: DataFrame, results: DataFrame) -> DataFrame:
         end_tests = results.where(F.col("station_name") == END_TEST)
         events = stack(press_faults(files), result_faults(end_tests, F.col("parameter_name")))
-        return filled(events, "serial_no", "fault_at").select(*self.events.schema.names)
+        followed = filled(events, "serial_no", "fault_at")
+        return followed.select(*self.events.schema.names, "ingested_at")
+
+    def reduce(self, events: DataFrame) -> DataFrame:
+        deliveries = events.groupBy(*self.events.schema.names)
+        return deliveries.agg(F.min("ingested_at").alias("ingested_at"))
 
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.events):
@@ -57,7 +64,7 @@ class RejectFollowUp(StreamJob):
         time, reach = F.col("fault_at"), duration(hours=FOLLOW_HOURS)
         around = batch.rows.withColumn("fault_at", F.explode(F.array(time - reach, time + reach)))
         known = self.events.read(self.events.partitions_of(around))
-        new = batch.rows.distinct().join(known, EVENT_KEY, "left_anti")
+        new = materialize(batch.rows.drop("ingested_at").join(known, EVENT_KEY, "left_anti"))
         if batch.is_new_to(self.matches):
             for_new_rejects = _matches(_rejects(new), _failures(known.unionByName(new)))
             for_known_rejects = _matches(_rejects(known), _failures(new))
@@ -86,7 +93,10 @@ def _failures(events: DataFrame) -> DataFrame:
 
 
 def _matches(rejects: DataFrame, failures: DataFrame) -> DataFrame:
-    """Join on serial and clock hour, so that a placeholder serial meets only its own hours."""
+    """Join on serial and clock hour, so that a placeholder serial meets only its own hours.
+
+    Where it still has many rejects in one hour, those are spread over tasks.
+    """
     hours_later = F.explode(F.sequence(F.lit(0), F.lit(FOLLOW_HOURS)))
     waiting = (
         with_slot(rejects, "rejected_at", "1 hour")
@@ -94,6 +104,7 @@ def _matches(rejects: DataFrame, failures: DataFrame) -> DataFrame:
         .withColumn("slot", F.col("slot") + F.col("hours_later") * duration(hours=1))
     )
     waited = F.col("recorded_at") - F.col("rejected_at")
-    return waiting.join(with_slot(failures, "recorded_at", "1 hour"), ["serial_no", "slot"]).where(
+    tested = with_slot(failures, "recorded_at", "1 hour")
+    return balanced_join(waiting, tested, ["serial_no", "slot"]).where(
         (waited > duration(hours=0)) & (waited <= duration(hours=FOLLOW_HOURS))
     )

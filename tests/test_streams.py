@@ -1,10 +1,14 @@
 """The streams give the batch answer however their input is split, ordered or interrupted."""
 
+import os
+
 import pytest
 
+from faultboard.jobs import STREAMS
 from faultboard.streaming import sql
 from faultboard.streaming.alarms import (
     AlarmBursts,
+    FirstDeliveries,
     OpenAlarmBoard,
     stream_alarm_bursts,
     stream_alarm_dedup,
@@ -21,18 +25,16 @@ from faultboard.streaming.job import StreamJob
 from faultboard.streaming.late import ClosingCounts, stream_late_alarms
 from faultboard.streaming.rejects import RejectFollowUp, stream_reject_end_tests
 from tests.comparing import assert_matches, each_job, rows_of
-from tests.plant import add_files, alarm, at, press_file, result, scatter
-from tests.stopping import run_with_stops
+from tests.plant import add_files, alarm, at, press_file, read_rows, result, scatter
+from tests.stopping import run_with_stops, stopping
 
-IN_ANY_ORDER = {
+STATEMENTS = {
     stream_hourly_fault_counts: sql.STREAM_HOURLY_FAULT_COUNTS,
     stream_digest: sql.STREAM_DIGEST,
     stream_shift_counts: sql.STREAM_SHIFT_COUNTS,
     stream_open_alarms: sql.STREAM_OPEN_ALARMS,
     stream_alarm_bursts: sql.STREAM_ALARM_BURSTS,
     stream_reject_end_tests: sql.STREAM_REJECT_END_TESTS,
-}
-IN_ARRIVAL_ORDER = {
     stream_late_alarms: sql.STREAM_LATE_ALARMS,
     stream_alarm_dedup: sql.STREAM_ALARM_DEDUP,
     stream_flood_alerts: sql.STREAM_FLOOD_ALERTS,
@@ -51,26 +53,62 @@ def deliver(spark, tmp_path, output):
     return catch_up
 
 
-@each_job(IN_ANY_ORDER | IN_ARRIVAL_ORDER)
+@each_job(STATEMENTS)
 def test_matches_statement_though_stopped_at_every_step(spark, sample, output, job, statement):
-    rows = run_with_stops(lambda: job(spark, sample, batches=3, output=output))
-    assert_matches(rows, sample, statement)
+    assert_matches(run_with_stops(lambda: job(spark, sample, output=output)), sample, statement)
+    assert list(output.glob("*/_versions/0000000003.json"))
 
 
 @pytest.mark.usefixtures("as_if_large")
-@each_job(IN_ANY_ORDER)
+@each_job(STATEMENTS)
 def test_shuffled_files_are_streamed_where_they_lie(spark, awkward, tmp_path, job, statement):
     tables = scatter(awkward, tmp_path / "tables", files=6)
-    assert_matches(job(spark, tables, batches=3, output=tmp_path), tables, statement)
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
-    assert not (tmp_path / "replay").exists()
-
-
-@pytest.mark.usefixtures("as_if_large")
-@each_job(IN_ARRIVAL_ORDER)
-def test_shuffled_files_are_put_in_order_first(spark, awkward, tmp_path, job, statement):
-    tables = scatter(awkward, tmp_path, files=6)
-    assert_matches(job(spark, tables, batches=5), tables, statement)
+    stream = STREAMS[job.__name__](spark, tmp_path)
+    running = stream.follow(tables, files_per_read=2)
+    running.awaitTermination()
+    assert_matches(stream.result(), tables, statement)
+    rows_read = [batch.numInputRows for batch in running.recentProgress]
+    assert len(rows_read) == 3
+    assert sum(rows_read) <= sum(len(read_rows(tables, table.name)) for table in stream.sources)
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_second_run_takes_a_new_file_however_old_it_looks(spark, tmp_path, output, files):
+    for hour in range(files):
+        tables = add_files(tmp_path, scada_alarms=[alarm("10:30", arrived=f"1{hour}:40")])
+    assert rows_of(stream_digest(spark, tables, output=output), "fail_count") == [(files,)] * 2
+    add_files(tmp_path, scada_alarms=[alarm("10:30")])
+    os.utime(max((tmp_path / "scada_alarms.parquet").iterdir()), (0, 10**9))
+    stream_digest(spark, tables, output=output)
+    assert rows_of(spark.read.parquet(f"{output}/archive"), "fail_count") == [(files + 1,)] * 2
+
+
+def test_replayed_output_goes_live_and_an_earlier_delivery_wins(spark, deliver, tmp_path, output):
+    first, second = alarm("10:00", alarm_id=1), alarm("11:00", alarm_id=-(2**40))
+    stream_alarm_dedup(spark, add_files(tmp_path, scada_alarms=[first, second]), output=output)
+    again = [{**one, "ingested_at": at("10:30")} for one in (first, second)]
+    job = deliver(FirstDeliveries, scada_alarms=[*again, alarm("12:00", alarm_id=3)])
+    kept = [(-(2**40), at("10:30")), (1, at("10:00")), (3, at("12:00"))]
+    assert rows_of(job.result(), "alarm_id", "ingested_at") == kept
+
+
+def test_restart_with_other_batches_keeps_the_cuts_of_the_stopped_run(spark, tmp_path, output):
+    alarms = [alarm("00:30", arrived=f"1{hour}:00") for hour in range(9)]
+    tables = add_files(tmp_path, scada_alarms=alarms)
+    with stopping(lambda name: name.endswith("2.json")), pytest.raises(Exception, match="Stopped"):
+        stream_hourly_fault_counts(spark, tables, batches=4, output=output)
+    rows = stream_hourly_fault_counts(spark, tables, batches=2, output=output)
+    assert rows_of(rows, "fail_count") == [(9,)]
+
+
+def test_end_of_the_input_closes_hours_but_makes_no_later_row_late(spark, tmp_path, output):
+    tables = add_files(tmp_path, scada_alarms=[alarm("10:30")])
+    stream_late_alarms(spark, tables, output=output)
+    more = [alarm("10:40"), alarm("10:50", arrived="14:00"), alarm("15:30")]
+    add_files(tmp_path, scada_alarms=more)
+    rows = rows_of(stream_late_alarms(spark, tables, output=output))
+    assert rows == [("ROTR01", at("10:00"), 2, 1), ("ROTR01", at("15:00"), 1, 0)]
+    assert rows_of(spark.read.parquet(f"{output}/closed"), "fail_count") == [(1,), (1,)]
 
 
 def test_running_stream_picks_up_new_files(spark, tmp_path, output):
@@ -115,6 +153,12 @@ def test_flood_builds_up_across_restarts(deliver):
         assert rows_of(job.result()) == [("ROTR01", at("10:00"), total, 10)]
 
 
+def test_flood_in_a_file_that_lags_two_hours_still_alerts(deliver):
+    deliver(FloodAlerts, scada_alarms=[alarm("12:00", source="DU02-STTR02-050")])
+    job = deliver(FloodAlerts, scada_alarms=[alarm("10:00")] * 30)
+    assert rows_of(job.result()) == [("ROTR01", at("10:00"), 30, 30)]
+
+
 def test_board_drops_a_station_and_an_older_change_does_not_bring_it_back(deliver):
     raised = alarm("10:00")
     assert deliver(OpenAlarmBoard, scada_alarms=[raised]).result().count() == 1
