@@ -2,15 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import moment
 from faultboard.functions.numbers import finite
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import filled
-from faultboard.plans.models.training import logistic_regression, train_and_score
+from faultboard.plans.models.training import logistic_regression, sparse_vector, train_and_score
 from faultboard.settings import END_TEST, TRAINING_CUT
 from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import save_table
@@ -19,7 +18,6 @@ from faultboard.sources.schemas import RESULTS
 from faultboard.sources.tables import read_table
 
 PARAMETER = ["station_name", "parameter_name"]
-MAX_FEATURES = 256
 MAX_DEVIATIONS = 5.0
 
 
@@ -69,33 +67,26 @@ def _earlier_readings(results: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def _scales(readings: DataFrame) -> DataFrame:
-    """The most widely measured parameters, each with its feature ``slot``, mean and deviation."""
-    chosen = (
+    """Every parameter that varies, with its feature ``slot``, mean and deviation.
+
+    One task numbers them: they are as many as the model has weights.
+    """
+    return (
         readings.groupBy(*PARAMETER)
-        .agg(
-            F.count("*").alias("units"),
-            F.avg("value").alias("mean"),
-            F.stddev("value").alias("deviation"),
-        )
+        .agg(F.avg("value").alias("mean"), F.stddev("value").alias("deviation"))
         .where(finite(F.col("deviation")) > 0)
-        .orderBy(F.desc("units"), *PARAMETER)
-        .limit(MAX_FEATURES)
+        .withColumn("slot", F.row_number().over(Window.orderBy(*PARAMETER)) - 1)
     )
-    listed = chosen.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("scales"))
-    return listed.select(F.posexplode("scales").alias("slot", "scale")).select("slot", "scale.*")
 
 
 def _with_features(units: DataFrame, readings: DataFrame, scales: DataFrame) -> DataFrame:
-    """Add the ``features`` vector, in which a missing reading counts as an average one."""
+    """Add the sparse ``features`` vector, in which a missing reading counts as an average one."""
     deviations = (F.col("value") - F.col("mean")) / F.col("deviation")
     clipped = F.greatest(F.lit(-MAX_DEVIATIONS), F.least(F.lit(MAX_DEVIATIONS), deviations))
     scaled = balanced_join(readings, scales, PARAMETER).withColumn("value", clipped)
-    in_slot = [
-        F.zeroifnull(F.max(F.when(F.col("slot") == slot, F.col("value"))))
-        for slot in range(max(scales.count(), 1))
-    ]
-    return (
-        units.join(scaled.select("serial_no", "slot", "value"), "serial_no", "left")
-        .groupBy(*units.columns)
-        .agg(array_to_vector(F.array(*in_slot)).alias("features"))
+    entries = scaled.groupBy("serial_no").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries")
     )
+    known = F.coalesce("entries", F.array())
+    features = sparse_vector(max(scales.count(), 1), known["slot"], known["value"])
+    return units.join(entries, "serial_no", "left").withColumn("features", features).drop("entries")

@@ -23,8 +23,16 @@ from faultboard.sources.tables import read_table
 
 STATION_SLOTS = 64
 SHAPE = ("travel_mm", "peak_kn", *ZONES)
-MIN_BASELINE_STROKES = 30
-ANOMALY_SCORE = 2.5
+ANOMALY_SCORE = 5.0
+
+# A press's own curves weigh as much as its station's on all lines when it has this many.
+POOLED_CURVES = 30
+
+# The quartiles of a normal distribution are this many deviations apart.
+QUARTILE_DEVIATIONS = 1.349
+
+# A figure is taken to vary by at least this share of the usual travel or peak force.
+MIN_SPREAD = 0.02
 
 
 def press_reject_classifier(
@@ -77,53 +85,63 @@ def press_curve_anomalies(
 ) -> DataFrame:
     """Score each accepted stroke against its press's normal curve, as an early warning.
 
-    A curve is reduced to its travel, its peak and the mean force in each sixth of its length.
-    ``score`` is the root mean square of their distances from normal, in standard deviations, and
-    ``oddest_figure`` names the largest. The normal curves are stored at ``output``. A stroke with
-    no usable curve or nothing to be compared with has a null score.
+    A curve is reduced to its travel, its peak and the mean force in each sixth of its length; a
+    short one is judged on the figures that it has. ``score`` is the distance of ``oddest_figure``
+    from normal, in deviations. Normal is set by medians and quartiles, so a defect stays odd until
+    a quarter of all strokes have it. The normal curves are stored at ``output``. A stroke with no
+    figure that can be compared has a null score and flag.
     """
     figures = curve_figures(read_table(spark, tables, PRESS_CURVES))
-    shape = F.when(F.col("valid_samples") >= len(ZONES), F.struct(*SHAPE)).alias("shape")
     stroke = ["file_id", *STATION, "last_modified_at"]
     listed = listed_strokes(read_table(spark, tables, PRESS_FILES)).where(~F.col("rejected"))
+    shape = (finite(F.col(figure)).alias(figure) for figure in SHAPE)
     accepted = materialize(
-        listed.dropDuplicates(["file_id"]).join(figures, "file_id").select(*stroke, shape)
+        listed.dropDuplicates(["file_id"]).join(figures, "file_id").select(*stroke, *shape)
     )
     normal = save_table(normal_curves(accepted), output_folder(spark, output))
 
-    def squared_distance(figure: str) -> Column:
-        usual = F.col("usual")[figure]
-        distance = F.try_divide(F.col("shape")[figure] - usual["mean"], usual["deviation"])
-        return finite(distance * distance).alias(figure)
+    def distance(figure: str) -> Column:
+        usual = F.col("usual")
+        full_scale = usual["travel_mm" if figure == "travel_mm" else "peak_kn"]["median"]
+        spread = F.greatest(usual[figure]["deviation"], MIN_SPREAD * F.abs(full_scale))
+        return F.try_divide(F.abs(F.col(figure) - usual[figure]["median"]), spread)
 
-    squares = F.array(*SHAPE)
-    compared = sum(F.col(figure).isNotNull().cast("int") for figure in SHAPE)
-    score = F.round(F.sqrt(F.try_divide(sum(map(F.zeroifnull, SHAPE)), compared)), SCORE_DIGITS)
-    oddest_place = F.array_position(squares, F.array_max(squares)).cast("int")
+    worst = F.array_max("distances")
+    oddest_place = F.array_position("distances", worst).cast("int")
     return (
         balanced_join(accepted, normal, STATION, "left")
-        .select(*stroke, *map(squared_distance, SHAPE))
+        .withColumn("distances", F.array(*map(distance, SHAPE)))
         .select(
             *stroke,
-            score.alias("score"),
-            F.coalesce(score > ANOMALY_SCORE, F.lit(False)).alias("anomalous"),
+            F.round(worst, SCORE_DIGITS).alias("score"),
+            (worst > ANOMALY_SCORE).alias("anomalous"),
             F.get(F.lit(list(SHAPE)), oddest_place - 1).alias("oddest_figure"),
         )
     )
 
 
 def normal_curves(accepted: DataFrame) -> DataFrame:
-    """Per press, the ``usual`` mean and deviation of each figure in ``shape``.
+    """Per press, the ``usual`` median and robust deviation of each figure.
 
-    A press with few curves borrows those of its station on all lines.
+    They are blended with those of its station on all lines, the more so the fewer curves it has.
     """
 
-    def spread(figure: str) -> Column:
-        value = F.col("shape")[figure]
-        return F.struct(F.avg(value).alias("mean"), F.stddev(value).alias("deviation"))
+    def summary(figure: str) -> Column:
+        low, median, high = (F.percentile_approx(figure, [0.25, 0.5, 0.75])[n] for n in range(3))
+        deviation = ((high - low) / QUARTILE_DEVIATIONS).alias("deviation")
+        return F.struct(F.count(figure).alias("curves"), median.alias("median"), deviation)
+
+    def blended(figure: str) -> Column:
+        own, pooled = F.col("own")[figure], F.col("pooled")[figure]
+        weight = own["curves"] / (own["curves"] + POOLED_CURVES)
+        mixed = (
+            (weight * F.zeroifnull(own[name]) + (1 - weight) * pooled[name]).alias(name)
+            for name in ("median", "deviation")
+        )
+        return F.struct(*mixed).alias(figure)
 
-    usual = F.struct(*(spread(figure).alias(figure) for figure in SHAPE))
-    presses = accepted.groupBy(*STATION).agg(F.count("shape").alias("curves"), usual.alias("own"))
-    stations = accepted.groupBy("station_name").agg(usual.alias("pooled"))
-    chosen = F.coalesce(F.when(F.col("curves") >= MIN_BASELINE_STROKES, F.col("own")), "pooled")
-    return presses.join(stations, "station_name").select(*STATION, "curves", chosen.alias("usual"))
+    summaries = F.struct(*(summary(figure).alias(figure) for figure in SHAPE))
+    presses = accepted.groupBy(*STATION).agg(F.count("*").alias("curves"), summaries.alias("own"))
+    stations = accepted.groupBy("station_name").agg(summaries.alias("pooled"))
+    usual = F.struct(*map(blended, SHAPE)).alias("usual")
+    return presses.join(stations, "station_name").select(*STATION, "curves", usual)

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultboard.sinks.files import Folder, unique_name
 
@@ -16,6 +18,14 @@ UNINFORMED_SCORE = 0.5
 SCORE_DIGITS = 6
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A feature vector from rising ``indices``. JSON is the only way to build one without a UDF."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
+
+
 def logistic_regression() -> LogisticRegression:
     """A lightly regularised model; its loss is convex, so partitioning cannot change the fit."""
     return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)

@@ -179,14 +179,28 @@ def test_clusters_are_tight_repeatable_and_rightly_measured(spark, request, plan
     assert_same_rows(rows_of(station_fault_profiles(spark, tables)), rows)
 
 
-def test_anomalies_flag_the_dented_curve_only(spark, tmp_path):
+@pytest.mark.parametrize("dents, sound", [(1, 300), (10, 290), (1, 39), (50, 250)])
+def test_anomalies_flag_the_dented_curves_only(spark, tmp_path, dents, sound):
     random = Random(2)
-    dented = [force - 4 * (8 <= place < 12) for place, force in enumerate(ramp(random))]
-    shapes = [dented, None, [math.nan] * 9, *(ramp(random) for _ in range(300))]
+    shapes = [None, [math.nan] * 9, [0.1, 0.2], *(ramp(random) for _ in range(dents + sound))]
+    for shape in shapes[3 : 3 + dents]:
+        shape[8:12] = [0.0] * 4
     files = [press_file("10:00", "OK", file_id=number) for number in range(len(shapes))]
     curves = [{"file_id": n, "step_mm": 0.5, "force_kn": shape} for n, shape in enumerate(shapes)]
     tables = write_tables(tmp_path, press_files=files * 2, press_curves=curves)
-    scored = press_curve_anomalies(spark, tables)
-    assert scored.count() == len(shapes)
-    assert rows_of(scored.where("anomalous"), "file_id", "oddest_figure") == [(0, "zone_3_kn")]
-    assert rows_of(scored.where("score IS NULL"), "file_id") == [(1,), (2,)]
+    scored = rows_of(press_curve_anomalies(spark, tables), "file_id", "anomalous", "oddest_figure")
+    assert [row[1] for row in scored] == [None, None, True, *[True] * dents, *[False] * sound]
+    assert {row[2] for row in scored[3 : 3 + dents]} == {"zone_3_kn"}
+
+
+def test_end_test_model_finds_the_one_telling_parameter_among_hundreds(spark, tmp_path):
+    random, rows = Random(5), []
+    for unit in range(700):
+        fails, tested = unit % 2, AFTER_CUT if unit < 150 else BEFORE_CUT
+        rows.append(result(tested, f"SN{unit}", verdict="NOK" if fails else "OK"))
+        for number in range(320):
+            value = random.gauss(3 * fails * (number == 319), 1)
+            reading = {"parameter_name": f"P{number:03}", "measured_value": value}
+            rows.append(result(tested.replace(hour=1), f"SN{unit}", station_name="050", **reading))
+    tables = write_tables(tmp_path, station_results=rows)
+    assert separation(end_test_failure_model(spark, tables), "failed") > 0.85
