@@ -11,11 +11,13 @@ from faultboard.settings import SHIFT, Report
 # The report's headings, and how it prints values that would break a line.
 FAULTS_TITLE = "Fail Count by Parameter:"
 PARETO_TITLE = "Fails by Station Pareto:"
+ORIGINS_TITLE = "Fails by Hairpin Station:"
 SHIFT_TITLE = "Shift Summary (Last Shift)"
 HEADERS = {
     "fail_count": "COUNT",
     "station_name": "STATION_NAME",
     "parameter_name": "PARAMETER_NAME",
+    "origin_no": "ORIGIN_STATION",
 }
 MISSING = "None"
 ESCAPES = {"\t": r"\t", "\r": r"\r", "\n": r"\n"}
@@ -24,6 +26,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm"
 
 FAULT_FIELDS = ("fail_count", "station_name", "parameter_name")
 STATION_FIELDS = ("fail_count", "station_name")
+ORIGIN_FIELDS = ("fail_count", "station_name", "origin_no")
 
 
 def _cell(value: Column) -> Column:
@@ -79,12 +82,17 @@ def period_label(start: Column, end: Column, zone: str) -> Column:
     return F.concat(first, F.lit(" to "), last, F.lit(f" ({zone})"))
 
 
-def report_blocks(report: Report, period: Column) -> Column:
+def report_blocks(report: Report, period: Column, with_origins: bool = False) -> Column:
     """One report as chat blocks: the fault table and the station Pareto between two dividers.
 
-    The rows come from the array columns ``<report>_faults`` and ``<report>_stations``.
+    The rows come from the array columns ``<report>_faults`` and ``<report>_stations``, and those of
+    an optional third table from ``<report>_origins``.
     """
     heading = [_block("section", F.lit(f"*{SHIFT_TITLE}*"))] if report == SHIFT else []
+    origins = [
+        _block("section", F.lit(f"*{ORIGINS_TITLE}*")),
+        _table_block(F.col(f"{report.name}_origins"), ORIGIN_FIELDS),
+    ]
     return F.array(
         _block("divider"),
         *heading,
@@ -92,6 +100,7 @@ def report_blocks(report: Report, period: Column) -> Column:
         _table_block(F.col(f"{report.name}_faults"), FAULT_FIELDS),
         _block("section", F.lit(f"*{PARETO_TITLE}*")),
         _table_block(F.col(f"{report.name}_stations"), STATION_FIELDS),
+        *(origins if with_origins else []),
         _block("divider"),
     )
 

@@ -30,6 +30,7 @@ from faultboard.plans.counts.estimates import (
 )
 from faultboard.plans.ingest.alarm_feed import alarm_feed_ingest
 from faultboard.plans.ingest.alarm_table import alarm_changes_merge
+from faultboard.plans.ingest.end_to_end import raw_to_report_run
 from faultboard.plans.ingest.hourly_table import (
     hourly_counts_corrections,
     hourly_counts_incremental,
@@ -53,7 +54,7 @@ from faultboard.plans.reports.hourly import (
     top_faults_per_line_hour,
 )
 from faultboard.plans.reports.live import fault_digest_run, shift_summary_run
-from faultboard.plans.reports.messages import digest_messages
+from faultboard.plans.reports.messages import all_station_messages, digest_messages
 from faultboard.plans.reports.replay import digest_replay, shift_replay
 from faultboard.plans.reports.teams import configured_digests
 from faultboard.plans.trends.changes import (
@@ -66,13 +67,16 @@ from faultboard.plans.trends.ranking import (
     fault_hour_of_day_profile,
     fault_pareto_cumulative,
 )
+from faultboard.plans.units.flow import line_bottlenecks, unit_build_records
 from faultboard.plans.units.genealogy import (
     failed_unit_root_lots,
     fault_origin_counts,
+    hourly_fault_origins,
     lot_containment,
 )
 from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, parameter_capability
 from faultboard.plans.units.rates import retest_recoveries, shift_fault_rates
+from faultboard.plans.units.readings import end_test_correlations, parameter_drift
 from faultboard.streaming.alarms import (
     AlarmBursts,
     FirstDeliveries,
@@ -106,6 +110,7 @@ JOBS = {
         digest_replay,
         shift_replay,
         digest_messages,
+        all_station_messages,
         configured_digests,
         alarm_counts_by_station,
         multi_station_rejects,
@@ -123,6 +128,7 @@ JOBS = {
         alarm_changes_merge,
         hourly_counts_corrections,
         hourly_counts_incremental,
+        raw_to_report_run,
         silent_lines,
         arrival_delays,
         source_quality_report,
@@ -158,6 +164,11 @@ JOBS = {
         failed_unit_root_lots,
         fault_origin_counts,
         lot_containment,
+        hourly_fault_origins,
+        line_bottlenecks,
+        unit_build_records,
+        parameter_drift,
+        end_test_correlations,
         fault_count_forecast,
         press_curve_anomalies,
         press_reject_classifier,

@@ -5,6 +5,7 @@ costs a few steps at most and plans stay short.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,55 +17,60 @@ from faultboard.operators.rows import stack
 from faultboard.sinks.scratch import materialize
 
 STEPS_PER_QUERY = 7
+PIECES_PER_QUERY = 16
+
+# A table of longer strides is made only if it cannot exceed this many times the edges.
+STRIDE_BUDGET = 4
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``source`` in ``starts``, every other ``target`` it leads to, and the fewest ``hops``.
 
-    In a bill of materials most edges leave the top two layers. Those are crossed by two plain
-    joins, and only the much smaller rest of the graph is closed by iteration. ``edges`` is read
-    several times, so it should be stored and free of repeats.
+    ``edges`` is read several times, so it should be stored and free of repeats.
     """
-    steps = edges.withColumn("hops", F.lit(1))
-    first = materialize(balanced_join(steps, starts.select("source"), ["source"], "left_semi"))
-    second = materialize(_chain(first, steps))
-    further = _chain(second, shortest_paths(_below_top(_below_top(edges))))
-    return _fewest_hops(first.unionByName(second).unionByName(further))
-
+    first = balanced_join(edges, starts.select("source"), ["source"], "left_semi")
+    return continued(first, edges).where(F.col("source") != F.col("target"))
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` between all connected pairs of different nodes; cycles do no harm.
 
-    Each pass doubles the length that is covered: a longer shortest path begins with one of exactly
-    the covered length. So a graph of depth d takes about log2(d) passes.
-    """
-    paths = materialize(edges.withColumn("hops", F.lit(1)))
-    covered = 1
-    while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
-        paths = materialize(_fewest_hops(paths.unionByName(_chain(longest, paths))))
-        covered *= 2
-    return paths
+def continued(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct ``first`` hops, and all that ``edges`` lead on to, with the fewest ``hops``.
 
+    The ``source`` of a first hop is only a label, so many nodes can share one. A frontier spreads
+    from those hops, and each pass stores just the pairs that are new, so cycles end by themselves.
 
-def _below_top(edges: DataFrame) -> DataFrame:
-    """The edges that continue another edge."""
-    ends = edges.select(F.col("target").alias("source")).distinct()
-    return measured(balanced_join(edges, ends, ["source"], "left_semi"))
+    The frontier moves by strides: the pairs joined by a walk of exactly some length. That length
+    doubles for as long as the table of strides stays linear in the edges. So a chain of n nodes
+    takes log2(n) passes, and parts of the graph that are never reached add only linear work.
+    """
+    reached = materialize(first.select("source", "target", F.lit(1).alias("hops")))
+    strides, stride, covered = edges, 1, 1
+    budget, pair = STRIDE_BUDGET * edges.count(), ["source", "target"]
+    for passes in count(1):
+        frontier = reached.where(F.col("hops") > covered - stride)
+        found = _chain(frontier, strides).groupBy(*pair).agg((F.min("hops") + stride).alias("hops"))
+        new = materialize(found.join(reached, pair, "left_anti"))
+        reached, covered = reached.unionByName(new), covered + stride
+        if new.where(F.col("hops") == covered).isEmpty():
+            return reached
+        if passes % PIECES_PER_QUERY == 0:
+            reached = materialize(reached)
+        if covered == 2 * stride and _chain_count(strides) <= budget:
+            strides, stride = materialize(_chain(strides, strides).distinct()), covered
 
 
 def _chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Every path in ``heads`` continued by every path in ``tails`` that starts at its end."""
-    onward = tails.select(
-        F.col("source").alias("target"), F.col("target").alias("end"), F.col("hops").alias("more")
-    )
-    return balanced_join(heads, onward, ["target"]).select(
-        "source", F.col("end").alias("target"), (F.col("hops") + F.col("more")).alias("hops")
-    )
-
-
-def _fewest_hops(paths: DataFrame) -> DataFrame:
-    leaving = paths.where(F.col("source") != F.col("target"))
-    return leaving.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+    """Every row of ``heads`` with its ``target`` moved along each of the ``tails`` from there."""
+    onward = tails.select(F.col("source").alias("target"), F.col("target").alias("end"))
+    joined = balanced_join(heads, onward, ["target"])
+    return joined.withColumn("target", F.col("end")).select(*heads.columns)
+
+
+def _chain_count(edges: DataFrame) -> float:
+    """The number of rows that chaining ``edges`` to themselves would make."""
+    ends = F.stack(F.lit(2), "source", F.lit(True), "target", F.lit(False)).alias("node", "leaves")
+    through = F.count_if("leaves").cast("double") * F.count_if(~F.col("leaves"))
+    nodes = edges.select(ends).groupBy("node").agg(through.alias("through"))
+    return nodes.agg(F.sum("through")).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

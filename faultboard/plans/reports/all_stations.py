@@ -53,12 +53,16 @@ def all_station_shift_summary(
     return save_table(rows, output_folder(spark, output), by_date("report_date", "shift_end"))
 
 
-def _sections(events: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    counts = sum_counts(events.where(F.col("fail_count") > 0), *keys, *GROUP)
-    failed_units = (
+def end_test_units(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the distinct units that failed the end test, as that station's ``fail_count``."""
+    return (
         filled(events, "serial_no")
         .where(F.col("station_name") == END_TEST)
         .groupBy(*keys, "station_name")
         .agg(F.count_distinct("serial_no").alias("fail_count"))
     )
-    return sections(top_faults(counts, keys, limit), keys, station_totals=failed_units)
+
+
+def _sections(events: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    counts = sum_counts(events.where(F.col("fail_count") > 0), *keys, *GROUP)
+    return sections(top_faults(counts, keys, limit), keys, end_test_units(events, keys))

@@ -1,13 +1,13 @@
 """The chat message of every logged run and line."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultboard.functions.clock import moment
-from faultboard.functions.layout import message_json, period_label, report_blocks
+from faultboard.functions.clock import moment, on_dates
+from faultboard.functions.layout import ORIGIN_FIELDS, message_json, period_label, report_blocks
 from faultboard.operators.digest import (
     GROUP,
     section_arrays,
@@ -15,6 +15,7 @@ from faultboard.operators.digest import (
     sum_counts,
     top_faults_by_report,
 )
+from faultboard.operators.origins import origin_counts
 from faultboard.operators.periods import (
     at_shift_end,
     covered,
@@ -22,20 +23,25 @@ from faultboard.operators.periods import (
     run_hours,
     window_start,
 )
-from faultboard.settings import GATE_HOURS, HOURLY, SHIFT, ZONE, Report
+from faultboard.operators.rows import filled
+from faultboard.plans.reports.all_stations import end_test_units
+from faultboard.settings import GATE_HOURS, HOURLY, INSERT_PRESS, SHIFT, ZONE, Report
 from faultboard.sinks.outbox import queue_messages
 from faultboard.sinks.scratch import materialize, output_folder
-from faultboard.sources.faults import read_fault_events
-from faultboard.sources.schemas import RUNS
+from faultboard.sources.faults import read_all_fault_events, read_fault_events
+from faultboard.sources.schemas import LINKS, RUNS
 from faultboard.sources.tables import read_table
 
 LINE_RUN = ["line_name", "as_of"]
+DIGEST = [*LINE_RUN, "report"]
 
 
 def digest_messages(
     spark: SparkSession,
     tables: str,
     *,
+    first_day: date | None = None,
+    last_day: date | None = None,
     zone: str = ZONE,
     gate_hours: Sequence[int] = GATE_HOURS,
     output: str | None = None,
@@ -43,54 +49,119 @@ def digest_messages(
     """Queue a ready-to-post JSON message for every logged run and every line that has faults.
 
     A message holds the hourly digest, followed by the shift summary in gate hours. A run without
-    faults still gets its message, with bare table headers. Messages that the outbox ``output``
-    already holds are not queued again.
+    faults still gets its message, with bare table headers. Runs can be limited to a range of UTC
+    dates. Messages that the outbox ``output`` already holds are not queued again.
     """
     events = read_fault_events(spark, tables)
-    runs = read_table(spark, tables, RUNS).select(
-        "run_id", "as_of", at_shift_end(zone, gate_hours).alias("ends_shift")
+    runs = _runs(spark, tables, first_day, last_day, at_shift_end(zone, gate_hours))
+    counts = sum_counts(_in_runs(events, runs, first_day, last_day), *DIGEST, *GROUP)
+    rows = sections(top_faults_by_report(counts, LINE_RUN), DIGEST)
+    digests = _due(events, runs).join(section_arrays(rows, LINE_RUN), LINE_RUN, "left")
+    return _queued(digests, _blocks(zone, with_origins=False), output).select(
+        "run_id",
+        "line_name",
+        _total(HOURLY, "faults").alias("hourly_total"),
+        F.when(F.col("ends_shift"), _total(SHIFT, "faults")).alias("shift_total"),
+        F.size("blocks").alias("block_count"),
+        message_json(F.col("blocks")).alias("message"),
+    )
+
+
+def all_station_messages(
+    spark: SparkSession,
+    tables: str,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    zone: str = ZONE,
+    gate_hours: Sequence[int] = GATE_HOURS,
+    output: str | None = None,
+) -> DataFrame:
+    """Queue the full report as a message for every logged run and line, like ``digest_messages``.
+
+    It adds the seven test stations, counts the end test by failed units, and has a third table of
+    failed units by the station that formed their parts; the shift summary leaves the press out of
+    that one. ``totals`` holds the sum of each table.
+    """
+    events = filled(read_all_fault_events(spark, tables), "fault_at")
+    runs = _runs(spark, tables, first_day, last_day, at_shift_end(zone, gate_hours))
+    in_runs, counted = _in_runs(events, runs, first_day, last_day), F.col("fail_count") > 0
+    top = top_faults_by_report(sum_counts(in_runs.where(counted), *DIGEST, *GROUP), LINE_RUN)
+    rows = sections(top, DIGEST, station_totals=end_test_units(in_runs, DIGEST))
+    digests = (
+        _due(events.where(counted), runs)
+        .join(section_arrays(rows, LINE_RUN), LINE_RUN, "left")
+        .join(_origin_arrays(in_runs, read_table(spark, tables, LINKS)), LINE_RUN, "left")
     )
-    messages = materialize(_compose(_digest_per_run(events, runs), zone))
-    queue_messages(
-        messages.select("run_id", "line_name", "as_of", "blocks"),
-        output_folder(spark, output),
-        keys=["run_id", "line_name"],
+    hourly, shift = (
+        F.array(*(_total(report, section) for section in ("faults", "stations", "origins")))
+        for report in (HOURLY, SHIFT)
     )
-    return messages.select(
+    return _queued(digests, _blocks(zone, with_origins=True), output).select(
         "run_id",
         "line_name",
-        "hourly_total",
-        "shift_total",
-        F.size("blocks").alias("block_count"),
+        _with_shift_part(hourly, shift).alias("totals"),
         message_json(F.col("blocks")).alias("message"),
     )
 
 
-def _digest_per_run(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every run and line with its section arrays, which are null if nothing failed."""
+def _runs(
+    spark: SparkSession,
+    tables: str,
+    first_day: date | None,
+    last_day: date | None,
+    ends_shift: Column,
+) -> DataFrame:
+    runs = read_table(spark, tables, RUNS).where(on_dates(F.col("as_of"), first_day, last_day))
+    return runs.select("run_id", "as_of", ends_shift.alias("ends_shift"))
+
+
+def _in_runs(
+    events: DataFrame, runs: DataFrame, first_day: date | None, last_day: date | None
+) -> DataFrame:
+    """Each event once per report that covers it; none looks back as far as a day."""
+    in_reach = on_dates(F.col("fault_at"), first_day and first_day - timedelta(days=1), last_day)
     hours = run_hours(runs, HOURLY).unionByName(run_hours(runs.where("ends_shift"), SHIFT))
-    counts = sum_counts(covered(events, "fault_at", hours), *LINE_RUN, "report", *GROUP)
-    rows = sections(top_faults_by_report(counts, LINE_RUN), [*LINE_RUN, "report"])
+    return covered(events.where(in_reach), "fault_at", hours)
+
+
+def _due(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run with every line that has ever had an event."""
     lines = events.select("line_name").distinct()
-    due = join_runs_between(lines, runs, moment(datetime.min), moment(datetime.max))
-    return due.join(section_arrays(rows, LINE_RUN), LINE_RUN, "left")
+    return join_runs_between(lines, runs, moment(datetime.min), moment(datetime.max))
+
+
+def _origin_arrays(in_runs: DataFrame, links: DataFrame) -> DataFrame:
+    def listed(report: Report) -> Column:
+        row = F.when(F.col("report") == report.name, F.struct("row_no", *ORIGIN_FIELDS))
+        return F.sort_array(F.collect_list(row)).alias(f"{report.name}_origins")
 
+    shown = (F.col("report") == HOURLY.name) | (F.col("station_name") != INSERT_PRESS)
+    counts = origin_counts(in_runs.where(shown), links, DIGEST)
+    return counts.groupBy(*LINE_RUN).agg(listed(HOURLY), listed(SHIFT))
 
-def _compose(digests: DataFrame, zone: str) -> DataFrame:
-    def blocks(report: Report) -> Column:
+
+def _blocks(zone: str, with_origins: bool) -> Column:
+    def of(report: Report) -> Column:
         as_of = F.col("as_of")
-        return report_blocks(report, period_label(window_start(as_of, report), as_of, zone))
+        period = period_label(window_start(as_of, report), as_of, zone)
+        return report_blocks(report, period, with_origins)
 
-    def total(report: Report) -> Column:
-        counts = F.col(f"{report.name}_faults.fail_count")
-        return F.zeroifnull(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b))
+    return _with_shift_part(of(HOURLY), of(SHIFT))
 
-    ends_shift = F.col("ends_shift")
-    shift_blocks = F.when(ends_shift, blocks(SHIFT)).otherwise(F.array())
-    return digests.select(
-        "run_id",
-        *LINE_RUN,
-        total(HOURLY).alias("hourly_total"),
-        F.when(ends_shift, total(SHIFT)).alias("shift_total"),
-        F.concat(blocks(HOURLY), shift_blocks).alias("blocks"),
-    )
+
+def _with_shift_part(hourly: Column, shift: Column) -> Column:
+    return F.concat(hourly, F.when(F.col("ends_shift"), shift).otherwise(F.array()))
+
+
+def _total(report: Report, section: str) -> Column:
+    counts = F.col(f"{report.name}_{section}.fail_count")
+    return F.zeroifnull(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b))
+
+
+def _queued(digests: DataFrame, blocks: Column, output: str | None) -> DataFrame:
+    """Put the digests in the outbox, and return them with their ``blocks``."""
+    messages = materialize(digests.withColumn("blocks", blocks))
+    outbox = output_folder(digests.sparkSession, output)
+    queue_messages(messages.select("run_id", *LINE_RUN, "blocks"), outbox, ["run_id", "line_name"])
+    return messages

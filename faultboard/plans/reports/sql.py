@@ -93,7 +93,7 @@ all_events AS (
 )"""
 
 
-def _with_end_test_units(events: str, keys: str, limit: int) -> str:
+def _with_end_test_units(events: str, keys: str, limit: int | str) -> str:
     """``numbered``: the digests of ``events``, with the end test counted by failed units."""
     return f"""
 counts AS (
@@ -261,3 +261,37 @@ counts AS (
 SELECT config_id, as_of, section, row_no, station_name, parameter_name, fail_count
 FROM ({top_faults("counts", "config_id, as_of, section", "row_limit")})
 """
+
+ALL_STATION_MESSAGE_TOTALS = f"""
+WITH {_ALL_EVENTS},
+reports AS (
+    SELECT run_id, as_of, lookback, row_limit
+    FROM report_runs, (VALUES (1, 20), (8, 10)) AS kinds(lookback, row_limit)
+    WHERE lookback = 1 OR {local_hour("as_of")} IN (5, 15)
+),
+in_runs AS (
+    FROM all_events JOIN reports
+      ON fault_at > date_trunc('hour', as_of - to_hours(lookback)) AND fault_at <= as_of
+),
+{_with_end_test_units("in_runs", "run_id, line_name, lookback, row_limit", "row_limit")},
+shown AS (
+    FROM numbered
+    UNION ALL BY NAME
+    SELECT run_id, line_name, lookback, 'origins' AS section, station_name,
+           nullif(regexp_extract(origin_station, '^ *([0-9]{{1,9}}) *$', 1), '')::INT AS origin_no,
+           count(DISTINCT serial_no) AS fail_count
+    FROM in_runs LEFT JOIN component_links ON parent_serial = serial_no
+    WHERE station_name IN ('050', '065') OR (station_name = '040' AND lookback = 1)
+    GROUP BY ALL
+),
+due AS (
+    FROM reports, (SELECT DISTINCT line_name FROM all_events WHERE counted IS NOT NULL),
+         (VALUES (1, 'faults'), (2, 'stations'), (3, 'origins')) AS sections(place, section)
+),
+sums AS (
+    SELECT run_id, line_name, lookback, place, coalesce(sum(fail_count), 0)::BIGINT AS total
+    FROM due LEFT JOIN shown USING (run_id, line_name, lookback, section)
+    GROUP BY ALL
+)
+SELECT run_id, line_name, list(total ORDER BY lookback, place) AS totals FROM sums GROUP BY ALL
+"""

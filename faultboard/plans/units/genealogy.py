@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultboard.functions.clock import with_hour
 from faultboard.functions.names import station_number
-from faultboard.operators.graphs import reachable
-from faultboard.operators.joins import balanced_join, measured
+from faultboard.operators.digest import LINE_HOUR
+from faultboard.operators.graphs import continued, reachable
+from faultboard.operators.joins import balanced_join
 from faultboard.operators.origins import origin_counts
 from faultboard.operators.rows import filled, stack
 from faultboard.settings import END_TEST, LOT_PREFIX, UNIT_PREFIX
@@ -32,42 +34,81 @@ def fault_origin_counts(
         .agg(F.count("*").alias("link_rows"))
     )
     save_table(unreadable, output_folder(spark, output))
-    rejects = press_faults(filled(read_table(spark, tables, PRESS_FILES), "line_name"))
-    return origin_counts(stack(rejects, read_test_failures(spark, tables)), links, ["line_name"])
+    return origin_counts(_failures(spark, tables), links, ["line_name"])
+
+
+def hourly_fault_origins(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hour's failed units at stations 40, 50 and 65 by the station that formed their parts.
+
+    A unit counts in every hour in which it fails, and there as in ``fault_origin_counts``.
+    """
+    failures = with_hour(_failures(spark, tables), "fault_at")
+    counts = origin_counts(failures, read_table(spark, tables, LINKS), LINE_HOUR)
+    return counts.select(*LINE_HOUR, "row_no", "station_name", "origin_no", "fail_count")
 
 
 def failed_unit_root_lots(spark: SparkSession, tables: str) -> DataFrame:
     """Trace each unit that failed the end test to the bought lots that it came from.
 
     A root is an item that nothing went into. A unit that reaches none has one row of nulls.
+
+    One search from all failed units together finds the items that matter. A second goes back up
+    through only those, from their roots, so that no row pairs a unit with an intermediate lot.
     """
-    parts = _parts(spark, tables)
-    failed = materialize(_failed_units(spark, tables))
-    made = parts.select(F.col("source").alias("target")).distinct()
-    roots = materialize(parts.select("target").distinct().join(made, "target", "left_anti"))
-    traces = balanced_join(reachable(failed, parts), roots, ["target"], "left_semi")
-    return failed.join(traces, "source", "left").select(
-        F.col("source").alias("serial_no"), F.col("target").alias("root_serial"), "hops"
-    )
+    parts, failed = _parts(spark, tables), materialize(_failed_units(spark, tables))
+    together = failed.select(F.lit(0).alias("source"), F.col("source").alias("target"))
+    involved = continued(together, parts).select(F.col("target").alias("source"))
+    used = balanced_join(parts, involved, ["source"], "left_semi")
+    upward = materialize(used.select("target", "source").toDF("source", "target"))
+    made = upward.select(F.col("target").alias("source")).distinct()
+    roots = materialize(involved.join(made, "source", "left_anti"))
+    traces = reachable(roots, upward).toDF("root_serial", "serial_no", "hops")
+    return failed.toDF("serial_no").join(traces, "serial_no", "left")
 
 
 def lot_containment(spark: SparkSession, tables: str) -> DataFrame:
-    """The size of a recall: the units that each lot went into and how many failed the end test."""
+    """The size of a recall: the units that each lot went into and how many failed the end test.
+
+    Units that were made from the same lots are traced once, as a group with its counts.
+    """
     parts = _parts(spark, tables)
     is_lot = F.col("target").startswith(LOT_PREFIX)
-    units = parts.where(F.col("source").startswith(UNIT_PREFIX)).select("source").distinct()
-    failed = _failed_units(spark, tables).withColumn("failed", F.lit(True))
-    contained = reachable(units, parts).where(is_lot)
-    uses = balanced_join(contained, measured(failed), ["source"], "left", like=parts)
+    # A unit's sets are its own, so what it has in common with others lies one step further.
+    held = parts.where(F.col("source").startswith(UNIT_PREFIX))
+    below = balanced_join(held.where(~is_lot), parts.toDF("target", "below"), ["target"])
+    supplies = materialize(held.where(is_lot).union(below.select("source", "below")).distinct())
+    groups = materialize(_alike_units(supplies, _failed_units(spark, tables)))
+    first = balanced_join(supplies, groups.select("source"), ["source"], "left_semi")
+    uses = balanced_join(continued(first, parts).where(is_lot), groups, ["source"])
     lots = parts.select(F.explode(F.array("source", "target")).alias("target")).where(is_lot)
     return (
         stack(uses, lots)
         .groupBy(F.col("target").alias("lot_serial"))
-        .agg(F.count("source").alias("unit_count"), F.count("failed").alias("failed_units"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("unit_count", "failed_units")))
         .withColumn("fail_rate", F.try_divide("failed_units", "unit_count"))
     )
 
 
+def _alike_units(supplies: DataFrame, failed: DataFrame) -> DataFrame:
+    """One ``source`` for all units with the same targets, told by a 128-bit hash of the set."""
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "target")) for half in ("high", "low")}
+    units = supplies.groupBy("source").agg(*(value.alias(half) for half, value in halves.items()))
+    return (
+        units.join(failed.withColumn("failed", F.lit(True)), "source", "left")
+        .groupBy(*halves)
+        .agg(
+            F.min("source").alias("source"),
+            F.count("*").alias("unit_count"),
+            F.count("failed").alias("failed_units"),
+        )
+    )
+
+
+def _failures(spark: SparkSession, tables: str) -> DataFrame:
+    rejects = press_faults(filled(read_table(spark, tables, PRESS_FILES), "line_name"))
+    return stack(rejects, read_test_failures(spark, tables))
+
+
 def _parts(spark: SparkSession, tables: str) -> DataFrame:
     """One edge from each item to each other item that went into it."""
     links = read_table(spark, tables, LINKS).where(F.col("parent_serial") != F.col("child_serial"))

@@ -154,3 +154,118 @@ SELECT line_name, station_name, parameter_name, count(DISTINCT serial_no) AS fai
 FROM failed JOIN station_results USING (line_name, station_name, parameter_name, serial_no)
 GROUP BY line_name, station_name, parameter_name
 """
+
+HOURLY_FAULT_ORIGINS = """
+WITH failures AS (
+    SELECT line_name, station_name, serial_no, last_modified_at AS failed_at FROM press_files
+    WHERE station_name = '040' AND contains(relative_path, 'NOK')
+    UNION ALL
+    SELECT line_name, station_name, serial_no, recorded_at FROM station_results
+    WHERE station_name IN ('050', '065') AND verdict = 'NOK'
+),
+counts AS (
+    SELECT line_name, date_trunc('hour', failed_at - INTERVAL 1 MICROSECOND) AS window_start,
+           station_name,
+           nullif(regexp_extract(origin_station, '^ *([0-9]{1,9}) *$', 1), '')::INT AS origin_no,
+           count(DISTINCT serial_no) AS fail_count
+    FROM failures LEFT JOIN component_links ON parent_serial = serial_no
+    WHERE line_name IS NOT NULL AND serial_no IS NOT NULL AND failed_at IS NOT NULL
+    GROUP BY ALL
+)
+SELECT line_name, window_start,
+       row_number() OVER (
+           PARTITION BY line_name, window_start
+           ORDER BY fail_count DESC, station_name, origin_no NULLS LAST
+       ) AS row_no,
+       station_name, origin_no, fail_count
+FROM counts
+"""
+
+_SIGHTINGS = """
+sightings AS (
+    FROM (
+        SELECT line_name, serial_no, station_name, last_modified_at AS seen_at,
+               coalesce(contains(relative_path, 'NOK'), false) AS failed
+        FROM press_files
+        UNION ALL
+        SELECT line_name, serial_no, station_name, recorded_at, coalesce(verdict = 'NOK', false)
+        FROM station_results
+    )
+    WHERE serial_no IS NOT NULL AND station_name IS NOT NULL AND seen_at IS NOT NULL
+)"""
+
+LINE_BOTTLENECKS = f"""
+WITH {_SIGHTINGS},
+moves AS (
+    SELECT line_name, lag(station_name) OVER unit AS from_station, station_name AS to_station,
+           lag(seen_at) OVER unit AS left_at, seen_at
+    FROM sightings WHERE line_name IS NOT NULL
+    WINDOW unit AS (PARTITION BY line_name, serial_no ORDER BY seen_at, station_name)
+    QUALIFY from_station <> to_station
+),
+queues AS (
+    SELECT line_name, from_station, to_station,
+           sum(step) OVER (
+               PARTITION BY line_name, from_station, to_station ORDER BY instant
+           ) AS size
+    FROM (SELECT *, unnest([left_at, seen_at]) AS instant, unnest([1, -1]) AS step FROM moves)
+),
+peaks AS (SELECT * EXCLUDE size, max(size)::BIGINT AS peak_waiting FROM queues GROUP BY ALL),
+waits AS (
+    SELECT line_name, from_station, to_station, count(*) AS moves,
+           sum(epoch_us(seen_at) - epoch_us(left_at)) / 1e6 AS total_seconds,
+           median(epoch_us(seen_at) - epoch_us(left_at)) / 1e6 AS median_seconds
+    FROM moves GROUP BY ALL
+)
+SELECT *, row_number() OVER (
+           PARTITION BY line_name ORDER BY total_seconds DESC, from_station, to_station
+       ) AS row_no
+FROM waits JOIN peaks USING (line_name, from_station, to_station)
+"""
+
+UNIT_BUILD_RECORDS = f"""
+WITH {_SIGHTINGS},
+attempts AS (
+    SELECT serial_no, station_name, seen_at, bool_or(failed) AS failed FROM sightings GROUP BY ALL
+),
+visits AS (
+    SELECT serial_no, station_name, min(seen_at) AS first_at, max(seen_at) AS last_at,
+           count(*) AS attempts, NOT arg_max(failed, seen_at) AS passed,
+           ['020', '040', '050', '060', '065', '080', '100', '110', '150', '210'] AS route
+    FROM attempts GROUP BY ALL
+),
+units AS (
+    SELECT serial_no, route, bool_and(passed) AS all_passed, list(station_name) AS visited,
+           coalesce(max(list_position(route, station_name)), 0) AS furthest,
+           list(struct_pack(station_name, first_at, last_at, attempts, passed)
+                ORDER BY first_at, station_name) AS visits
+    FROM visits GROUP BY serial_no, route
+)
+SELECT serial_no, visits,
+       [stop FOR stop IN route[:furthest] IF NOT list_contains(visited, stop)] AS skipped,
+       CASE WHEN NOT all_passed THEN 'failed'
+            WHEN list_has_all(visited, route) THEN 'complete' ELSE 'incomplete' END AS status
+FROM units
+"""
+
+END_TEST_CORRELATIONS = """
+WITH firsts AS (
+    SELECT * FROM station_results
+    WHERE parameter_name IS NOT NULL AND recorded_at IS NOT NULL AND isfinite(measured_value)
+    QUALIFY row_number() OVER (
+        PARTITION BY line_name, serial_no, station_name, parameter_name
+        ORDER BY recorded_at, result_id
+    ) = 1
+),
+pairs AS (
+    SELECT line_name, early.station_name, early.parameter_name,
+           late.parameter_name AS end_parameter, early.measured_value AS x, late.measured_value AS y
+    FROM firsts AS early JOIN firsts AS late USING (line_name, serial_no)
+    WHERE early.station_name <> '210' AND late.station_name = '210'
+      AND early.recorded_at < late.recorded_at
+)
+SELECT line_name, station_name, parameter_name, end_parameter, count(*) AS unit_count,
+       if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation,
+       if(min(x) < max(x) AND min(y) < max(y), regr_slope(y, x), NULL) AS slope
+FROM pairs GROUP BY ALL HAVING unit_count >= 10
+"""

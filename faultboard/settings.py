@@ -13,6 +13,7 @@ INSERT_PRESS = "040"
 TEST_STATIONS = ("050", "060", "065", "080", "100", "110", "210")
 TRACED_STATIONS = ("040", "050", "065")
 END_TEST = "210"
+ROUTE = ("020", "040", "050", "060", "065", "080", "100", "110", "150", "210")
 UNIT_PREFIX = "SN"
 LOT_PREFIX = "LT"
 
@@ -33,6 +34,7 @@ FLOOD_ABOVE = 10
 
 # Fixed default moments (UTC), so that a call without one is repeatable.
 HISTORY_START = datetime(2024, 3, 1)
+DRIFT_CUT = datetime(2024, 3, 8)
 TRAINING_CUT = datetime(2024, 3, 11)
 FORECAST_CUT = datetime(2024, 3, 12)
 AS_OF = datetime(2024, 3, 14, 20, 30)

@@ -25,17 +25,21 @@ def queue_messages(messages: DataFrame, outbox: str, keys: Sequence[str]) -> Non
     """Add the messages that the outbox lacks, as JSON lines in one folder per date of ``as_of``.
 
     New files are written out of sight and then moved in, so the relay never meets half a file and
-    a rerun after a stop adds just the rest.
+    a rerun after a stop adds just the rest. Only the folders of the messages' dates are read.
     """
     spark = messages.sparkSession
     folder = Folder(spark, outbox)
-    if folder.find_last("report_date=*/batch=*"):
-        queued = spark.read.schema(messages.select(*keys).schema).json(folder.path)
-        messages = messages.join(queued.select(*keys), list(keys), "left_anti")
+    dated = messages.withColumn("report_date", F.col("as_of").cast("date"))
+    if folder.find_last("report_date=*"):
+        dates = dated.select("report_date").distinct().collect()
+        names = filter(folder.has, (f"report_date={day}" for (day,) in dates))
+        if paths := [folder / name for name in names]:
+            reader = spark.read.schema(messages.select(*keys).schema)
+            queued = reader.json(paths, recursiveFileLookup=True)
+            dated = dated.join(queued, list(keys), "left_anti")
 
     batch = unique_name()
     drafts = f"_drafts-{batch}"
-    dated = messages.withColumn("report_date", F.col("as_of").cast("date"))
     writer = dated.hint("rebalance", "report_date").write.partitionBy("report_date")
     writer.json(folder / drafts, ignoreNullFields=True)
     for name in folder.find(f"{drafts}/report_date=*"):

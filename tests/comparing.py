@@ -49,6 +49,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_matches(result: DataFrame, tables: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, in any order of rows."""
     actual, expected = result.toArrow(), query(tables, statement)
+    assert len(expected), "the statement gives no rows, so a match would show nothing"
     assert _types(actual) == _types(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 

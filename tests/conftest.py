@@ -36,16 +36,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def sample_named(name: str) -> str:
+    """The folder of one of the sample plants."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Two weeks of a small plant."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_named("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """Enough rows to judge models and estimates by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_named("sf0.1")
 
 
 @pytest.fixture(scope="session")

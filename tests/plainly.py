@@ -50,3 +50,16 @@ def area_under_roc(scored: Iterable[tuple[float, int, int]]) -> float:
         wins += positives[score] * (below + negatives[score] / 2)
         below += negatives[score]
     return wins / (positives.total() * negatives.total())
+
+
+def plain_excursions(steps: Iterable[float], limit: float) -> list[tuple]:
+    """The first, alerting and last place, length and peak of each run of a positive sum."""
+    runs: list[dict[int, float]] = [{}]
+    level = 0.0
+    for place, step in enumerate(steps):
+        if level := max(0.0, level + step):
+            runs[-1][place] = level
+        else:
+            runs.append({})
+    alerts = ((run, [place for place in run if run[place] > limit]) for run in runs)
+    return [(min(run), at[0], max(run), len(run), max(run.values())) for run, at in alerts if at]

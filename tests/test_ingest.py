@@ -4,12 +4,14 @@ import json
 import re
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import moment
 from faultboard.plans.ingest import sql
 from faultboard.plans.ingest.alarm_feed import alarm_feed_ingest
 from faultboard.plans.ingest.alarm_table import alarm_changes_merge, merge_changes
+from faultboard.plans.ingest.end_to_end import raw_to_report_run
 from faultboard.plans.ingest.hourly_table import (
     apply_corrections,
     hourly_counts_corrections,
@@ -18,9 +20,9 @@ from faultboard.plans.ingest.hourly_table import (
 from faultboard.plans.ingest.press_listing import load_listing, press_file_ingest
 from faultboard.sinks.stored import StoredTable, load_table
 from faultboard.sources.schemas import ALARM_CHANGES, ALARMS, PRESS_FILES
-from faultboard.sources.tables import read_table
+from faultboard.sources.tables import SchemaError, read_table
 from tests.comparing import assert_matches, each_job, rows_of
-from tests.plant import add_files, alarm, at, read_rows, write_tables
+from tests.plant import add_files, alarm, at, press_file, read_rows, write_tables
 from tests.stopping import run_with_stops
 
 TIME = "2024-03-14T12:00:00Z"
@@ -91,7 +93,7 @@ def test_matches_statement(spark, tables, job, statement):
     assert_matches(job(spark, tables), tables, statement)
 
 
-@each_job(STATEMENTS)
+@each_job({job: text for job, text in STATEMENTS.items() if job is not hourly_counts_incremental})
 def test_rerun_finishes_a_stopped_load(spark, sample, output, job, statement):
     assert_matches(run_with_stops(lambda: job(spark, sample, output=output)), sample, statement)
 
@@ -154,13 +156,82 @@ def test_late_row_reopens_its_hour_and_no_other_date(spark, tmp_path, output):
             (date(2024, 3, 2), date(2024, 3, 2), 1),
         ]
     assert len(list(output.glob("fault_date=2024-03-02/write=*"))) == 1
-    loads = StoredTable.open(spark, output).progress["loads"]
-    assert loads == ["2024-03-01", "2024-03-02", "2024-03-14"]
+    loads = StoredTable.open(spark, output).progress
+    assert list(loads) == ["load 2024-03-01", "load 2024-03-02", "load 2024-03-14"]
 
 
-def test_loads_one_by_one_give_the_same_counts(spark, awkward):
-    rows = hourly_counts_incremental(spark, awkward, loads_per_step=1)
-    assert_matches(rows, awkward, sql.HOURLY_COUNTS_INCREMENTAL)
+def test_rows_that_land_after_a_run_count_whenever_they_claim_to_have_arrived(
+    spark, tmp_path, output
+):
+    tables = add_files(tmp_path, scada_alarms=[alarm("10:30")])
+    hourly_counts_incremental(spark, tables, output=output)
+    lagging = [press_file("09:10"), press_file("2024-03-12 09:10"), press_file("2024-03-15 00:00")]
+    add_files(tmp_path, scada_alarms=[alarm("10:30")], press_files=lagging)
+    rows = run_with_stops(lambda: hourly_counts_incremental(spark, tables, output=output))
+    assert rows_of(rows, "fail_count") == [(1,), (1,), (1,), (2,)]
+    assert_matches(rows, tables, sql.HOURLY_COUNTS_INCREMENTAL)
+
+
+def test_raw_input_reaches_the_archive_and_every_row_is_accounted_for(spark, tmp_path, output):
+    def message(number: int, alarm_id: object, description: object) -> dict:
+        text = payload(alarm_id=alarm_id, description=description, priority="high")
+        return {"message_id": number, "payload": text, "ingested_at": at("13:00")}
+
+    stored = {"source": "A-B-C", "time": "11:30"}
+    reject = {"line_name": "B", "file_name": None}
+    tables = add_files(
+        tmp_path,
+        scada_alarms=[
+            alarm(description="Outdated", alarm_id=1, **stored),
+            *[alarm(description="Stored", alarm_id=1, arrived="11:40", **stored)] * 2,
+            alarm(description="Withdrawn", alarm_id=2, **stored),
+            alarm("2024-03-01 11:30"),
+        ],
+        alarm_feed=[
+            *(message(1, 1, "Outranked"), message(2, 3, "Outdated"), message(3, 3, "Fed")),
+            *(message(4, 4, 17), message(5, "five", "Invalid")),
+        ],
+        alarm_changes=[
+            alarm(None, alarm_id=2, change_id=1, op="delete"),
+            alarm(None, alarm_id=1, change_id=2, op="ping"),
+        ],
+        press_files=[
+            press_file("10:10", relative_path="NOK\\a", **reject),
+            press_file("11:10", relative_path="NOK/a", **reject),
+            press_file("11:10", relative_path=None),
+        ],
+    )
+    archive = run_with_stops(lambda: raw_to_report_run(spark, tables, output=output))
+    assert rows_of(archive.where("line_name = 'B'").drop("line_name", "window_start")) == [
+        ("faults", 1, "040", "Short-Stab", 1),
+        ("faults", 2, "C", "Fed", 1),
+        ("faults", 3, "C", "Stored", 1),
+        ("stations", 1, "C", None, 2),
+        ("stations", 2, "040", None, 1),
+    ]
+    assert rows_of(load_table(spark, output / "account")) == [
+        ("alarm_changes", 2, 1, 0, 1),
+        ("alarm_feed", 5, 2, 2, 1),
+        ("press_files", 3, 1, 1, 1),
+        ("scada_alarms", 5, 2, 3, 0),
+    ]
+    reasons = rows_of(load_table(spark, output / "quarantine/alarms"), "reason")
+    assert reasons == [("bad_id",), ("unknown_op",)]
+
+    change = alarm(description="Fed", alarm_id=1, change_id=3, op="upsert", **stored)
+    revised = raw_to_report_run(spark, add_files(tmp_path, alarm_changes=[change]), output=output)
+    assert ("Fed", 2) in rows_of(revised, "parameter_name", "fail_count")
+    superseded = [folder.name for folder in (output / "archive/_superseded").iterdir()]
+    assert superseded == ["report_date=2024-03-14"]
+    assert StoredTable.open(spark, output / "press_files").version == 1
+
+
+def test_no_report_is_published_if_a_stage_fails(spark, tmp_path, output):
+    tables = write_tables(tmp_path, scada_alarms=[alarm("10:00")])
+    (tmp_path / "press_files.parquet").write_bytes((tmp_path / "stations.parquet").read_bytes())
+    with pytest.raises(SchemaError):
+        raw_to_report_run(spark, tables, output=output)
+    assert not (output / "archive").exists()
 
 
 def test_corrections_reach_the_table_and_can_be_applied_again(spark, awkward, output):

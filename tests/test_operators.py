@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultboard.functions.clock import EPOCH, duration, moment
 from faultboard.operators.baskets import pair_counts
+from faultboard.operators.cusum import excursions
 from faultboard.operators.frequent import frequent_values
 from faultboard.operators.graphs import connected_components, page_rank, reachable
+from faultboard.operators.intervals import with_session_start, with_trailing_count
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.ordered import highest, row_count, scan, total
 from faultboard.operators.similarity import nearest_partners
 from tests.comparing import assert_same_rows, frame, rows_of
-from tests.plainly import edit_distance, hops_from, plain_page_rank
+from tests.plainly import edit_distance, hops_from, plain_excursions, plain_page_rank
 
 
 @pytest.fixture
@@ -89,6 +92,32 @@ def test_scan_spreads_even_exact_copies(spark, twelve_tasks):
     assert largest_share(scanned) < 0.2
 
 
+def test_events_of_one_minute_are_counted_over_many_tasks(spark, twelve_tasks):
+    time = moment(EPOCH) + F.col("id") * duration(milliseconds=20)
+    counted = with_trailing_count(spark.range(4000).withColumn("time", time), [], "time", 60)
+    assert rows_of(counted, "id", "recent") == [(n, min(n, 3000) + 1) for n in range(4000)]
+    assert largest_share(counted) < 0.25
+
+
+def test_one_endless_session_is_spread_over_many_tasks(spark, twelve_tasks):
+    time = moment(EPOCH) + (F.col("id") + (F.col("id") >= 10).cast("int")) * duration(seconds=1)
+    spans = spark.range(3000).withColumns({"started_at": time, "ended_at": time})
+    sessions = with_session_start(spans, [], duration(seconds=1))
+    starts = [start.second for _, start in rows_of(sessions, "id", "session_start")]
+    assert starts == [0] * 10 + [11] * 2990
+    assert largest_share(sessions) < 0.25
+
+
+def test_excursions_run_across_blocks_and_recover_from_a_freak_value(spark, twelve_tasks):
+    random = Random(9)
+    steps = [random.randint(-4, 3) / 2 + (200 < place < 500) for place in range(900)]
+    steps[600] = -1e300
+    rows = frame(spark, "key int, place int, step double", ((1, *one) for one in enumerate(steps)))
+    found = excursions(rows, ["key"], ["place"], limit=3)
+    places = (F.col(f"{name}.place").alias(name) for name in ("first", "alerted", "last"))
+    assert rows_of(found.select(*places, "rows", "peak")) == plain_excursions(steps, limit=3)
+
+
 def test_reachable_finds_the_fewest_hops_through_chains_and_cycles(spark):
     edges = random_edges(4, nodes=60, edges=55) | {(node, node + 1) for node in range(59, 90)}
     starts = frame(spark, "source int", [(node,) for node in range(0, 100, 3)])

@@ -16,14 +16,14 @@ from faultboard.plans.reports.hourly import (
     top_faults_per_line_hour,
 )
 from faultboard.plans.reports.live import fault_digest_run, shift_summary_run
-from faultboard.plans.reports.messages import digest_messages
+from faultboard.plans.reports.messages import all_station_messages, digest_messages
 from faultboard.plans.reports.replay import digest_replay, shift_replay
 from faultboard.plans.reports.teams import checked_configs, configured_digests
 from faultboard.sinks.stored import StoredTable, load_table
 from faultboard.sources import schemas
 from faultboard.sources.tables import SchemaError, read_table
 from tests.comparing import assert_matches, each_job, rows_of
-from tests.plant import alarm, at, press_file, write_tables
+from tests.plant import alarm, at, link, press_file, result, write_tables
 from tests.stopping import Stopped, stopping
 
 COUNTED = ("station_name", "parameter_name", "fail_count")
@@ -180,6 +180,66 @@ def test_outbox_holds_each_message_once(spark, tmp_path, output):
     assert queued == [("report_date=2024-03-13", 13, 13), ("report_date=2024-03-14", 14, 13)]
 
 
+def test_messages_of_some_dates_leave_the_other_folders_unread(spark, tmp_path, output):
+    runs = [{"run_id": day, "as_of": at(f"2024-03-{day} 00:30")} for day in (13, 14)]
+    tables = write_tables(tmp_path, scada_alarms=[alarm("2024-03-13 23:30")], report_runs=runs)
+    # If it were read, this misfiled message would keep the real one out.
+    (misfiled := output / "report_date=2024-03-01/batch=0").mkdir(parents=True)
+    (misfiled / "part.json").write_text('{"run_id": 14, "line_name": "ROTR01"}')
+    rows = digest_messages(spark, tables, first_day=date(2024, 3, 14), output=output)
+    assert rows_of(rows, "run_id", "hourly_total") == [(14, 1)]
+    assert list(output.glob("report_date=2024-03-14/*/*.json"))
+
+
+def test_every_full_message_parses_and_prints_its_totals(spark, tables):
+    messages = all_station_messages(spark, tables)
+    assert_matches(messages.drop("message"), tables, sql.ALL_STATION_MESSAGE_TOTALS)
+    for row in messages.collect():
+        printed = [text for text in texts(row.message) if text and text.startswith("```")]
+        assert list(map(printed_total, printed)) == row.totals
+
+
+def test_full_message_as_written_by_hand(spark, tmp_path, output):
+    tables = write_tables(
+        tmp_path,
+        report_runs=[{"run_id": 1, "as_of": at("20:30")}],
+        press_files=[press_file("20:00", serial_no="SN1")] * 2,
+        station_results=[*[result("20:10", "SN2")] * 3, result("13:00", "SN3", station_name="050")],
+        component_links=[link("SN1", "CS1", " 031 "), link("SN1", "CS2", "manual")],
+    )
+    for _ in range(2):
+        (row,) = all_station_messages(spark, tables, output=output).collect()
+    faults = [
+        "``` COUNT STATION_NAME PARAMETER_NAME",
+        "     3          210      Vibration",
+        "     2          040     Short-Stab",
+    ]
+    stations = ["``` COUNT STATION_NAME", "     2          040", "     1          210"]
+    origins = "``` COUNT STATION_NAME ORIGIN_STATION"
+    assert row.totals == [5, 3, 2, 6, 4, 1]
+    assert [text and text.removesuffix("```").split("\n") for text in texts(row.message)] == [
+        None,
+        ["*Fail Count by Parameter:* 2024-03-14 14:00 to 2024-03-14 15:30 (America/Chicago)"],
+        faults,
+        ["*Fails by Station Pareto:*"],
+        stations,
+        ["*Fails by Hairpin Station:*"],
+        [origins, "     1          040             31", "     1          040           None"],
+        None,
+        None,
+        ["*Shift Summary (Last Shift)*"],
+        ["*Fail Count by Parameter:* 2024-03-14 07:00 to 2024-03-14 15:30 (America/Chicago)"],
+        [*faults, "     1          050      Vibration"],
+        ["*Fails by Station Pareto:*"],
+        [*stations[:2], "     1          050", stations[2]],
+        ["*Fails by Hairpin Station:*"],
+        [origins, "     1          050           None"],
+        None,
+    ]
+    (queued,) = output.glob("report_date=2024-03-14/*/*.json")
+    assert texts(queued.read_text()) == texts(row.message)
+
+
 def daily_alarms(description: str, days: range) -> list[dict]:
     return [alarm(datetime(2024, 3, day, 20), description) for day in days]
 
@@ -191,6 +251,7 @@ def test_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path, outp
     rows = job(spark, revised, first_day=date(2024, 3, 2), last_day=date(2024, 3, 3), output=output)
     faults = rows_of(rows.where("section = 'faults'"), "as_of", "parameter_name")
     assert {(as_of.day, name) for as_of, name in faults} == {(1, "Old"), (2, "New"), (4, "Old")}
+    assert rows_of(spark.read.parquet(str(output)), *rows.columns) == rows_of(rows)
 
 
 def test_stopped_backfill_goes_on_with_the_unfinished_dates(spark, tmp_path, output):

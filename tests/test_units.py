@@ -1,16 +1,26 @@
 """Yield, capability and the genealogy of units."""
 
+import pytest
+
+from faultboard.operators import graphs
 from faultboard.plans.units import sql
+from faultboard.plans.units.flow import line_bottlenecks, unit_build_records
 from faultboard.plans.units.genealogy import (
     failed_unit_root_lots,
     fault_origin_counts,
+    hourly_fault_origins,
     lot_containment,
 )
 from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, parameter_capability
 from faultboard.plans.units.rates import retest_recoveries, shift_fault_rates
+from faultboard.plans.units.readings import end_test_correlations, parameter_drift
+from faultboard.sinks.scratch import materialize
 from faultboard.sinks.stored import load_table
-from tests.comparing import assert_matches, each_job, rows_of
-from tests.plant import link, result, write_tables
+from faultboard.sources.alarms import FAULT
+from tests.comparing import assert_matches, assert_same_rows, each_job, query, rows_of
+from tests.plainly import plain_excursions
+from tests.plant import add_files, at, link, press_file, result, write_tables
+from tests.stopping import run_with_stops
 
 
 @each_job(
@@ -23,12 +33,21 @@ from tests.plant import link, result, write_tables
         fault_origin_counts: sql.FAULT_ORIGIN_COUNTS,
         failed_unit_root_lots: sql.FAILED_UNIT_ROOT_LOTS,
         lot_containment: sql.LOT_CONTAINMENT,
+        hourly_fault_origins: sql.HOURLY_FAULT_ORIGINS,
+        line_bottlenecks: sql.LINE_BOTTLENECKS,
+        unit_build_records: sql.UNIT_BUILD_RECORDS,
     }
 )
 def test_matches_statement(spark, tables, job, statement):
     assert_matches(job(spark, tables), tables, statement)
 
 
+def test_correlations_match_statement_also_over_few_units(spark, tables, monkeypatch):
+    monkeypatch.setattr("faultboard.plans.units.readings.MIN_CORRELATED_UNITS", 1)
+    statement = sql.END_TEST_CORRELATIONS.replace("unit_count >= 10", "unit_count >= 1")
+    assert_matches(end_test_correlations(spark, tables), tables, statement)
+
+
 def test_origins_that_are_no_number_are_reported(spark, tmp_path, output):
     origins = ["031", " 31 ", "manual", "manual", "", None]
     tables = write_tables(
@@ -39,3 +58,71 @@ def test_origins_that_are_no_number_are_reported(spark, tmp_path, output):
     counts = fault_origin_counts(spark, tables, output=output)
     assert rows_of(counts, "row_no", "origin_no", "fail_count") == [(1, 31, 1), (2, None, 1)]
     assert rows_of(load_table(spark, output)) == [("", 1), ("manual", 2)]
+
+
+def test_drift_matches_a_plain_loop(spark, large_sample):
+    statement = """
+        SELECT DISTINCT * FROM station_results
+        WHERE isfinite(measured_value) AND recorded_at IS NOT NULL ORDER BY recorded_at, result_id
+    """
+    readings, expected = query(large_sample, statement), []
+    for series, rows in readings.to_pandas().groupby(list(FAULT)):
+        is_early = rows.recorded_at < "2024-03-08"
+        usual, later = rows.measured_value[is_early], rows[~is_early]
+        distances = (later.measured_value - usual.mean()) / usual.std()
+        for direction, sign in {"up": 1, "down": -1}.items() if usual.nunique() > 1 else ():
+            for *places, size, peak in plain_excursions(sign * distances - 0.5, limit=5):
+                first, times = later.result_id.iloc[places[0]], later.recorded_at.iloc[places]
+                expected.append((*series, direction, first, *times, size, peak))
+    assert expected
+    assert_same_rows(rows_of(parameter_drift(spark, large_sample)), sorted(expected))
+
+
+def test_late_row_revises_a_build_record(spark, tmp_path, output):
+    pressed = [press_file("2024-03-01 08:00", "OK", serial_no=serial) for serial in ("SN1", "SN2")]
+    failed = result("2024-03-02 08:00", "SN1", station_name="060")
+    tables = add_files(tmp_path, press_files=pressed, station_results=[failed])
+    records = run_with_stops(lambda: unit_build_records(spark, tables, output=output))
+    assert rows_of(records, "status", "skipped") == [
+        ("failed", ["020", "050"]),
+        ("incomplete", ["020"]),
+    ]
+    retest = result("2024-03-02 09:00", "SN1", station_name="060", verdict=None)
+    add_files(tmp_path, station_results=[{**retest, "ingested_at": at("2024-02-28 00:00")}])
+    for _ in range(2):
+        records = unit_build_records(spark, tables, output=output)
+        assert rows_of(records, "status") == [("incomplete",)] * 2
+        assert_matches(records, tables, sql.UNIT_BUILD_RECORDS)
+
+
+def chain(name: str, lots: int) -> list[dict]:
+    return [link(f"LT{name}{number}", f"LT{name}{number + 1}") for number in range(lots)]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The size of each table that a graph search stores."""
+    sizes = []
+
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    return sizes
+
+
+def test_unrelated_chain_of_lots_adds_only_linear_work(spark, tmp_path, stored_rows):
+    links = [link("SN1", "CS1"), link("CS1", "LT1"), *chain("X", 2000)]
+    tables = write_tables(tmp_path, component_links=links, station_results=[result("10:00", "SN1")])
+    assert rows_of(failed_unit_root_lots(spark, tables)) == [("SN1", "LT1", 2)]
+    assert rows_of(lot_containment(spark, tables).where("unit_count > 0")) == [("LT1", 1, 1, 1.0)]
+    assert sum(stored_rows) < 3 * len(links)
+
+
+def test_deep_chain_with_a_cycle_is_traced_in_few_passes(spark, tmp_path, stored_rows):
+    links = [link("SN1", "LTA0"), link("SN2", "LTA0"), *chain("A", 100), link("LTA60", "LTA10")]
+    tables = write_tables(tmp_path, component_links=links, station_results=[result("10:00", "SN1")])
+    assert rows_of(failed_unit_root_lots(spark, tables)) == [("SN1", "LTA100", 101)]
+    assert rows_of(lot_containment(spark, tables), "unit_count", "fail_rate") == [(2, 0.5)] * 101
+    assert len(stored_rows) < 50
