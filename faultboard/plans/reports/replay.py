@@ -1,7 +1,7 @@
 """Backfilling the archive with the reports that every scheduled run would have sent."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,8 +117,11 @@ class Backfill:
     def _days(self, first_day: date | None, last_day: date | None) -> list[str]:
         """The dates in the range that may get rows, and those that have rows to be replaced.
 
-        Only the time columns are read, so a date may turn out to have no faults.
+        A short range is taken whole. For a longer one only the time columns are read, so a date may
+        turn out to have no faults.
         """
+        if first_day and last_day and (length := (last_day - first_day).days) < DAYS_PER_STEP:
+            return [str(first_day + timedelta(days=later)) for later in range(length + 1)]
         times = self.alarms.select("activated_at").union(self.files.select("last_modified_at"))
         inside = times.toDF("fault_at").where(self._in_reach(first_day, last_day))
         dates = inside.select(F.col("fault_at").cast("date").alias("day")).distinct()

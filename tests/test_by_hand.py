@@ -12,8 +12,9 @@ LINE = "ROTR01"
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    """Run a job on the given rows and return some of its columns, by default all."""
+def run(spark, tmp_path, configure):
+    """Run a job, compiled as in production, and return some of its columns, by default all."""
+    configure({"spark.sql.codegen.wholeStage": "true"})
 
     def on_rows(name: str, *columns: str, **rows: list[dict]) -> list[tuple]:
         return rows_of(JOBS[name](spark, write_tables(tmp_path, **rows)), *columns)
@@ -154,3 +155,159 @@ def test_correlation_takes_first_readings_and_ignores_a_large_offset(run):
         ("Gap", 10, pytest.approx(-1), pytest.approx(-2)),
         ("Steady", 10, None, None),
     ]
+
+
+def test_rule_holds_in_one_direction_only(run):
+    gates = [alarm(f"1{hour}:00", "Gate") for hour in range(7)]
+    belts = [alarm(f"1{hour}:04", "Belt") for hour in (0, 1, 2, 9)]
+    found = run("alarm_co_occurrence", scada_alarms=gates + belts)
+    assert found == [("Belt", "Gate", 3, 0.75, pytest.approx(0.75 / (7 / 8)))]
+
+
+def test_faults_that_follow_one_another_three_times_form_a_family(run):
+    chains = [alarm(f"1{hour}:0{n}", name) for hour in range(3) for n, name in enumerate("BCA")]
+    columns = "parameter_name", "family_parameter", "family_size"
+    found = run("alarm_families", *columns, scada_alarms=[*chains, alarm("12:03", "D")])
+    assert found == [(name, "A", 3) for name in "ABC"]
+
+
+def test_flood_ends_with_the_first_slot_of_only_ten_alarms(run):
+    sizes = {"10:00": 11, "10:10": 12, "10:20": 10}
+    alarms = [alarm(time, f"Fault {n}") for time, size in sizes.items() for n in range(size)]
+    found = run("alarm_floods", scada_alarms=alarms * 2)
+    assert found == [(LINE, at("10:00"), at("10:20"), 23, 12, 1, "050")]
+
+
+def test_numbers_case_and_spacing_make_no_other_template(run):
+    alarms = [alarm("10:00", text) for text in ("Axis 12 lag", " AXIS\t3  lag", "Axis 12 lag")]
+    found = run("alarm_template_counts", scada_alarms=alarms)
+    assert found == [("axis # lag", 3, 2, "Axis 12 lag")]
+
+
+def test_quiet_hour_ends_a_streak_in_the_top_twenty(run):
+    alarms = [alarm(f"1{hour}:30") for hour in (0, 1, 1, 2, 4, 5)]
+    found = run("chronic_top_faults", scada_alarms=alarms)
+    assert found == [(LINE, "050", "Gate open", at("10:00"), 3, 4, 1)]
+
+
+def test_reject_escapes_only_if_it_was_not_pressed_again(run):
+    strokes = [press_file("10:00", serial_no=serial) for serial in ("SN1", "SN2", "SN3")]
+    rows = {
+        "press_files": [*strokes, press_file("10:05", "OK", serial_no="SN2")],
+        "station_results": [result("11:00", serial, verdict="OK") for serial in ("SN1", "SN2")],
+    }
+    found = run("escaped_rejects", "serial_no", "end_test_at", "passed_end_test", **rows)
+    assert found == [("SN1", at("11:00"), True)]
+
+
+def test_hour_of_day_follows_daylight_saving(run):
+    alarms = [alarm("2024-03-09 11:00"), alarm("10:00"), alarm("09:59")]
+    (row,) = run("fault_hour_of_day_profile", scada_alarms=alarms)
+    assert row[2:] == ([0, 0, 0, 0, 1, 2, *[0] * 18], 3, 5)
+
+
+def test_fault_after_exactly_four_fifths_is_not_vital(run):
+    alarms = [alarm("10:00", name) for name in "AAAAABBBCD"]
+    found = run("fault_pareto_cumulative", "cumulative_share", "vital", scada_alarms=alarms)
+    assert found == [(0.5, True), (0.8, True), (0.9, False), (1.0, False)]
+
+
+def test_totals_rollup_and_table_keep_a_group_that_counts_nothing(run):
+    rows = {"scada_alarms": [alarm("10:30", None)], "press_files": [press_file("10:30")] * 2}
+    assert run("station_totals_full", **rows) == [(LINE, "040", 2, 1, 1), (LINE, "050", 0, 0, 2)]
+    assert run("fault_rollup", "rollup_level", "station_name", "fail_count", **rows) == [
+        *(("all", None, 2), ("line", None, 2)),
+        *(("parameter", "040", 2), ("parameter", "050", 0)),
+        *(("station", "040", 2), ("station", "050", 0)),
+    ]
+    assert run("digest_text_tables", "row_no", "row_text", **rows) == [
+        (0, " COUNT STATION_NAME PARAMETER_NAME"),
+        (1, "     2          040     Short-Stab"),
+        (2, "     0          050           None"),
+    ]
+
+
+def test_unit_belongs_to_the_day_of_its_first_attempt(run):
+    first = [result("2024-03-13 23:00", "SN1", verdict=verdict) for verdict in ("OK", "NOK")]
+    others = [result("01:00", "SN1", verdict="OK"), result("2024-03-13 08:00", "SN2", verdict=None)]
+    found = run("first_pass_yield", station_results=first + others)
+    assert found == [(LINE, "210", date(2024, 3, 13), 2, 1, 2, 1, 0.5)]
+
+
+def test_knock_on_lies_strictly_within_a_feeders_alarm(run):
+    feeder = alarm("10:00", source="DU02-ROTR01-040", cleared="10:10")
+    alarms = [feeder, feeder, *(alarm(time) for time in ("10:00", "10:05", "10:10"))]
+    layout = [{"station_name": "040", "next_station": "050"}]
+    found = run("knock_on_alarms", scada_alarms=alarms, stations=layout)
+    assert found == [(LINE, "040", 2, 0, 2), (LINE, "050", 3, 1, 2)]
+
+
+def test_broken_off_test_is_reported_by_its_reason(run):
+    measured = [result("10:00", "SN1", verdict=verdict) for verdict in ("OK", "NOK", "nok")]
+    results = [*measured, result("10:00", "SN2", alarm_description="Probe lost")]
+    found = run("multi_station_rejects", station_results=results)
+    assert [(row[2], *row[4:]) for row in found] == [("Probe lost", 1, 1), ("Vibration", 3, 1)]
+
+
+def test_fault_returns_only_after_more_than_three_days(run):
+    times = ("2024-03-01 10:00", "2024-03-02 10:00", "2024-03-05 10:00", "10:00", "23:00")
+    found = run("new_and_returning_faults", scada_alarms=list(map(alarm, times)))
+    assert [row[3:] for row in found] == [
+        (at(times[0]), "new", None, 1),
+        (at("10:00"), "returned", at(times[2]), 2),
+    ]
+
+
+def test_capability_goes_by_the_nearer_limit(run):
+    limits = {"lower_limit": 0.0, "upper_limit": 13.0}
+    results = [result("10:00", None, measured_value=value, **limits) for value in (8, 10, 12)]
+    (row,) = run("parameter_capability", station_results=results * 2)
+    assert row[5:] == (3, 0, 10.0, 2.0, 0.5)
+
+
+def test_day_of_rejects_after_a_mixed_one(run):
+    usual = [press_file("2024-03-13 10:00", verdict) for verdict in ("NOK", "OK", "OK", "OK", "OK")]
+    bad = [press_file(f"10:0{n}", serial_no=f"SN{n // 2}", file_id=n) for n in range(4)]
+    rows = {"press_files": usual + bad}
+    assert run("press_reject_counts", "fail_count", "reject_rate", **rows) == [(1, 0.2), (4, 1.0)]
+    assert [row[3:] for row in run("press_reject_control_chart", **rows)] == [
+        (5, 1, None, None, None),
+        (4, 4, 0.2, pytest.approx(0.8), True),
+    ]
+    (streak,) = run("press_reject_streaks", **rows)
+    assert streak[2:] == (0, at("10:00"), at("10:03"), 4, 2, True)
+
+
+def test_reject_takes_the_last_alarm_of_at_most_ten_minutes_before(run):
+    rows = {
+        "scada_alarms": [alarm(time, time, "DU02-ROTR01-040") for time in ("09:59", "10:00")],
+        "press_files": [press_file(time) for time in ("10:00", "10:10", "10:10:01")],
+    }
+    found = run("press_reject_preceding_alarm", "alarm_description", "lead_seconds", **rows)
+    assert found == [(None, None), ("10:00", 0.0), ("10:00", 600.0)]
+
+
+def test_fault_that_vanished_shows_as_a_fall_at_the_next_handover(run):
+    alarms = [*(alarm("09:00", name) for name in "AAB"), *(alarm("13:00", name) for name in "BC")]
+    found = run("shift_over_shift_change", scada_alarms=alarms)
+    assert [row[4:] for row in found if row[1] == at("20:00")] == [("A", 0, 2, -2), ("C", 1, 0, 1)]
+
+
+def test_any_table_breaks_a_silence(run):
+    rows = {
+        "scada_alarms": [alarm("01:00"), alarm("06:00", arrived="09:00")],
+        "press_files": [press_file("03:00", line_name="rotr01")],
+    }
+    assert run("silent_lines", **rows) == [
+        (LINE, at("03:00"), at("06:00"), 10800.0),
+        (LINE, at("06:00"), None, 10800.0),
+    ]
+
+
+def test_alarm_stands_at_a_handover_by_its_latest_delivery(run):
+    first = alarm("09:00")
+    cleared = [first, {**first, "cleared_at": at("20:30"), "ingested_at": at("21:00")}]
+    standing = [alarm("10:00", alarm_id=2), alarm("20:30", cleared="20:31")]
+    runs = [{"run_id": 1, "as_of": at("20:30")}, {"run_id": 2, "as_of": at("19:30")}]
+    found = run("standing_alarms_at_handover", scada_alarms=cleared + standing, report_runs=runs)
+    assert found == [(1, LINE, 2, 1, at("10:00"), 2)]
