@@ -2,7 +2,7 @@
 
 import json
 import os
-from array import array
+from collections.abc import Iterator, Sequence
 from copy import copy
 from functools import partial
 
@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultboard.llm.columns import BATCH_BYTES, BatchFunction, by_task, text_of
-from faultboard.llm.fragments import WHITE_SPACE, FragmentMemo, fragment_batches, tokenizer_file
+from faultboard.llm.fragments import (
+    PATTERN_BOUNDARIES,
+    FragmentMemo,
+    fragment_batches,
+    tokenizer_file,
+)
 from faultboard.llm.transducers import Decoder, Encoder, joined_bytes
 
 # The most characters or ids that a transducer is fed at once.
@@ -57,21 +62,26 @@ def decode(
     return rows.withColumn("decoded", by_task(start, lists, "string"))
 
 
+def _parts(whole: Sequence, size: int) -> Iterator[tuple[Sequence, bool]]:
+    """Slices of at most ``size``, each with whether it is the last."""
+    for end in range(size, len(whole) + size, size):
+        yield whole[end - size : end], end >= len(whole)
+
+
 def _batch_encoder(spec: str, part_size: int) -> BatchFunction:
     feed = Encoder(json.loads(spec)).feed
 
-    def transduce(fragment: str) -> bytes:
-        ids = array("i")
-        for end in range(part_size, len(fragment) + part_size, part_size):
-            ids.fromlist(feed(fragment[end - part_size : end], end >= len(fragment)))
-        return ids.tobytes()
+    def transduce(fragments: list[str]) -> pa.Array:
+        ids, ends = feed(part for fragment in fragments for part in _parts(fragment, part_size))
+        buffers = None, pa.py_buffer(np.append(0, ends) * ids.itemsize), pa.py_buffer(ids)
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
 
     # The encoder is back in its first state after every fragment, so its output can be reused.
-    packed_ids = FragmentMemo(partial(map, transduce), pa.large_binary())
+    packed_ids = FragmentMemo(transduce)
 
     def encode_batch(texts: pa.Array) -> pa.Array:
         sizes, stream = np.zeros(len(texts) + 1, np.int64), bytearray()
-        for rows, fragments in fragment_batches(texts, WHITE_SPACE, BATCH_BYTES):
+        for rows, fragments in fragment_batches(texts, PATTERN_BOUNDARIES, BATCH_BYTES):
             packed = packed_ids(fragments)
             ends = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1)
             np.add.at(sizes, rows + 1, np.diff(ends))
@@ -86,8 +96,7 @@ def _batch_decoder(decoder: Decoder, part_size: int) -> BatchFunction:
     feed = copy(decoder).feed
 
     def transduce(ids: np.ndarray) -> str:
-        ends = range(part_size, len(ids) + part_size, part_size)
-        return "".join(feed(ids[end - part_size : end], end >= len(ids)) for end in ends)
+        return "".join(feed(part, last) for part, last in _parts(ids, part_size))
 
     def decode_batch(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

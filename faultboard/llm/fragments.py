@@ -5,17 +5,16 @@ in bounded batches, and a fragment that comes again need not be tokenized again.
 """
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_FRAGMENTS = 500_000
-REMEMBERED_CHARS = 1 << 23
-
-WHITE_SPACE = b" \t\n\r"
+REMEMBERED_BYTES = 1 << 24
 
 # The split patterns of byte-level BPE and of BPE with word ends, as their tokenizers state them.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -35,8 +34,45 @@ WORD_SPLIT = {
     "invert": True,
 }
 
-# In UTF-8, the last byte but one of all white space beyond ASCII.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# In UTF-8: the last byte but one of all white space beyond ASCII, and first bytes of ideographs.
+_WIDE_SPACE_BYTES = bytes([0x80, 0x81, 0x9A, 0xC2])
+_IDEOGRAPH_BYTES = bytes(range(0xE5, 0xEA))
+
+
+class Boundaries(NamedTuple):
+    """The characters before which a tokenizer starts afresh.
+
+    ``spaces`` count after anything but white space, ``stops`` after a letter from A to Z, and
+    ``wide_stops`` after an ideograph.
+    """
+
+    spaces: bytes = b""
+    stops: bytes = b""
+    wide_stops: str = ""
+
+    def among(self, data: np.ndarray, low: int, high: int) -> np.ndarray:
+        """The boundaries in a range of UTF-8 ``data``."""
+        first_bytes = self.spaces + self.stops + bytes(one.encode()[0] for one in self.wide_stops)
+        at = low + np.flatnonzero(_is_one_of(data[low:high], first_bytes))
+
+        def has(shift: int, values: bytes) -> np.ndarray:
+            return _is_one_of(data.take(at + shift, mode="clip"), values)
+
+        after_space = has(-1, bytes(range(ord(" ") + 1))) | has(-2, _WIDE_SPACE_BYTES)
+        is_safe = has(0, self.spaces) & ~after_space
+        is_safe |= has(0, self.stops) & has(-1, ascii_letters.encode())
+        if (after_ideograph := has(-3, _IDEOGRAPH_BYTES)).any():
+            for stop in map(str.encode, self.wide_stops):
+                is_safe |= after_ideograph & has(0, stop[:1]) & has(1, stop[1:2]) & has(2, stop[2:])
+        return at[is_safe]
+
+
+def _is_one_of(data: np.ndarray, values: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(values)).take(data)
+
+
+# They hold for both split patterns.
+PATTERN_BOUNDARIES = Boundaries(b" \t\n\r", b'0123456789.,:;!?"()/#$%&*+-=', "、。，")
 
 
 def tokenizer_file(path: str | os.PathLike | None) -> Path:
@@ -45,11 +81,14 @@ def tokenizer_file(path: str | os.PathLike | None) -> Path:
 
 
 def split_pattern(spec: dict) -> str | None:
-    """The pattern of a tokenizer file, if it is of a kind that never looks across white space."""
+    """The pattern of a tokenizer file, if it is of a kind that ``PATTERN_BOUNDARIES`` hold for."""
     looks_around = ("single_word", "lstrip", "rstrip", "normalized")
     for token in spec["added_tokens"]:
+        content = np.frombuffer(token["content"].encode(), np.uint8)
         if any(map(token.get, looks_around)) or any(map(str.isspace, token["content"])):
             return None
+        if PATTERN_BOUNDARIES.among(content, 1, len(content)).size:
+            return None
     splitter = spec["pre_tokenizer"] or {}
     *before, last = splitter.get("pretokenizers") or [splitter]
     if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
@@ -60,12 +99,11 @@ def split_pattern(spec: dict) -> str | None:
 
 
 def fragment_batches(
-    texts: pa.Array, separators: bytes, batch_bytes: int
+    texts: pa.Array, boundaries: Boundaries, batch_bytes: int
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """All fragments of ``texts`` in order, about ``batch_bytes`` at a time, with their rows.
 
-    A fragment starts with its text, or with a separator that follows something other than white
-    space. Short texts share a batch and a long one fills several; no text is copied.
+    Short texts share a batch and a long one fills several; no text is copied.
     """
     wide = texts.cast(pa.large_string())
     _, offsets, content = wide.buffers()
@@ -75,7 +113,7 @@ def fragment_batches(
     for low in range(edges[0], edges[-1], batch_bytes):
         high = min(low + batch_bytes, edges[-1])
         is_cut = np.zeros(high - low + 1, bool)
-        is_cut[_safe_cuts(data, low, high, separators) - low] = True
+        is_cut[boundaries.among(data, low, high) - low] = True
         is_cut[edges[(low <= edges) & (edges <= high)] - low] = True
         cuts = low + np.flatnonzero(is_cut)
         bounds = np.append(start, cuts[cuts > start])
@@ -85,29 +123,22 @@ def fragment_batches(
             start = bounds[-1]
 
 
-def _safe_cuts(data: np.ndarray, low: int, high: int, separators: bytes) -> np.ndarray:
-    at = low + np.flatnonzero(data[low:high] <= ord(" "))
-    at = at[np.isin(data[at], list(separators))]
-    last, before = data.take(at - 1, mode="clip"), data.take(at - 2, mode="clip")
-    maybe_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(before, _WIDE_SPACE_BYTES))
-    return at[~maybe_space]
-
-
 class FragmentMemo:
     """Applies a function of many fragments only to those that it has not met lately."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType):
-        self._compute, self._kind = compute, kind
-        self._known: dict[str, object] = {}
-        self._chars = 0
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
+        self._compute = compute
+        self._known, self._results = pa.array([], pa.large_string()), compute([])
 
     def __call__(self, fragments: pa.Array) -> pa.Array:
-        coded = fragments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [fragment for fragment in distinct if fragment not in self._known]
-        self._known.update(zip(unknown, self._compute(unknown)))
-        results = pa.array(list(map(self._known.get, distinct)), self._kind)
-        self._chars += sum(map(len, unknown))
-        if len(self._known) > REMEMBERED_FRAGMENTS or self._chars > REMEMBERED_CHARS:
-            self._known, self._chars = {}, 0
-        return results.take(coded.indices)
+        # A dictionary numbers values as they first appear, so the known ones keep their numbers.
+        known = len(self._known)
+        coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
+        unknown = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        results = pa.concat_arrays([self._results, self._compute(unknown)])
+        self._known, self._results = coded.dictionary, results
+        # Frequent fragments tend to come early, so it is the later half that is forgotten.
+        while self._known.nbytes > REMEMBERED_BYTES:
+            half = len(self._known) // 2
+            self._known, self._results = self._known[:half], self._results[:half]
+        return results.take(coded.indices[known:])

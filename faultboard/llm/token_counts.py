@@ -2,10 +2,8 @@
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,8 @@ from pyspark.sql import functions as F
 
 from faultboard.llm.columns import BATCH_BYTES, BatchFunction, by_task, text_of
 from faultboard.llm.fragments import (
-    WHITE_SPACE,
+    PATTERN_BOUNDARIES,
+    Boundaries,
     FragmentMemo,
     fragment_batches,
     split_pattern,
@@ -25,14 +24,11 @@ from faultboard.llm.fragments import (
 
 # The encoders need about a kilobyte for each text and a hundred bytes for each character.
 TEXTS_PER_CALL = 512
-LONG_FRAGMENT_CHARS = 1024
 
 # How sentencepiece spells a space.
 PIECE_SPACE = "▁"
 
-# Where there is no white space, the known split patterns also start afresh at a digit or stop that
-# follows a Latin letter, kana or ideograph.
-_AFTER_LETTER = re.compile("(?<=[A-Za-zぁ-ゖ一-龥])[0-9.,:;/、。，]")
+Measure = Callable[[list[str]], pa.Array]
 
 
 def count_tokens(
@@ -57,62 +53,40 @@ def count_tokens(
     if path.suffix == ".model":
         model = path.read_bytes()
         cuttable = _starts_afresh_at_spaces(model)
-        measure, separators = partial(_piece_measure, model, cuttable), b" "
+        measure, boundaries = partial(_piece_measure, model, cuttable), Boundaries(spaces=b" ")
         if cuttable:
             # Spelt as the model sees it, a text starts with a space like each later fragment.
             spaced = F.concat(F.lit(" "), F.replace(values, F.lit(PIECE_SPACE), F.lit(" ")))
             values = F.when(values == "", "").otherwise(spaced)
     else:
         spec = path.read_text("utf-8")
-        cuttable = _starts_afresh_after_words(json.loads(spec))
-        measure, separators = partial(_token_measure, spec, cuttable), WHITE_SPACE
-    start = partial(_counter, measure, separators if cuttable else b"", batch_bytes)
+        cuttable = split_pattern(json.loads(spec)) is not None
+        measure, boundaries = partial(_token_measure, spec), PATTERN_BOUNDARIES
+    start = partial(_counter, measure, boundaries if cuttable else Boundaries(), batch_bytes)
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": by_task(start, values, "long")})
 
 
-def _counter(measure: Callable[[], Callable], separators: bytes, batch_bytes: int) -> BatchFunction:
-    lengths = FragmentMemo(measure(), pa.int64())
+def _counter(
+    measure: Callable[[], Measure], boundaries: Boundaries, batch_bytes: int
+) -> BatchFunction:
+    lengths = FragmentMemo(measure())
 
     def count(texts: pa.Array) -> pa.Array:
         totals = np.zeros(len(texts), np.int64)
-        for rows, fragments in fragment_batches(texts, separators, batch_bytes):
+        for rows, fragments in fragment_batches(texts, boundaries, batch_bytes):
             np.add.at(totals, rows, lengths(fragments).to_numpy())
         return pa.array(totals)
 
     return count
 
 
-def _starts_afresh_after_words(spec: dict) -> bool:
-    cuts_added_token = any(_AFTER_LETTER.search(token["content"]) for token in spec["added_tokens"])
-    return split_pattern(spec) is not None and not cuts_added_token
-
-
-def _token_measure(spec: str, cuttable: bool) -> Callable[[list[str]], list[int]]:
+def _token_measure(spec: str) -> Measure:
     encoder = tokenizers.Tokenizer.from_str(spec)
     encoder.no_truncation()
     encoder.no_padding()
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = partial(encoder.encode_batch_fast, add_special_tokens=False)
-
-    def measure(fragments: list[str]) -> list[int]:
-        short = _lengths(encode, (one for one in fragments if len(one) <= LONG_FRAGMENT_CHARS))
-        return [
-            next(short)
-            if len(one) <= LONG_FRAGMENT_CHARS
-            else sum(_lengths(encode, _cut_after_letters(one) if cuttable else [one]))
-            for one in fragments
-        ]
-
-    return measure
-
-
-def _cut_after_letters(fragment: str) -> Iterator[str]:
-    start = 0
-    while cut := _AFTER_LETTER.search(fragment, start + LONG_FRAGMENT_CHARS):
-        yield fragment[start : cut.start()]
-        start = cut.start()
-    yield fragment[start:]
+    return partial(_lengths, partial(encoder.encode_batch_fast, add_special_tokens=False))
 
 
 def _starts_afresh_at_spaces(model: bytes) -> bool:
@@ -124,17 +98,16 @@ def _starts_afresh_at_spaces(model: bytes) -> bool:
     return keeps_text and not any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces)
 
 
-def _piece_measure(model: bytes, cuttable: bool) -> Callable[[list[str]], Iterator[int]]:
+def _piece_measure(model: bytes, cuttable: bool) -> Measure:
     encode = partial(sentencepiece.SentencePieceProcessor(model_proto=model).encode, num_threads=1)
 
-    def measure(fragments: list[str]) -> Iterator[int]:
+    def measure(fragments: list[str]) -> pa.Array:
         # The encoder puts the leading space back, unless nothing follows it.
-        return (max(length, 1) for length in _lengths(encode, (one[1:] for one in fragments)))
+        return pa.array(np.maximum(_lengths(encode, [one[1:] for one in fragments]), 1))
 
     return measure if cuttable else partial(_lengths, encode)
 
 
-def _lengths(encode: Callable[[list[str]], list], texts: Iterable[str]) -> Iterator[int]:
-    waiting = iter(texts)
-    while call := list(islice(waiting, TEXTS_PER_CALL)):
-        yield from map(len, encode(call))
+def _lengths(encode: Callable[[list[str]], list], texts: list[str]) -> pa.Array:
+    calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
+    return pa.array([len(tokens) for call in calls for tokens in encode(call)], pa.int64())

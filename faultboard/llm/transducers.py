@@ -9,16 +9,23 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tokenizers
 
 from faultboard.llm.fragments import split_pattern
 
-REMEMBERED_BYTES = 1 << 20
+# Long words mostly repeat a short pattern, so the same windows come again and again.
+REMEMBERED_WINDOWS = 256
+
+# A pair of ids is looked up as one number. This prime exceeds every id and spreads the pairs well.
+_PAIR_BASE = 2_654_435_761
 
 # The split patterns look at most this many characters past a word's end, as for ' before ll.
 PATTERN_LOOKAHEAD = 2
@@ -55,12 +62,8 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     return max(reach.values(), default=0)
 
 
-class Merger:
-    """Turns words, fed in parts of any size, into token ids as soon as those are stable.
-
-    A token is stable once its word has ended, or a ``lookahead`` of bytes has followed it. So
-    between calls, at most one ``window`` of the last word is held.
-    """
+class MergeList:
+    """The merges of a byte-level vocabulary. The best rule always applies first, leftmost first."""
 
     def __init__(self, model: dict):
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -69,75 +72,91 @@ class Merger:
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
-        self._inner = [vocabulary[letter] for letter in letters]
-        self._last = [vocabulary[letter + word_end] for letter in letters]
-        self._made = [vocabulary[left + right] for left, right in merges]
-        self._widths = {token: len(spelling) for spelling, token in vocabulary.items()}
-        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._widths) + 1)]
-        for rank, (left, right) in enumerate(merges):
-            self._ranks[vocabulary[left]][vocabulary[right]] = rank
-        self._recent: dict[tuple[bytes, bool], tuple[int, ...]] = {}
-        self._recent_bytes = 0
+        self._inner = np.array([vocabulary[letter] for letter in letters])
+        self._last = np.array([vocabulary[letter + word_end] for letter in letters])
+        self._made = np.array([vocabulary[left + right] for left, right in merges])
+        pairs = [vocabulary[left] * _PAIR_BASE + vocabulary[right] for left, right in merges]
+        self._rules, self._ranks = pd.Index(pairs), {pair: rank for rank, pair in enumerate(pairs)}
         # The newest byte is unsettled too: it may turn out to end the word.
         self.lookahead = sufficient_lookahead(merges) + 1
         # So many bytes hold at least one stable token, and mostly twice as many as are unstable.
-        self.window = 3 * self.lookahead + max(self._widths.values())
-        self.held = b""
-
-    def feed(self, part: bytes, ends_word: bool) -> Sequence[int]:
-        """The ids that the next ``part`` of the current word makes stable."""
-        word, done, ids = self.held + part, 0, []
-        while len(word) - done > self.window:
-            stable = done + self.window - self.lookahead
-            for token in self._tokens(word[done : done + self.window], False):
-                if done + self._widths[token] > stable:
-                    break
-                ids.append(token)
-                done += self._widths[token]
-        self.held = b"" if ends_word else word[done:]
-        if ends_word:
-            ids += self._tokens(word[done:], True)
-        return ids
-
-    def _tokens(self, word: bytes, ended: bool) -> tuple[int, ...]:
-        if (tokens := self._recent.get((word, ended))) is None:
-            self._recent_bytes += len(word)
-            if self._recent_bytes > REMEMBERED_BYTES:
-                self._recent, self._recent_bytes = {}, 0
-            tokens = self._recent[word, ended] = self._merged(word, ended)
-        return tokens
-
-    def _merged(self, word: bytes, ended: bool) -> tuple[int, ...]:
-        """The tokens of a word, or of its start: always the best rule first, leftmost first."""
-        inner, rules, never = self._inner, self._ranks, len(self._made)
-        tokens = [inner[byte] for byte in word]
-        if ended:
-            tokens[-1] = self._last[word[-1]]
-        ranks = [rules[left].get(right, never) for left, right in pairwise(tokens)]
-        while ranks and (best := min(ranks)) != never:
+        self.window = 3 * self.lookahead + max(map(len, vocabulary))
+
+    def stable_edges(self, window: bytes) -> list[int]:
+        """The edges of the tokens at the start of a word that nothing after ``window`` can move."""
+        tokens = self._inner[np.frombuffer(window, np.uint8)].tolist()
+        edges, never = list(range(len(window))), len(self._made)
+
+        def rank(at: int) -> int:
+            return self._ranks.get(tokens[at] * _PAIR_BASE + tokens[at + 1], never)
+
+        ranks = list(map(rank, edges[:-1]))
+        while (best := min(ranks)) != never:
             at = ranks.index(best)
-            tokens[at] = made = self._made[best]
-            del tokens[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rules[tokens[at - 1]].get(made, never)
-            if at < len(ranks):
-                ranks[at] = rules[made].get(tokens[at + 1], never)
-        return tuple(tokens)
+            tokens[at] = int(self._made[best])
+            del tokens[at + 1], edges[at + 1], ranks[at]
+            for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[near] = rank(near)
+        return [edge for edge in edges if edge <= len(window) - self.lookahead]
+
+    def apply(self, runs: list[bytes], unended: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many runs of bytes end to end, and how many each has.
+
+        All but the ``unended`` runs end a word. Runs of one length take their best rule together,
+        and then join those that are one shorter.
+        """
+        data = np.frombuffer(b"".join(runs), np.uint8)
+        widths = np.fromiter(map(len, runs), np.int64, len(runs))
+        starts, sizes = np.cumsum(widths) - widths, widths.copy()
+        tokens, lasts = self._inner[data], np.delete(starts + widths - 1, unended)
+        tokens[lasts] = self._last[data[lasts]]
+        size = sizes.max(initial=0)
+        while size > 1:
+            rows = np.flatnonzero(sizes == size)
+            places = starts[rows, None] + np.arange(size)
+            tokens[places], merged = self._merged_once(tokens[places])
+            sizes[rows[merged]] -= 1
+            size = sizes.max(initial=0, where=sizes < size)
+        is_used = np.arange(len(data)) < np.repeat(starts + sizes, widths)
+        return tokens[is_used].astype(np.int32), sizes
+
+    def _merged_once(self, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of tokens after their best rule, and which rows had one and so are now shorter."""
+        pairs = grid[:, :-1] * _PAIR_BASE + grid[:, 1:]
+        ranks = self._rules.get_indexer(pairs.ravel()).reshape(pairs.shape)
+        # Read without a sign, the -1 of a pair that has no rule is the worst rank.
+        at = ranks.view(np.uintp).argmin(axis=1)
+        best = ranks[np.arange(len(grid)), at]
+        (merged,) = np.nonzero(best >= 0)
+        moves = (np.arange(pairs.shape[1]) > at[:, None]) & (best >= 0)[:, None]
+        grid[:, :-1] = np.where(moves, grid[:, 1:], grid[:, :-1])
+        grid[merged, at[merged]] = self._made[best[merged]]
+        return grid, merged
+
+
+class _Stable(NamedTuple):
+    """Runs of bytes that no token crosses; by number, those within a word and the added tokens."""
+
+    runs: list[bytes]
+    unended: list[int]
+    added: dict[int, int]
 
 
 class Encoder:
-    """Turns a text, fed in parts of any size, into its token ids as soon as they are stable.
+    """Turns texts, fed in parts of any size, into token ids as soon as those are stable.
 
-    Between calls it holds what may begin an added token or take an accent, the few characters that
-    the split pattern has yet to decide on, and what its ``merger`` holds. Only an unbroken run of
-    combining marks is held whole, because NFC may reorder it.
+    A token is stable once its word has ended or a lookahead of bytes has followed it. Between parts
+    the encoder holds what may begin an added token or take an accent, the few characters that the
+    split pattern has yet to decide on, and at most one window of the current word. Only an unbroken
+    run of combining marks is held whole, because NFC may reorder it.
     """
 
     def __init__(self, spec: dict):
         pattern = split_pattern(spec)
         if pattern is None:
             raise ValueError("the tokenizer normalizes or splits in a way that cannot be streamed")
-        self.merger = Merger(spec["model"])
+        self.merges = MergeList(spec["model"])
+        self._stable_edges = lru_cache(REMEMBERED_WINDOWS)(self.merges.stable_edges)
         self._pattern = regex.compile(pattern)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -146,51 +165,80 @@ class Encoder:
         self._folds = spec["normalizer"] is not None
         bare = {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._tables = tokenizers.Tokenizer.from_str(json.dumps(bare))
-        self._raw, self._unsplit = "", ""
+        self._raw, self._unsplit, self._word = "", "", b""
 
     @property
     def held(self) -> int:
         """The number of characters and bytes that have come in and are in no token yet."""
-        return len(self._raw) + len(self._unsplit) + len(self.merger.held)
-
-    def feed(self, part: str, last: bool = False) -> list[int]:
-        """The ids that ``part`` makes stable. After the ``last`` part a new text begins."""
-        ids: list[int] = []
+        return len(self._raw) + len(self._unsplit) + len(self._word)
+
+    def feed(self, parts: Iterable[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray]:
+        """Take some parts, each with whether it is the last of its text.
+
+        Returns the ids that have become stable, and where among them each finished text ends.
+        """
+        stable, finished = _Stable([], [], {}), []
+        for part, last in parts:
+            self._scan(part, last, stable)
+            if last:
+                finished.append(len(stable.runs))
+        ids, sizes = self.merges.apply(stable.runs, stable.unended)
+        edges = np.append(0, np.cumsum(sizes))
+        ids[edges[list(stable.added)]] = list(stable.added.values())
+        return ids, edges[finished]
+
+    def _scan(self, part: str, last: bool, stable: _Stable) -> None:
+        """Pick out the added tokens, and pass on what cannot begin one or take an accent."""
         raw, done = self._raw + part, 0
         decided = len(raw) if last else max(len(raw) - self._longest_added, 0)
         while (added := self._added_pattern.search(raw, done)) and added.start() < decided:
-            self._split(raw[done : added.start()], True, ids)
-            ids.append(self._added[added[0]])
+            self._split(raw[done : added.start()], True, stable)
+            stable.added[len(stable.runs)] = self._added[added[0]]
+            stable.runs.append(b"?")
             done = added.end()
         if not last:
             starter = _LAST_STARTER.search(raw, done, max(decided, done))
             decided = starter.start() if starter else done
-        self._split(raw[done:decided], last, ids)
+        self._split(raw[done:decided], last, stable)
         self._raw = raw[decided:]
-        return ids
 
-    def _split(self, raw: str, last: bool, ids: list[int]) -> None:
+    def _split(self, raw: str, last: bool, stable: _Stable) -> None:
         """Normalize ``raw`` and pass its words on; a word that may go on is passed unended."""
         text, self._unsplit = self._unsplit + self._normalized(raw), ""
         for start, end in self._words(text):
             if not last and end >= len(text) - PATTERN_LOOKAHEAD:
                 # The end of a long run still matches as a run of its kind, so its start can go.
                 kept = max(start, end - PATTERN_LOOKAHEAD - 1)
-                ids += self.merger.feed(text[start:kept].encode(), False)
+                self._word = self._unstable_end(text[start:kept].encode(), stable)
                 self._unsplit = text[kept:]
                 return
-            ids += self.merger.feed(text[start:end].encode(), True)
+            stable.runs.append(self._unstable_end(text[start:end].encode(), stable))
+            self._word = b""
+
+    def _unstable_end(self, more: bytes, stable: _Stable) -> bytes:
+        """Extend the current word, and emit its tokens until at most a window is left."""
+        word, done = self._word + more, 0
+        while len(word) - done > self.merges.window:
+            window = word[done : done + self.merges.window]
+            edges = self._stable_edges(window)
+            for start, end in pairwise(edges):
+                stable.unended.append(len(stable.runs))
+                stable.runs.append(window[start:end])
+            done += edges[-1]
+        return word[done:]
 
     def _normalized(self, raw: str) -> str:
         if not self._folds:
             return raw
+        if raw.isascii():
+            return raw.lower()
         if _VERSION_DEPENDENT.search(raw):
             return self._tables.normalizer.normalize_str(raw)
         # Letters are lower-cased one by one, so a sigma at a word's end is not made final.
         return unicodedata.normalize("NFC", raw).replace("Σ", "σ").lower()
 
-    def _words(self, text: str) -> Iterable[tuple[int, int]]:
-        if _VERSION_DEPENDENT.search(text):
+    def _words(self, text: str) -> list[tuple[int, int]]:
+        if not text.isascii() and _VERSION_DEPENDENT.search(text):
             return [span for _, span in self._tables.pre_tokenizer.pre_tokenize_str(text)]
         return [word.span() for word in self._pattern.finditer(text, concurrent=False)]
 

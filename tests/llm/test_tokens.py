@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, rows_in, tokenizer_path, write_co
 
 # Made up for the test: pieces that normalization, splitting or merging treat specially.
 PIECES = [
-    *"'sl ae1²!=\t\n\r\x0b\x1c\x85\xa0\0ÉİΣß中。🙂▁",
+    *"'sl ae1²!=.,-器\t\n\r\x0b\x1c\x85\xa0\0ÉİΣß中。🙂▁",
     *("'ll", "'re", "the", "ing", "  ", "<|endoftext|>", "<|startoftext|>", "<|endo", "|>"),
     *"\N{COMBINING ACUTE ACCENT}\N{COMBINING DOT BELOW}\N{COMBINING LONG SOLIDUS OVERLAY}",
     *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{IDEOGRAPHIC SPACE}\N{EM SPACE}",
@@ -94,7 +94,8 @@ def test_tokenizer_without_known_boundaries_is_counted_whole_and_not_streamed(sp
 
 def test_batches_are_even_in_bytes_and_lose_nothing():
     texts = ["skipped", "", prose(Random(1), 5000), *["a b"] * 900, ""]
-    batches = list(fragments.fragment_batches(pa.array(texts)[1:], b" \n", 1000))
+    boundaries = fragments.PATTERN_BOUNDARIES
+    batches = list(fragments.fragment_batches(pa.array(texts)[1:], boundaries, 1000))
     assert all(980 < len("".join(parts.to_pylist())) < 1020 for _, parts in batches[:-1])
     rebuilt = [""] * (len(texts) - 1)
     for rows, parts in batches:
@@ -104,20 +105,35 @@ def test_batches_are_even_in_bytes_and_lose_nothing():
 
 
 def test_memo_computes_a_fragment_once_until_it_is_full(monkeypatch):
-    monkeypatch.setattr(fragments, "REMEMBERED_FRAGMENTS", 2)
+    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 20)
     asked = []
-    memo = fragments.FragmentMemo(lambda new: asked.extend(new) or map(len, new), pa.int64())
-    for batch in (["a", "bb", "a"], ["bb", "ccc"], ["a"]):
-        assert memo(pa.array(batch)).to_pylist() == list(map(len, batch))
-    assert asked == ["a", "bb", "ccc", "a"]
+
+    def lengths(unknown: list[str]) -> pa.Array:
+        asked.extend(unknown)
+        return pa.array(map(len, unknown), pa.int64())
+
+    memo = fragments.FragmentMemo(lengths)
+    for batch in (["a", "bb", "a"], ["bb", "ccc"], ["a", "ccc"]):
+        assert memo(pa.array(batch, pa.large_string())).to_pylist() == list(map(len, batch))
+    assert asked == ["a", "bb", "ccc", "ccc"]
+
+
+def test_text_without_white_space_is_cut_as_well():
+    texts = pa.array(["a,b1é,c'd工厂。机器，<|endoftext|>"])
+    ((_, parts),) = fragments.fragment_batches(texts, fragments.PATTERN_BOUNDARIES, 1000)
+    assert parts.to_pylist() == ["a", ",b", "1é,c'd工厂", "。机器", "，<|endoftext|>"]
+
+
+def fed(encoder: Encoder, part: str, last: bool = False) -> list[int]:
+    return encoder.feed([(part, last)])[0].tolist()
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=60), st.integers(1, 20))
 def test_encoder_gives_the_same_ids_wherever_the_text_is_cut(machines, pieces, size):
     (library, encoder, _), text = machines, "".join(pieces)
-    ids = [one for at in range(0, len(text), size) for one in encoder.feed(text[at : at + size])]
-    assert ids + encoder.feed("", last=True) == ids_of(library, text)
+    ids = [one for at in range(0, len(text), size) for one in fed(encoder, text[at : at + size])]
+    assert ids + fed(encoder, "", last=True) == ids_of(library, text)
 
 
 @pytest.mark.parametrize("letters", ["a", "etaoin", "ha", "!'=", " \n", "中é", "07"])
@@ -125,9 +141,9 @@ def test_encoder_holds_back_a_constant_amount_of_an_endless_word(machines, lette
     library, encoder, _ = machines
     text, ids = "".join(Random(4).choices(letters, k=6000)), []
     for at in range(0, len(text), 50):
-        ids += encoder.feed(text[at : at + 50])
-        assert encoder.held < encoder.merger.window + 30 < 600
-    assert ids + encoder.feed("", last=True) == ids_of(library, text)
+        ids += fed(encoder, text[at : at + 50])
+        assert encoder.held < encoder.merges.window + 30 < 600
+    assert ids + fed(encoder, "", last=True) == ids_of(library, text)
 
 
 def test_lookahead_follows_chains_of_ever_later_rules():
