@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -23,9 +23,9 @@ REQUIRED_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one command and print or save its result; returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     run, master, save, show = (options.pop(name) for name in ("run", "master", "save", "show"))
     try:
         result = run(build_session(master), **options)
@@ -52,11 +52,11 @@ def follow(
     return job.result()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="faultboard", description="Fault reports for lines.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of ``jobs``, by default for all those of the plant."""
+    parser = argparse.ArgumentParser(prog="faultboard", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, run in {**JOBS, "follow": follow, "read": load_table}.items():
+    for name, run in (jobs or {**JOBS, "follow": follow, "read": load_table}).items():
         about = inspect.getdoc(run)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
