@@ -4,8 +4,12 @@ A stage is a function of the session, the documents that the stage before it kep
 of the corpus. The four filters return rows unchanged, with whatever columns they came with. Null
 and empty texts go in the first stage, and repeated rows in the third. Texts of any length are read
 whole, and an empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from faultboard.llm.language import keep_known_languages, learn_prototypes
 from faultboard.llm.quality_rules import keep_good
 from faultboard.llm.queries import corpus_table
 from faultboard.llm.simhash import drop_near_duplicates
+from faultboard.session import build_session
 from faultboard.sinks.scratch import scratch_folder, scratch_scope
 
 
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

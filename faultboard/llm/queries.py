@@ -132,3 +132,20 @@ def training_chats(spark: SparkSession, tables: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that is the same in every run; a row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        near_duplicates,
+        token_counts,
+        token_digests,
+        document_languages,
+        quality_verdicts,
+        url_verdicts,
+        benchmark_leaks,
+        archived_pages,
+        quality_scores,
+        training_chats,
+    )
+}

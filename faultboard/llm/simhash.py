@@ -61,9 +61,9 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by the
     smallest id that links reach. Texts without words form a component like any other. Repeated
-    rows stay repeated, other columns are ignored, and an empty table gives an empty result. A row
-    without an id links nothing: it takes the component of its own fingerprint, which is null if no
-    row with an id has that fingerprint.
+    rows stay repeated, and rows with one id are one document. A row without an id links nothing: it
+    takes the component of its own fingerprint, which is null if no row with an id has that. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, shingle_words, key, text))
     return group_fingerprints(prints, radius)
