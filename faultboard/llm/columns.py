@@ -35,6 +35,9 @@ def by_task(start: Callable[[], BatchFunction], values: Column, returns: str) ->
         for batch in batches:
             function = function or start()
             yield function(batch)
+        # The worker lives on, perhaps idle, and Arrow's allocator would keep this task's memory.
+        del function
+        pa.default_memory_pool().release_unused()
 
     limit_batches(SparkSession.active())
     # The results are deterministic. Declaring otherwise keeps Spark from copying the call into a
