@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import EPOCH, duration, moment
+from faultboard.operators import similarity
 from faultboard.operators.baskets import pair_counts
 from faultboard.operators.cusum import excursions
 from faultboard.operators.frequent import frequent_values
@@ -17,6 +18,8 @@ from faultboard.operators.intervals import with_session_start, with_trailing_cou
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.ordered import highest, row_count, scan, total
 from faultboard.operators.similarity import nearest_partners
+from faultboard.sinks.scratch import materialize
+from faultboard.streaming import rejects
 from tests.comparing import assert_same_rows, frame, rows_of
 from tests.plainly import edit_distance, hops_from, plain_excursions, plain_page_rank
 
@@ -108,6 +111,17 @@ def test_one_endless_session_is_spread_over_many_tasks(spark, twelve_tasks):
     assert largest_share(sessions) < 0.25
 
 
+def test_rejects_of_one_placeholder_serial_are_matched_in_many_tasks(spark, twelve_tasks):
+    pressed = {"serial_no": F.lit("UNKNOWN"), "rejected_at": moment(EPOCH)}
+    tested = {"serial_no": F.lit("UNKNOWN"), "recorded_at": moment(EPOCH) + duration(minutes=5)}
+    matches = rejects._matches(
+        materialize(spark.range(2000).toDF("file_id").withColumns(pressed)),
+        materialize(spark.range(3).toDF("result_id").withColumns(tested)),
+    )
+    assert matches.count() == 6000
+    assert largest_share(matches) < 0.6
+
+
 def test_excursions_run_across_blocks_and_recover_from_a_freak_value(spark, twelve_tasks):
     random = Random(9)
     steps = [random.randint(-4, 3) / 2 + (200 < place < 500) for place in range(900)]
@@ -177,6 +191,20 @@ def test_nearest_partners_are_exact_at_any_length(spark, monkeypatch, deletion_c
     assert rows_of(found, "text", "partner", "edits") == sorted(expected)
 
 
+def test_long_text_is_not_expanded_for_a_crowd_of_short_ones_with_its_prefix(spark, monkeypatch):
+    expanded, deletions = set(), similarity._deletions
+
+    def watched(*frames: DataFrame) -> DataFrame:
+        expanded.update(len(text) for rows in frames for (text,) in rows_of(rows, "text"))
+        return deletions(*frames)
+
+    monkeypatch.setattr(similarity, "DELETION_COST", 0.002)
+    monkeypatch.setattr(similarity, "_deletions", watched)
+    texts = [*((f"{'x' * 48}{number:02}", 10) for number in range(20)), ("x" * 1000, 1)]
+    nearest_partners(frame(spark, "text string, uses int", texts), factor=2)
+    assert expanded == {50}
+
+
 def test_pair_counts_add_up_over_tiles(spark):
     random = Random(8)
     baskets = [random.sample("abcdefghijk", random.randint(1, 8)) for _ in range(60)]

@@ -48,6 +48,11 @@ def test_correlations_match_statement_also_over_few_units(spark, tables, monkeyp
     assert_matches(end_test_correlations(spark, tables), tables, statement)
 
 
+def test_fault_rates_scan_each_of_their_three_tables_once(spark, sample, capsys):
+    shift_fault_rates(spark, sample).explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+
+
 def test_origins_that_are_no_number_are_reported(spark, tmp_path, output):
     origins = ["031", " 31 ", "manual", "manual", "", None]
     tables = write_tables(
