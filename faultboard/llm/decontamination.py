@@ -6,6 +6,8 @@ alignment of their words (Smith and Waterman, 1981). The seeds go to the texts,
 items at a time, so the corpus is never shuffled and a passage in a million texts is no hot key.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
+An n-gram may skip one word, in the item and in the text, so a copy keeps seeds even if every third
+word was replaced, left out or put in.
 """
 
 import math
@@ -31,6 +33,9 @@ BLOCK_BYTES = 1 << 24
 # Where a long text is cut, the stretches overlap by this many lengths of the longest item.
 OVERLAP_ITEMS = 4
 
+# The largest table for ruling out n-grams at a glance. A full one only lets more reach the index.
+SIEVE_BYTES = 1 << 26
+
 _LEAKS = "array<struct<item_id: long, score: long, similarity: double, start: long, end: long>>"
 _LEAK_FIELDS = {"item_id": "i8", "score": "i8", "similarity": "f8", "start": "i8", "end": "i8"}
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -173,11 +178,17 @@ class _Splitter:
         return _Words(scrambled((sums[ends] - sums[starts]) * self._inverses[starts]), starts, ends)
 
 
-def _grams(words: np.ndarray, size: int) -> np.ndarray:
-    count = max(len(words) - size + 1, 0)
+def _shapes(size: int) -> list[list[int]]:
+    """The ways to take ``size`` words from a place on: in a row, or with one skipped between."""
+    return [[step + (step >= skipped) for step in range(size)] for skipped in range(1, size + 1)]
+
+
+def _grams(words: np.ndarray, shape: list[int]) -> np.ndarray:
+    """The hash of the n-gram at each place. It depends on the words taken, not on the shape."""
+    count = max(len(words) - shape[-1], 0)
     grams = np.zeros(count, np.uint64)
-    for place in range(size):
-        grams = grams * np.uint64(_HASH_BASE) + words[place : place + count]
+    for step in shape:
+        grams = grams * np.uint64(_HASH_BASE) + words[step : step + count]
     return grams
 
 
@@ -190,17 +201,20 @@ class _Items:
         self.ids = block["item_id"].to_pylist()
         self.words = [split(text).hashes for text in texts]
         self.overlap = OVERLAP_ITEMS * max(map(len, texts))
-        self._index([np.unique(_grams(words, sensitivity.seed_words)) for words in self.words])
+        self.shapes = _shapes(sensitivity.seed_words)
+        by_shape = ([_grams(words, shape) for shape in self.shapes] for words in self.words)
+        self._index([np.unique(np.concatenate(grams)) for grams in by_shape])
 
     def _index(self, grams_of: list[np.ndarray]) -> None:
         """File the items under the given n-grams, which are numbered in sorted order."""
         sizes = list(map(len, grams_of))
         self.grams, numbers = np.unique(np.concatenate(grams_of), return_inverse=True)
-        self.numbers_of = np.split(numbers, np.cumsum(sizes))[:-1]
-        self.owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(numbers, kind="stable")]
-        self.first_owner = np.append(0, np.cumsum(np.bincount(numbers)))
+        self.numbers_of = np.split(numbers.astype(np.int32), np.cumsum(sizes))[:-1]
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.owners = owners[np.argsort(numbers, kind="stable")]
+        self.first_owner = np.append(0, np.cumsum(np.bincount(numbers))).astype(np.int32)
         # One look at this sparse table rules out nearly all n-grams of the corpus.
-        self.sieve = np.zeros(16 << len(self.grams).bit_length(), bool)
+        self.sieve = np.zeros(min(16 << len(self.grams).bit_length(), SIEVE_BYTES), bool)
         self.sieve[self._slots(self.grams)] = True
 
     def _slots(self, grams: np.ndarray) -> np.ndarray:
@@ -238,16 +252,12 @@ class _Items:
 
     def _hits(self, texts: pa.Array, at_least: int) -> Iterator[tuple]:
         """The row, words, and places and numbers of indexed n-grams of each stretch with enough."""
-        split, size = _Splitter(), self.sensitivity.seed_words
+        split = _Splitter()
         for group in stretches(strings(texts), self.overlap):
             words = split(group.joined)
-            grams = _grams(words.hashes, size)
-            places = np.flatnonzero(self.sieve[self._slots(grams)])
-            numbers = np.searchsorted(self.grams, grams[places]).clip(max=len(self.grams) - 1)
             firsts = np.append(np.searchsorted(words.starts, group.starts), len(words.starts))
-            owners = np.searchsorted(firsts, places, "right") - 1
-            real = (self.grams[numbers] == grams[places]) & (places + size <= firsts[owners + 1])
-            places, numbers = places[real], numbers[real]
+            found = np.hstack([self._look_up(words.hashes, firsts, one) for one in self.shapes])
+            places, numbers = found[:, np.argsort(found[0], kind="stable")]
             edges = np.searchsorted(places, firsts)
             for one in np.flatnonzero(np.diff(edges) >= at_least):
                 own, hits = slice(*firsts[one : one + 2]), slice(*edges[one : one + 2])
@@ -256,6 +266,15 @@ class _Items:
                 stretch = _Words(words.hashes[own], *spans)
                 yield group.rows[one], stretch, places[hits] - firsts[one], numbers[hits]
 
+    def _look_up(self, words: np.ndarray, firsts: np.ndarray, shape: list[int]) -> np.ndarray:
+        """Places and numbers of the indexed n-grams of one shape that lie within a stretch."""
+        grams = _grams(words, shape)
+        places = np.flatnonzero(self.sieve[self._slots(grams)])
+        numbers = np.searchsorted(self.grams, grams[places]).clip(max=len(self.grams) - 1)
+        ends = firsts[np.searchsorted(firsts, places, "right")]
+        real = (self.grams[numbers] == grams[places]) & (places + shape[-1] < ends)
+        return np.stack([places[real], numbers[real]])
+
     def _passages(self, places: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each item with the words around each cluster of enough of its seeds."""
         filed = [self.owners[slice(*self.first_owner[one : one + 2])] for one in np.unique(numbers)]

@@ -59,6 +59,38 @@ def test_exact_edited_and_partial_copies_are_found_and_nothing_else(spark, tmp_p
         assert key > 3 or f"{texts[key][start:end]}." == ITEMS[item]
 
 
+@pytest.mark.parametrize("edit", ["{0} {1} other", "{0} {1}", "{0} other {1} {2} other"])
+def test_copy_without_three_words_in_a_row_is_found(spark, edit):
+    words = ITEMS[2].replace(".", "").split()
+    copy = " ".join(edit.format(*words[at : at + 3]) for at in range(0, len(words), 3))
+    random = Random(5)
+    texts = [f"{prose(random, 80, 'ul')} {copy} {prose(random, 80, 'ul')}", prose(random, 5000)]
+    docs = rows_in(spark, "documents", enumerate(texts))
+    leaks = find_leaks(docs, rows_in(spark, "benchmark", enumerate(ITEMS)))
+    found = rows_of(leaks.select("doc_id", F.inline("leaks")), "doc_id", "item_id", "score")
+    assert found == [(0, 2, plain_score(words, copy.split()))]
+
+
+def test_seeds_lose_no_randomly_edited_copy_that_aligning_every_pair_finds():
+    random, rules = Random(6), Sensitivity()
+    originals = [prose(random, size).replace(".", "").split() for size in range(14, 60, 5)]
+
+    def garbled(word: str) -> str:
+        return random.choices([word, "other", "", f"{word} more"], [6, 2, 1, 1])[0]
+
+    copies = [" ".join(map(garbled, words)) for words in originals * 30]
+    items = decontamination._Items(table("benchmark", enumerate(map(" ".join, originals))), rules)
+    items.keep_seeds(np.zeros(len(items.grams), int))
+    found = [[leak["item_id"] for leak in one] for one in items.leaks_in(pa.array(copies)).tolist()]
+
+    def is_leak(words: list[str], copy: str) -> bool:
+        needed = max(rules.min_words, min(rules.min_similarity * len(words), rules.sure_words))
+        return align(np.array(words), np.array(copy.split()))[0] >= 2 * needed
+
+    expected = [[n for n, words in enumerate(originals) if is_leak(words, one)] for one in copies]
+    assert found == expected and sum(map(len, expected)) > 200
+
+
 def test_every_verbatim_item_of_the_sample_is_found(spark, sample):
     docs, items = (read_rows(sample, name) for name in ("documents", "benchmark"))
     pairs = [(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"] in d["text"]]
@@ -84,7 +116,8 @@ def test_common_phrase_is_no_seed_but_a_much_copied_item_keeps_its_seeds():
     before = list(map(len, items.numbers_of))
     (seen,) = items.count_in([pa.record_batch({"text": [phrase, ITEMS[2]] * 500})])
     items.keep_seeds(np.bincount(seen["gram"], seen["count"], len(items.grams)))
-    assert list(map(len, items.numbers_of)) == [before[0] - 4, before[1]]
+    # Six words have four unbroken trigrams and six that skip a word.
+    assert list(map(len, items.numbers_of)) == [before[0] - 10, before[1]]
 
 
 def test_large_benchmark_is_searched_in_blocks(spark):
