@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultboard.llm.columns import text_of
-from faultboard.operators.joins import balanced_join
+from faultboard.operators.joins import balanced_join, measured
 from faultboard.sinks.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -25,6 +25,7 @@ TURNS_PER_PART = 1024
 # The rolling hash has 128 bits, as two longs.
 _HASH = ["high", "low"]
 _TURN = ["conv_id", "turn", "digest"]
+_RUN = ["conv_id", "block"]
 
 
 class Template(NamedTuple):
@@ -54,14 +55,16 @@ def format_chats(
     left out. Other columns are ignored, and an empty table gives an empty result.
     """
     tidy = _tidy(turns)
-    numbered = _numbered(tidy.select(*_TURN).distinct())
+    lined_up = _lined_up(tidy.select(*_TURN))
+    runs = _runs(lined_up)
     part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
     last_part = F.floor((F.col("length") - 1) / turns_per_part)
-    wanted = _maximal(numbered).select(
+    wanted = _maximal(_numbered(lined_up, runs)).select(
         "conv_id", F.explode(F.sequence(F.lit(0), last_part)).alias("part"), "n_copies"
     )
     # Nearly all turns are in a first part, so this table is small and texts are shuffled only once.
-    later = materialize(numbered.where(F.col("position") > turns_per_part).select(*_TURN, part))
+    long = _numbered(lined_up, measured(runs.where(F.col("last") > turns_per_part)))
+    later = materialize(long.where(F.col("position") > turns_per_part).select(*_TURN, part))
     placed = balanced_join(tidy, later, _TURN, "left").fillna(0, ["part"])
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
@@ -74,30 +77,62 @@ def _tidy(turns: DataFrame) -> DataFrame:
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
-        F.substring(F.sha2(content, 256), 1, 32).alias("digest"),
+        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
         role.alias("role"),
         text_of("text").alias("text"),
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position`` from 1, and a ``block`` that no conversation can make too large."""
-    ranged = turns.repartitionByRange(*_TURN)
-    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    return materialize(_running(blocks, {"position": F.lit(1)}, F.sum, lambda a, b: a + b))
+def _lined_up(turns: DataFrame) -> DataFrame:
+    """Distinct turns in order, in blocks of even size; ``serial`` rises by one within a ``block``.
+
+    A long conversation fills several blocks, so grouping by conversation and block is never skewed.
+    """
+    ranged = turns.distinct().repartitionByRange(*_TURN).sortWithinPartitions(*_TURN)
+    places = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(places))
+
+
+def _runs(lined_up: DataFrame) -> DataFrame:
+    """Per conversation and block, the ``shift`` from serial to position, and the ``last`` one."""
+    runs = lined_up.groupBy(*_RUN).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    before = _over_earlier_runs(F.sum("size"))
+    shift, last = before + 1 - F.col("first"), before + F.col("size")
+    return materialize(runs.select(*_RUN, shift.alias("shift"), last.alias("last")))
+
+
+def _over_earlier_runs(total: Column) -> Column:
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    return F.coalesce(total.over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _numbered(lined_up: DataFrame, runs: DataFrame) -> DataFrame:
+    """The turns of ``runs``, each with its ``position`` in the conversation, from 1."""
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    return lined_up.join(runs, _RUN).select(*_TURN, "block", position)
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
     """``conv_id``, ``length`` and ``n_copies`` of the conversations that begin no longer one.
 
-    The hash of k turns is that of the first k - 1, exclusive-or a hash of k and the k-th turn.
+    The hash of k turns is that of the first k - 1, exclusive-or a hash of k and the k-th turn. So
+    it is rolled within each run, starting from the total of the runs before.
     """
     steps = {half: F.xxhash64(F.lit(half), "position", "digest") for half in _HASH}
-    rolled = _running(numbered, steps, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    continued = rolled.select(*(F.col(half).bitwiseXOR(steps[half]).alias(half) for half in _HASH))
-    whole = numbered.groupBy("conv_id").agg(
-        F.count("*").alias("length"), *(F.bit_xor(steps[half]).alias(half) for half in _HASH)
+
+    def halves(of: Callable[[str], Column]) -> list[Column]:
+        return [of(half).alias(half) for half in _HASH]
+
+    def before_turn(half: str) -> Column:
+        so_far = F.bit_xor(steps[half]).over(Window.partitionBy(*_RUN).orderBy("position"))
+        return F.col(half).bitwiseXOR(so_far).bitwiseXOR(steps[half])
+
+    totals = numbered.groupBy(*_RUN).agg(
+        F.count("*").alias("length"), *halves(lambda half: F.bit_xor(steps[half]))
     )
+    carried = totals.select(*_RUN, *halves(lambda half: _over_earlier_runs(F.bit_xor(half))))
+    continued = numbered.join(carried, _RUN).select(*halves(before_turn))
+    whole = totals.groupBy("conv_id").agg(F.sum("length").alias("length"), *halves(F.bit_xor))
     different = whole.groupBy(*_HASH).agg(
         F.min("conv_id").alias("conv_id"),
         F.max("length").alias("length"),
@@ -106,24 +141,6 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     return different.join(continued.distinct(), _HASH, "left_anti")
 
 
-def _running(
-    turns: DataFrame,
-    steps: Mapping[str, Column],
-    total: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Accumulate ``steps`` along each conversation: within a block, plus all blocks before it."""
-    block = ["conv_id", "block"]
-    within = Window.partitionBy(*block).orderBy("turn", "digest")
-    before = Window.partitionBy("conv_id").orderBy("block")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(*block).agg(*(total(step).alias(name) for name, step in steps.items()))
-    carried = totals.withColumns({name: total(F.col(name)).over(before) for name in steps})
-    return turns.join(carried.fillna(0, list(steps)), block).withColumns(
-        {name: combine(F.col(name), total(step).over(within)) for name, step in steps.items()}
-    )
-
-
 def _rendered(parts: DataFrame, template: Template) -> DataFrame:
     markers = [marker for marker in (template.opening, template.closing) if len(marker) > 1]
     inside_marker = "|".join(f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in markers)
