@@ -66,8 +66,9 @@ def fit_classifier(
 
     Each class gets half of either bound, and the two weigh the same. The sample is drawn by a hash
     of ``key``, so the result does not depend on how the tables are partitioned. Labels other than
-    0 and 1, and rows without a key, teach nothing. Repeated rows count once, and a null text is
-    empty. Unless both classes occur, all texts get one score: the smoothed share of label 1.
+    0 and 1, and rows without a key, teach nothing. Repeated rows count once, a key with several
+    texts is drawn with the last in byte order, and a null text is empty. Unless both classes occur,
+    all texts get one score: the smoothed share of label 1.
     """
     keys = docs.select(F.col(key).alias("key")).distinct()
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
@@ -78,10 +79,11 @@ def fit_classifier(
 
     texts = docs.select(F.col(key).alias("key"), text_of(text).cast("binary").alias("text"))
     texts = texts.join(F.broadcast(chosen), "key").where(F.length("text") <= max_bytes // 2)
-    in_turn = Window.partitionBy("label").orderBy(*draw, "text")
+    # With one text per key, the window is within the bound even if a key has most of the rows.
+    texts = texts.groupBy("key", "label").agg(F.max("text").alias("text"))
+    in_turn = Window.partitionBy("label").orderBy(*draw)
     fits = F.sum(F.length("text")).over(in_turn) <= max_bytes // 2
-    fits &= F.row_number().over(in_turn) <= max_rows // 2
-    sample = texts.distinct().withColumn("fits", fits).where("fits").toArrow()
+    sample = texts.withColumn("fits", fits).where("fits").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
     return train(sample["text"].to_pylist(), sample["label"].to_numpy(), steps)
 

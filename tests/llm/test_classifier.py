@@ -83,3 +83,10 @@ def test_sample_keeps_its_bounds_however_the_table_is_partitioned(spark, monkeyp
         for rows in (docs, docs.repartition(7))
     )
     assert first == second and first[1] == [0] * 10 + [1] * 3
+
+
+def test_key_with_most_of_the_rows_gives_the_sample_one_text(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "train", lambda texts, labels, steps: texts)
+    docs = rows_in(spark, "documents", [*((1, f"{n:03}") for n in range(500)), (2, "a"), (3, "b")])
+    labels = rows_in(spark, "labels", [(1, 0), (2, 0), (3, 1)])
+    assert classifier.fit_classifier(docs, labels, max_rows=4) == [b"499", b"a", b"b"]
