@@ -1,8 +1,10 @@
 """URL filtering by explicit host and path rules, and otherwise by a weighted vocabulary."""
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -60,6 +62,7 @@ VOCABULARY = Vocabulary(
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_FITTING = "struct<chars: int, host_chars: int, blocks: boolean, rule: string, verdict: string>"
 _HITS = "struct<strict_hits: int, soft_hits: int, soft_weight: double, terms: array<string>>"
 
 
@@ -99,16 +102,23 @@ def judge_urls(
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:
-    def precedence(rule: Rule) -> tuple:
-        return -len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK
+    """The greatest of the fitting rules, whose fields come in order of precedence.
 
-    def if_fitting(rule: Rule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        named = F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-        return F.when(on_host & F.col("path").startswith(rule.path), F.struct(*named))
-
-    none = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return F.coalesce(*map(if_fitting, sorted(rules, key=precedence)), none)
+    Rules with as many labels in the host, as long a path and the same verdict share a hash set. So
+    a list of many thousand domains costs each URL only a few look-ups.
+    """
+    alike = defaultdict(set)
+    for rule in rules:
+        alike[rule.host.count(".") + 1, len(rule.path), rule.verdict].add(rule.host + rule.path)
+
+    def if_fitting(labels: int, path_chars: int, verdict: str) -> Column:
+        host = F.substring_index("host", ".", -labels)
+        name = F.concat(host, F.substring("path", 1, path_chars))
+        listed = name.isin(sorted(alike[labels, path_chars, verdict]))
+        found = F.length(name), F.length(host), F.lit(verdict == BLOCK), name, F.lit(verdict)
+        return F.when((F.length("path") >= path_chars) & listed, F.struct(*found).cast(_FITTING))
+
+    return F.array_max(F.array(F.lit(None).cast(_FITTING), *starmap(if_fitting, alike)))
 
 
 def _term_counter(vocabulary: Vocabulary) -> BatchFunction:

@@ -58,3 +58,28 @@ def test_block_wins_a_tie_and_columns_of_the_same_names_are_replaced(spark):
     clashing = pages.withColumns(dict.fromkeys(names, F.lit(1)))
     judged = judge_urls(clashing, rules, Vocabulary([], {}))
     assert rows_of(judged, "page_id", "rule", "verdict", "_spare") == [(None, "org/a", "block", 1)]
+
+
+def test_long_list_of_rules_decides_as_trying_each_would(spark):
+    random = Random(2)
+
+    def host() -> str:
+        return ".".join(random.choices([*"abcdefghij", "ab", "ba"], k=random.randint(2, 4)))
+
+    paths = ["", "/", "/a", "/a/", "/a/b", "/b/a/"]
+    verdicts = random.choices(["allow", "block"], k=2000)
+    rules = [Rule(verdict, host(), random.choice(paths)) for verdict in verdicts]
+    addresses = [(host(), random.choice(paths)) for _ in range(400)]
+
+    def decided(host: str, path: str) -> tuple:
+        fitting = [
+            (len(rule.host + rule.path), len(rule.host), rule.verdict, rule.host + rule.path)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        *_, verdict, name = max(fitting, default=("allow", None))
+        return name, verdict
+
+    pages = rows_in(spark, "pages", enumerate(f"http://{''.join(one)}" for one in addresses))
+    found = rows_of(judge_urls(pages, rules), "page_id", "rule", "verdict")
+    assert found == [(n, *decided(*one)) for n, one in enumerate(addresses)]
