@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections.abc import Iterator, Sequence
 from copy import copy
 from functools import partial
 
@@ -18,10 +17,7 @@ from faultboard.llm.fragments import (
     fragment_batches,
     tokenizer_file,
 )
-from faultboard.llm.transducers import Decoder, Encoder, joined_bytes
-
-# The most characters or ids that a transducer is fed at once.
-PART_SIZE = 1 << 16
+from faultboard.llm.transducers import PART_SIZE, Decoder, Encoder, joined_bytes, parts_of
 
 
 def encode(
@@ -62,17 +58,11 @@ def decode(
     return rows.withColumn("decoded", by_task(start, lists, "string"))
 
 
-def _parts(whole: Sequence, size: int) -> Iterator[tuple[Sequence, bool]]:
-    """Slices of at most ``size``, each with whether it is the last."""
-    for end in range(size, len(whole) + size, size):
-        yield whole[end - size : end], end >= len(whole)
-
-
 def _batch_encoder(spec: str, part_size: int) -> BatchFunction:
     feed = Encoder(json.loads(spec)).feed
 
     def transduce(fragments: list[str]) -> pa.Array:
-        ids, ends = feed(part for fragment in fragments for part in _parts(fragment, part_size))
+        ids, ends = feed(part for fragment in fragments for part in parts_of(fragment, part_size))
         buffers = None, pa.py_buffer(np.append(0, ends) * ids.itemsize), pa.py_buffer(ids)
         return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
 
@@ -96,7 +86,7 @@ def _batch_decoder(decoder: Decoder, part_size: int) -> BatchFunction:
     feed = copy(decoder).feed
 
     def transduce(ids: np.ndarray) -> str:
-        return "".join(feed(part, last) for part, last in _parts(ids, part_size))
+        return "".join(feed(part, last) for part, last in parts_of(ids, part_size))
 
     def decode_batch(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

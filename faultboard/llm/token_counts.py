@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,11 @@ from faultboard.llm.fragments import (
     split_pattern,
     tokenizer_file,
 )
+from faultboard.llm.transducers import Encoder, parts_of
 
 # The encoders need about a kilobyte for each text and a hundred bytes for each character.
 TEXTS_PER_CALL = 512
+CHARS_PER_TEXT = 1 << 21
 
 # How sentencepiece spells a space.
 PIECE_SPACE = "▁"
@@ -42,8 +44,9 @@ def count_tokens(
     ``tokenizer`` is a ``.json`` file of the tokenizers library or a sentencepiece ``.model``. No
     begin or end tokens are added, and nothing is truncated or padded. Texts are cut at boundaries
     that no token crosses and encoded ``batch_bytes`` at a time, so a very long text needs no more
-    working memory than many short ones. Under a tokenizer whose boundaries are unknown they are
-    encoded uncut.
+    working memory than many short ones. Under byte-level BPE, megabytes without such a boundary are
+    cut where the merges can no longer move a token. Under a tokenizer whose boundaries are unknown,
+    texts are encoded uncut.
 
     A null text counts as empty, 0 and 0. Each row is counted on its own, so repeated rows stay and
     an empty table stays empty. Columns named like the two results are replaced.
@@ -61,7 +64,7 @@ def count_tokens(
     else:
         spec = path.read_text("utf-8")
         cuttable = split_pattern(json.loads(spec)) is not None
-        measure, boundaries = partial(_token_measure, spec), PATTERN_BOUNDARIES
+        measure, boundaries = partial(_token_measure, spec, cuttable), PATTERN_BOUNDARIES
     start = partial(_counter, measure, boundaries if cuttable else Boundaries(), batch_bytes)
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": by_task(start, values, "long")})
 
@@ -80,13 +83,23 @@ def _counter(
     return count
 
 
-def _token_measure(spec: str) -> Measure:
+def _token_measure(spec: str, cuttable: bool) -> Measure:
     encoder = tokenizers.Tokenizer.from_str(spec)
     encoder.no_truncation()
     encoder.no_padding()
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return partial(_lengths, partial(encoder.encode_batch_fast, add_special_tokens=False))
+    at_once = partial(_lengths, partial(encoder.encode_batch_fast, add_special_tokens=False))
+    streaming = cache(lambda: Encoder(json.loads(spec)))
+
+    def measure(fragments: list[str]) -> pa.Array:
+        is_long = np.fromiter(map(len, fragments), np.int64, len(fragments)) > CHARS_PER_TEXT
+        lengths = np.array(at_once(["" if long else one for one, long in zip(fragments, is_long)]))
+        for at in np.flatnonzero(is_long):
+            lengths[at] = sum(len(streaming().feed([part])[0]) for part in parts_of(fragments[at]))
+        return pa.array(lengths)
+
+    return measure if cuttable else at_once
 
 
 def _starts_afresh_at_spaces(model: bytes) -> bool:

@@ -8,7 +8,7 @@ import codecs
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,6 +21,9 @@ import tokenizers
 
 from faultboard.llm.fragments import split_pattern
 
+# The most characters or ids that a transducer is fed at once.
+PART_SIZE = 1 << 16
+
 # Long words mostly repeat a short pattern, so the same windows come again and again.
 REMEMBERED_WINDOWS = 256
 
@@ -279,6 +282,12 @@ class Decoder:
         return text
 
 
+def parts_of(whole: Sequence, size: int = PART_SIZE) -> Iterator[tuple[Sequence, bool]]:
+    """Slices of at most ``size``, each with whether it is the last."""
+    for end in range(size, len(whole) + size, size):
+        yield whole[end - size : end], end >= len(whole)
+
+
 def joined_bytes(values: pa.LargeBinaryArray) -> pa.Buffer:
     """The values of an unsliced array end to end, without a copy."""
     return values.buffers()[2][: values.total_values_length]

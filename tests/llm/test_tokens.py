@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from faultboard.llm import bpe, fragments
 from faultboard.llm.queries import token_counts, token_digests
-from faultboard.llm.token_counts import count_tokens
+from faultboard.llm.token_counts import _lengths, _token_measure, count_tokens
 from faultboard.llm.transducers import Decoder, Encoder, sufficient_lookahead
 from tests.comparing import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, rows_in, tokenizer_path, write_corpus
@@ -193,3 +193,18 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
     lists = [(0, None), (1, []), (2, [None, 64, -5, 10**6, 65])]
     decoded = bpe.decode(frame(spark, "doc_id int, token_ids array<long>", lists))
     assert rows_of(decoded, "doc_id", "decoded") == [(0, ""), (1, ""), (2, "a b")]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_long_run_without_a_boundary_is_counted_exactly_but_never_encoded_whole(monkeypatch, name):
+    def bounded_lengths(encode, texts: list[str]) -> pa.Array:
+        assert all(len(text) <= 1000 for text in texts)
+        return _lengths(encode, texts)
+
+    monkeypatch.setattr("faultboard.llm.token_counts.CHARS_PER_TEXT", 1000)
+    monkeypatch.setattr("faultboard.llm.token_counts._lengths", bounded_lengths)
+    spec = Path(tokenizer_path(name)).read_text()
+    library, measure = Tokenizer.from_str(spec), _token_measure(spec, cuttable=True)
+    runs = ["short", "ab" * 70_000, "", "工厂🙂" * 1000, "1234567" * 1000, TEXTS[-3], " end"]
+    assert measure(runs).tolist() == [len(ids_of(library, run)) for run in runs]
+    assert measure([]) == pa.array([], pa.int64())
