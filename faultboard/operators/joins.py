@@ -68,8 +68,9 @@ def _salted_join(
     key = F.xxhash64(*keys)
     by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         rows.withColumn("_salt", salt)

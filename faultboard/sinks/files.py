@@ -79,6 +79,15 @@ class Folder:
         if not self._system.rename(self._locate(name), target):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files that end in ``old``, as they are listed, so their number may be any."""
+        entries = self._system.listStatusIterator(self._new_path(self.path))
+        while entries.hasNext():
+            path = entries.next().getPath()
+            if (name := path.getName()).endswith(old):
+                if not self._system.rename(path, self._locate(name.removesuffix(old) + new)):
+                    raise OSError(f"could not rename {self / name}")
+
     def discard(self, own_name: str) -> None:
         """Remove a file or subfolder that the caller itself created in this run."""
         self._system.delete(self._locate(own_name), True)
