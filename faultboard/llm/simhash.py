@@ -61,9 +61,9 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by the
     smallest id that links reach. Texts without words form a component like any other. Repeated
-    rows stay repeated, and rows with one id are one document. A row without an id links nothing: it
-    takes the component of its own fingerprint, which is null if no row with an id has that. Other
-    columns are ignored, and an empty table gives an empty result.
+    rows stay repeated, and different texts under one id are judged apart. A row without an id links
+    like any other, and a component of only such rows is named null. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, shingle_words, key, text))
     return group_fingerprints(prints, radius)
@@ -74,12 +74,17 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
 
-    Equal fingerprints are reduced to one before the shuffle, so groups of copies cost nothing.
+    Equal fingerprints are reduced to one before the shuffle, so groups of copies cost nothing. The
+    nodes of the graph are fingerprints; ids only name its components, so they may be of any kind.
     """
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = materialize(_links(distinct.where(F.col("node").isNotNull()), radius, bucket_limit))
-    named = distinct.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    links = materialize(_links(distinct.select("fingerprint"), radius, bucket_limit))
+    components = connected_components(links).toDF("fingerprint", "component")
+    linked = materialize(distinct.join(components, "fingerprint"))
+    names = linked.groupBy("component").agg(F.min("first").alias("name"))
+    renamed = balanced_join(linked.drop("first"), names, ["component"])
+    named = distinct.join(renamed, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("name", "first").alias("component_id")
     )
     grouped = balanced_join(prints, materialize(named), ["fingerprint"])
     return grouped.select("doc_id", "fingerprint", "component_id")
@@ -130,7 +135,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 
 def _links(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
-    """Edges that connect the same nodes as all pairs within the radius do.
+    """Edges that connect the same fingerprints as all pairs within the radius do.
 
     The members of a crowded bucket agree under its mask, so their differences lie in the other
     bits, and covering those divides the bucket without losing a pair. Each level fixes about half
@@ -145,19 +150,18 @@ def _links(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
         sizes = entries.groupBy(*bucket).count()
         crowded = materialize(sizes.where(F.col("count") > limit).select(*bucket))
         members = balanced_join(entries, crowded, bucket, "left_anti").groupBy(*bucket)
-        settled.append(members.agg(F.collect_list(F.struct("node", "fingerprint")).alias("of")))
+        settled.append(members.agg(F.collect_list("fingerprint").alias("of")))
         if masks := [mask for (mask,) in crowded.select("mask").distinct().collect()]:
             entries = materialize(balanced_join(entries, crowded, bucket, "left_semi"))
     shared = stack(*settled).where(F.size("of") > 1).select("of")
-    edge = distinct.select("node", "node").toDF("source", "target").schema
-    return shared.mapInArrow(partial(_link_buckets, radius=radius), edge)
+    return shared.mapInArrow(partial(_link_buckets, radius=radius), "source long, target long")
 
 
 def _filed(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each entry under every mask that refines its present one."""
     refined = F.array(*(F.lit(covering_masks(radius, mask)).cast("array<long>") for mask in masks))
     finer = F.map_from_arrays(F.lit(masks).cast("array<long>"), refined)[F.col("mask")]
-    filed = entries.select("node", "fingerprint", F.explode(finer).alias("mask"))
+    filed = entries.select("fingerprint", F.explode(finer).alias("mask"))
     # Two masks can have a refinement in common.
     once_each = filed.distinct() if len(masks) > 1 else filed
     return once_each.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -166,8 +170,8 @@ def _filed(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Check the distances within each bucket and emit a spanning forest of the close members."""
     for batch in batches:
-        nodes, prints = batch["of"].flatten().flatten()
-        prints = prints.to_numpy().view(np.uint64)
+        nodes = batch["of"].flatten()
+        prints = nodes.to_numpy().view(np.uint64)
         sizes = batch["of"].value_lengths().to_numpy()
         ends = np.repeat(np.cumsum(sizes), sizes)
         root = np.arange(len(prints))

@@ -70,11 +70,20 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark):
 
 
 def test_bucket_of_close_fingerprints_gives_fewer_links_than_members():
-    members = [{"node": bit, "fingerprint": 1 << bit} for bit in range(60)]
+    members = [1 << bit for bit in range(60)]
     (links,) = simhash._link_buckets([pa.record_batch({"of": [members]})], radius=2)
     assert len(links) == len(members) - 1
 
 
+def test_only_fingerprints_decide_what_is_linked(spark):
+    far, bridged = 0xFFFF << 16, 0xFFFF << 40
+    sharing_an_id = [(1, 0b1), (9, 0b11), (2, far | 0b1), (9, far | 0b11)]
+    through_no_id = [(4, bridged), (None, bridged | 0b11), (5, bridged | 0b1111)]
+    rows = frame(spark, "doc_id long, fingerprint long", sharing_an_id + through_no_id)
+    found = rows_of(simhash.group_fingerprints(rows), "doc_id", "component_id")
+    assert found == [(None, 4), (1, 1), (2, 2), (4, 4), (5, 4), (9, 1), (9, 2)]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(5, "a b c"), (5, "a b c"), (None, "A B C"), (-7, "a  b c"), *[(None, "alone")] * 2]
     docs = rows_in(spark, "documents", [*rows, (9, "first"), (9, "second")])
