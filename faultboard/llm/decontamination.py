@@ -3,7 +3,7 @@
 A first pass over the corpus counts the items' word n-grams. An item's rarer n-grams are its seeds.
 A second pass joins passages to the items whose seeds they hold, and scores each such pair by local
 alignment of their words (Smith and Waterman, 1981). The seeds go to the texts, a bounded block of
-items at a time, so the corpus is never shuffled and a passage in a million texts is no hot key.
+items at a time, so the search shuffles no text and a passage in a million texts is no hot key.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
 An n-gram may skip one word, in the item and in the text, so a copy keeps seeds even if every third
@@ -11,7 +11,7 @@ word was replaced, left out or put in.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from faultboard.llm.columns import by_batch, limit_batches, spare_name, text_of
 from faultboard.llm.stretches import folded_codes, scrambled, stretches, strings
+from faultboard.operators.joins import balanced_join
+from faultboard.operators.rows import stack
 from faultboard.sinks.scratch import materialize
 
 MATCH = 2
@@ -80,17 +82,22 @@ def find_leaks(
     Null and empty texts have no leaks, and such items match nothing. Repeated items count once, and
     an item without an id is reported with none. Repeated rows stay, an empty table stays empty, an
     empty benchmark finds nothing, and a column named like ``into`` is replaced.
+
+    A benchmark of over ``block_bytes`` is searched a block at a time. In between, only the leaks
+    are stored, under a digest of their text, and one join brings them all back to ``docs``.
     """
-    found = spare_name(docs, into)
-    marked = docs.withColumn(found, F.array().cast(_LEAKS))
+    whole, found, stored = text_of(text), F.array().cast(_LEAKS), []
+    digest = F.unhex(F.sha2(whole, 256)).alias("digest")
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
+        if number:
+            leaking = docs.select(digest, found.alias("leaks")).where(F.size("leaks") > 0)
+            stored.append(materialize(leaking.distinct()))
         items = _Items(block, sensitivity)
-        items.keep_seeds(_corpus_counts(docs, text_of(text), items))
-        more = by_batch(items.leaks_in, text_of(text), _LEAKS)
-        # Storing what earlier blocks found keeps one task from holding them all.
-        earlier = materialize(marked) if number else marked
-        marked = earlier.withColumn(found, F.concat(found, more))
-    return marked.withColumn(into, F.sort_array(found)).drop(found)
+        items.keep_seeds(_corpus_counts(docs, whole, items))
+        found = by_batch(items.leaks_in, whole, _LEAKS)
+    earlier = spare_name(docs, into)
+    marked = _with_stored_leaks(docs, digest, stored, earlier)
+    return marked.withColumn(into, F.sort_array(F.concat(earlier, found))).drop(earlier)
 
 
 def drop_contaminated(
@@ -138,6 +145,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     yield from filter(len, (items.where(block == number).toArrow() for number in range(count)))
 
 
+def _with_stored_leaks(
+    docs: DataFrame, digest: Column, stored: Sequence[DataFrame], into: str
+) -> DataFrame:
+    """``docs`` with the ``leaks`` of all ``stored`` tables, each of which has a ``digest`` once."""
+    nothing = F.array().cast(_LEAKS)
+    if not stored:
+        return docs.withColumn(into, nothing)
+    together = F.flatten(F.collect_list("leaks")).alias("leaks")
+    per_text = materialize(stack(*stored).groupBy("digest").agg(together))
+    packed = docs.select(F.struct("*").alias("row"), digest)
+    joined = balanced_join(packed, per_text, ["digest"], "left")
+    return joined.select("row.*", F.coalesce("leaks", nothing).alias(into))
+
+
 def _corpus_counts(docs: DataFrame, text: Column, items: "_Items") -> np.ndarray:
     """For each n-gram of the items, the number of texts that have it."""
     limit_batches(docs.sparkSession)

@@ -131,6 +131,26 @@ def test_large_benchmark_is_searched_in_blocks(spark):
         find_leaks(docs, benchmark, block_bytes=100)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_store_only_leaks_and_bring_them_back_to_every_copy(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+
+    def noted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    benchmark = rows_in(spark, "benchmark", [(1, ITEMS[1]), (2, ITEMS[2])])
+    texts = [None, "clean", ITEMS[1], ITEMS[2], *[f"{ITEMS[2]} {ITEMS[1]}"] * 30]
+    clashing = dict.fromkeys(["row", "digest", "_salt", "a.b"], F.create_map(F.lit(1), F.lit(2)))
+    docs = rows_in(spark, "documents", enumerate(texts)).withColumns(clashing)
+    marked = find_leaks(docs, benchmark, block_bytes=len(ITEMS[2])).toArrow()
+    found = [[leak["item_id"] for leak in leaks] for _, leaks in rows_of(marked, "doc_id", "leaks")]
+    assert found == [[], [], [1], [2], *[[1, 2]] * 30]
+    assert rows_of(marked.drop_columns("leaks")) == rows_of(docs)
+    assert {(*rows.columns, rows.count()) for rows in stored} == {("digest", "leaks", 2)}
+
+
 @pytest.mark.parametrize("items", [[], [(1, "too short")]], ids=["empty", "no n-gram"])
 def test_benchmark_without_seeds_finds_nothing(spark, items):
     docs = rows_in(spark, "documents", [(1, "too short to leak")])
