@@ -80,9 +80,7 @@ def write_archives(
     writer = runs.select(F.col("run").cast("string")).write
     writer = writer.option("maxRecordsPerFile", max(archive_bytes // RUN_BYTES, 1))
     writer.text(str(folder), compression="none", lineSep="\0")
-    written = Folder(pages.sparkSession, folder)
-    for name in written.find("part-*.txt"):
-        written.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+    Folder(pages.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, fetch_bytes: int = FETCH_BYTES) -> DataFrame:
