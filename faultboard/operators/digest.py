@@ -48,9 +48,12 @@ def top_faults(counts: DataFrame, keys: Sequence[str], limit: int = HOURLY.limit
 
 
 def top_faults_by_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``top_faults``, for a mix of hourly and shift digests told apart by ``report``."""
+    """Like ``top_faults``, for a mix of hourly and shift digests told apart by ``report``.
+
+    Counts that are in no report have no minimum to reach.
+    """
     is_shift = F.col("report") == SHIFT.name
-    min_count = F.when(is_shift, SHIFT.min_count).otherwise(HOURLY.min_count)
+    min_count = F.when(is_shift, SHIFT.min_count).when(~is_shift, HOURLY.min_count).otherwise(0)
     shown = counts.where(F.col("fail_count") >= min_count)
     ranked = top_faults(shown, [*keys, "report"], max(HOURLY.limit, SHIFT.limit))
     return ranked.where(F.col("row_no") <= F.when(is_shift, SHIFT.limit).otherwise(HOURLY.limit))

@@ -14,6 +14,7 @@ from faultboard.functions.clock import (
     with_hour,
 )
 from faultboard.operators.joins import balanced_join
+from faultboard.operators.rows import stack
 from faultboard.settings import GATE_HOURS, RUN_MINUTE, SHIFT_HOURS, ZONE, Report
 
 
@@ -56,6 +57,13 @@ def covered(events: DataFrame, time: str, hours: DataFrame) -> DataFrame:
     return candidates.where(F.col(time) <= F.col("as_of")).drop("hour")
 
 
+def covered_or_not(events: DataFrame, time: str, hours: DataFrame) -> DataFrame:
+    """Like ``covered``, with every event once more under a null ``as_of`` and ``report``."""
+    and_none = stack(hours, hours.select("hour").distinct())
+    candidates = balanced_join(with_hour(events, time, "hour"), and_none, ["hour"], "left")
+    return candidates.where(F.col("as_of").isNull() | (F.col(time) <= F.col("as_of"))).drop("hour")
+
+
 def advance_to_run(rows: DataFrame, time: str, runs: DataFrame, width: str) -> DataFrame:
     """Move ``time`` forward to the next run of its clock slot, or else to the end of the slot.
 

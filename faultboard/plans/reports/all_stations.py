@@ -11,7 +11,7 @@ from faultboard.operators.origins import origin_counts
 from faultboard.operators.periods import in_shifts
 from faultboard.operators.rows import filled, stack
 from faultboard.settings import END_TEST, GATE_HOURS, HOURLY, SHIFT, ZONE
-from faultboard.sinks.scratch import output_folder
+from faultboard.sinks.scratch import materialize, output_folder
 from faultboard.sinks.stored import by_date, save_table
 from faultboard.sources.faults import read_all_fault_events
 from faultboard.sources.schemas import LINKS
@@ -45,7 +45,8 @@ def all_station_shift_summary(
     faults. Section ``origins`` counts the units that failed at stations 40, 50 and 65 by the
     station that formed their parts, so that the next crew knows where to look upstream.
     """
-    events = in_shifts(read_all_fault_events(spark, tables), "fault_at", zone, gate_hours)
+    faults = with_failures_stored(read_all_fault_events(spark, tables))
+    events = in_shifts(faults, "fault_at", zone, gate_hours)
     origins = origin_counts(events, read_table(spark, tables, LINKS), LINE_SHIFT)
     rows = stack(
         _sections(events, LINE_SHIFT, SHIFT.limit), origins.withColumn("section", F.lit("origins"))
@@ -53,6 +54,15 @@ def all_station_shift_summary(
     return save_table(rows, output_folder(spark, output), by_date("report_date", "shift_end"))
 
 
+def with_failures_stored(events: DataFrame) -> DataFrame:
+    """``events`` for a report that reads the failures of units once for each of its sections.
+
+    Few strokes and measurements fail, so storing those spares further scans of all of them.
+    """
+    is_alarm = F.col("fault_source") == "alarm"
+    return events.where(is_alarm).unionByName(materialize(events.where(~is_alarm)))
+
+
 def end_test_units(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the distinct units that failed the end test, as that station's ``fail_count``."""
     return (

@@ -18,13 +18,14 @@ from faultboard.operators.digest import (
 from faultboard.operators.origins import origin_counts
 from faultboard.operators.periods import (
     at_shift_end,
-    covered,
+    covered_or_not,
     join_runs_between,
     run_hours,
     window_start,
 )
 from faultboard.operators.rows import filled
-from faultboard.plans.reports.all_stations import end_test_units
+from faultboard.plans.reports.all_stations import end_test_units, with_failures_stored
+from faultboard.session import shuffle_partitions
 from faultboard.settings import GATE_HOURS, HOURLY, INSERT_PRESS, SHIFT, ZONE, Report
 from faultboard.sinks.outbox import queue_messages
 from faultboard.sinks.scratch import materialize, output_folder
@@ -52,11 +53,11 @@ def digest_messages(
     faults still gets its message, with bare table headers. Runs can be limited to a range of UTC
     dates. Messages that the outbox ``output`` already holds are not queued again.
     """
-    events = read_fault_events(spark, tables)
+    events, in_reach = read_fault_events(spark, tables), _in_reach(first_day, last_day)
     runs = _runs(spark, tables, first_day, last_day, at_shift_end(zone, gate_hours))
-    counts = sum_counts(_in_runs(events, runs, first_day, last_day), *DIGEST, *GROUP)
+    counts = sum_counts(_in_runs(events.where(in_reach), runs), *DIGEST, *GROUP)
     rows = sections(top_faults_by_report(counts, LINE_RUN), DIGEST)
-    digests = _due(events, runs).join(section_arrays(rows, LINE_RUN), LINE_RUN, "left")
+    digests = _due(rows, events.where(~in_reach), runs)
     return _queued(digests, _blocks(zone, with_origins=False), output).select(
         "run_id",
         "line_name",
@@ -85,14 +86,13 @@ def all_station_messages(
     """
     events = filled(read_all_fault_events(spark, tables), "fault_at")
     runs = _runs(spark, tables, first_day, last_day, at_shift_end(zone, gate_hours))
-    in_runs, counted = _in_runs(events, runs, first_day, last_day), F.col("fail_count") > 0
+    in_reach, counted = _in_reach(first_day, last_day), F.col("fail_count") > 0
+    in_runs = _in_runs(with_failures_stored(events.where(in_reach)), runs)
+    reported = filled(in_runs, "as_of")
     top = top_faults_by_report(sum_counts(in_runs.where(counted), *DIGEST, *GROUP), LINE_RUN)
-    rows = sections(top, DIGEST, station_totals=end_test_units(in_runs, DIGEST))
-    digests = (
-        _due(events.where(counted), runs)
-        .join(section_arrays(rows, LINE_RUN), LINE_RUN, "left")
-        .join(_origin_arrays(in_runs, read_table(spark, tables, LINKS)), LINE_RUN, "left")
-    )
+    rows = sections(top, DIGEST, station_totals=end_test_units(reported, DIGEST))
+    origins = _origin_arrays(reported, read_table(spark, tables, LINKS))
+    digests = _due(rows, events.where(counted & ~in_reach), runs).join(origins, LINE_RUN, "left")
     hourly, shift = (
         F.array(*(_total(report, section) for section in ("faults", "stations", "origins")))
         for report in (HOURLY, SHIFT)
@@ -116,19 +116,27 @@ def _runs(
     return runs.select("run_id", "as_of", ends_shift.alias("ends_shift"))
 
 
-def _in_runs(
-    events: DataFrame, runs: DataFrame, first_day: date | None, last_day: date | None
-) -> DataFrame:
-    """Each event once per report that covers it; none looks back as far as a day."""
-    in_reach = on_dates(F.col("fault_at"), first_day and first_day - timedelta(days=1), last_day)
+def _in_reach(first_day: date | None, last_day: date | None) -> Column:
+    """Whether a run on these dates may cover an event; none looks back as far as a day."""
+    if not first_day and not last_day:
+        return F.lit(True)
+    return on_dates(F.col("fault_at"), first_day and first_day - timedelta(days=1), last_day)
+
+
+def _in_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each event once per report that covers it, and once in none, which keeps its line known."""
     hours = run_hours(runs, HOURLY).unionByName(run_hours(runs.where("ends_shift"), SHIFT))
-    return covered(events.where(in_reach), "fault_at", hours)
+    return covered_or_not(events, "fault_at", hours)
 
 
-def _due(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every run with every line that has ever had an event."""
-    lines = events.select("line_name").distinct()
-    return join_runs_between(lines, runs, moment(datetime.min), moment(datetime.max))
+def _due(rows: DataFrame, other_events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run with every line of the section ``rows`` or the other events, and its sections."""
+    arrays = materialize(section_arrays(rows, LINE_RUN))
+    lines = arrays.select("line_name").union(other_events.select("line_name")).distinct()
+    due = join_runs_between(lines, runs, moment(datetime.min), moment(datetime.max))
+    # The few lines fit into one task, but rendering all their messages should not.
+    spread = due.repartition(shuffle_partitions(runs.sparkSession), *LINE_RUN)
+    return spread.join(arrays, LINE_RUN, "left")
 
 
 def _origin_arrays(in_runs: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from zoneinfo import ZoneInfo
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from faultboard.plans.reports import sql
 from faultboard.plans.reports.all_stations import all_station_digest, all_station_shift_summary
@@ -191,6 +192,40 @@ def test_messages_of_some_dates_leave_the_other_folders_unread(spark, tmp_path,
     assert list(output.glob("report_date=2024-03-14/*/*.json"))
 
 
+@pytest.mark.parametrize("job, lines", [(digest_messages, "ABCD"), (all_station_messages, "ABCE")])
+def test_line_gets_its_message_although_no_report_shows_its_faults(spark, tmp_path, job, lines):
+    before_the_dates, before_the_run, after_the_run = "2024-03-01 10:00", "02:00", "20:45"
+    tables = write_tables(
+        tmp_path,
+        report_runs=[{"run_id": 1, "as_of": at("20:30")}],
+        scada_alarms=[
+            alarm(before_the_dates, source="S-A-050"),
+            alarm(before_the_run, source="S-B-050"),
+            alarm(after_the_run, source="S-C-050"),
+            alarm("15:00", description=None, source="S-D-050"),
+        ],
+        station_results=[result(before_the_run, "SN1", line_name="E")],
+    )
+    messages = job(spark, tables, first_day=date(2024, 3, 14)).collect()
+    assert sorted(row.line_name for row in messages) == list(lines)
+    assert len({row.message for row in messages}) == 1
+
+
+@pytest.mark.parametrize("job", [digest_messages, all_station_messages, all_station_shift_summary])
+def test_report_scans_no_growing_table_twice(spark, sample, job, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    job(spark, sample).explain("formatted")
+    plans = capsys.readouterr().out
+    growing = schemas.ALARMS, schemas.PRESS_FILES, schemas.RESULTS, schemas.LINKS
+    assert max(plans.count(f"{table.name}.parquet") for table in growing) == 1
+
+
 def test_every_full_message_parses_and_prints_its_totals(spark, tables):
     messages = all_station_messages(spark, tables)
     assert_matches(messages.drop("message"), tables, sql.ALL_STATION_MESSAGE_TOTALS)
