@@ -1,9 +1,10 @@
 """Finding test items in training texts, even if they were edited, by seeding and aligning.
 
-A first pass over the corpus counts the items' word n-grams. An item's rarer n-grams are its seeds.
-A second pass joins passages to the items whose seeds they hold, and scores each such pair by local
-alignment of their words (Smith and Waterman, 1981). The seeds go to the texts, a bounded block of
-items at a time, so the search shuffles no text and a passage in a million texts is no hot key.
+An item's word n-grams are its seeds, however common they are, so what is found in a text does not
+depend on the rest of the corpus. One pass joins passages to the items whose seeds they hold, and
+scores each such pair by local alignment of their words (Smith and Waterman, 1981), unless a bound
+shows that it must score too low. The seeds go to the texts, a bounded block of items at a time, so
+the search shuffles no text and a passage in a million texts is no hot key.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
 An n-gram may skip one word, in the item and in the text, so a copy keeps seeds even if every third
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultboard.llm.columns import by_batch, limit_batches, spare_name, text_of
+from faultboard.llm.columns import by_batch, spare_name, text_of
 from faultboard.llm.stretches import folded_codes, scrambled, stretches, strings
 from faultboard.operators.joins import balanced_join
 from faultboard.operators.rows import stack
@@ -47,9 +48,8 @@ _KANA_AND_IDEOGRAPHS = (0x3040, 0x9FFF)
 class Sensitivity(NamedTuple):
     """What is aligned, and what counts as a leak.
 
-    An n-gram of ``seed_words`` is rare if at most ``rare_count`` texts and items have it. The
-    rarest ``seed_share`` of an item's n-grams are seeds in any case, so that copying an item often
-    does not hide it. A passage is aligned if it holds ``min_seeds`` of an item's seeds.
+    A passage is compared with an item if it holds its n-grams of ``seed_words`` at least
+    ``min_seeds`` times.
 
     A leak scores ``min_similarity`` of an exact copy, or as much as ``sure_words`` in a row, which
     finds excerpts of long items. It scores at least as much as ``min_words`` in a row, since
@@ -57,8 +57,6 @@ class Sensitivity(NamedTuple):
     """
 
     seed_words: int = 3
-    rare_count: int = 100
-    seed_share: float = 0.75
     min_seeds: int = 2
     min_similarity: float = 0.5
     sure_words: int = 13
@@ -92,9 +90,7 @@ def find_leaks(
         if number:
             leaking = docs.select(digest, found.alias("leaks")).where(F.size("leaks") > 0)
             stored.append(materialize(leaking.distinct()))
-        items = _Items(block, sensitivity)
-        items.keep_seeds(_corpus_counts(docs, whole, items))
-        found = by_batch(items.leaks_in, whole, _LEAKS)
+        found = by_batch(_Items(block, sensitivity).leaks_in, whole, _LEAKS)
     earlier = spare_name(docs, into)
     marked = _with_stored_leaks(docs, digest, stored, earlier)
     return marked.withColumn(into, F.sort_array(F.concat(earlier, found))).drop(earlier)
@@ -128,6 +124,24 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def _score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds, found without filling the matrix.
+
+    Only words of the item can match, and two in a row cost a gap unless the item has them in a row.
+    """
+    shared = _among(passage, item)
+    apart = shared[:-1] & shared[1:] & ~_among(_grams(passage, [0, 1]), _grams(item, [0, 1]))
+    gains = np.where(shared, MATCH, max(MISMATCH, GAP))
+    totals = np.cumsum(gains + GAP * np.append(False, apart))
+    return int((totals - np.minimum.accumulate(totals - gains)).max(initial=0))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, which is slower on short arrays."""
+    ordered = np.sort(known)
+    return ordered.searchsorted(values) < ordered.searchsorted(values, "right")
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """All distinct items, in tables whose texts are checked to be within ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
@@ -159,16 +173,6 @@ def _with_stored_leaks(
     return joined.select("row.*", F.coalesce("leaks", nothing).alias(into))
 
 
-def _corpus_counts(docs: DataFrame, text: Column, items: "_Items") -> np.ndarray:
-    """For each n-gram of the items, the number of texts that have it."""
-    limit_batches(docs.sparkSession)
-    hits = docs.select(text.alias("text")).mapInArrow(items.count_in, "gram long, count long")
-    totals = hits.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(items.grams), np.int64)
-    counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-    return counts
-
-
 class _Words(NamedTuple):
     """The words of a text as hashes, and the characters that each one spans."""
 
@@ -241,25 +245,6 @@ class _Items:
     def _slots(self, grams: np.ndarray) -> np.ndarray:
         return grams.view(np.int64) & len(self.sieve) - 1
 
-    def keep_seeds(self, corpus_counts: np.ndarray) -> None:
-        """Narrow the index to each item's rare n-grams."""
-        counts, rules = corpus_counts + np.diff(self.first_owner), self.sensitivity
-
-        def seeds(numbers: np.ndarray) -> np.ndarray:
-            rarest = np.sort(counts[numbers])[: math.ceil(rules.seed_share * len(numbers))]
-            return self.grams[numbers[counts[numbers] <= rarest.max(initial=rules.rare_count)]]
-
-        self._index(list(map(seeds, self.numbers_of)))
-
-    def count_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count a task's texts that have each n-gram, a long one once for each stretch."""
-        counts = np.zeros(len(self.grams), np.int64)
-        for batch in batches:
-            for *_, numbers in self._hits(batch["text"], 1):
-                counts[numbers] += 1
-        (seen,) = counts.nonzero()
-        yield pa.record_batch({"gram": seen, "count": counts[seen]})
-
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
@@ -298,10 +283,12 @@ class _Items:
 
     def _passages(self, places: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each item with the words around each cluster of enough of its seeds."""
-        filed = [self.owners[slice(*self.first_owner[one : one + 2])] for one in np.unique(numbers)]
-        items, seeds = np.unique(np.concatenate(filed), return_counts=True)
+        distinct, times = np.unique(numbers, return_counts=True)
+        filed = [self.owners[slice(*self.first_owner[one : one + 2])] for one in distinct]
+        items, which = np.unique(np.concatenate(filed), return_inverse=True)
+        seeds = np.bincount(which, np.repeat(times, list(map(len, filed))))
         for item in items[seeds >= self.sensitivity.min_seeds].tolist():
-            own, reach = places[np.isin(numbers, self.numbers_of[item])], 2 * len(self.words[item])
+            own, reach = places[_among(numbers, self.numbers_of[item])], 2 * len(self.words[item])
             for cluster in np.split(own, np.flatnonzero(np.diff(own) > reach) + 1):
                 if len(cluster) >= self.sensitivity.min_seeds:
                     yield item, max(cluster[0] - reach, 0), cluster[-1] + reach
@@ -309,6 +296,8 @@ class _Items:
     def _leak(self, item: int, passage: _Words) -> tuple | None:
         words, rules = self.words[item], self.sensitivity
         needed = max(rules.min_words, min(rules.min_similarity * len(words), rules.sure_words))
+        if _score_bound(words, passage.hashes) < MATCH * needed:
+            return None
         score, item_end, end = align(words, passage.hashes)
         if score < MATCH * needed:
             return None

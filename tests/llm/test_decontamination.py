@@ -80,7 +80,6 @@ def test_seeds_lose_no_randomly_edited_copy_that_aligning_every_pair_finds():
 
     copies = [" ".join(map(garbled, words)) for words in originals * 30]
     items = decontamination._Items(table("benchmark", enumerate(map(" ".join, originals))), rules)
-    items.keep_seeds(np.zeros(len(items.grams), int))
     found = [[leak["item_id"] for leak in one] for one in items.leaks_in(pa.array(copies)).tolist()]
 
     def is_leak(words: list[str], copy: str) -> bool:
@@ -108,16 +107,42 @@ def test_copy_is_found_once_where_a_very_long_text_is_cut(spark):
     assert rows_of(leaks, "start", "similarity") == [(start, 1) for start in starts]
 
 
-def test_common_phrase_is_no_seed_but_a_much_copied_item_keeps_its_seeds():
-    phrase = "which of the following is true"
+@pytest.mark.parametrize("copies, whole", [(1, 0), (100, 0), (5000, 0), (1, 500)])
+def test_excerpts_are_found_however_many_texts_hold_them(spark, copies, whole):
+    words = ITEMS[3].replace(".", "").split()
+    excerpts = [" ".join(words[50:64]), edited(" ".join(words[120:142]))]
+    texts = excerpts * copies + [" ".join(words)] * whole
+    docs = rows_in(spark, "documents", enumerate(texts))
+    leaks = find_leaks(docs, rows_in(spark, "benchmark", enumerate(ITEMS)))
+    found = rows_of(leaks.select("doc_id", F.inline("leaks")), "doc_id", "item_id", "score")
+    scores = {text: plain_score(words, text.split()) for text in set(texts)}
+    assert len(found) == len(texts)
+    assert found == [(n, 3, scores[text]) for n, text in enumerate(texts)]
+
+
+def test_excerpt_with_a_single_distinct_seed_is_found():
+    zeros = "0 " * 13
+    items = decontamination._Items(table("benchmark", [(0, zeros + ITEMS[2])]), Sensitivity())
+    assert [leak["score"] for leak in items.leaks_in(pa.array([zeros])).tolist()[0]] == [26]
+
+
+def test_common_phrase_is_not_aligned_but_a_much_copied_item_is_found(monkeypatch):
+    phrase, aligned = "which of the following is true", []
+    monkeypatch.setattr(decontamination, "align", lambda *two: aligned.append(two) or align(*two))
     items = decontamination._Items(
         table("benchmark", [(0, f"{phrase} {ITEMS[1]}"), (1, ITEMS[2])]), Sensitivity()
     )
-    before = list(map(len, items.numbers_of))
-    (seen,) = items.count_in([pa.record_batch({"text": [phrase, ITEMS[2]] * 500})])
-    items.keep_seeds(np.bincount(seen["gram"], seen["count"], len(items.grams)))
-    # Six words have four unbroken trigrams and six that skip a word.
-    assert list(map(len, items.numbers_of)) == [before[0] - 10, before[1]]
+    assert items.leaks_in(pa.array([phrase] * 500)).tolist() == [[]] * 500 and not aligned
+    found = items.leaks_in(pa.array([phrase, ITEMS[2]] * 500)).tolist()
+    assert [[leak["item_id"] for leak in one] for one in found] == [[], [1]] * 500
+
+
+def test_no_alignment_exceeds_the_bound():
+    random = Random(7)
+    for kinds in [2, 5, 12, 30] * 500:
+        pair = (random.choices(range(kinds), k=random.randint(0, 25)) for _ in range(2))
+        item, passage = (np.array(words, np.uint64) for words in pair)
+        assert decontamination._score_bound(item, passage) >= align(item, passage)[0]
 
 
 def test_large_benchmark_is_searched_in_blocks(spark):
