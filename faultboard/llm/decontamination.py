@@ -53,7 +53,8 @@ class Sensitivity(NamedTuple):
 
     A leak scores ``min_similarity`` of an exact copy, or as much as ``sure_words`` in a row, which
     finds excerpts of long items. It scores at least as much as ``min_words`` in a row, since
-    shorter phrases are common property.
+    shorter phrases are common property. An item that is itself shorter leaks if it is copied whole,
+    word for word. One of fewer than ``seed_words`` has no n-gram and matches nothing.
     """
 
     seed_words: int = 3
@@ -229,6 +230,9 @@ class _Items:
         self.shapes = _shapes(sensitivity.seed_words)
         by_shape = ([_grams(words, shape) for shape in self.shapes] for words in self.words)
         self._index([np.unique(np.concatenate(grams)) for grams in by_shape])
+        # Even a whole copy of a very short item may hold fewer than ``min_seeds``.
+        in_a_row = np.array(list(map(len, self.words))) - sensitivity.seed_words + 1
+        self.min_seeds = np.minimum(np.where(in_a_row > 0, in_a_row, np.inf), sensitivity.min_seeds)
 
     def _index(self, grams_of: list[np.ndarray]) -> None:
         """File the items under the given n-grams, which are numbered in sorted order."""
@@ -248,7 +252,7 @@ class _Items:
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for row, words, places, numbers in self._hits(texts, self.sensitivity.min_seeds):
+        for row, words, places, numbers in self._hits(texts, int(self.min_seeds.min())):
             for item, low, high in self._passages(places, numbers):
                 leak = self._leak(item, _Words(*(column[low:high] for column in words)))
                 if leak and (item not in best[row] or leak[1] > best[row][item][1]):
@@ -287,15 +291,16 @@ class _Items:
         filed = [self.owners[slice(*self.first_owner[one : one + 2])] for one in distinct]
         items, which = np.unique(np.concatenate(filed), return_inverse=True)
         seeds = np.bincount(which, np.repeat(times, list(map(len, filed))))
-        for item in items[seeds >= self.sensitivity.min_seeds].tolist():
+        for item in items[seeds >= self.min_seeds[items]].tolist():
             own, reach = places[_among(numbers, self.numbers_of[item])], 2 * len(self.words[item])
             for cluster in np.split(own, np.flatnonzero(np.diff(own) > reach) + 1):
-                if len(cluster) >= self.sensitivity.min_seeds:
+                if len(cluster) >= self.min_seeds[item]:
                     yield item, max(cluster[0] - reach, 0), cluster[-1] + reach
 
     def _leak(self, item: int, passage: _Words) -> tuple | None:
         words, rules = self.words[item], self.sensitivity
-        needed = max(rules.min_words, min(rules.min_similarity * len(words), rules.sure_words))
+        floor = min(rules.min_words, len(words))
+        needed = max(floor, min(rules.min_similarity * len(words), rules.sure_words))
         if _score_bound(words, passage.hashes) < MATCH * needed:
             return None
         score, item_end, end = align(words, passage.hashes)

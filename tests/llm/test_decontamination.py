@@ -137,6 +137,17 @@ def test_common_phrase_is_not_aligned_but_a_much_copied_item_is_found(monkeypatc
     assert [[leak["item_id"] for leak in one] for one in found] == [[], [1]] * 500
 
 
+@pytest.mark.parametrize("size", range(3, 8))
+def test_short_item_leaks_only_if_copied_whole(size):
+    words = ITEMS[0].split()[:size]
+    item, clipped = " ".join(words), " ".join(words[:-1])
+    items = decontamination._Items(table("benchmark", [(0, item), (1, ITEMS[1])]), Sensitivity())
+    texts = [item, f"see {item.upper()} here", f"{clipped} other", f"{clipped} more {words[-1]}"]
+    found = items.leaks_in(pa.array(texts)).tolist()
+    whole = [[(0, 2 * size, 1, start, start + len(item))] for start in (0, 4)]
+    assert [[tuple(leak.values()) for leak in one] for one in found] == [*whole, [], []]
+
+
 def test_no_alignment_exceeds_the_bound():
     random = Random(7)
     for kinds in [2, 5, 12, 30] * 500:
