@@ -53,11 +53,16 @@ TELLING_TERMS = (
     "pills viagra cialis steroids payday replica keygen torrent spam"
 ).split()
 COMMON_TERMS = (
-    "free cheap win bonus buy discount cash loans hot girls dating cams pharmacy crack download "
-    "ads click track farm"
+    "cheap win bonus buy discount cash loans hot girls dating cams pharmacy crack ads click track"
 ).split()
+EVERYDAY_TERMS = "free download farm".split()
+
+# Any three soft terms block. So do two, except an everyday one without a telling one beside it.
 VOCABULARY = Vocabulary(
-    STRICT_TERMS, dict.fromkeys(TELLING_TERMS, 0.75) | dict.fromkeys(COMMON_TERMS, 0.25)
+    STRICT_TERMS,
+    dict.fromkeys(TELLING_TERMS, 0.75)
+    | dict.fromkeys(COMMON_TERMS, 0.5)
+    | dict.fromkeys(EVERYDAY_TERMS, 0.375),
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"

@@ -1,12 +1,13 @@
 """URL rules and vocabulary on hand-worked addresses, all made up for the test."""
 
 import re
+from itertools import combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
 from faultboard.llm.queries import url_verdicts
-from faultboard.llm.urls import Rule, Vocabulary, judge_urls
+from faultboard.llm.urls import VOCABULARY, Rule, Vocabulary, judge_urls
 from tests.comparing import rows_of
 from tests.llm.corpus import rows_in, write_corpus
 
@@ -38,6 +39,15 @@ def test_rules_decide_first_and_the_vocabulary_otherwise(spark, tmp_path):
     assert found[::2] == found[1::2] == [(n, *row) for n, row in enumerate(JUDGED.values())]
 
 
+def test_several_distinct_soft_terms_block_and_a_repeated_one_does_not(spark):
+    paths = ["free-crack-download", *map("-".join, combinations(VOCABULARY.soft, 3))]
+    blocked = ["http://ads-track.example.org/", *(f"http://example.org/{path}" for path in paths)]
+    allowed = [f"http://{term}.example.org/{term}/{term}" for term in VOCABULARY.soft]
+    judged = judge_urls(rows_in(spark, "pages", enumerate(blocked + allowed)))
+    passed = {url for (url,) in rows_of(judged.where(F.col("verdict") == "allow"), "url")}
+    assert len(passed) == len(allowed) and passed == set(allowed)
+
+
 def test_overlapping_terms_are_found_as_one_search_each_would(spark):
     random, terms = Random(1), ["a", "ab", "b a", "bab", "a b a"]
     addresses = ["".join(random.choices("aabb-/7", k=size % 15)) for size in range(300)]
