@@ -1,6 +1,7 @@
 """The way of units through a line: where they wait, and what became of each."""
 
 from collections import ChainMap
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from faultboard.operators.ordered import highest, row_count, scan
 from faultboard.operators.rows import filled, position, stack
 from faultboard.settings import ROUTE
 from faultboard.sinks.loads import in_loads, unfinished_loads
-from faultboard.sinks.scratch import materialize, output_folder
+from faultboard.sinks.scratch import materialize, output_folder, scratch_scope
 from faultboard.sinks.stored import Layout, StoredTable
 from faultboard.sources.faults import has_failed
 from faultboard.sources.schemas import PRESS_FILES, RESULTS
@@ -25,6 +26,16 @@ ATTEMPT = ["serial_no", "station_name", "seen_at"]
 ATTEMPT_SCHEMA = (
     "serial_no string, station_name string, seen_at timestamp_ntz, failed boolean, load date"
 )
+REVISION = ["serial_no", "revised_by", "loads", "next_load"]
+RECORD_SCHEMA = (
+    "serial_no string, visits array<struct<station_name: string, first_at: timestamp_ntz, "
+    "last_at: timestamp_ntz, attempts: bigint, passed: boolean>>, skipped array<string>, "
+    "status string, loads array<date>, next_load date"
+)
+
+# A record that a pending load will revise waits in that load's folder. So the load need not rewrite
+# a whole earlier date for a few late rows; it just adds their finished records to that date.
+BY_FIRST_LOAD = Layout("first_load", "coalesce(next_load, array_min(loads))")
 
 
 def line_bottlenecks(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,13 +105,13 @@ def unit_build_records(
     """Keep each unit's build record current: the stations that it passed, failed or skipped.
 
     A load is everything that arrived on one UTC date; its attempts are kept in ``output/attempts``.
-    Load by load, the units that it names are rebuilt in ``output/records`` from just the loads that
-    they occur in. A load that has grown is applied again, which changes nothing else.
+    Load by load, the units that it names are upserted into ``output/records``, rebuilt from just
+    the loads that they occur in. A load that has grown is applied again, which changes nothing
+    else. A run searches the stored attempts and records once, however many loads it applies.
     """
     folder = output_folder(spark, output)
     ledger = StoredTable(spark, f"{folder}/attempts", ATTEMPT_SCHEMA, Layout("load_date", "load"))
-    schema, layout = _records(ledger.read([])).schema, Layout("first_load", "array_min(loads)")
-    records = StoredTable(spark, f"{folder}/records", schema, layout)
+    records = StoredTable(spark, f"{folder}/records", RECORD_SCHEMA, BY_FIRST_LOAD)
     sources = _sightings(spark, tables)
     loads = unfinished_loads(records, sources, first_day, last_day)
     if unread := [day for day, progress in loads.items() if not ledger.has_made(progress)]:
@@ -108,41 +119,79 @@ def unit_build_records(
         attempts = arrived.groupBy(*ATTEMPT, F.col("ingested_at").cast("date").alias("load"))
         progress = ChainMap(*loads.values())
         ledger.replace(attempts.agg(F.max("failed").alias("failed")), unread, progress)
+    if loads:
+        with scratch_scope():
+            _rebuild(records, ledger, loads)
+    return records.read().drop("loads", "next_load")
+
+
+def _rebuild(records: StoredTable, ledger: StoredTable, loads: Mapping[str, dict]) -> None:
+    folders, applied = _known_units(records, ledger.read(loads))
+    attempts = ledger.read({*loads, *applied})
+    paired = balanced_join(attempts, _revisions(attempts, loads, applied), ["serial_no"])
+    so_far = paired.where(F.array_contains("loads", F.col("load")))
+    revised = materialize(_records(so_far), folder_per="revised_by")
     for day, progress in loads.items():
-        _rebuild(records, ledger, day, progress)
-    return records.read().drop("loads")
+        rebuilt = revised.where(F.col("revised_by") == date.fromisoformat(day)).drop("revised_by")
+        touched = {day, *folders.get(day, [])}
+        others = records.read(touched).join(rebuilt.select("serial_no"), "serial_no", "left_anti")
+        records.replace(others.unionByName(rebuilt), touched, progress)
+
+
+def _known_units(records: StoredTable, arrived: DataFrame) -> tuple[dict[str, list[str]], set[str]]:
+    """Per load, the folders of the records that it is first to revise; and those records' loads."""
+    units = arrived.groupBy("serial_no").agg(F.min("load").alias("load"))
+    found = (
+        records.read()
+        .join(units, "serial_no")
+        .select("load", records.layout.value(), F.explode("loads").alias("applied"))
+        .groupBy(F.col("load").cast("string"))
+        .agg(*(F.collect_set(name).cast("array<string>") for name in ("first_load", "applied")))
+        .collect()
+    )
+    return {day: folders for day, folders, _ in found}, {day for *_, days in found for day in days}
 
 
-def _rebuild(records: StoredTable, ledger: StoredTable, day: str, progress: dict) -> None:
-    units = ledger.read([day]).select("serial_no").distinct()
-    known = records.read().join(units, "serial_no", "left_semi")
-    dates = known.select(F.explode(F.col("loads").cast("array<string>"))).distinct()
-    days = {day, *(earlier for (earlier,) in dates.collect())}
-    rebuilt = _records(balanced_join(ledger.read(days), units, ["serial_no"], "left_semi"))
-    others = records.read(days).join(units, "serial_no", "left_anti")
-    records.replace(others.unionByName(rebuilt), days, progress)
+def _revisions(
+    attempts: DataFrame, pending: Collection[str], applied: Collection[str]
+) -> DataFrame:
+    """Per unit and pending load that names it: the unit's ``loads`` by then, and its next one."""
+
+    def among(load: Column, days: Collection[str]) -> Column:
+        return load.isin([date.fromisoformat(day) for day in days])
+
+    named, revised_by = attempts.select("serial_no", "load").distinct(), F.col("revised_by")
+    return (
+        named.groupBy("serial_no")
+        .agg(F.sort_array(F.collect_list("load")).alias("loads"))
+        .withColumn("due", F.filter("loads", lambda load: among(load, pending)))
+        .select("*", F.posexplode("due").alias("place", "revised_by"))
+        .withColumns(
+            {
+                "loads": F.filter("loads", lambda day: (day <= revised_by) | among(day, applied)),
+                "next_load": F.get("due", F.col("place") + 1),
+            }
+        )
+        .select(*REVISION)
+    )
 
 
 def _records(attempts: DataFrame) -> DataFrame:
-    def gathered(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
-
     seen = F.col("seen_at")
     visit = F.struct("station_name", "first_at", "last_at", "attempts", "passed")
     in_order = F.sort_array(F.collect_list(F.struct("first_at", visit.alias("visit"))))["visit"]
     units = (
-        attempts.groupBy(*ATTEMPT)
-        .agg(F.max("failed").alias("failed"), F.collect_set("load").alias("loads"))
-        .groupBy("serial_no", "station_name")
+        attempts.groupBy(*REVISION, "station_name", seen)
+        .agg(F.max("failed").alias("failed"))
+        .groupBy(*REVISION, "station_name")
         .agg(
             F.min(seen).alias("first_at"),
             F.max(seen).alias("last_at"),
             F.count("*").alias("attempts"),
             (~F.max_by("failed", seen)).alias("passed"),
-            gathered("loads"),
         )
-        .groupBy("serial_no")
-        .agg(in_order.alias("visits"), F.min("passed").alias("passed"), gathered("loads"))
+        .groupBy(*REVISION)
+        .agg(in_order.alias("visits"), F.min("passed").alias("passed"))
     )
     route, visited = F.lit(list(ROUTE)), F.col("visits.station_name")
     furthest = F.array_max(F.transform(visited, lambda station: F.array_position(route, station)))
@@ -152,7 +201,7 @@ def _records(attempts: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     skipped = F.array_except(F.slice(route, 1, furthest), visited).alias("skipped")
-    return units.select("serial_no", "visits", skipped, status.alias("status"), "loads")
+    return units.select(*REVISION, "visits", skipped, status.alias("status"))
 
 
 def _sightings(spark: SparkSession, tables: str) -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """Yield, capability and the genealogy of units."""
 
+from datetime import date
+
 import pytest
 
 from faultboard.operators import graphs
@@ -15,12 +17,12 @@ from faultboard.plans.units.quality import escaped_rejects, first_pass_yield, pa
 from faultboard.plans.units.rates import retest_recoveries, shift_fault_rates
 from faultboard.plans.units.readings import end_test_correlations, parameter_drift
 from faultboard.sinks.scratch import materialize
-from faultboard.sinks.stored import load_table
+from faultboard.sinks.stored import StoredTable, load_table
 from faultboard.sources.alarms import FAULT
 from tests.comparing import assert_matches, assert_same_rows, each_job, query, rows_of
 from tests.plainly import plain_excursions
 from tests.plant import add_files, at, link, press_file, result, write_tables
-from tests.stopping import run_with_stops
+from tests.stopping import Stopped, run_with_stops, stopping
 
 
 @each_job(
@@ -100,6 +102,59 @@ def test_late_row_revises_a_build_record(spark, tmp_path, output):
         assert_matches(records, tables, sql.UNIT_BUILD_RECORDS)
 
 
+def test_late_rows_add_only_linear_work_to_build_records(spark, tmp_path, monkeypatch):
+    days = range(1, 6)
+    results = [result(f"2024-03-0{day} 08:00", f"SN{day}-{no}") for day in days for no in range(20)]
+    results += [
+        result(f"2024-03-0{day} 09:00", f"SN{day}-{late}", ingested_at=at(f"2024-03-0{late} 08:00"))
+        for day in days
+        for late in days[day:]
+    ]
+    tables, written, scanned = write_tables(tmp_path, station_results=results), [], []
+    replace, read = StoredTable.replace, StoredTable.read
+
+    def counted_replace(table, rows, *rest):
+        written.append(rows.count())
+        replace(table, rows, *rest)
+
+    def counted_read(table, *partitions):
+        scanned.append((rows := read(table, *partitions)).count())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "replace", counted_replace)
+    monkeypatch.setattr(StoredTable, "read", counted_read)
+    assert_matches(unit_build_records(spark, tables), tables, sql.UNIT_BUILD_RECORDS)
+    # Each row is stored as one attempt and makes or revises one record.
+    assert sum(written) == 2 * len(results)
+    assert sum(scanned) <= 3 * len(results)
+
+
+def test_stopped_build_records_hold_just_the_loads_applied(spark, tmp_path, output):
+    results = [
+        result("2024-03-01 08:00", "SN1", verdict="OK"),
+        result("2024-03-01 08:00", "SN1", ingested_at=at("2024-03-02 08:00")),
+        result("2024-03-02 08:00", "SN2"),
+        result("2024-03-03 08:00", "SN1", station_name="060", verdict="OK"),
+    ]
+    tables = write_tables(tmp_path, station_results=results)
+
+    def stored() -> list[tuple]:
+        plain = spark.read.parquet(f"{output}/records")
+        return rows_of(plain.select("serial_no", "status", "visits.station_name"))
+
+    with stopping(lambda path: path.endswith("records/_versions/0000000002.json")):
+        with pytest.raises(Stopped):
+            unit_build_records(spark, tables, output=output)
+    assert stored() == [("SN1", "incomplete", ["210"])]
+    unit_build_records(spark, tables, first_day=date(2024, 3, 3), output=output)
+    assert stored() == [("SN1", "incomplete", ["210", "060"])]
+    assert_matches(unit_build_records(spark, tables, output=output), tables, sql.UNIT_BUILD_RECORDS)
+    assert rows_of(spark.read.parquet(f"{output}/records"), "serial_no", "first_load") == [
+        ("SN1", date(2024, 3, 1)),
+        ("SN2", date(2024, 3, 2)),
+    ]
+
+
 def chain(name: str, lots: int) -> list[dict]:
     return [link(f"LT{name}{number}", f"LT{name}{number + 1}") for number in range(lots)]
 
