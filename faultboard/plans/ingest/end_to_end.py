Stop raw_to_report_run from reading its own results again and again

Symptom: raw_to_report_run read 24.9 million rows to process 3.3 million.
Evidence: The deciding rows went to a scratch copy that was scanned per input for the account (8.3 million rows) and again for the table (3.0 million); the reports were stored, then compared twice with an empty archive; the checksums turned every row into JSON.
Fix: Compute each result in the pass that writes it: stage the current rows directly and count them during that write, compare only archived dates and in one aggregation, and hash the columns themselves. Existing outputs are cleaned once more, as their checksums differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1168 -> 927 s, shuffle 5.37 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 487 MB; at 6 GB of input CPU 4336 -> 3388 s, shuffle 33.27 -> 30.75 GB, spill 0.00 -> 0.00 GB, read 23.52 -> 15.65 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1101 -> 951 s, shuffle 5.20 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.41 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faultboard.functions.numbers import wide
@@ -42,13 +42,24 @@ def raw_to_report_run(spark: SparkSession, tables: str, *, output: str | None =
     checksums = alarms.progress["input"] | files.progress["input"]
     if archive.progress.get("input") != checksums:
         with scratch_scope():
-            new, old = materialize(digests), archive.read()
-            dates = archive.partitions_of(new.exceptAll(old).union(old.exceptAll(new)))
-            revised = new.where(layout.value().cast("string").isin(dates))
-            archive.replace(revised, dates, {"input": checksums})
+            _revise(archive, digests, {"input": checksums})
     return archive.read()
 
 
+def _revise(archive: StoredTable, digests: DataFrame, progress: dict) -> None:
+    """Add the dates that the archive lacks, and replace those whose reports have changed."""
+    day, archived = archive.layout.value().cast("string"), archive.partitions
+    # Only archived dates are compared, so a first run needs the digests just once.
+    new = materialize(digests) if archived else digests
+    both = stack(
+        new.where(day.isin(archived)).withColumn("surplus", F.lit(1)),
+        archive.read().withColumn("surplus", F.lit(-1)),
+    )
+    compared = both.groupBy(*digests.columns).agg(F.sum("surplus").alias("surplus"))
+    changed = archive.partitions_of(compared.where(F.col("surplus") != 0))
+    archive.replace(new.where(day.isin(changed) | ~day.isin(archived)), changed, progress)
+
+
 @dataclass(frozen=True)
 class CleaningStage:
     """Reduces some input tables to one current row per ``key``, in the shape of the first.
@@ -74,34 +85,55 @@ class CleaningStage:
         with scratch_scope():
             named = (rows.withColumn("input_table", F.lit(name)) for name, rows in inputs.items())
             rows, is_valid = self.candidates(*named), F.col("reason").isNull()
-            refused = materialize(rows.where(~is_valid))
-            order = [F.desc_nulls_last(name) for name in self.precedence]
-            kept = materialize(first_row(rows.where(is_valid), [self.key], order))
+            refused, quarantined = self._tallied(rows.where(~is_valid))
+            refused = materialize(refused)
+            decided, kept = self._tallied(self._deciding_rows(rows.where(is_valid)))
+            stage = current.stage_arranged(decided.where(~F.col("withdraws")))
             save_table(refused.distinct().drop("withdraws"), f"{folder}/quarantine/{self.name}")
 
             layout = Layout("input", "input_table")
             account = StoredTable(spark, f"{folder}/account", ACCOUNT_SCHEMA, layout)
-            lines = (_account(name, size, kept, refused) for name, (size, _) in checksums.items())
+            lines = (
+                _account(spark, name, size, kept.get[name], quarantined.get[name])
+                for name, (size, _) in checksums.items()
+            )
             account.replace(stack(*lines), inputs)
-            current.replace(kept.where(~F.col("withdraws")), progress={"input": checksums})
+            current.publish(stage, current.partitions, {"input": checksums})
         return current
 
+    def _deciding_rows(self, valid: DataFrame) -> DataFrame:
+        """The row that decides each key, withdrawals included, arranged by the table's layout."""
+        order = [F.desc_nulls_last(name) for name in self.precedence]
+        decided = first_row(valid, [self.key], order)
+        return decided.select("*", self.layout.value()).hint("rebalance", self.layout.name)
+
+    def _tallied(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """``rows``, and their number per input table, which is known once they have been written.
+
+        Write them without a further shuffle: only in its last stage does a job count a task that
+        had to be repeated just once.
+        """
+        tally, origin = Observation(), F.col("input_table")
+        counts = (F.count_if(origin == table.name).alias(table.name) for table in self.inputs)
+        return rows.observe(tally, *counts), tally
+
 
 def _checksum(rows: DataFrame) -> list[int]:
     """The number of rows and the sum of their hashes."""
-    size, total = rows.agg(F.count("*"), F.sum(wide(F.xxhash64(F.to_json(F.struct("*")))))).first()
+    # A hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    size, total = rows.agg(F.count("*"), F.sum(wide(row_hash))).first()
     return [size, int(total or 0)]
 
 
-def _account(name: str, size: int, kept: DataFrame, refused: DataFrame) -> DataFrame:
+def _account(spark: SparkSession, name: str, size: int, kept: int, quarantined: int) -> DataFrame:
     """One input's line of the account. A deciding withdrawal is kept, and a repeat superseded."""
-    decided = stack(kept, refused).where(F.col("input_table") == name)
-    return decided.agg(
+    return spark.range(1, numPartitions=1).select(
         F.lit(name).alias("input_table"),
         F.lit(size).alias("rows_read"),
-        F.count_if(F.col("reason").isNull()).alias("kept"),
-        (size - F.count("*")).alias("superseded"),
-        F.count("reason").alias("quarantined"),
+        F.lit(kept).alias("kept"),
+        F.lit(size - kept - quarantined).alias("superseded"),
+        F.lit(quarantined).alias("quarantined"),
     )
 
 

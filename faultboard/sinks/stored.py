@@ -34,6 +34,10 @@ VERSIONS_KEPT = 20
 # A partition that appends have spread over more folders than this is rewritten into one.
 MAX_APPENDS = 50
 
+# A task writes to this many partitions at once; only for further ones does it sort its rows.
+MAX_OPEN_FILES = 16
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # What Spark calls the partition of null values.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -154,6 +158,30 @@ class StoredTable:
         both = self.read(touched).unionByName(rows.select(*self.schema.names))
         self.replace(combine(both), touched, progress)
 
+    def stage_arranged(self, rows: DataFrame) -> str:
+        """Write rows that already lie together by partition, with no further shuffle or sort.
+
+        They stay out of sight until the returned stage is given to ``publish``.
+        """
+        stage = f"{STAGED}/write={unique_name()}"
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        typed = rows.select(*columns, self.layout.value())
+        usual = self.spark.conf.get(OPEN_FILES_SETTING)
+        self.spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+        try:
+            typed.write.parquet(self._folder / stage, partitionBy=self.layout.name)
+        finally:
+            self.spark.conf.set(OPEN_FILES_SETTING, usual)
+        return stage
+
+    def publish(
+        self, stage: str, partitions: Iterable[str], progress: Mapping | None = None
+    ) -> None:
+        """Put the rows of a stage in the place of the given partitions."""
+        dropped = set(partitions)
+        kept = {value: names for value, names in self._current.items() if value not in dropped}
+        self._publish(kept, stage, progress)
+
     def unused_folders(self) -> list[str]:
         """Folders that earlier versions or stopped runs left behind, for a retention policy."""
         patterns = f"{SUPERSEDED}/*/*", f"{STAGED}/*"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from faultboard.session import build_session
 from tests.awkward import AwkwardPlant
@@ -95,6 +95,19 @@ def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan of everything that is written during the test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> Path:
     """A folder for a job to write to; it does not exist yet."""

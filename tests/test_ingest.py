@@ -226,6 +226,59 @@ def test_raw_input_reaches_the_archive_and_every_row_is_accounted_for(spark, tmp
     assert StoredTable.open(spark, output / "press_files").version == 1
 
 
+def test_first_run_stores_each_result_once_and_counts_while_it_writes(
+    spark, tmp_path, output, writes
+):
+    rows = {"scada_alarms": [alarm("10:30")], "press_files": [press_file("10:30")]}
+    raw_to_report_run(spark, write_tables(tmp_path, **rows), output=output)
+    ranked = [path.partition("/_staged")[0] for path, plan in writes.items() if "Window" in plan]
+    assert ranked == [str(output / name) for name in ("alarms", "press_files", "archive")]
+    accounts = [plan for path, plan in writes.items() if path.startswith(str(output / "account"))]
+    assert ["FileScan" in plan for plan in accounts] == [False, False]
+
+
+def test_account_covers_copies_null_keys_and_empty_inputs(spark, tmp_path, output):
+    tables = write_tables(
+        tmp_path,
+        scada_alarms=[*[alarm(None)] * 3, *(alarm(t, alarm_id=None) for t in ("10:30", "10:40"))],
+        alarm_changes=[alarm(None, alarm_id=None, change_id=1, op="delete")] * 2,
+        press_files=[press_file("10:30", relative_path=None)] * 2,
+    )
+    assert rows_of(raw_to_report_run(spark, tables, output=output), "fail_count") == [(1,), (1,)]
+    assert rows_of(load_table(spark, output / "account")) == [
+        ("alarm_changes", 2, 0, 0, 2),
+        ("alarm_feed", 0, 0, 0, 0),
+        ("press_files", 2, 0, 0, 2),
+        ("scada_alarms", 5, 2, 3, 0),
+    ]
+    current = load_table(spark, output / "alarms")
+    assert rows_of(current, "activated_at") == [(None,), (at("10:40"),)]
+    assert rows_of(load_table(spark, output / "quarantine/alarms"), "reason") == [("no_alarm_id",)]
+
+
+def test_rerun_adds_replaces_and_drops_dates_and_leaves_the_others(spark, tmp_path, output):
+    same, changed, gone, added = (alarm(f"2024-03-0{day} 10:30") for day in (1, 2, 3, 4))
+    tables = write_tables(tmp_path, scada_alarms=[same, changed, gone])
+    raw_to_report_run(spark, tables, output=output)
+    write_tables(tmp_path, scada_alarms=[same, changed | {"alarm_description": "Belt slip"}, added])
+    faults = raw_to_report_run(spark, tables, output=output).where("section = 'faults'")
+    assert rows_of(faults.select(F.day("window_start"), "parameter_name")) == [
+        (1, "Gate open"),
+        (2, "Belt slip"),
+        (4, "Gate open"),
+    ]
+    superseded = sorted(folder.name for folder in (output / "archive/_superseded").iterdir())
+    assert superseded == ["report_date=2024-03-02", "report_date=2024-03-03"]
+
+
+def test_value_that_moves_to_an_empty_column_is_new_input(spark, tmp_path, output):
+    raised = alarm("10:30")
+    moved = raised | {"activated_at": None, "cleared_at": at("10:30")}
+    for row, reported in ((raised, 2), (moved, 0)):
+        tables = write_tables(tmp_path, scada_alarms=[row])
+        assert raw_to_report_run(spark, tables, output=output).count() == reported
+
+
 def test_no_report_is_published_if_a_stage_fails(spark, tmp_path, output):
     tables = write_tables(tmp_path, scada_alarms=[alarm("10:00")])
     (tmp_path / "press_files.parquet").write_bytes((tmp_path / "stations.parquet").read_bytes())

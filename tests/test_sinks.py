@@ -33,6 +33,17 @@ def test_replace_touches_only_its_partitions_and_sets_their_rows_aside(spark, ta
     assert rows_of(spark.read.parquet(*table.unused_folders())) == [(None, "c"), (1, "a")]
 
 
+def test_staged_rows_show_only_once_they_are_published(spark, table, output):
+    usual = spark.conf.get(stored.OPEN_FILES_SETTING)
+    rows = [(None, "z"), *((shelf, "z") for shelf in range(2, stored.MAX_OPEN_FILES + 5))]
+    stage = table.stage_arranged(frame(spark, SCHEMA, rows).coalesce(1))
+    assert spark.conf.get(stored.OPEN_FILES_SETTING) == usual
+    assert plainly_read(spark, output) == [(None, "c"), (1, "a"), (2, "b")]
+    table.publish(stage, ["2", NO_VALUE], {"step": 2})
+    assert plainly_read(spark, output) == [rows[0], (1, "a"), *rows[1:]]
+    assert StoredTable.open(spark, output).progress == {"step": 2}
+
+
 @pytest.mark.parametrize("moves", [0, 2, 4])
 def test_stop_amid_the_moves_is_completed_by_the_next_reader(
     spark, table, output, monkeypatch, moves
