Settle most cascades of first_out_alarms within their hour

Symptom: first_out_alarms shuffled 631 MB for 0.05 GB of alarms.
Evidence: Its 30-second slots only took 2.3 million activations down to 1.0 million wider rows, so seven shuffles of 49 to 145 MB each carried a million rows or more.
Fix: Find the runs of each line's hour after one shuffle, and join only those at an hour's edges into sessions. A crowded hour is dealt out to many tasks and its runs are joined the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 957 -> 634 s, shuffle 6.31 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.55 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 3897 -> 2144 s, shuffle 39.09 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 3.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 840 -> 634 s, shuffle 5.65 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.52 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -22,6 +22,9 @@ BLOCK = ("_slot", "_part")
 BLOCKS_PER_TASK = 2
 MIN_CROWDED_ROWS = 20_000
 
+# Pieces that are dealt out by hash cost next to nothing, and more of them fill tasks more evenly.
+FINER_BY_HASH = 8
+
 
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own results, and what it gives for no rows."""
@@ -89,6 +92,18 @@ def scan(
     return scanned.where("_own").select(*rows.columns, *folds)
 
 
+def piece_number(rows: DataFrame, keys: Sequence[str], like: DataFrame) -> Column:
+    """A number that deals the distinct ``rows`` of each crowded key out to pieces, else null.
+
+    Crowded keys are sought in ``like``: a frame with the same skew that is cheaper to read.
+    """
+    key = F.xxhash64(*keys)
+    shares = _crowded(materialize(like.groupBy(*keys).agg(F.count("*").alias("_rows"))), key)
+    pieces = [FINER_BY_HASH * pieces_for(rows.sparkSession, share) for share in shares.values()]
+    by_key = F.map_from_arrays(F.lit(list(shares)), F.lit(pieces)).cast("map<bigint, int>")
+    return F.pmod(F.xxhash64(*rows.columns), F.try_element_at(by_key, key))
+
+
 def _summaries(blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     results = (fold.aggregate(name).alias(name) for name, fold in folds.items())
     return blocks.groupBy(*keys, *BLOCK).agg(F.count("*").alias("_rows"), *results)

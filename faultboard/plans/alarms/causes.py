@@ -1,20 +1,21 @@
 """Which alarms bring others with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultboard.functions.clock import duration, hour_number, with_slot
 from faultboard.operators.baskets import pair_counts
 from faultboard.operators.intervals import with_session_start
 from faultboard.operators.joins import balanced_join
-from faultboard.operators.ordered import highest, scan
-from faultboard.operators.rows import filled
+from faultboard.operators.ordered import highest, piece_number, scan
+from faultboard.operators.rows import filled, stack
 from faultboard.sinks.scratch import materialize
 from faultboard.sources.alarms import FAULT, STATION, activations, described, urgent
 from faultboard.sources.schemas import ALARMS, STATIONS
 from faultboard.sources.tables import read_table
 
 CASCADE_GAP_SECONDS = 30
+CASCADE_FAULTS = 3
 BASKET_WIDTH = "5 minutes"
 MIN_TOGETHER = 3
 MIN_SUPPORT_ONE_IN = 500
@@ -24,48 +25,26 @@ MIN_CONFIDENCE = 0.5
 def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
     """How often each fault opens a cascade, and how many alarms follow it.
 
-    A cascade is three or more different faults of a line with no pause above 30 seconds. Alarms
-    are first reduced to one row per line and clock slot of that width, however many it holds.
+    A cascade is three or more different faults of a line with no pause above 30 seconds. Most are
+    settled within their clock hour. Only the runs of alarms that may go on in another hour, or in
+    another piece of a crowded one, are joined with each other afterwards.
     """
-    raised = activations(read_table(spark, tables, ALARMS))
-    fault = F.struct("station_name", "parameter_name")
-    slots = (
-        with_slot(raised, "activated_at", f"{CASCADE_GAP_SECONDS} seconds")
-        .groupBy(*FAULT, "slot")
-        .agg(
-            F.min("activated_at").alias("started_at"),
-            F.max("activated_at").alias("ended_at"),
-            F.count("*").alias("activations"),
-        )
-        .groupBy("line_name", "slot")
-        .agg(
-            F.min(F.struct("started_at", "station_name", "parameter_name")).alias("leader"),
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("activations").alias("activations"),
-            F.count("*").alias("faults"),
-            F.min(fault).alias("lowest"),
-            F.max(fault).alias("highest"),
-        )
-    )
-    # A third fault shows within one slot, or among the lowest and highest of the session's slots.
-    gap = duration(seconds=CASCADE_GAP_SECONDS)
-    both_ends = F.stack(F.lit(2), "lowest", "activations", "highest", F.lit(0).cast("long"))
-    totals = (
-        F.min("leader").alias("leader"),
-        F.sum("activations").alias("activations"),
-        F.max("faults").alias("faults"),
+    alarms = read_table(spark, tables, ALARMS)
+    delivered, raised = (
+        with_slot(rows, "activated_at", "1 hour", "hour")
+        for rows in (described(alarms), activations(alarms))
     )
-    session = ["line_name", "session_start"]
-    cascades = (
-        with_session_start(materialize(slots), ["line_name"], gap)
-        .select(*session, "leader", "faults", both_ends.alias("fault", "activations"))
-        .groupBy(*session, "fault")
-        .agg(*totals)
-        .groupBy(*session)
-        .agg(*totals, F.count("*").alias("outer_faults"))
-        .where(F.greatest("faults", "outer_faults") > 2)
+    piece = piece_number(raised, ["hour", "line_name"], like=delivered)
+    gap, hour = duration(seconds=CASCADE_GAP_SECONDS), F.col("hour")
+    is_whole = (
+        F.col("piece").isNull()
+        & (F.col("started_at") - gap >= hour)
+        & (F.col("ended_at") + gap < hour + duration(hours=1))
     )
+    is_cascade = F.col("fault_count") >= CASCADE_FAULTS
+    runs = _runs(raised.withColumn("piece", piece), gap)
+    runs = materialize(runs.where(is_cascade | ~is_whole))
+    cascades = stack(runs.where(is_whole), _joined(runs.where(~is_whole), gap).where(is_cascade))
     return cascades.groupBy("line_name", "leader.station_name", "leader.parameter_name").agg(
         F.count("*").alias("cascades"),
         F.sum(F.col("activations") - 1).alias("followers"),
@@ -73,6 +52,52 @@ def first_out_alarms(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _runs(raised: DataFrame, gap: Column) -> DataFrame:
+    """The runs of activations with no pause above ``gap`` in each piece of a line's hour.
+
+    A run names just enough of its ``faults`` to tell whether it makes a cascade with others. All
+    steps group within a piece, so they share one shuffle. Activations that are sure to stand alone
+    are left out before the rest is sorted again.
+    """
+    block = ["hour", "line_name", "piece"]
+    time, fault = F.col("activated_at"), F.struct("station_name", "parameter_name")
+    by_time = Window.partitionBy(*block).orderBy(time)
+    opens = time > F.lag(time).over(by_time) + gap
+    closes = F.lead(time).over(by_time) > time + gap
+    alone = (opens & closes & F.col("piece").isNull()).eqNullSafe(True)
+    by_fault = Window.partitionBy(*block, "run").orderBy("station_name", "parameter_name")
+    named = (F.max(F.when(F.col("fault_no") == n + 1, fault)) for n in range(CASCADE_FAULTS))
+    return (
+        raised.withColumns({"opens": opens, "alone": alone})
+        .where(~F.col("alone"))
+        .withColumn("run", F.count_if("opens").over(by_time))
+        .withColumn("fault_no", F.dense_rank().over(by_fault))
+        .groupBy(*block, "run")
+        .agg(
+            F.min(F.struct(time, "station_name", "parameter_name")).alias("leader"),
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            F.count("*").alias("activations"),
+            F.max("fault_no").alias("fault_count"),
+            F.array(*named).alias("faults"),
+        )
+    )
+
+
+def _joined(runs: DataFrame, gap: Column) -> DataFrame:
+    """Join a line's runs that are at most ``gap`` apart, counting the faults that they name."""
+    return (
+        with_session_start(runs, ["line_name"], gap)
+        .select("*", F.posexplode("faults").alias("place", "fault"))
+        .groupBy("line_name", "session_start")
+        .agg(
+            F.min("leader").alias("leader"),
+            F.sum(F.when(F.col("place") == 0, F.col("activations"))).alias("activations"),
+            F.count_distinct("fault").alias("fault_count"),
+        )
+    )
+
+
 def alarm_co_occurrence(spark: SparkSession, tables: str) -> DataFrame:
     """Association rules: descriptions that turn up on a line in the same five minutes.
 

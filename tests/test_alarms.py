@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from random import Random
 
 from faultboard.plans.alarms import sql
 from faultboard.plans.alarms.causes import alarm_co_occurrence, first_out_alarms, knock_on_alarms
@@ -37,6 +38,40 @@ def test_matches_statement(spark, tables, job, statement):
     assert_matches(job(spark, tables), tables, statement)
 
 
+def test_cascades_cross_hours_and_ignore_copies_and_incomplete_alarms(spark, tmp_path):
+    crossing = {"09:59:10": "B", "09:59:30": "A", "10:00:00": "C"}
+    just_crossing = {"10:59:59.999999": "C", "11:00:29.999999": "", "11:00:40": "A"}
+    too_few = {"11:59:50": "A", "11:59:55": "B", "12:00:05": "A", "12:00:10": "B", "12:00:11": None}
+    too_far = {"12:59:40": "A", "12:59:50": "B", "13:00:20.000001": "C"}
+    named = crossing | just_crossing | too_few | too_far
+    alarms = [alarm(time, name) for time, name in named.items()]
+    tied = [alarm("14:30", name) for name in "GEFD"]
+    unplaced = [alarm(None, "C"), *(alarm("12:00", "C", source) for source in (None, "ROTR01"))]
+    tables = write_tables(tmp_path, scada_alarms=(alarms + tied + unplaced) * 2)
+    assert rows_of(first_out_alarms(spark, tables).drop("line_name", "station_name")) == [
+        ("B", 1, 2, 3),
+        ("C", 1, 2, 3),
+        ("D", 1, 3, 4),
+    ]
+
+
+def test_cascades_of_crowded_hours_are_put_together_again(spark, tmp_path, as_if_large):
+    random = Random(3)
+    times = (at("09:55") + timedelta(seconds=random.randrange(8000)) for _ in range(500))
+    crowd = [alarm(time, random.choice("AAABBCD")) for time in times]
+    tables = write_tables(tmp_path, scada_alarms=crowd)
+    assert_matches(first_out_alarms(spark, tables), tables, sql.FIRST_OUT_ALARMS)
+
+
+def test_cascades_within_an_hour_are_settled_after_two_shuffles(spark, tmp_path, writes):
+    cascade = [alarm(f"10:30:{second}", str(second)) for second in (10, 30, 50)]
+    first_out_alarms(spark, write_tables(tmp_path, scada_alarms=[*cascade, alarm("10:40")]))
+    _, (runs, plan), *later = writes.items()
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 2)
+    assert spark.read.parquet(runs).count() == 1
+    assert all(spark.read.parquet(path).isEmpty() for path, _ in later)
+
+
 def test_blame_matches_plain_iteration(spark, tables):
     lines = defaultdict(dict)
     for step in records(tables, sql.FAULT_STEPS):

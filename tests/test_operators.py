@@ -16,7 +16,7 @@ from faultboard.operators.frequent import frequent_values
 from faultboard.operators.graphs import connected_components, page_rank, reachable
 from faultboard.operators.intervals import with_session_start, with_trailing_count
 from faultboard.operators.joins import balanced_join
-from faultboard.operators.ordered import highest, row_count, scan, total
+from faultboard.operators.ordered import highest, piece_number, row_count, scan, total
 from faultboard.operators.similarity import nearest_partners
 from faultboard.sinks.scratch import materialize
 from faultboard.streaming import rejects
@@ -102,6 +102,13 @@ def test_events_of_one_minute_are_counted_over_many_tasks(spark, twelve_tasks):
     assert largest_share(counted) < 0.25
 
 
+def test_only_the_hot_key_is_cut_into_pieces(spark, twelve_tasks):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    pieces = rows.withColumn("piece", piece_number(rows, ["key"], like=rows))
+    assert rows_of(pieces.where("piece IS NOT NULL"), "key") == [(None,)] * 1000
+    assert largest_share(pieces.repartition("key", "piece")) < 0.25
+
+
 def test_one_endless_session_is_spread_over_many_tasks(spark, twelve_tasks):
     time = moment(EPOCH) + (F.col("id") + (F.col("id") >= 10).cast("int")) * duration(seconds=1)
     spans = spark.range(3000).withColumns({"started_at": time, "ended_at": time})
