Apply the loads of hourly_counts_incremental without a shuffle each

Symptom: hourly_counts_incremental shuffled 429 MB for 0.07 GB of input.
Evidence: A few late rows make a load touch up to 11 dates, and every load regrouped and then rebalanced all stored counts of those dates: 28 of the 32 exchanges and 379 of the 429 MB.
Fix: Gather each count's stored and new shares once per run, in ranges of time. Each load derives its dates from those rows and writes them as they lie; loads are still published one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 663 s, shuffle 4.65 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 4976 -> 2757 s, shuffle 30.05 -> 3.26 GB, spill 1.50 -> 0.93 GB, read 6.89 -> 7.82 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 1029 -> 644 s, shuffle 3.92 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.01 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -1,6 +1,7 @@
 """Keeping stored hourly counts right without counting all history again."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from faultboard.operators.changes import change_states, deciding_states, latest_
 from faultboard.operators.digest import GROUP, HOURLY_COUNTS_SCHEMA, LINE_HOUR, sum_counts
 from faultboard.operators.rows import stack
 from faultboard.sinks.loads import in_loads, unfinished_loads
-from faultboard.sinks.scratch import materialize, output_folder
-from faultboard.sinks.stored import StoredTable, by_date
+from faultboard.sinks.scratch import materialize, output_folder, scratch_folder
+from faultboard.sinks.stored import StoredTable, by_date, write_arranged
 from faultboard.sources.alarms import urgent
 from faultboard.sources.faults import fault_events
 from faultboard.sources.schemas import ALARM_CHANGES, ALARMS, PRESS_FILES
@@ -44,23 +45,56 @@ def hourly_counts_incremental(
     if loads := unfinished_loads(table, sources, first_day, last_day):
         events = with_hour(fault_events(*sources.values()).where(in_loads(loads)), "fault_at")
         dated = events.withColumn("load", F.col("ingested_at").cast("date"))
-        counts = materialize(sum_counts(dated, *LINE_HOUR, *GROUP, "load"), folder_per="load")
+        counts = materialize(sum_counts(dated, *LINE_HOUR, *GROUP, "load"))
         reach = F.collect_set(BY_HOUR_DATE.value()).cast("array<string>")
         dates = dict(counts.groupBy(F.col("load").cast("string")).agg(reach).collect())
+        shares = _gather_shares(table.read(chain(*dates.values())), counts)
+        applied = []
         for day, progress in loads.items():
-            is_load, touched = F.col("load") == date.fromisoformat(day), dates.get(day, [])
-            shares = table.read(touched).select(*LINE_HOUR, *GROUP, F.inline("by_load"))
-            revised = shares.where(~is_load).unionByName(counts.where(is_load))
-            table.replace(_add_loads(revised), touched, progress)
+            applied.append(date.fromisoformat(day))
+            touched = dates.get(day, [])
+            revised = _add_loads(shares.where(F.col("fault_date").isin(touched)), applied)
+            table.publish(table.stage_arranged(revised), touched, progress)
     return table.read().drop("by_load")
 
 
-def _add_loads(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*LINE_HOUR, *GROUP).agg(
-        F.sum("fail_count").alias("fail_count"),
-        F.min("load").alias("first_load"),
-        F.max("load").alias("last_load"),
-        F.collect_list(F.struct("load", "fail_count")).alias("by_load"),
+def _gather_shares(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each count's ``stored`` and newly ``arrived`` shares, in a scratch folder per ``fault_date``.
+
+    A count after any load follows from that one row, so applying a load needs no shuffle. Ranges
+    keep a date's rows together, yet spread a crowded date or hour over many tasks.
+    """
+    spark, key = counts.sparkSession, ["window_start", "line_name", *GROUP]
+    arrived = counts.select(*key, F.struct("load", "fail_count").alias("share"))
+    gathered = (
+        stack(stored.select(*key, "by_load"), arrived)
+        .repartitionByRange(*key)
+        .groupBy(*key)
+        .agg(
+            F.flatten(F.collect_list("by_load")).alias("stored"),
+            F.collect_list("share").alias("arrived"),
+        )
+        .withColumn("fault_date", BY_HOUR_DATE.value().cast("string"))
+    )
+    path = f"{scratch_folder(spark)}/rows"
+    write_arranged(gathered, path, "fault_date")
+    return spark.read.schema(gathered.schema).parquet(path)
+
+
+def _add_loads(shares: DataFrame, applied: list[date]) -> DataFrame:
+    """The counts once the new shares of the ``applied`` loads have replaced their stored ones."""
+    by_load = F.concat(
+        F.filter("stored", lambda share: ~share["load"].isin(applied)),
+        F.filter("arrived", lambda share: share["load"].isin(applied)),
+    )
+    total = F.aggregate("by_load.fail_count", F.lit(0).cast("long"), lambda a, b: a + b)
+    counted = shares.withColumn("by_load", by_load).where(F.size("by_load") > 0)
+    return counted.withColumns(
+        {
+            "fail_count": total,
+            "first_load": F.array_min("by_load.load"),
+            "last_load": F.array_max("by_load.load"),
+        }
     )
 
 

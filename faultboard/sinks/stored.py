@@ -166,12 +166,7 @@ class StoredTable:
         stage = f"{STAGED}/write={unique_name()}"
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         typed = rows.select(*columns, self.layout.value())
-        usual = self.spark.conf.get(OPEN_FILES_SETTING)
-        self.spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
-        try:
-            typed.write.parquet(self._folder / stage, partitionBy=self.layout.name)
-        finally:
-            self.spark.conf.set(OPEN_FILES_SETTING, usual)
+        write_arranged(typed, self._folder / stage, self.layout.name)
         return stage
 
     def publish(
@@ -250,6 +245,17 @@ class StoredTable:
                 self._folder.discard(name)
 
 
+def write_arranged(rows: DataFrame, path: str, folder_per: str) -> None:
+    """Write rows that lie together by the column ``folder_per`` to its folders, without a sort."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(OPEN_FILES_SETTING)
+    settings.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        rows.write.parquet(path, partitionBy=folder_per)
+    finally:
+        settings.set(OPEN_FILES_SETTING, usual)
+
+
 def save_table(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read back."""
     table = StoredTable(rows.sparkSession, path, rows.schema, layout)

@@ -23,7 +23,7 @@ from faultboard.sources.schemas import ALARM_CHANGES, ALARMS, PRESS_FILES
 from faultboard.sources.tables import SchemaError, read_table
 from tests.comparing import assert_matches, each_job, rows_of
 from tests.plant import add_files, alarm, at, press_file, read_rows, write_tables
-from tests.stopping import run_with_stops
+from tests.stopping import Stopped, run_with_stops, stopping
 
 TIME = "2024-03-14T12:00:00Z"
 TIME_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)"
@@ -172,6 +172,37 @@ def test_rows_that_land_after_a_run_count_whenever_they_claim_to_have_arrived(
     assert_matches(rows, tables, sql.HOURLY_COUNTS_INCREMENTAL)
 
 
+def test_loads_are_applied_without_shuffling_the_stored_counts(spark, tmp_path, output, writes):
+    late = [alarm("2024-03-01 10:30", arrived=f"2024-03-0{day} 12:00") for day in (1, 2, 3)]
+    tables = write_tables(tmp_path, scada_alarms=late)
+    assert rows_of(hourly_counts_incremental(spark, tables, output=output), "fail_count") == [(3,)]
+    updates = [plan for path, plan in writes.items() if path.startswith(str(output))]
+    assert [plan.count("Exchange") for plan in updates] == [0, 0, 0]
+    assert sum(plan.count("Exchange") for plan in writes.values()) == 2
+
+
+def test_stop_between_grown_loads_leaves_the_later_ones_as_they_were(spark, tmp_path, output):
+    def late(day: int, description: str | None = "Gate open") -> dict:
+        return alarm("2024-03-01 10:30", description, arrived=f"2024-03-0{day} 12:00")
+
+    def stored() -> list[tuple]:
+        columns = "parameter_name", "fail_count", F.day("first_load"), F.day("last_load")
+        return rows_of(load_table(spark, output).select(*columns))
+
+    unplaced = [alarm(None), alarm("10:30", source=None)]
+    tables = add_files(tmp_path, scada_alarms=[*[late(2)] * 2, late(3), late(3, None), *unplaced])
+    hourly_counts_incremental(spark, tables, output=output)
+    assert stored() == [(None, 0, 3, 3), ("Gate open", 3, 2, 3)]
+
+    add_files(tmp_path, scada_alarms=[late(1), late(1, None), late(3), late(3, "")])
+    with stopping(lambda version: version == f"{output}/_versions/0000000005.json"):
+        with pytest.raises(Stopped):
+            hourly_counts_incremental(spark, tables, output=output)
+    assert stored() == [(None, 0, 1, 3), ("Gate open", 4, 1, 3)]
+    hourly_counts_incremental(spark, tables, output=output)
+    assert stored() == [(None, 0, 1, 3), ("", 1, 3, 3), ("Gate open", 5, 1, 3)]
+
+
 def test_raw_input_reaches_the_archive_and_every_row_is_accounted_for(spark, tmp_path, output):
     def message(number: int, alarm_id: object, description: object) -> dict:
         text = payload(alarm_id=alarm_id, description=description, priority="high")
